@@ -1,5 +1,6 @@
 """Sums, ratios, rounding and trends whose results do not depend on row order or partitioning."""
 
+import sys
 from collections.abc import Mapping
 
 from pyspark.sql import Column, WindowSpec
@@ -16,7 +17,7 @@ def money_units(amount: Column) -> Column:
 
 def split_money(amount: Column) -> tuple[Column, Column]:
     """An amount's whole units, and what lies beyond its eighth decimal (normally nothing)."""
-    units = money_units(amount)
+    units = F.when(F.abs(amount) < sys.float_info.max / MONEY_UNITS**2, money_units(amount)).otherwise(0.0)
     return units, amount - units / MONEY_UNITS
 
 

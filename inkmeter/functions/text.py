@@ -41,7 +41,12 @@ def referrer_source(referrer: Column) -> Column:
 
 def words(text: Column | str) -> Column:
     """All words of a text, in lower case. Going through upper case makes ``ß`` and ``SS`` alike."""
-    return F.regexp_extract_all(F.lower(F.upper(text)), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+    return F.transform(F.regexp_extract_all(F.upper(text), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0), F.lower)
+
+
+def text_array(texts: Collection[str]) -> Column:
+    """A literal array of text, which keeps its type even when it is empty."""
+    return F.lit(list(texts)).cast("array<string>")
 
 
 def capitalize_label(text: Column) -> Column:

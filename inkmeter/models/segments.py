@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inkmeter.functions.events import has_reader, is_human, is_page_impression
-from inkmeter.functions.text import post_category
+from inkmeter.functions.text import post_category, text_array
 from inkmeter.keys import POST
 from inkmeter.models.classify import with_features
 from inkmeter.settings import DEFAULTS, Settings
@@ -23,7 +23,7 @@ def interest_profiles(events: DataFrame, posts: DataFrame, named_categories: int
     )
     most_read = reading.groupBy("category").agg(F.sum("count").alias("views")).orderBy(F.desc("views"), "category")
     names = [row.category for row in most_read.take(named_categories)]
-    slot = F.array_position(F.lit(names).cast("array<string>"), F.col("category"))
+    slot = F.array_position(text_array(names), F.col("category"))
     shares = [
         (F.sum(F.when(F.col("slot") == at, F.col("count")).otherwise(0)) / F.sum("count")).alias(f"share_{at}")
         for at in range(len(names) + 1)

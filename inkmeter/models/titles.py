@@ -3,16 +3,15 @@
 from datetime import datetime
 
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.clustering import BisectingKMeans
+from pyspark.ml.feature import IDF, CountVectorizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inkmeter.functions.dates import within
 from inkmeter.functions.events import fails, has_reader, is_human, is_page_impression, total_ad_revenue
 from inkmeter.functions.numbers import per_thousand, safe_ratio
-from inkmeter.functions.text import HOMEPAGE, post_category, words
+from inkmeter.functions.text import HOMEPAGE, post_category, text_array, words
 from inkmeter.keys import POST
 from inkmeter.operators.filters import filter_post_types
 from inkmeter.periods import DAY, utc_midnight
@@ -41,7 +40,7 @@ def classify_titles(posts: DataFrame, cutoff: datetime) -> DataFrame:
     sizes = titled.where(is_early).groupBy(category).count()
     common = sizes.where(F.col("count") * MAX_CLASSES >= sizes.agg(F.sum("count")).scalar())
     classes = [row.website_category for row in common.orderBy(F.desc("count"), category).take(MAX_CLASSES)]
-    names = F.lit(classes).cast("array<string>")
+    names = text_array(classes)
 
     is_example = is_early & category.isin(classes)
     examples, others = titled.where(is_example), titled.where(fails(is_example))
@@ -61,34 +60,30 @@ def title_category_classifier(spark: SparkSession, data_dir: str, settings: Sett
 
 
 def assign_topics(posts: DataFrame, topics: int = 12, seed: int = 7) -> DataFrame:
-    """Each post with the strongest ``topic`` of its title under latent Dirichlet allocation, and its ``top_words``.
+    """Each post with the ``topic`` of its title, and that topic's ``top_words``.
 
-    Words in a single title, or in over a quarter of them, say nothing about topics. A title without any
-    other word gets topic -1.
+    A title is too short to mix topics, so titles are clustered by the cosine of their TF-IDF vectors. Words
+    in a single title, or in over a quarter of them, say nothing; a title without any other gets topic -1.
     """
-    titled = posts.select(*POST, post_category().alias("category"), words(F.ifnull("article_title", F.lit(""))).alias("words"))
-    titled = checkpointed(titled)
-    titles = titled.count()
-    counter = CountVectorizer(
-        inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE, minDF=2, maxDF=max(2, titles // 4), binary=True
-    ).fit(titled)
+    title_words = words(F.ifnull("article_title", F.lit(""))).alias("words")
+    titled = checkpointed(posts.select(*POST, post_category().alias("category"), title_words))
+    most_titles = titled.count() // 4
+    counter = CountVectorizer(inputCol="words", outputCol="counts", vocabSize=VOCABULARY_SIZE, binary=True)
+    counter = counter.setMinDF(2).setMaxDF(max(2, most_titles)).fit(titled)
     vocabulary = counter.vocabulary
-    if not vocabulary:
-        return titled.select(*POST, "category", F.lit(NO_TOPIC).alias("topic"), F.lit(None).cast("string").alias("top_words"))
-
-    counted = counter.transform(titled)
-    learner = LDA(k=topics, seed=seed, maxIter=20, subsamplingRate=min(1.0, 2000 / titles), learningOffset=1.0)
-    model = learner.fit(counted)
-    described = model.describeTopics(WORDS_SHOWN).orderBy("topic").take(topics)
-    labels = [" ".join(vocabulary[index] for index in row.termIndices) for row in described]
-    mix = F.col("mix")
-    topic = F.when(F.array_max(mix) > 0, F.array_position(mix, F.array_max(mix)) - 1).otherwise(NO_TOPIC).cast("int")
-    return (
-        model.transform(counted)
-        .withColumn("mix", vector_to_array(F.col("topicDistribution")))
-        .select(*POST, "category", topic.alias("topic"))
-        .withColumn("top_words", F.get(F.lit(labels), "topic"))
-    )
+
+    labels, assigned = [], titled.withColumn("topic", F.lit(NO_TOPIC))
+    if vocabulary and most_titles >= 2:
+        counted = counter.transform(titled)
+        has_words = F.size(F.unwrap_udt("counts")["values"]) > 0
+        telling = counted.where(has_words)
+        weighted = IDF(inputCol="counts", outputCol="features").fit(counted).transform(telling)
+        model = BisectingKMeans(k=topics, distanceMeasure="cosine", predictionCol="topic", seed=seed).fit(weighted)
+        for centre in model.clusterCenters():
+            labels.append(" ".join(vocabulary[at] for at in (-centre).argsort()[:WORDS_SHOWN] if centre[at] > 0))
+        wordless = counted.where(~has_words).withColumn("topic", F.lit(NO_TOPIC))
+        assigned = model.transform(weighted).drop("features").unionByName(wordless)
+    return assigned.select(*POST, "category", "topic", F.get(text_array(labels), "topic").alias("top_words"))
 
 
 def value_topics(events: DataFrame, topics: DataFrame) -> DataFrame:

@@ -80,10 +80,11 @@ def connected_components(links: DataFrame) -> DataFrame:
             return _compose(levels)
 
 
-def _move_nodes(ties: DataFrame, labels: DataFrame, scope: Sequence[str], sweep: int) -> DataFrame:
+def _move_nodes(ties: DataFrame, labels: DataFrame, scope: Sequence[str], seed: str) -> DataFrame:
     """Let nodes move to the neighbouring community that adds the most modularity.
 
-    Only some nodes may move in one sweep; if all did, neighbours would keep trading places.
+    Nodes that move at the same time would keep trading places or chasing each other. So a node may only
+    join a community that outweighs it, and a changing quarter of the nodes sit out each sweep.
     """
     neighbours = labels.select(*scope, F.col("node").alias("target"), "label")
     pulls = (
@@ -94,15 +95,17 @@ def _move_nodes(ties: DataFrame, labels: DataFrame, scope: Sequence[str], sweep:
     volumes = labels.groupBy(*scope, "label").agg(F.sum("degree").alias("volume"))
     others = F.col("volume") - F.when(F.col("is_own"), F.col("degree")).otherwise(0)
     gain = F.col("pull") - F.col("degree") / F.col("total") * others
-    may_move = F.col("is_own") | (F.pmod(F.xxhash64("node", F.lit(sweep)), F.lit(3)) > 0)
+    outweighs = F.struct("volume", "label") > F.struct("degree", "node")
+    takes_part = F.pmod(F.xxhash64("node", F.lit(seed)), F.lit(4)) > 0
     return (
-        skew_join(pulls.where(may_move), volumes, [*scope, "label"])
+        skew_join(pulls.where(F.col("is_own") | takes_part), volumes, [*scope, "label"])
+        .where(F.col("is_own") | outweighs)
         .groupBy(*scope, "node", "degree")
         .agg(F.max(F.struct(gain, "is_own", "label"))["label"].alias("label"))
     )
 
 
-def find_communities(links: DataFrame, scope: Sequence[str], sweeps_per_level: Sequence[int] = (4, 3)) -> DataFrame:
+def find_communities(links: DataFrame, scope: Sequence[str], sweeps_per_level: Sequence[int] = (4, 3, 2)) -> DataFrame:
     """A community ``label`` for each linked ``node`` of undirected graphs with integer ``weight``.
 
     This is the Louvain method (Blondel et al., 2008) with moves made in parallel: nodes move for some sweeps,
@@ -122,6 +125,6 @@ def find_communities(links: DataFrame, scope: Sequence[str], sweeps_per_level: S
         ties = scratch_table(skew_join(skew_join(ties, degrees, [*scope, "source"]), totals, scope), "ties")
         labels = degrees.select(*scope, F.col("source").alias("node"), "degree", F.col("source").alias("label"))
         for sweep in range(sweeps):
-            labels = scratch_table(_move_nodes(ties, labels, scope, sweep), "labels")
+            labels = scratch_table(_move_nodes(ties, labels, scope, seed=f"{len(levels)}.{sweep}"), "labels")
         levels.append(labels)
     return _compose(levels, scope)

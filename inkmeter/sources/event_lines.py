@@ -6,7 +6,6 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from inkmeter.functions.events import fails
 from inkmeter.functions.parsing import EVENT_TIME, parse_finite, parse_flag, parse_int64, parse_time
 from inkmeter.keys import SITE
 from inkmeter.sources.schemas import EVENT_FIELDS
@@ -21,10 +20,24 @@ def _members(data_type: str) -> str:
     return "struct<" + ",".join(f"`{name}`:{data_type}" for name in EVENT_FIELDS) + ">"
 
 
-def _parse_between(opening: str, closing: str, data_type: str) -> Column:
-    document = F.concat(F.lit('{"line":' + opening), "payload", F.lit(closing + "}"))
+def _member_texts(payload: Column) -> Column:
+    """The members of a payload as text; null unless it is exactly one valid JSON object.
+
+    Spark stops reading at the end of the first value and would overlook whatever trails it. So the payload
+    is read as the middle of an array, between two marks that it cannot forge because they hold its own hash.
+    """
+    seal = F.xxhash64(payload).cast("string")
+    mark = F.concat(F.lit('{"url":"'), seal, F.lit('"}'))
+    document = F.concat(F.lit('{"items":['), mark, F.lit(","), payload, F.lit(","), mark, F.lit("]}"))
     options = {**_STRICT_JSON, "columnNameOfCorruptRecord": "rejected"}
-    return F.from_json(document, f"line {data_type}, rejected string", options)
+    parsed = F.from_json(document, f"items array<{_members('string')}>, rejected string", options)
+
+    def middle(read: Column) -> Column:
+        first, members, last = (F.get(read["items"], at) for at in range(3))
+        intact = read["rejected"].isNull() & (F.size(read["items"]) == 3)
+        return F.when(intact & (first["url"] == seal) & (last["url"] == first["url"]), members)
+
+    return F.transform(F.array(parsed), middle)[0]
 
 
 def _typed(name: str) -> Column:
@@ -49,30 +62,14 @@ def parse_event_lines(lines: DataFrame) -> DataFrame:
 
     A line is ``malformed`` unless it is exactly one JSON object, and ``invalid`` if it lacks a required
     member or has one that does not fit. Unknown members are ignored, and of repeated ones the last counts.
-
-    Each line is read twice, for the text of its members and for their JSON kinds. Spark stops reading at
-    the end of the first value, so one reading wraps the line in an array and the other in an object:
-    whatever trails the value breaks at least one of the two.
+    Each line is read twice: for the text of its members, and for which of them are JSON strings.
     """
-    parsed = lines.withColumns(
-        {
-            "_in_array": _parse_between("[", "]", f"array<{_members('string')}>"),
-            "_in_object": _parse_between("", "", _members("variant")),
-        }
-    )
-    opened = parsed.withColumns({"_text": F.get("_in_array.line", 0), "_kinds": F.col("_in_object.line")})
-    typed = opened.withColumns({name: _typed(name) for name in EVENT_FIELDS})
-
-    is_one_object = (
-        F.isnull("_in_array.rejected")
-        & F.isnull("_in_object.rejected")
-        & (F.size("_in_array.line") == 1)
-        & F.isnotnull("_text")
-    )
+    read = {"_text": _member_texts(F.col("payload")), "_kinds": F.from_json("payload", _members("variant"), _STRICT_JSON)}
+    typed = lines.withColumns(read).withColumns({name: _typed(name) for name in EVENT_FIELDS})
     misfits = [
         F.isnull(name) if name in REQUIRED_MEMBERS else F.isnull(name) & F.col("_text")[name].isNotNull()
         for name in EVENT_FIELDS
     ]
-    status = F.when(fails(is_one_object), MALFORMED).when(reduce(or_, misfits), INVALID).otherwise(OK)
+    status = F.when(F.isnull("_text"), MALFORMED).when(reduce(or_, misfits), INVALID).otherwise(OK)
     values = [F.when(F.col("status") == OK, F.col(name)).alias(name) for name in EVENT_FIELDS]
     return typed.withColumn("status", status).select(*lines.columns, "status", *values)
