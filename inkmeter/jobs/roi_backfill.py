@@ -48,12 +48,13 @@ def roi_snapshot_backfill(
     output_dir = output_dir or scratch_dir(spark, "roi-snapshots")
     days = days or DateRange.ending_on(settings.run_date, 7)
     tables = Tables(spark, data_dir, settings.sites)
+    rules = RoiRules.read(tables, settings)
     missing = sorted(set(days.days()) - finished_run_dates(spark, output_dir))
     for first in range(0, len(missing), RUNS_PER_PASS):
         run_dates = missing[first : first + RUNS_PER_PASS]
         run_times = [settings.run_time + (day - settings.run_date) for day in run_dates]
         events = tables.client_events(since=run_times[0] - settings.roi_days * DAY)
-        snapshots = scratch_table(RoiRules.read(tables, settings).snapshots(events, run_times), "roi-runs")
+        snapshots = scratch_table(rules.snapshots(events, run_times), "roi-runs", partition_by="run")
         for run, day in enumerate(run_dates):
             snapshot = snapshots.where(F.col("run") == run).drop("run")
             snapshot.write.mode("overwrite").parquet(_snapshot_folder(output_dir, day))

@@ -63,7 +63,7 @@ def predict_first_week(events: DataFrame, posts: DataFrame, training: DateRange,
         }
         rows = with_features(weeks.withColumns(start), list(start), [SITE, "category", "post_type"], slots=256)
         learner = GeneralizedLinearRegression(family="poisson", regParam=PRIOR_STRENGTH / examples, tol=1e-4)
-        model = learner.fit(rows.where(is_example).withColumn("label", earned / mean))
+        model = learner.fit(checkpointed(rows.where(is_example).select("features", (earned / mean).alias("label"))))
         scored = model.transform(rows.where(is_scored))
     predicted = (F.col("prediction") * mean).alias("predicted_revenue")
     return scored.select(*POST, "first_day_revenue", "later_revenue", predicted)

@@ -88,7 +88,7 @@ def recommend(events: DataFrame, cutoff: datetime, count: int = 10, min_posts: i
     reads = scratch_table(views.groupBy(*USER_POST).agg(F.min("timestamp").alias("read_at")), "reads")
     popularity = scratch_table(_popularity(reads, cutoff), "popularity")
     regulars = reads.groupBy("user_id").agg(F.count("*").alias("posts_read")).where(F.col("posts_read") >= min_posts)
-    history = skew_join(reads, regulars, ["user_id"])
+    history = scratch_table(skew_join(reads.drop("read_at"), regulars, ["user_id"]), "history")
 
     # Scores are added as whole numbers, so that ties fall the same way on every run.
     score = F.sum(F.ceil(F.col("score") * 1e12)) / 1e12
@@ -96,9 +96,10 @@ def recommend(events: DataFrame, cutoff: datetime, count: int = 10, min_posts: i
         _from_neighbours(history, _neighbours(reads, popularity))
         .unionByName(_from_sites(history, popularity))
         .unionByName(_from_network(regulars, popularity, count))
+        .unionByName(history.select(*USER_POST), allowMissingColumns=True)
         .groupBy(*USER_POST)
-        .agg(score.alias("score"))
-        .join(reads, USER_POST, "left_anti")
+        .agg(score.alias("score"), F.bool_or(F.isnull("score")).alias("already_read"))
+        .where(~F.col("already_read"))
     )
     best = top_per_group(candidates, ["user_id"], [F.desc("score"), *POST], count)
     return best.select("user_id", "position", *POST, "score")

@@ -2,13 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from inkmeter.functions.dates import time_block
 from inkmeter.operators.ordered import max_before, with_running
 
-BROADCAST_LIMIT_BYTES = 8 * 1024 * 1024
+BROADCAST_LIMIT_BYTES = 16 * 1024 * 1024
 
 
 def broadcast_if_small(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
@@ -32,6 +32,21 @@ def skew_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str
     return joined.drop("_key_hash")
 
 
+def key_digests(rows: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
+    """The distinct 64-bit hashes of the keys of ``rows``. Store them before use, so that their size is known."""
+    return rows.select(F.xxhash64(*keys).alias("_digest")).distinct()
+
+
+def split_by_digest(rows: DataFrame, keys: Sequence[Column | str], digests: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose keys hash to one of :func:`key_digests`, and all the others.
+
+    At eight bytes a key, the digests can often be broadcast when the keys could not, and then ``rows`` are
+    not shuffled. A collision puts a whole extra key in the first part, so use it to narrow exact work down.
+    """
+    digests, matches = broadcast_if_small(digests), F.xxhash64(*keys) == F.col("_digest")
+    return rows.join(digests, matches, "left_semi"), rows.join(digests, matches, "left_anti")
+
+
 def as_of_join(
     facts: DataFrame, changes: DataFrame, keys: Sequence[str], moment: str, order: Sequence[str], name: str
 ) -> DataFrame:

@@ -66,3 +66,10 @@ class Measures:
             *(money_sum(own(name)).alias(name) for name in self.money),
             *(F.count_if((slot == at) & counted).alias(name) for at, name in enumerate(self.distinct, start=1)),
         ]
+
+    def from_parts(self) -> list[Column]:
+        """Aggregates that add up the measures of parts which have no id in common."""
+        return [
+            *(F.sum(name).alias(name) for name in (*self.counts, *self.sums, *self.distinct)),
+            *(money_sum(name).alias(name) for name in self.money),
+        ]

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from inkmeter.functions.dates import MICROSECOND, epoch_micros
 from inkmeter.functions.numbers import magnitude_block
 
+SPANS_PER_BLOCK = 8
+
 
 @dataclass(frozen=True)
 class Running:
@@ -90,16 +92,17 @@ def with_look_ahead(
     """Add measures over the group's rows from each row's ``moment`` to ``span`` later, both included.
 
     ``sums`` are whole numbers to add up. ``first_moments`` are conditions, each giving the earliest moment
-    at which it holds. Time is cut into blocks of one span, and every row is also lent to the block before
-    its own, so each block has all that its rows can see. Totals are differences of running sums, which
-    keeps the work linear however many rows one span holds.
+    at which it holds. Time is cut into blocks, and rows within a span of a block's start are also lent to the
+    block before, so each block has all that its own rows can see. Totals are differences of running sums,
+    which keeps the work linear however many rows one span holds.
     """
     width = span // MICROSECOND + 1
-    micros = F.col("_micros")
+    micros, block_width = F.col("_micros"), F.lit(width * SPANS_PER_BLOCK).cast("long")
+    into_block = F.pmod(micros, block_width)
     copies = (
         rows.withColumn("_micros", epoch_micros(moment))
-        .withColumn("_lent", F.explode(F.array(F.lit(0), F.lit(1))))
-        .withColumn("_block", micros - F.pmod(micros, F.lit(width)) - F.col("_lent") * F.lit(width))
+        .withColumn("_lent", F.explode(F.when(into_block < width, F.lit([0, 1])).otherwise(F.lit([0]))))
+        .withColumn("_block", micros - into_block - F.col("_lent") * block_width)
     )
     latest_first = Window.partitionBy(*keys, "_block").orderBy(micros.desc())
     onward = latest_first.rangeBetween(Window.unboundedPreceding, 0)

@@ -7,11 +7,11 @@ from inkmeter.functions.dates import seconds_between, time_block
 from inkmeter.functions.events import has_text, is_ad_click, is_ad_event, is_ad_impression, is_human
 from inkmeter.functions.numbers import money_sum
 from inkmeter.keys import PAGE_VIEW
-from inkmeter.operators.joins import skew_join
+from inkmeter.operators.joins import key_digests, split_by_digest
 from inkmeter.operators.ordered import max_before, with_running
 from inkmeter.settings import DEFAULTS, Settings
 from inkmeter.sources.tables import Tables
-from inkmeter.storage import checkpointed
+from inkmeter.storage import checkpointed, scratch_table
 
 
 def attribute_clicks(events: DataFrame, instant_below_seconds: float = 1.0) -> DataFrame:
@@ -20,11 +20,10 @@ def attribute_clicks(events: DataFrame, instant_below_seconds: float = 1.0) -> D
     Few page views get a click, so the others are set aside before anything is sorted.
     """
     ads = events.where(is_human() & has_text("page_view_id") & is_ad_event())
-    clicked = ads.where(is_ad_click()).select(*PAGE_VIEW).distinct()
+    clicked = scratch_table(key_digests(ads.where(is_ad_click()), PAGE_VIEW), "clicked")
+    clicked_ads, _ = split_by_digest(ads, PAGE_VIEW, clicked)
     moments = checkpointed(
-        skew_join(ads, clicked, PAGE_VIEW, "left_semi")
-        .groupBy(*PAGE_VIEW, "timestamp")
-        .agg(
+        clicked_ads.groupBy(*PAGE_VIEW, "timestamp").agg(
             F.count_if(is_ad_click()).alias("click_rows"),
             money_sum(F.when(is_ad_click(), F.col("revenue"))).alias("click_revenue"),
             F.max(F.when(is_ad_impression(), F.col("timestamp"))).alias("shown_now"),

@@ -174,10 +174,13 @@ class RoiRules:
             .agg(F.bit_or("runs").alias("runs"), *measures.additive())
         )
         measured = (
-            members.withColumn("run", F.explode(F.lit(list(range(len(run_times))))))
+            members.groupBy(*POST, "day", "runs")
+            .agg(*measures.from_members())
+            .repartition(*POST)
+            .withColumn("run", F.explode(F.lit(list(range(len(run_times))))))
             .where(F.getbit("runs", "run") == 1)
             .groupBy("run", *POST, "day")
-            .agg(*measures.from_members())
+            .agg(*measures.from_parts())
         )
         return self.describe(measured, "run")
 

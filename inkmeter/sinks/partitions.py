@@ -38,6 +38,12 @@ def read_folders(spark: SparkSession, folders: Sequence[str], schema: StructType
     return spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
 
 
+def stored_days(spark: SparkSession, path: str, column: str) -> dict[date, str]:
+    """The folder of each day of a table partitioned by the date ``column``."""
+    folders = list_paths(spark, f"{path}/{column}=*")
+    return {date.fromisoformat(folder.rpartition("=")[2]): folder for folder in folders}
+
+
 def read_days(
     spark: SparkSession, path: str, column: str, schema: StructType | str, days: Collection[date] | None = None
 ) -> DataFrame:
@@ -45,8 +51,5 @@ def read_days(
 
     A table that has not been written yet has no rows. The partition column is not part of the result.
     """
-    folders = list_paths(spark, f"{path}/{column}=*")
-    if days is not None:
-        names = {day.isoformat() for day in days}
-        folders = [folder for folder in folders if folder.rpartition("=")[2] in names]
+    folders = [folder for day, folder in stored_days(spark, path, column).items() if days is None or day in days]
     return read_folders(spark, folders, schema)

@@ -42,8 +42,8 @@ def _member_texts(payload: Column) -> Column:
 
 def _typed(name: str) -> Column:
     """A member as its declared type; null if it is absent or does not fit."""
-    text = F.col("_text")[name]
-    is_string = F.schema_of_variant(F.col("_kinds")[name]) == "STRING"
+    text, value = F.col("_text")[name], F.col("_kinds")[name]
+    is_string = (F.schema_of_variant(value) == "STRING") & (value.cast("string") == text)
     match EVENT_FIELDS[name]:
         case "timestamp_ntz":
             return parse_time(text, EVENT_TIME)

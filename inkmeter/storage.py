@@ -83,8 +83,8 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def scratch_table(rows: DataFrame, label: str) -> DataFrame:
+def scratch_table(rows: DataFrame, label: str, partition_by: str | None = None) -> DataFrame:
     """Like :func:`checkpointed`, but as Parquet: later plans know its true size and can prune its columns."""
     path = f"{scratch_dir(rows.sparkSession, label)}/rows"
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inkmeter.functions.dates import utc_day
+from inkmeter.operators.joins import key_digests, split_by_digest
 from inkmeter.settings import DEFAULTS, Settings
-from inkmeter.sinks.partitions import distinct_days, read_days, write_partitions
+from inkmeter.sinks.partitions import distinct_days, read_days, stored_days, write_partitions
 from inkmeter.sources.schemas import EVENT_FIELDS, ddl
 from inkmeter.streaming.runner import StreamJob
 
@@ -21,16 +22,18 @@ def keep_distinct_events(job: StreamJob, events: DataFrame) -> DataFrame:
 
     A repeat can come at any time, so streaming state would have to hold every event for ever. The table
     does that already, and a repeat falls on the same day as its original, so each batch is checked against
-    the stored days that it touches. A replayed batch finds its own rows there and adds nothing.
+    the stored days that it touches: first by hash, so that they need no shuffle, and then exactly. A replayed
+    batch finds its own rows there and adds nothing.
     """
 
     def append_new(batch: DataFrame, number: int) -> None:
-        arrived = job.stage(batch.distinct(), "arrived").alias("arrived")
-        days = distinct_days(arrived, utc_day())
-        stored = read_days(job.spark, job.table_dir, "event_date", arrived.schema, days).alias("stored")
-        # Looking for the repeats first lets a small batch be broadcast, so the stored days are not shuffled.
-        repeats = stored.join(arrived, _same_event(), "left_semi")
-        new = arrived.join(repeats, _same_event(), "left_anti")
+        new = job.stage(batch.distinct(), "arrived")
+        days = sorted(set(stored_days(job.spark, job.table_dir, "event_date")).intersection(distinct_days(new, utc_day())))
+        if days:
+            suspects = job.stage(key_digests(new.where(utc_day().isin(days)), new.columns), "suspects")
+            stored = read_days(job.spark, job.table_dir, "event_date", new.schema, days)
+            lookalikes, _ = split_by_digest(stored, new.columns, suspects)
+            new = new.alias("arrived").join(job.stage(lookalikes, "lookalikes").alias("stored"), _same_event(), "left_anti")
         write_partitions(new.withColumn("event_date", utc_day()), job.table_dir, ["event_date"], "append")
 
     job.run(events.select(*EVENT_FIELDS), append_new)

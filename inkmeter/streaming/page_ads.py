@@ -13,7 +13,7 @@ from inkmeter.functions.dates import days_spanned, duration, utc_day
 from inkmeter.functions.events import has_text, is_ad_impression, is_human, is_page_impression, total_ad_revenue
 from inkmeter.functions.numbers import join_money, money_sum, split_money
 from inkmeter.keys import PAGE_VIEW
-from inkmeter.operators.joins import skew_join
+from inkmeter.operators.joins import key_digests, split_by_digest
 from inkmeter.operators.ordered import with_look_ahead
 from inkmeter.periods import DAY
 from inkmeter.settings import DEFAULTS, Settings
@@ -36,19 +36,17 @@ def page_moments(events: DataFrame) -> DataFrame:
 
 def match_loads(moments: DataFrame, window: timedelta) -> DataFrame:
     """Each distinct load among ``moments``, with the ads from then until ``window`` later."""
-    combined = moments.groupBy(*MOMENT).agg(
-        F.bool_or("loaded").alias("loaded"), F.sum("ads").alias("ads"), money_sum("earned").alias("earned")
-    )
     units, rest = split_money(F.col("earned"))
     sums = {"ad_impressions": F.col("ads"), "units": units, "rest": rest}
-    matched = with_look_ahead(combined, PAGE_VIEW, "timestamp", window, sums, {"first_ad_at": F.col("ads") > 0})
-    return matched.where("loaded").select(
+    matched = with_look_ahead(moments, PAGE_VIEW, "timestamp", window, sums, {"first_ad_at": F.col("ads") > 0})
+    loads = matched.where("loaded").select(
         *PAGE_VIEW,
         F.col("timestamp").alias("loaded_at"),
         "ad_impressions",
         join_money(F.col("units"), F.col("rest")).alias("revenue"),
         "first_ad_at",
     )
+    return loads.distinct()
 
 
 def keep_page_ad_matches(job: StreamJob, events: DataFrame, window: timedelta = AD_WINDOW) -> DailyTable:
@@ -66,10 +64,10 @@ def keep_page_ad_matches(job: StreamJob, events: DataFrame, window: timedelta =
         moment = F.col("timestamp")
         load_days = distinct_days(arrived, F.explode(days_spanned(moment - duration(window), moment)))
         ad_days = {day + ahead * DAY for day in load_days for ahead in range(window.days + 2)}
-        touched = arrived.select(*PAGE_VIEW).distinct()
-        logged = skew_join(read_days(job.spark, log_dir, "day", arrived.schema, ad_days), touched, PAGE_VIEW, "left_semi")
-        restated = match_loads(logged, window).where(utc_day("loaded_at").isin(load_days))
-        return restated.unionByName(skew_join(table.read(load_days), touched, PAGE_VIEW, "left_anti"))
+        touched = job.stage(key_digests(arrived, PAGE_VIEW), "touched")
+        logged, _ = split_by_digest(read_days(job.spark, log_dir, "day", arrived.schema, ad_days), PAGE_VIEW, touched)
+        _, untouched = split_by_digest(table.read(load_days), PAGE_VIEW, touched)
+        return match_loads(logged, window).where(utc_day("loaded_at").isin(load_days)).unionByName(untouched)
 
     job.run_into(table, relevant, merge)
     return table
