@@ -11,7 +11,7 @@ from inkmeter.keys import SESSION
 from inkmeter.models.classify import with_features, with_probability
 from inkmeter.settings import DEFAULTS, Settings
 from inkmeter.sources.tables import Tables
-from inkmeter.storage import checkpointed
+from inkmeter.storage import scratch_table
 
 
 def session_behaviour(events: DataFrame) -> DataFrame:
@@ -51,7 +51,7 @@ def _signals() -> dict[str, Column]:
 def score_bot_sessions(events: DataFrame, cutoff: datetime) -> DataFrame:
     """Learn from labelled sessions that began before ``cutoff``, and score all that began since."""
     signals = _signals()
-    sessions = with_features(checkpointed(session_behaviour(events)).withColumns(signals), list(signals))
+    sessions = with_features(scratch_table(session_behaviour(events), "sessions").withColumns(signals), list(signals))
     labelled = sessions.where(within("started", None, cutoff) & F.isnotnull("flagged"))
     examples = labelled.select("features", F.col("flagged").alias("label"), F.lit(1).alias("weight"))
     scored = with_probability(sessions.where(within("started", cutoff, None)), examples, "bot_score")

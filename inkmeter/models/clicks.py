@@ -14,7 +14,7 @@ from inkmeter.operators.joins import skew_join
 from inkmeter.periods import LocalClock
 from inkmeter.settings import DEFAULTS, Settings
 from inkmeter.sources.tables import Tables
-from inkmeter.storage import checkpointed
+from inkmeter.storage import checkpointed, scratch_table
 
 CONTEXT = [SITE, "category", "post_type", "quarter_of_day"]
 
@@ -47,7 +47,7 @@ def predict_clicks(page_views: DataFrame, cutoff: datetime) -> DataFrame:
 
     Alike page views are counted first, so the fit iterates over a table that hardly grows with traffic.
     """
-    page_views = checkpointed(page_views)
+    page_views = scratch_table(page_views, "page-views")
     alike = (
         page_views.where(within("shown_at", None, cutoff))
         .groupBy(*CONTEXT, "ad_impressions", F.col("clicked").alias("label"))

@@ -25,8 +25,8 @@ def _observed_posts(events: DataFrame, posts: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("weight"), F.avg(log_price).alias("price"), F.var_pop(log_price).alias("spread"))
     )
     usable = posts.where((F.col("lexeme_count") > 0) & (F.abs("sentiment") < float("inf")))
-    traits = usable.select(*POST, F.log("lexeme_count").alias("length"), F.col("sentiment").cast("double").alias("tone"))
-    return prices.join(traits, POST)
+    traits = F.log("lexeme_count").alias("length"), F.col("sentiment").cast("double").alias("tone")
+    return prices.join(usable.select(*POST, *traits), POST)
 
 
 def _weighted_mean(value: Column) -> Column:

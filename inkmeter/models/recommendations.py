@@ -56,7 +56,8 @@ def _neighbours(reads: DataFrame, popularity: DataFrame) -> DataFrame:
     links = both_directions(steps).groupBy("source", "target").count()
     strongest = top_per_group(links, ["source"], [F.desc("count"), "target"], LINKS_PER_POST)
     chance = F.col("count") / (2 * (F.col("readers") + LINK_PRIOR_READERS))
-    return strongest.select("source.*", "target", "count").join(popularity, POST).select(*POST, "target", chance.alias("chance"))
+    with_readers = strongest.select("source.*", "target", "count").join(popularity, POST)
+    return with_readers.select(*POST, "target", chance.alias("chance"))
 
 
 def _from_neighbours(history: DataFrame, neighbours: DataFrame) -> DataFrame:

@@ -40,14 +40,17 @@ def _nominate_long_pairs(long_reads: DataFrame, partners: int, min_shared: int)
         .where(F.col("larger") >= min_shared - 1)
         .withColumn("slices", F.ceil(F.col("size") / POSTS_PER_TASK))
     )
-    lowest = top_per_group(eligible, [*SESSION, "class"], ["wp_post_id"], partners + 1).select(
-        *SESSION, F.col("wp_post_id").alias("partner"), F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice")
+    lowest = (
+        top_per_group(eligible, [*SESSION, "class"], ["wp_post_id"], partners + 1)
+        .withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
+        .select(*SESSION, "slice", F.col("wp_post_id").alias("partner"))
     )
     sliced = eligible.withColumn("slice", F.pmod(F.xxhash64("wp_post_id"), "slices"))
+    ends = "wp_post_id", "partner"
     return (
         sliced.join(lowest, [*SESSION, "slice"])
         .where(F.col("wp_post_id") != F.col("partner"))
-        .select(SITE, F.least("wp_post_id", "partner").alias("source"), F.greatest("wp_post_id", "partner").alias("target"))
+        .select(SITE, F.least(*ends).alias("source"), F.greatest(*ends).alias("target"))
     )
 
 

@@ -64,7 +64,8 @@ def rank_by_flow(transitions: DataFrame, steps: int = 20, damping: float = 0.85)
     """
     post, size = F.col("wp_post_id"), F.col("site_posts")
     totals = _post_totals(transitions)
-    posts = scratch_table(skew_join(totals, totals.groupBy(SITE).agg(F.count("*").alias("site_posts")), [SITE]), "posts")
+    site_sizes = totals.groupBy(SITE).agg(F.count("*").alias("site_posts"))
+    posts = scratch_table(skew_join(totals, site_sizes, [SITE]), "posts")
 
     leaving = skew_join(_links(transitions), posts.select(SITE, post.alias("source"), "out_weight"), [SITE, "source"])
     followed = _terms(leaving, F.col("source"), F.col("target"), damping * F.col("views") / F.col("out_weight"))

@@ -1,6 +1,6 @@
 """Audience sizes from HyperLogLog sketches, which shuffle a few kilobytes per group instead of every id."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inkmeter.functions.dates import utc_day, week_start
@@ -13,19 +13,19 @@ from inkmeter.sources.tables import Tables
 SKETCH_BITS = 14
 
 
-def id_sketch(column: str) -> Column:
-    """Aggregate: a sketch of the non-null ids. They are hashed first, as the sketch would skip empty text."""
-    return F.hll_sketch_agg(F.when(F.isnotnull(column), F.xxhash64(column)), SKETCH_BITS)
+def _with_hashed(events: DataFrame, *ids: str) -> DataFrame:
+    """Replace non-null ids by their hash. The sketch would skip empty text, and short rows sort faster."""
+    return events.withColumns({name: F.when(F.isnotnull(name), F.xxhash64(name)) for name in ids})
 
 
 def estimate_post_audience(events: DataFrame) -> DataFrame:
     ids = {"approx_users": "user_id", "approx_pageviews": "page_view_id", "approx_sessions": "session_id"}
     return (
-        events.where(is_human() & has_post())
+        _with_hashed(events.where(is_human() & has_post()), *ids.values())
         .groupBy(*POST, utc_day().alias("day"))
         .agg(
             F.count("*").alias("events"),
-            *(F.hll_sketch_estimate(id_sketch(column)).alias(name) for name, column in ids.items()),
+            *(F.hll_sketch_estimate(F.hll_sketch_agg(ids[name], SKETCH_BITS)).alias(name) for name in ids),
         )
     )
 
@@ -38,9 +38,9 @@ def approx_post_audience(spark: SparkSession, data_dir: str, settings: Settings
 def sketch_site_days(events: DataFrame) -> DataFrame:
     """The exact ``events`` and a sketch of the ``readers`` of each site and UTC ``day``."""
     return (
-        events.where(is_human() & has_reader())
+        _with_hashed(events.where(is_human() & has_reader()), "user_id")
         .groupBy(SITE, utc_day().alias("day"))
-        .agg(F.count("*").alias("events"), id_sketch("user_id").alias("readers"))
+        .agg(F.count("*").alias("events"), F.hll_sketch_agg("user_id", SKETCH_BITS).alias("readers"))
     )
 
 

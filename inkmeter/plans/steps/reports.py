@@ -58,7 +58,7 @@ def report_week_traffic(spark: SparkSession, data_dir: str, settings: Settings =
 
 
 def report_week_figures(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The report week's traffic beside its engagement figures, before the report rounds and formats them."""
+    """The report week's traffic beside its engagement figures, before the final rounding and formatting."""
     traffic = report_week_traffic(spark, data_dir, settings)
     return join_traffic_engagement(traffic, engagement_summary(spark, data_dir, settings))
 

@@ -5,7 +5,7 @@ that folder with ``_SUCCESS``. Numbering versions by load or micro-batch tells a
 already applied. Nothing is deleted here: ``superseded`` lists what a retention job may expire.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
 
@@ -19,7 +19,7 @@ from inkmeter.storage import exists, finished_partitions, list_paths
 
 @dataclass(frozen=True)
 class VersionedTable:
-    """A table of which every version is a whole copy. Suits lookup tables."""
+    """A table of which every version is a whole copy. Suits lookup tables and totals per site."""
 
     spark: SparkSession
     path: str
@@ -35,6 +35,10 @@ class VersionedTable:
     def read(self) -> DataFrame:
         return read_folders(self.spark, [self._folder(version) for version in self.versions()[-1:]], self.schema)
 
+    def read_around(self, rows: DataFrame) -> DataFrame:
+        """The current rows that a write of ``rows`` would replace."""
+        return self.read()
+
     def write(self, version: int, rows: DataFrame) -> None:
         rows.write.mode("overwrite").parquet(self._new_folder(version))
 
@@ -71,12 +75,15 @@ class DailyTable(VersionedTable):
         filed = rows.withColumn("for_day", F.col(self.day_column).cast("date"))
         write_partitions(filed, self._new_folder(version), ["for_day"], "overwrite")
 
-    def read_days_of(self, rows: DataFrame) -> DataFrame:
+    def read_around(self, rows: DataFrame) -> DataFrame:
         """The current rows of the days that ``rows`` fall on."""
         return self.read(distinct_days(rows, F.col(self.day_column).cast("date")) if self.versions() else [])
 
     def superseded(self) -> list[str]:
-        return [folder for copies in self._folders_by_day().values() for folder in copies[:-1]]
+        """Replaced days, and earlier versions that have no days left."""
+        replaced = [folder for copies in self._folders_by_day().values() for folder in copies[:-1]]
+        emptied = [folder for folder in super().superseded() if not list_paths(self.spark, f"{folder}/for_day=*")]
+        return replaced + emptied
 
     def _folders_by_day(self) -> dict[date, list[str]]:
         """Each day's finished folders, oldest first."""

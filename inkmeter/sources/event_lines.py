@@ -64,8 +64,11 @@ def parse_event_lines(lines: DataFrame) -> DataFrame:
     member or has one that does not fit. Unknown members are ignored, and of repeated ones the last counts.
     Each line is read twice: for the text of its members, and for which of them are JSON strings.
     """
-    read = {"_text": _member_texts(F.col("payload")), "_kinds": F.from_json("payload", _members("variant"), _STRICT_JSON)}
-    typed = lines.withColumns(read).withColumns({name: _typed(name) for name in EVENT_FIELDS})
+    typed = (
+        lines.withColumn("_text", _member_texts(F.col("payload")))
+        .withColumn("_kinds", F.from_json("payload", _members("variant"), _STRICT_JSON))
+        .withColumns({name: _typed(name) for name in EVENT_FIELDS})
+    )
     misfits = [
         F.isnull(name) if name in REQUIRED_MEMBERS else F.isnull(name) & F.col("_text")[name].isNotNull()
         for name in EVENT_FIELDS

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from datetime import date, datetime
 from functools import lru_cache
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -20,7 +21,10 @@ from inkmeter.storage import modified_at
 @lru_cache(maxsize=64)
 def _stored_schema(spark: SparkSession, path: str, modified: int) -> StructType:
     """Finding a schema costs a Spark job, so it is remembered until the table changes."""
-    return spark.read.parquet(path).schema
+    try:
+        return spark.read.parquet(path).schema
+    except AnalysisException as error:
+        raise SourceError(f"{path} holds no readable Parquet table") from error
 
 
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inkmeter.functions.dates import utc_day
@@ -13,8 +13,9 @@ from inkmeter.sources.schemas import EVENT_FIELDS, ddl
 from inkmeter.streaming.runner import StreamJob
 
 
-def _same_event() -> list[Column]:
-    return [F.col(f"arrived.{name}").eqNullSafe(F.col(f"stored.{name}")) for name in EVENT_FIELDS]
+def _without(events: DataFrame, known: DataFrame) -> DataFrame:
+    same_event = [F.col(f"events.{name}").eqNullSafe(F.col(f"known.{name}")) for name in EVENT_FIELDS]
+    return events.alias("events").join(known.alias("known"), same_event, "left_anti")
 
 
 def keep_distinct_events(job: StreamJob, events: DataFrame) -> DataFrame:
@@ -28,12 +29,12 @@ def keep_distinct_events(job: StreamJob, events: DataFrame) -> DataFrame:
 
     def append_new(batch: DataFrame, number: int) -> None:
         new = job.stage(batch.distinct(), "arrived")
-        days = sorted(set(stored_days(job.spark, job.table_dir, "event_date")).intersection(distinct_days(new, utc_day())))
+        days = list(stored_days(job.spark, job.table_dir, "event_date").keys() & distinct_days(new, utc_day()))
         if days:
             suspects = job.stage(key_digests(new.where(utc_day().isin(days)), new.columns), "suspects")
             stored = read_days(job.spark, job.table_dir, "event_date", new.schema, days)
             lookalikes, _ = split_by_digest(stored, new.columns, suspects)
-            new = new.alias("arrived").join(job.stage(lookalikes, "lookalikes").alias("stored"), _same_event(), "left_anti")
+            new = _without(new, job.stage(lookalikes, "lookalikes"))
         write_partitions(new.withColumn("event_date", utc_day()), job.table_dir, ["event_date"], "append")
 
     job.run(events.select(*EVENT_FIELDS), append_new)

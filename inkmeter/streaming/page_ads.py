@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from inkmeter.functions.dates import days_spanned, duration, utc_day
 from inkmeter.functions.events import has_text, is_ad_impression, is_human, is_page_impression, total_ad_revenue
-from inkmeter.functions.numbers import join_money, money_sum, split_money
+from inkmeter.functions.numbers import join_money, split_money
 from inkmeter.keys import PAGE_VIEW
 from inkmeter.operators.joins import key_digests, split_by_digest
 from inkmeter.operators.ordered import with_look_ahead

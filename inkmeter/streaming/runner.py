@@ -6,10 +6,11 @@ from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from inkmeter.session import runs_on_one_machine, session_options
 from inkmeter.settings import Settings
-from inkmeter.sinks.versions import VersionedTable
+from inkmeter.sinks.versions import DailyTable, VersionedTable
 from inkmeter.sources.tables import Tables
 from inkmeter.storage import exists, is_folder, scratch_dir
 
@@ -17,9 +18,6 @@ from inkmeter.storage import exists, is_folder, scratch_dir
 BACKLOG_BATCHES = 3
 MAX_FILES_PER_BATCH = 4000
 
-# The column that best tells the order in which each table's rows came in.
-ARRIVAL_ORDER = {"client_events": "received_at", "analytics_events": "event_date", "post_revisions": "revision_id"}
-
 # State without a watermark outgrows the heap, so it is kept in RocksDB.
 STATE_OPTIONS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -52,6 +50,12 @@ class StreamJob:
     def table_dir(self) -> str:
         return f"{self.output_dir}/table"
 
+    def table(self, schema: StructType, day_column: str | None = None) -> VersionedTable:
+        """The job's stored table: laid out by ``day_column``, or else copied whole by each batch."""
+        if day_column:
+            return DailyTable(self.spark, self.table_dir, schema, day_column)
+        return VersionedTable(self.spark, self.table_dir, schema)
+
     def read(self, name: str) -> DataFrame:
         """A table as a stream of its files, in its declared schema.
 
@@ -59,12 +63,14 @@ class StreamJob:
         table that is a single file, so that one is first cut into parts, once.
         """
         stored, source = self.tables.stored(name), self.tables.path(name)
-        files_per_batch = min(math.ceil(len(stored.inputFiles()) / BACKLOG_BATCHES), MAX_FILES_PER_BATCH)
         if not is_folder(self.spark, source):
             source = f"{self.output_dir}/parts"
             if not exists(self.spark, f"{source}/_SUCCESS"):
-                stored.repartitionByRange(BACKLOG_BATCHES, ARRIVAL_ORDER[name]).write.mode("overwrite").parquet(source)
-        limit = MAX_FILES_PER_BATCH if self.every else files_per_batch
+                part_rows = math.ceil(stored.count() / BACKLOG_BATCHES)
+                stored.write.option("maxRecordsPerFile", part_rows).mode("overwrite").parquet(source)
+            stored = self.spark.read.schema(stored.schema).parquet(source)
+        backlog_share = max(1, len(stored.inputFiles()) // BACKLOG_BATCHES)
+        limit = MAX_FILES_PER_BATCH if self.every else min(backlog_share, MAX_FILES_PER_BATCH)
         stream = self.spark.readStream.schema(stored.schema).option("maxFilesPerTrigger", limit).parquet(source)
         return self.tables.declared(name, stream)
 

@@ -13,21 +13,26 @@ from inkmeter.plans.engagement.summary import engagement_measures, flatten_param
 from inkmeter.plans.roi.table import ROI_KEY, RoiRules, roi_measures
 from inkmeter.plans.traffic.daily import SITE_DAY, traffic_measures, with_pages_per_session, with_session_day
 from inkmeter.settings import DEFAULTS, Settings
-from inkmeter.sinks.versions import DailyTable
+from inkmeter.sinks.versions import VersionedTable
 from inkmeter.streaming.runner import StreamJob
 
 
 def keep_totals(
-    job: StreamJob, rows: DataFrame, keys: Sequence[str], measures: Measures, finish: Callable[[DataFrame], DataFrame]
-) -> DailyTable:
-    """Keep a table of ``finish(measures per keys)`` current. The last key is the day that files a row.
+    job: StreamJob,
+    rows: DataFrame,
+    keys: Sequence[str],
+    measures: Measures,
+    finish: Callable[[DataFrame], DataFrame],
+    day_column: str | None = None,
+) -> VersionedTable:
+    """Keep a table of ``finish(measures per keys)`` current. Name a ``day_column`` if the table is large.
 
     Spark's state holds one small row per key and id, never a set per key, so a popular key is spread over
     all partitions and repeats are combined before the shuffle. Within a stream, ``current_timestamp`` is
     the batch's own recorded time; an id is therefore new if its first and last batch are the same.
     """
     schema = finish(rows.groupBy(*keys).agg(*measures.aggregates())).schema
-    table = DailyTable(job.spark, job.table_dir, schema, keys[-1])
+    table = job.table(schema, day_column)
     members = (
         measures.stack_members(rows.withColumn("batch_time", F.current_timestamp()))
         .groupBy(*keys, *MEMBER)
@@ -36,7 +41,7 @@ def keep_totals(
 
     def merge(updated_members: DataFrame, version: int) -> DataFrame:
         changed = job.stage(updated_members.groupBy(*keys).agg(*measures.from_members(F.col("is_new"))), "changed")
-        stored = table.read_days_of(changed)
+        stored = table.read_around(changed)
         counted = stored.select(*keys, F.struct(*measures.distinct).alias("before"))
         totals = changed.join(counted, list(keys), "left").withColumns(
             {name: F.col(name) + F.zeroifnull(F.col("before")[name]) for name in measures.distinct}
@@ -62,7 +67,7 @@ def stream_content_roi(
     def describe(totals: DataFrame) -> DataFrame:
         return rules.describe(totals.withColumnRenamed("dt_event", "day"))
 
-    return keep_totals(job, events, ROI_KEY, roi_measures(), describe).read()
+    return keep_totals(job, events, ROI_KEY, roi_measures(), describe, day_column="dt_event").read()
 
 
 def stream_daily_traffic(

@@ -9,7 +9,7 @@ from inkmeter.functions.events import is_article_view
 from inkmeter.keys import POST, SITE
 from inkmeter.operators.ordered import top_per_group
 from inkmeter.settings import DEFAULTS, Settings
-from inkmeter.sinks.versions import DailyTable
+from inkmeter.sinks.versions import VersionedTable
 from inkmeter.streaming.runner import StreamJob
 
 SITE_WINDOW = [SITE, "window_start"]
@@ -17,7 +17,7 @@ SITE_WINDOW = [SITE, "window_start"]
 
 def keep_trending(
     job: StreamJob, events: DataFrame, count: int = 3, length: str = "6 hours", slide: str = "1 hour"
-) -> DailyTable:
+) -> VersionedTable:
     """Keep each site's ``count`` most viewed posts per sliding window; ties go to the lower post id.
 
     View counts only grow, so the new leaders are among the old leaders and the posts that a batch updated.
@@ -33,11 +33,11 @@ def keep_trending(
         .agg(F.count("*").alias("page_views"))
         .select(*POST, F.col("window.start").alias("window_start"), "page_views")
     )
-    table = DailyTable(job.spark, job.table_dir, leaders(views).schema, "window_start")
+    table = job.table(leaders(views).schema)
 
     def merge(updated: DataFrame, version: int) -> DataFrame:
         challengers = job.stage(leaders(updated), "challengers")
-        contest = challengers.unionByName(table.read_days_of(challengers))
+        contest = challengers.unionByName(table.read())
         return leaders(contest.groupBy(*SITE_WINDOW, "wp_post_id").agg(F.max("page_views").alias("page_views")))
 
     job.run_into(table, views, merge)

@@ -74,7 +74,7 @@ def keep_visits(job: StreamJob, events: DataFrame, gap: timedelta = INACTIVITY_G
         nearby = table.read(distinct_days(spans, _each_day(gap)))
         reopened = nearby.join(spans, READER, "left_semi").drop("day").distinct()
         visits = job.stage(merge_spans(spans.unionByName(reopened), gap).withColumn("day", _each_day()), "visits")
-        return visits.unionByName(table.read_days_of(visits).join(reopened, [*READER, "visit_start"], "left_anti"))
+        return visits.unionByName(table.read_around(visits).join(reopened, [*READER, "visit_start"], "left_anti"))
 
     job.run_into(table, events.select(*READER, "timestamp", "type", "revenue", "is_bot"), merge)
     return table.read().where(F.col("day") == utc_day("visit_start")).drop("day")

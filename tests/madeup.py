@@ -129,7 +129,10 @@ def _awkward_event(pick) -> dict:
 def _awkward_analytics(pick) -> dict:
     entries = [
         *[param("ga_session_id", pick([1, 2, 3, -4, "5", None])) for _ in range(pick([0, 1, 1, 1, 2]))],
-        *[param("engagement_time_msec", pick([0, 5, 300, 30_000, -700, 9**9, "8", None])) for _ in range(pick([0, 1, 2]))],
+        *[
+            param("engagement_time_msec", pick([0, 5, 300, 30_000, -700, 9**9, "8", None]))
+            for _ in range(pick([0, 1, 2]))
+        ],
         param("page_location", pick([*LINKS, "https://a.example/food/x/?utm#top", "https://a.example#?"])),
         param("page_referrer", pick([None, "", "x", "://", "app://WWW.www.A.b:80/", "http://www./", "h://c?d://e"])),
         pick([None, param(None, 1), {"key": "ga_session_id", "value": None}, param("", "")]),
@@ -162,7 +165,9 @@ def _awkward_revision(pick, number: int) -> dict:
         wp_post_id=pick([1] * 6 + [99, *range(2, 9)]),
         is_deleted=pick([False, False, False, True]),
         author_display_name=pick([None, "", "Ann Lee", "ann lee"]),
-        wp_publish_date=pick([None, "", " 2024-02-29 ", "2025-02-29", "2025-01-02T03:04:05", "2025-1-2", "2025-01-02 24:00:00"]),
+        wp_publish_date=pick(
+            [None, "", " 2024-02-29 ", "2025-02-29", "2025-01-02T03:04:05", "2025-1-2", "2025-01-02 24:00:00"]
+        ),
         lexeme_count=pick([None, "", " 7 ", "7\n", "+7", "007", "4294967295", "4294967296", "9" * 30, "٧"]),
         sentiment=pick([None, "", ".5", "5.", "-1e-3", "1e39", "1f", "Infinity", "NaN", "0x1p3", " +0.25 "]),
     )

@@ -22,8 +22,12 @@ def crowded_data(tmp_path_factory) -> str:
     def url(n: int) -> str:
         return f"/rare/{n}" if n % 4 else f"/often/{int(math.sqrt(n // 4))}?q={n}"
 
-    events = [event(user_id=f"u{n // 2}", page_view_id=f"v{n}", session_id=f"s{n // 9}", url=url(n)) for n in range(80_000)]
-    engaged = [analytics("user_engagement", ga_session_id=n, engagement_time_msec=n * n % 99_991) for n in range(60_000)]
+    events = [
+        event(user_id=f"u{n // 2}", page_view_id=f"v{n}", session_id=f"s{n // 9}", url=url(n)) for n in range(80_000)
+    ]
+    engaged = [
+        analytics("user_engagement", ga_session_id=n, engagement_time_msec=n * n % 99_991) for n in range(60_000)
+    ]
     return madeup.write_tables(tmp_path_factory.mktemp("crowded"), client_events=events, analytics_events=engaged)
 
 
@@ -36,7 +40,9 @@ def test_post_audience(spark, data_dir):
     sql = """SELECT property_name, wp_post_id, timestamp::DATE, count(*), count(DISTINCT user_id),
                     count(DISTINCT page_view_id), count(DISTINCT session_id)
              FROM client_events WHERE NOT is_bot AND wp_post_id <> 0 GROUP BY ALL"""
-    pairs = zip(sorted(rows_of(approx_post_audience(spark, data_dir))), sorted(duck(data_dir, sql).fetchall()), strict=True)
+    pairs = zip(
+        sorted(rows_of(approx_post_audience(spark, data_dir))), sorted(duck(data_dir, sql).fetchall()), strict=True
+    )
     for found, exact in pairs:
         assert found[:4] == exact[:4]
         for estimate, count in zip(found[4:], exact[4:]):
@@ -99,6 +105,8 @@ def test_sample_holds_whole_readers(spark, data_dir):
 
 def test_sample_depends_on_the_user_id_alone(spark, make_data):
     few = make_data(client_events=[event(user_id=f"u{n}") for n in range(300)])
-    more = make_data(client_events=[event("ad_click", user_id=f"u{n}", property_name="b") for n in reversed(range(600))])
+    more = make_data(
+        client_events=[event("ad_click", user_id=f"u{n}", property_name="b") for n in reversed(range(600))]
+    )
     first, second = ({int(row.user_id[1:]) for row in reader_sample(spark, data).collect()} for data in (few, more))
     assert first == {n for n in second if n < 300} != set()

@@ -39,7 +39,9 @@ def test_a_doubled_scheme_is_undone_in_one_pass(check):
 
 def test_category_is_the_fourth_piece_or_homepage(check):
     cases = {"https://h/Food/a": "Food", "https://h/?p=1": "?p=1", "h/a/b/c": "c"}
-    check(text.url_category, {**cases, **dict.fromkeys([None, "", "https://h", "https://h/", "https://h//a"], "homepage")})
+    check(
+        text.url_category, {**cases, **dict.fromkeys([None, "", "https://h", "https://h/", "https://h//a"], "homepage")}
+    )
 
 
 def test_page_address_ends_at_query_or_fragment(check):
@@ -76,7 +78,11 @@ def test_duration_is_rounded_down_and_does_not_wrap(check):
 
 
 def test_period_labels(check):
-    check(lambda x: dates.format_period_label(x, F.date_add(x, 6)), {date(2025, 7, 28): "July 28 - August 03, 2025"}, "date")
+    check(
+        lambda x: dates.format_period_label(x, F.date_add(x, 6)),
+        {date(2025, 7, 28): "July 28 - August 03, 2025"},
+        "date",
+    )
     check(dates.format_day_label, {date(2025, 7, 31): "Thursday, July 31, 2025"}, "date")
 
 
@@ -102,7 +108,9 @@ def test_quotients_are_rounded_exactly(spark, half_even):
     rounded = numbers.round_quotient(F.col("top"), F.col("bottom"), 2, half_even)
     found = [row[0] for row in spark.createDataFrame(pairs, "top long, bottom long").select(rounded).collect()]
     rule = ROUND_HALF_EVEN if half_even else ROUND_HALF_UP
-    wanted = [float((Decimal(top) / bottom).quantize(Decimal("0.01"), rule)) if bottom else None for top, bottom in pairs]
+    wanted = [
+        float((Decimal(top) / bottom).quantize(Decimal("0.01"), rule)) if bottom else None for top, bottom in pairs
+    ]
     assert found == wanted
 
 
@@ -133,20 +141,29 @@ def test_trend_thresholds_are_strict_and_unrounded(check):
 
 
 def test_the_first_entry_of_a_parameter_decides(apply):
-    lists = [[("k", (None, 1)), ("k", (None, 2))], [("k", ("1", None)), ("k", (None, 2))], [None, ("k", (None, 3))], [], None]
+    lists = [
+        [("k", (None, 1)), ("k", (None, 2))], [("k", ("1", None)), ("k", (None, 2))], [None, ("k", (None, 3))], [], None
+    ]
     found = apply(lambda x: params.extract_event_param(x, "k"), lists, ANALYTICS_EVENTS["event_params"])
     assert found == [1, None, 3, None, None]
 
 
 def test_publish_times_must_be_real(check):
     good = {"2024-02-29": datetime(2024, 2, 29), "2025-10-05T02:15:00": datetime(2025, 10, 5, 2, 15)}
-    bad = ["2025-02-29", "0000-01-01", "2025-01-01 23:59:60", "2025-01-01 10:00", "2025-01-01T10:00:00Z", "2025-01-01\n"]
+    bad = [
+        "2025-02-29", "0000-01-01", "2025-01-01 23:59:60", "2025-01-01 10:00", "2025-01-01T10:00:00Z", "2025-01-01\n"
+    ]
     check(lambda x: parsing.parse_time(x, parsing.PUBLISH_TIME), {**good, **dict.fromkeys(bad)})
 
 
-def test_numbers_are_read_strictly(check):
-    check(parsing.parse_uint32, {"0" * 30 + "7": 7, "4294967295": 2**32 - 1, **dict.fromkeys(["4294967296", "-1", "8.0", ""])})
-    check(lambda x: parsing.parse_finite(x, "float"), {"+.5e1": 5.0, "1e-60": 0.0, **dict.fromkeys(["1e39", "NaN", "1d", "."])})
+def test_counts_are_read_strictly(check):
+    bad = dict.fromkeys(["4294967296", "-1", "8.0", ""])
+    check(parsing.parse_uint32, {"0" * 30 + "7": 7, "4294967295": 2**32 - 1, **bad})
+
+
+def test_floats_are_read_strictly(check):
+    bad = dict.fromkeys(["1e39", "NaN", "1d", "."])
+    check(lambda x: parsing.parse_finite(x, "float"), {"+.5e1": 5.0, "1e-60": 0.0, **bad})
 
 
 def test_report_periods_follow_the_local_date():

@@ -74,7 +74,9 @@ def test_identity_stitching(spark, data_dir):
         if session:
             merged = group[user] | group[first_in_session.setdefault((site, session), user)]
             group.update(dict.fromkeys(merged, merged))
-    assert_same_rows(reader_identity_stitching(spark, data_dir), [(user, min(ids), len(ids)) for user, ids in group.items()])
+    assert_same_rows(
+        reader_identity_stitching(spark, data_dir), [(user, min(ids), len(ids)) for user, ids in group.items()]
+    )
 
 
 def test_communities_cover_all_posts_and_keep_readers_inside(spark, large_data):

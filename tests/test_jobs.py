@@ -43,7 +43,9 @@ def test_exports_are_ordered_standard_csv(spark, awkward_data, tmp_path):
     roi = content_roi(spark, awkward_data).collect()
     texts = ["property_name", "wp_post_id", "dt_event", "article_title", "author_display_name", "total_users"]
     wanted = [["" if row[name] is None else str(row[name]) for name in texts] for row in roi]
-    folders = {"out/content_roi_p14d_2025-11-04": ".csv", "out/content_roi_latest": ".gz", "site/content_roi_latest": ".gz"}
+    folders = {
+        "out/content_roi_p14d_2025-11-04": ".csv", "out/content_roi_latest": ".gz", "site/content_roi_latest": ".gz"
+    }
     for folder, suffix in folders.items():
         records = csv_records(tmp_path / folder)
         assert {path.suffix for path in files_in(tmp_path / folder)} == {suffix}
@@ -52,7 +54,9 @@ def test_exports_are_ordered_standard_csv(spark, awkward_data, tmp_path):
 
 
 def test_odd_text_survives_an_export(spark, make_data):
-    titles = ['"', '""', '"a"', "\\", 'a\\"', "\\N", "null", "\r", "\n", "\r\n", "\t a ", "a\0b", "\ufeffa", ",", "\u2028"]
+    titles = [
+        '"', '""', '"a"', "\\", 'a\\"', "\\N", "null", "\r", "\n", "\r\n", "\t a ", "a\0b", "\ufeffa", ",", "\u2028"
+    ]
     data = make_data(
         client_events=[event(wp_post_id=number) for number in range(1, len(titles) + 1)],
         post_metadata=[post(number, article_title=title, permalink=title) for number, title in enumerate(titles, 1)],
@@ -89,7 +93,9 @@ def test_checked_export_writes_only_when_every_check_passes(spark, make_data, tm
 
 
 def test_checks_report_missing_columns_nulls_and_repeated_keys(spark):
-    rows = spark.createDataFrame([(1, "", 1.0), (1, "x", float("nan"))], "wp_post_id long, note string, sentiment double")
+    rows = spark.createDataFrame(
+        [(1, "", 1.0), (1, "x", float("nan"))], "wp_post_id long, note string, sentiment double"
+    )
     assert_same_rows(check_roi(rows), [("non_empty", "*", "2", True), ("required_columns", "*", "19", False)])
     nulls = quality.check_no_nulls(rows, ["note", "sentiment"])
     assert_same_rows(nulls, [("no_nulls", "note", "0", True), ("no_nulls", "sentiment", "1", False)])
@@ -155,15 +161,21 @@ def test_daily_loads_hold_every_row_once_however_often_they_run(spark, awkward_d
     client_events_daily_load(spark, awkward_data, output_dir=table_dir)
     Path(table_dir, "_loads/finished-until-2025-11-03").unlink()
     for days_on in (0, 2, -5):
-        client_events_daily_load(spark, awkward_data, Settings(run_time=DEFAULTS.run_time + timedelta(days_on)), table_dir)
-        assert_same_rows(read_event_table(spark, table_dir).select(*CLIENT_EVENTS), Tables(spark, awkward_data).client_events())
+        client_events_daily_load(
+            spark, awkward_data, Settings(run_time=DEFAULTS.run_time + timedelta(days_on)), table_dir
+        )
+        assert_same_rows(
+            read_event_table(spark, table_dir).select(*CLIENT_EVENTS), Tables(spark, awkward_data).client_events()
+        )
 
     # With the files of all other days spoilt, a read of one day succeeds only if it never opens them.
     for path in files_in(tmp_path):
         if "event_date=2025-10-28" not in str(path) and "event_date=2024" not in str(path):
             path.write_text("spoilt for this test")
     span = datetime(2025, 10, 28), NOON
-    assert_same_rows(Tables(spark, str(tmp_path)).client_events(*span), Tables(spark, awkward_data).client_events(*span))
+    assert_same_rows(
+        Tables(spark, str(tmp_path)).client_events(*span), Tables(spark, awkward_data).client_events(*span)
+    )
 
 
 def test_ingest_quarantines_bad_lines_and_skips_stored_ones(spark, make_data, tmp_path):
@@ -189,7 +201,9 @@ def test_a_stopped_merge_leaves_the_old_lookup_table(spark, awkward_data, tmp_pa
     tables = Tables(spark, awkward_data)
     post_metadata_upsert(spark, awkward_data, output_dir=str(tmp_path))
     (tmp_path / "version=1/_SUCCESS").unlink()
-    assert_same_rows(open_lookup(tables, str(tmp_path)).read().select(tables.post_metadata().columns), tables.post_metadata())
+    assert_same_rows(
+        open_lookup(tables, str(tmp_path)).read().select(tables.post_metadata().columns), tables.post_metadata()
+    )
     for _ in range(2):
         merged = post_metadata_upsert(spark, awkward_data, output_dir=str(tmp_path))
         assert_matches_sql(merged, awkward_data, load_sql("post_metadata_upsert"))
@@ -197,7 +211,9 @@ def test_a_stopped_merge_leaves_the_old_lookup_table(spark, awkward_data, tmp_pa
 
 def test_only_a_newer_revision_revives_a_deleted_post(spark, make_data, tmp_path):
     def merge(change: dict) -> list[int]:
-        live = post_metadata_upsert(spark, make_data(post_metadata=[post()], post_revisions=[change]), output_dir=str(tmp_path))
+        live = post_metadata_upsert(
+            spark, make_data(post_metadata=[post()], post_revisions=[change]), output_dir=str(tmp_path)
+        )
         return [row.revision_id for row in live.collect()]
 
     assert merge(revision(5, is_deleted=True)) == []

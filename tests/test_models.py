@@ -90,7 +90,9 @@ def test_click_probabilities(spark, data_dir):
 
 def test_click_probabilities_ignore_the_clicks_of_scored_views(spark, medium_data, altered):
     first_ad = "min(timestamp) FILTER (type = 'ad_impression') OVER (PARTITION BY property_name, page_view_id)"
-    unclicked = altered(f"SELECT * FROM client_events QUALIFY (type = 'ad_click' AND {first_ad} >= {CUTOFF}) IS NOT TRUE")
+    unclicked = altered(
+        f"SELECT * FROM client_events QUALIFY (type = 'ad_click' AND {first_ad} >= {CUTOFF}) IS NOT TRUE"
+    )
     results = (ad_click_model(spark, data) for data in (medium_data, unclicked))
     assert_same_predictions(*results, ["property_name", "page_view_id"], "click_probability")
 
@@ -150,7 +152,11 @@ def test_price_regression_equals_least_squares(spark, data_dir):
 def test_price_regression_refuses_collinear_posts(spark, make_data):
     posts = [post(n, lexeme_count=[300, 7001][n % 2], sentiment=[0.1, 0.7][n % 2]) for n in range(1, 14)]
     posts += [post(n, property_name="b", lexeme_count=777, sentiment=n / 20) for n in range(1, 14)]
-    events = [event("ad_impression", wp_post_id=n % 13 + 1, revenue=n / 999, property_name=s) for n in range(1, 60) for s in "ab"]
+    events = [
+        event("ad_impression", wp_post_id=n % 13 + 1, revenue=n / 999, property_name=s)
+        for n in range(1, 60)
+        for s in "ab"
+    ]
     found = ad_price_regression(spark, make_data(client_events=events, post_metadata=posts))
     assert_same_rows(found, [(site, 59, None, None, None, None) for site in "ab"])
 
@@ -158,7 +164,8 @@ def test_price_regression_refuses_collinear_posts(spark, make_data):
 @pytest.mark.parametrize("data", ["large_data", "medium_data", "small_data", "awkward_data"])
 def test_segments_are_tight(spark, request, data):
     data_dir = request.getfixturevalue(data)
-    sql = """SELECT user_id, website_category FROM ${human_events} JOIN ${post_categories} USING (property_name, wp_post_id)
+    sql = """SELECT user_id, website_category
+             FROM ${human_events} JOIN ${post_categories} USING (property_name, wp_post_id)
              WHERE type = 'page_impression' AND has_reader"""
     views = frame(duck(data_dir, sql))
     counts = Counter(views.website_category)
@@ -190,10 +197,14 @@ def test_recommendations(spark, data_dir):
     offered = set(zip(found.user_id, zip(found.property_name, found.wp_post_id)))
     assert len(offered) == len(found) and not offered & known and {item for _, item in offered} <= candidates
     lists = found.groupby("user_id")
-    assert lists.position.agg(list).to_dict() == {user: list(range(1, min(10, n) + 1)) for user, n in unread.items() if n}
+    assert lists.position.agg(list).to_dict() == {
+        user: list(range(1, min(10, n) + 1)) for user, n in unread.items() if n
+    }
     assert np.isfinite(found.score).all() and lists.score.is_monotonic_decreasing.all()
 
-    later = {(user, tuple(item)) for user, item, early in reads if not early and user in unread and tuple(item) in candidates}
+    later = {
+        (user, tuple(item)) for user, item, early in reads if not early and user in unread and tuple(item) in candidates
+    }
     if len(later) >= 1000:
         assert len(later & offered) >= 20 * sum(10 / unread[user] for user, _ in later)
 
@@ -209,7 +220,8 @@ def test_a_reader_of_nearly_everything_gets_the_rest(spark, make_data):
 def test_title_categories(spark, data_dir):
     sql = """SELECT property_name, wp_post_id, website_category,
                     coalesce(wp_publish_date < '2025-10-01', false) AND website_category <> 'homepage' AS early
-             FROM post_metadata JOIN ${post_categories} USING (property_name, wp_post_id) WHERE article_title IS NOT NULL"""
+             FROM post_metadata JOIN ${post_categories} USING (property_name, wp_post_id)
+             WHERE article_title IS NOT NULL"""
     posts = frame(duck(data_dir, sql))
     sizes = posts[posts.early].website_category.value_counts()
     classes = sizes[sizes * 100 >= sizes.sum()].index
@@ -224,14 +236,18 @@ def test_title_categories(spark, data_dir):
 
 def test_title_categories_ignore_case_and_cope_without_words(spark, make_data):
     def titled(number: int, title: str, category: str, year: int = 2020) -> dict:
-        return post(number, article_title=title, permalink=f"https://h/{category}/", wp_publish_date=datetime(year, 1, 1))
+        return post(
+            number, article_title=title, permalink=f"https://h/{category}/", wp_publish_date=datetime(year, 1, 1)
+        )
 
     def predictions(*posts: dict) -> list[str]:
         found = title_category_classifier(spark, make_data(post_metadata=list(posts)))
         return [row.predicted_category for row in found.orderBy("wp_post_id").collect()]
 
     examples = [titled(1, "straße " * 3, "travel"), titled(2, "soup", "food"), titled(3, "soup pie", "food")]
-    assert predictions(*examples, titled(4, "STRASSE", ""), titled(5, "", ""), titled(6, "new", "")) == ["travel", "food", "food"]
+    assert predictions(*examples, titled(4, "STRASSE", ""), titled(5, "", ""), titled(6, "new", "")) == [
+        "travel", "food", "food"
+    ]
     assert predictions(titled(1, "!", "food"), titled(2, "soup", "food", 2026)) == ["food"]
     assert predictions(titled(1, "soup", "food"), titled(2, "pie", "")) == ["food"]
     assert predictions(titled(1, "soup", "")) == [None]
@@ -239,11 +255,14 @@ def test_title_categories_ignore_case_and_cope_without_words(spark, make_data):
 
 def test_topics_account_for_every_article_and_its_revenue(spark, data_dir):
     found = frame(title_topic_roi(spark, data_dir))
-    sql = """SELECT count(DISTINCT (property_name, wp_post_id)), count(*) FILTER (type = 'page_impression'), sum(earned)::DOUBLE
+    sql = """SELECT count(DISTINCT (property_name, wp_post_id)), count(*) FILTER (type = 'page_impression'),
+                    sum(earned)::DOUBLE
              FROM post_metadata LEFT JOIN ${human_events} USING (property_name, wp_post_id)
              WHERE post_type NOT IN ('page', 'hub-page', 'promo_grid', 'contest', 'content_module')"""
     assert found.topic.is_unique
-    assert (found.posts.sum(), found.page_views.sum(), found.revenue.sum()) == pytest.approx(duck(data_dir, sql).fetchall()[0])
+    assert (found.posts.sum(), found.page_views.sum(), found.revenue.sum()) == pytest.approx(
+        duck(data_dir, sql).fetchall()[0]
+    )
 
 
 def test_topics_recover_subjects_that_the_model_never_saw(spark, large_data):

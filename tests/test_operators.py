@@ -47,7 +47,10 @@ def test_rank_counts_greater_values_of_any_sign(spark):
 
 def test_look_ahead_includes_both_ends(spark):
     pick, span = random.Random(3).choice, timedelta(seconds=10)
-    rows = [(pick("aab"), later(seconds=pick(range(0, 200, 5)), microseconds=pick([0, 0, 1])), pick([0, 1, 4])) for _ in range(150)]
+    rows = [
+        (pick("aab"), later(seconds=pick(range(0, 200, 5)), microseconds=pick([0, 0, 1])), pick([0, 1, 4]))
+        for _ in range(150)
+    ]
     frame = spark.createDataFrame(rows, "key string, at timestamp_ntz, n int")
     found = ordered.with_look_ahead(frame, ["key"], "at", span, {"total": F.col("n")}, {"first": F.col("n") > 1})
     wanted = []
@@ -59,7 +62,9 @@ def test_look_ahead_includes_both_ends(spark):
 
 def test_as_of_join_takes_the_last_change_at_or_before(spark):
     facts = [("a", later(hours=hours)) for hours in (-1, 0, 0, 500)] + [("b", later(hours=0))]
-    changes = [("a", later(hours=0), 2, "tie won"), ("a", later(hours=0), 1, "tie lost"), ("a", later(hours=9), 0, None)]
+    changes = [
+        ("a", later(hours=0), 2, "tie won"), ("a", later(hours=0), 1, "tie lost"), ("a", later(hours=9), 0, None)
+    ]
     joined = as_of_join(
         spark.createDataFrame(facts, "key string, at timestamp_ntz"),
         spark.createDataFrame(changes, "key string, changed timestamp_ntz, id int, note string"),
@@ -68,7 +73,9 @@ def test_as_of_join_takes_the_last_change_at_or_before(spark):
         ["changed", "id"],
         "change",
     )
-    assert_same_rows(joined.select("key", "at", "change.id"), [(*fact, n) for fact, n in zip(facts, [None, 2, 2, 0, None])])
+    assert_same_rows(
+        joined.select("key", "at", "change.id"), [(*fact, n) for fact, n in zip(facts, [None, 2, 2, 0, None])]
+    )
 
 
 def _groups(labels) -> set[frozenset]:
@@ -80,7 +87,9 @@ def _groups(labels) -> set[frozenset]:
 
 def test_components_of_long_chains_stars_and_loops(spark):
     shuffled = random.Random(4).sample(range(1000, 1300), 300)
-    links = [*zip(range(300), range(1, 301)), *zip(shuffled, shuffled[1:]), *((9999, leaf) for leaf in range(5000, 5200))]
+    links = [
+        *zip(range(300), range(1, 301)), *zip(shuffled, shuffled[1:]), *((9999, leaf) for leaf in range(5000, 5200))
+    ]
     found = connected_components(spark.createDataFrame([*links, (7000, 7000), *links[:5]], "source long, target long"))
     assert _groups(found) == set(map(frozenset, [range(301), shuffled, [9999, *range(5000, 5200)], [7000]]))
 
@@ -89,7 +98,9 @@ def test_planted_communities_are_found_despite_a_hub(spark):
     cliques = [range(start, start + 8) for start in range(0, 40, 8)]
     links = [("g", a, b, 5) for clique in cliques for a, b in combinations(clique, 2)]
     links += [("g", 99, node, 3) for node in range(40)] + [("g", 200, 201, 1)]
-    found = find_communities(spark.createDataFrame(links, "graph string, source long, target long, weight long"), ["graph"])
+    found = find_communities(
+        spark.createDataFrame(links, "graph string, source long, target long, weight long"), ["graph"]
+    )
     assert {group - {99} for group in _groups(found)} - {frozenset()} == set(map(frozenset, [*cliques, [200, 201]]))
 
 
@@ -108,5 +119,7 @@ def test_top_partners_are_exact_whichever_sessions_count_as_long(spark, seed, mi
             best.append((site, source, len(best) + 1, target, count))
 
     frame = spark.createDataFrame(reads, "property_name string, session_id string, wp_post_id long")
-    found = top_partners(frame, 3, min_shared, long_above).select("property_name", "source", "position", "target", "shared")
+    found = top_partners(frame, 3, min_shared, long_above).select(
+        "property_name", "source", "position", "target", "shared"
+    )
     assert_same_rows(found, [row for best in partners.values() for row in best])

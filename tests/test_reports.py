@@ -41,21 +41,23 @@ def test_users_who_share_a_session_id(spark, make_data):
     data = make_data(analytics_events=rows)
     assert rows_of(engagement_summary(spark, data)) == [("a", 0, 2, 0.0, 2.0, 120.0, 60.0)]
     assert engagement_summary(spark, data, Settings(sessions_by_user=True)).first()[5] == 60.0
-    assert rows_of(summarize_engagement(Tables(spark, data).analytics_events(), keys=[])) == [(0, 2, 0.0, 2.0, 120.0, 60.0)]
+    network = summarize_engagement(Tables(spark, data).analytics_events(), keys=[])
+    assert rows_of(network) == [(0, 2, 0.0, 2.0, 120.0, 60.0)]
 
 
 def test_baseline_skips_missing_weeks_and_follows_its_settings(spark, make_data):
     data = make_data(client_events=views(0, 120) + views(1, 100) + views(3, 80) + views(4, 180))
 
     def trend(**settings) -> tuple:
-        return tuple(weekly_summary(spark, data, Settings(**settings)).select("pv_percent_change", "pv_trend", "baseline_weeks").first())
+        row = weekly_summary(spark, data, Settings(**settings)).first()
+        return row.pv_percent_change, row.pv_trend, row.baseline_weeks
 
     assert trend() == (33.3, "high", 2)
     assert trend(history_days=35) == (0.0, "normal", 3)
     assert trend(lookback=2, threshold_pct=20) == (20.0, "normal", 1)
 
 
-def test_summary_rounds_halves_to_even(spark, make_data):
+def test_halves_in_the_summary_go_to_the_even_digit(spark, make_data):
     events = views(0, 1) + [event("scroll", session_id=f"s{n}") for n in range(7)] + views(1, 16)
     engaged = [analytics("user_engagement", ga_session_id=1, engagement_time_msec=150_000)]
     row = weekly_summary(spark, make_data(client_events=events, analytics_events=engaged)).first()
@@ -70,7 +72,9 @@ def test_a_week_may_end_on_any_day(spark, make_data):
 
 
 def test_engagement_trend_can_be_measured(spark, make_data):
-    engaged = [analytics("user_engagement", later(weeks=-n).date(), engagement_time_msec=1000 * (n + 1)) for n in (0, 1)]
+    engaged = [
+        analytics("user_engagement", later(weeks=-n).date(), engagement_time_msec=1000 * (n + 1)) for n in (0, 1)
+    ]
     data = make_data(client_events=views(0, 1), analytics_events=engaged)
     assert weekly_summary(spark, data).first().engaged_minutes_trend == "high"
     assert weekly_summary(spark, data, Settings(measure_engagement_trend=True)).first().engaged_minutes_trend == "low"
@@ -96,7 +100,10 @@ def test_every_summary_value_is_on_its_page(spark, request, data):
     previews = weekly_report_preview(spark, data_dir).collect()
     assert pages == {row.property_name: row.html + "\n" for row in previews}
     for row in previews:
-        cells = [f"<td>{'n/a' if value is None else value}</td>" for value in (row.latest_pageviews, row.total_engaged_minutes)]
+        cells = [
+            f"<td>{'n/a' if value is None else value}</td>"
+            for value in (row.latest_pageviews, row.total_engaged_minutes)
+        ]
         for shown in (row.heading, row.report_date, row.baseline_line, "Total engaged time trend: High", *cells):
             assert shown in row.html
 
@@ -110,7 +117,9 @@ def test_a_rerun_replaces_only_its_own_documents(spark, make_data, tmp_path):
     def saved() -> dict[str, str]:
         return {str(page.parent.relative_to(tmp_path)): page.read_text() for page in tmp_path.rglob("*.html")}
 
-    both = make_data(client_events=[row for name in "ab" for ago in (0, 1) for row in views(ago, 1, property_name=name)])
+    both = make_data(
+        client_events=[row for name in "ab" for ago in (0, 1) for row in views(ago, 1, property_name=name)]
+    )
     only_a = make_data(client_events=views(0, 555))
     weekly_report_documents(spark, both, Settings(run_time=later(days=0)), str(tmp_path))
     weekly_report_documents(spark, both, output_dir=str(tmp_path))
@@ -125,5 +134,7 @@ def test_a_rerun_replaces_only_its_own_documents(spark, make_data, tmp_path):
 
 def test_a_source_error_fails_the_report(spark, make_data, tmp_path):
     with pytest.raises(SourceError, match="analytics_events"):
-        weekly_report_documents(spark, make_data(client_events=views(0, 1), analytics_events=None), output_dir=str(tmp_path))
+        weekly_report_documents(
+            spark, make_data(client_events=views(0, 1), analytics_events=None), output_dir=str(tmp_path)
+        )
     assert not any(tmp_path.iterdir())

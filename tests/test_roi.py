@@ -39,12 +39,16 @@ def test_span_includes_its_start_and_has_no_end(spark, make_data):
 def test_sites_rates_and_types_are_parameters(spark, make_data):
     data = make_data(
         client_events=[event(property_name=name, wp_post_id=number) for name in "abc" for number in (1, 2)],
-        post_metadata=[post(n, property_name=name, post_type=kind) for name in "abc" for n, kind in ((1, "post"), (2, "page"))],
+        post_metadata=[
+            post(n, property_name=name, post_type=kind) for name in "abc" for n, kind in ((1, "post"), (2, "page"))
+        ],
         site_settings=[site("a", 5.0), site("b", 7.0, in_roi=False)],
     )
 
     def found(**settings) -> list[tuple]:
-        return rows_of(content_roi(spark, data, Settings(**settings)).select("property_name", "wp_post_id", "blended_eCPM"))
+        return rows_of(
+            content_roi(spark, data, Settings(**settings)).select("property_name", "wp_post_id", "blended_eCPM")
+        )
 
     assert found() == [("a", 1, 5.0)]
     assert found(sites=["b", "c"]) == [("b", 1, 7.0), ("c", 1, 0.0)]

@@ -34,7 +34,9 @@ def test_preview_returns_rows_of_the_table(spark, small_data):
 def test_missing_tables_and_columns_fail_clearly(spark, tmp_path):
     with pytest.raises(SourceError, match="client_events was not found"):
         events_preview(spark, str(tmp_path))
-    pq.write_table(pa.Table.from_pylist([event(revenue=1.0)]).drop_columns("is_bot"), tmp_path / "client_events.parquet")
+    pq.write_table(
+        pa.Table.from_pylist([event(revenue=1.0)]).drop_columns("is_bot"), tmp_path / "client_events.parquet"
+    )
     with pytest.raises(SourceError, match=r"lacks the columns \['is_bot'\]"):
         events_preview(spark, str(tmp_path))
 
@@ -47,7 +49,9 @@ def test_other_stored_types_are_conformed(spark, tmp_path):
     assert events.first().asDict() == event(user_id="42", revenue=3.0)
 
     richer = [{"key": "ga_session_id", "value": {"double_value": 0.5, "int_value": 7, "string_value": "x"}}]
-    pq.write_table(pa.Table.from_pylist([analytics("page_view") | {"event_params": richer}]), tmp_path / "analytics_events.parquet")
+    pq.write_table(
+        pa.Table.from_pylist([analytics("page_view") | {"event_params": richer}]), tmp_path / "analytics_events.parquet"
+    )
     assert analytics_params_flatten(spark, str(tmp_path)).first().session_key == "u_7"
 
 
@@ -106,13 +110,21 @@ def read_line(payload: str | None) -> tuple:
 def awkward_payloads() -> list[str | None]:
     """Deliberately broken lines, made up for this test."""
     start = '{"timestamp":"2025-10-05 02:15:00","property_name":"a"'
-    values = """null true false 0 1 2 1.0 1e2 1e400 -0.5 01 NaN 9223372036854775807 9223372036854775808 [] {} [1] {"a":1}
-        "" "1" "true" "1.5" "1e-3" "NaN" "1,5" "x\\/\\u00e9\\n\\"" "\\x" "\\ud83d\\ude00" 'x' "2025-10-05" {"a":1,"a":2}""".split()
+    values = r"""
+        null true false 0 1 2 1.0 1e2 1e400 -0.5 01 NaN 9223372036854775807 9223372036854775808
+        "" "1" "true" "1.5" "1e-3" "NaN" "1,5" "x\/\u00e9\n\"" "\x" "\ud83d\ude00" 'x' "2025-10-05"
+        [] {} [1] {"a":1} {"a":1,"a":2}
+    """.split()
     values += ['" 1"', '"a\tb"', '"2025-02-30 00:00:00"', '"2025-10-05T02:15:00"', '"2025-10-05 02:15:00.123456"']
     values += ['"2025-10-05 02:15:00.1234567"', '"2025-10-05 02:15:00."', '"1000-01-01 00:00:00"']
-    payloads = [f'{start},"{name}":{value}}}' for name in [*EVENT_FIELDS, "other", "URL", "line", "rejected"] for value in values]
+    payloads = [
+        f'{start},"{name}":{value}}}'
+        for name in [*EVENT_FIELDS, "other", "URL", "items", "rejected"]
+        for value in values
+    ]
     payloads += [f'{start},"url":7,"url":"last"}}', f" \n{start}}}\r\n", f"[{start}}}]", f"\ufeff{start}}}"]
-    payloads += [f"{start}}}{rest}" for rest in ("x", "}", "]", "]}", ",", ",{}", ',"a":1', start + "}", "//", "\0", "]} x", '],"items":[{},{}')]
+    trailers = ["x", "}", "]", "]}", ",", ",{}", ',"a":1', start + "}", "//", "\0", "]} x", '],"items":[{},{}']
+    payloads += [f"{start}}}{rest}" for rest in trailers]
     payloads += [None, "", " ", "null", "1", '"x"', '""', "{}", "[]", start + ",}"]
     rng, whole = random.Random(1), start + ',"is_bot":0,"revenue":0.25,"url":"/é","more":{"b":[1]}}'
     for _ in range(1500):
@@ -127,7 +139,9 @@ def test_ingest_agrees_with_a_plain_json_reader(spark, medium_data, make_data, s
     data_dir = medium_data if source == "given" else make_data(event_lines=lines)
     found = sorted(rows_of(client_events_ingest(spark, data_dir)))
     stored = duck(data_dir, "SELECT * FROM event_lines ORDER BY line_id").fetchall()
-    differing = [(line[2], row[2]) for line, row in zip(stored, found, strict=True) if row != (*line[:2], *read_line(line[2]))]
+    differing = [
+        (line[2], row[2]) for line, row in zip(stored, found, strict=True) if row != (*line[:2], *read_line(line[2]))
+    ]
     assert differing == []
 
 

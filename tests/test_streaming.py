@@ -19,6 +19,7 @@ from tests.compare import assert_matches_sql, rows_of
 from tests.madeup import NOON, event, later
 
 STREAMS = {name: job for name, job in catalog.jobs().items() if name.startswith("stream_")}
+OTHER_INPUTS = {"stream_post_metadata": "post_revisions", "stream_weekly_engagement": "analytics_events"}
 
 
 def land(data_dir: str, table: str, rows: list[dict]) -> None:
@@ -30,7 +31,7 @@ def land(data_dir: str, table: str, rows: list[dict]) -> None:
 
 @pytest.mark.parametrize("name", STREAMS)
 def test_shuffled_batches_with_stops_give_the_batch_result(spark, make_data, tmp_path, monkeypatch, name):
-    table = {"stream_post_metadata": "post_revisions", "stream_weekly_engagement": "analytics_events"}.get(name, "client_events")
+    table = OTHER_INPUTS.get(name, "client_events")
     tables = madeup.awkward_tables(seed=2, events=1500)
     rows = random.Random(3).sample(tables[table], len(tables[table]))
     data_dir = make_data(**{**tables, table: None})
