@@ -63,15 +63,11 @@ def round_quotient(numerator: Column, denominator: Column, places: int, half_eve
     """The exact quotient of two integers, rounded to ``places``; null for a zero denominator.
 
     Halves go away from zero, or to the even digit. Rounding a double instead would misjudge halves such as
-    201/200, which no double holds exactly.
+    201/200, which no double holds exactly. The decimal quotient has 18 places, which is enough to tell a half
+    from its neighbours for any denominator of up to 15 digits.
     """
-    scaled = F.abs(numerator.cast("decimal(24,0)")) * 10**places
-    divisor = F.nullif(F.abs(denominator.cast("decimal(24,0)")), F.lit(0))
-    whole = F.call_function("div", scaled, divisor)
-    excess = scaled % divisor * 2 - divisor
-    goes_up = (excess > 0) | ((excess == 0) & (whole % 2 == 1)) if half_even else excess >= 0
-    sign = (F.signum(numerator) * F.signum(denominator)).cast("long")
-    return sign * (whole + goes_up.cast("long")) / float(10**places)
+    quotient = F.try_divide(numerator.cast("decimal(20,0)"), denominator.cast("decimal(20,0)"))
+    return (F.bround if half_even else F.round)(quotient, places).cast("double")
 
 
 def percent_change(current: Column, baseline: Column) -> Column:

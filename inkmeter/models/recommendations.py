@@ -1,13 +1,17 @@
 """Recommend unread articles from what similar readers opened.
 
-A post's score for a reader estimates the chance that it is their next one. It mixes three sources: what
-other readers opened right before or after the reader's own posts, what is popular on the reader's sites,
-and what is popular across the network. No reader is ever paired with all posts.
+A post's score for a reader estimates the chance that it is their next one. It mixes three parts: how often
+other readers opened it right before or after the reader's own posts, its popularity on the reader's sites,
+and its popularity across the network.
+
+Each list is the true top of *all* unread posts by that score, yet no reader is paired with all posts. A post
+without a link scores by popularity alone, so it can only make a list from near the top of its site or of
+the network, and going as many ranks deeper as the reader has read is sure to reach far enough.
 """
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inkmeter.functions.dates import instant, seconds_between, time_block, within
@@ -22,90 +26,106 @@ from inkmeter.settings import DEFAULTS, Settings
 from inkmeter.sources.tables import Tables
 from inkmeter.storage import scratch_table
 
-NEIGHBOUR_WEIGHT, SITE_WEIGHT, NETWORK_WEIGHT = 0.3, 0.5, 0.2
+LINK_WEIGHT, SITE_WEIGHT, NETWORK_WEIGHT = 0.3, 0.5, 0.2
 POPULARITY_HALF_LIFE = WEEK
 
-# The size of the model: the links that it keeps per post and the popular posts that it keeps per site.
-LINKS_PER_POST = 20
-POSTS_PER_SITE = 30
+# Link strengths are whole millionths, so that sums and ties come out the same on every run.
+FULL_STRENGTH = 1_000_000
 
-# Readers added to every post's own, so that a link from a barely read post counts for little.
-LINK_PRIOR_READERS = 20
+# A step that fewer than 2% of a post's readers take is noise. Readers are added to every post's own, so
+# that a step from a barely read post counts for little.
+NOISE_STRENGTH = FULL_STRENGTH // 50
+PRIOR_READERS = 20
 
 RANKS_PER_ROW = 1000
 USER_POST = ["user_id", *POST]
 
 
-def _popularity(reads: DataFrame, cutoff: datetime) -> DataFrame:
-    """Each post's ``readers``, its ``heat`` (readers weighted by recency) and its network ``rank`` from 0."""
+def first_reads(events: DataFrame, cutoff: datetime) -> DataFrame:
+    views = events.where(is_article_view() & has_reader() & within("timestamp", None, cutoff))
+    return views.groupBy(*USER_POST).agg(F.min("timestamp").alias("read_at"))
+
+
+def learn_popularity(reads: DataFrame, cutoff: datetime) -> DataFrame:
+    """Each post's ``readers``, its ``heat`` (readers weighted by recency), and its site and network share of heat."""
     age = seconds_between(F.col("read_at"), instant(cutoff)).cast("double")
-    warmth = F.ceil(1000 * F.pow(0.5, age / POPULARITY_HALF_LIFE.total_seconds())) + 1
-    posts = reads.groupBy(*POST).agg(F.count("*").alias("readers"), F.sum(warmth).alias("heat"))
-    hottest_first = posts.withColumns({"network": F.lit(True), "coldness": -F.col("heat")})
-    block = magnitude_block(F.col("coldness"))
-    return with_running(hottest_first, ["network"], ["coldness", *POST], block, rank=sum_before(F.lit(1)))
+    warmth = F.floor(1000 * F.pow(0.5, age / POPULARITY_HALF_LIFE.total_seconds())) + 1
+    posts = scratch_table(reads.groupBy(*POST).agg(F.count("*").alias("readers"), F.sum(warmth).alias("heat")), "heat")
+    sites = posts.groupBy(SITE).agg(F.sum("heat").alias("site_heat"))
+    return skew_join(posts, sites, [SITE]).select(
+        *posts.columns,
+        (F.col("heat") / F.col("site_heat")).alias("site_share"),
+        (F.col("heat") / posts.agg(F.sum("heat")).scalar()).alias("network_share"),
+    )
 
 
-def _neighbours(reads: DataFrame, popularity: DataFrame) -> DataFrame:
-    """For each post, the ``target`` posts that its readers most often opened next to it, with that ``chance``."""
+def learn_links(reads: DataFrame, popularity: DataFrame) -> DataFrame:
+    """For each post, the ``target`` posts that its readers opened next to it, with the ``strength`` of that habit."""
     order = ["read_at", *POST]
     paths = with_running(reads, ["user_id"], order, time_block("read_at", DAY), previous=max_before(F.struct(*order)))
     steps = paths.dropna(subset="previous").select(
         F.col("previous").dropFields("read_at").alias("source"), F.struct(*POST).alias("target")
     )
-    links = both_directions(steps).groupBy("source", "target").count()
-    strongest = top_per_group(links, ["source"], [F.desc("count"), "target"], LINKS_PER_POST)
-    chance = F.col("count") / (2 * (F.col("readers") + LINK_PRIOR_READERS))
-    with_readers = strongest.select("source.*", "target", "count").join(popularity, POST)
-    return with_readers.select(*POST, "target", chance.alias("chance"))
-
+    taken = both_directions(steps).select("source.*", "target").groupBy(*POST, "target").count()
+    strength = F.floor(FULL_STRENGTH * F.col("count") / (2 * (F.col("readers") + PRIOR_READERS)))
+    links = skew_join(taken, popularity, POST).select(*POST, "target", strength.alias("strength"))
+    return links.where(F.col("strength") >= NOISE_STRENGTH)
 
-def _from_neighbours(history: DataFrame, neighbours: DataFrame) -> DataFrame:
-    score = NEIGHBOUR_WEIGHT * F.col("chance") / F.col("posts_read")
-    return skew_join(history, neighbours, POST).select("user_id", "target.*", score.alias("score"))
 
+def _charts() -> Column:
+    """The two popularity charts that a post is in: its site's and the network's."""
+    return F.explode(F.array(F.concat(F.lit("site "), SITE), F.lit("network")))
 
-def _from_sites(history: DataFrame, popularity: DataFrame) -> DataFrame:
-    site_heat = popularity.groupBy(SITE).agg(F.sum("heat").alias("site_heat"))
-    favourites = top_per_group(popularity, [SITE], ["rank"], POSTS_PER_SITE).join(site_heat, SITE)
-    loyalty = history.groupBy("user_id", SITE).agg((F.count("*") / F.max("posts_read")).alias("share"))
-    score = SITE_WEIGHT * F.col("share") * F.col("heat") / F.col("site_heat")
-    return skew_join(loyalty, favourites, [SITE]).select(*USER_POST, score.alias("score"))
 
-
-def _from_network(regulars: DataFrame, popularity: DataFrame, count: int) -> DataFrame:
-    """Going ``count`` ranks deeper than a reader has read is sure to fill their list, if anything can."""
-    last = F.col("posts_read") + count - 1
-    ranks = regulars.withColumn("first", F.explode(F.sequence(F.lit(0), last, F.lit(RANKS_PER_ROW)))).select(
-        "user_id", F.explode(F.sequence("first", F.least(last, F.col("first") + RANKS_PER_ROW - 1))).alias("rank")
+def _chart_candidates(history: DataFrame, popularity: DataFrame, count: int) -> DataFrame:
+    entries = popularity.select(*POST, (-F.col("heat")).alias("coldness"), _charts().alias("chart"))
+    block = magnitude_block(F.col("coldness"))
+    ranked = with_running(entries, ["chart"], ["coldness", *POST], block, rank=sum_before(F.lit(1)))
+
+    last = F.col("count") + count - 1
+    wanted = (
+        history.withColumn("chart", _charts())
+        .groupBy("user_id", "chart")
+        .count()
+        .withColumn("first", F.explode(F.sequence(F.lit(0), last, F.lit(RANKS_PER_ROW))))
+        .withColumn("rank", F.explode(F.sequence("first", F.least(last, F.col("first") + RANKS_PER_ROW - 1))))
     )
-    score = NETWORK_WEIGHT * F.col("heat") / popularity.agg(F.sum("heat")).scalar()
-    return skew_join(ranks, popularity, ["rank"]).select(*USER_POST, score.alias("score"))
+    return skew_join(wanted, ranked, ["chart", "rank"]).select(*USER_POST)
 
 
-def recommend(events: DataFrame, cutoff: datetime, count: int = 10, min_posts: int = 3) -> DataFrame:
-    """``count`` unread posts for each user who read at least ``min_posts`` before ``cutoff``."""
-    views = events.where(is_article_view() & has_reader() & within("timestamp", None, cutoff))
-    reads = scratch_table(views.groupBy(*USER_POST).agg(F.min("timestamp").alias("read_at")), "reads")
-    popularity = scratch_table(_popularity(reads, cutoff), "popularity")
+def rank_unread(
+    reads: DataFrame, popularity: DataFrame, links: DataFrame, count: int = 10, min_posts: int = 3
+) -> DataFrame:
+    """The ``count`` best unread posts for each user who has read at least ``min_posts``."""
     regulars = reads.groupBy("user_id").agg(F.count("*").alias("posts_read")).where(F.col("posts_read") >= min_posts)
-    history = scratch_table(skew_join(reads.drop("read_at"), regulars, ["user_id"]), "history")
-
-    # Scores are added as whole numbers, so that ties fall the same way on every run.
-    score = F.sum(F.ceil(F.col("score") * 1e12)) / 1e12
+    history = scratch_table(skew_join(reads.select(*USER_POST), regulars, ["user_id"]), "history")
+    loyalty = history.groupBy("user_id", SITE).agg((F.count("*") / F.max("posts_read")).alias("loyalty"))
     candidates = (
-        _from_neighbours(history, _neighbours(reads, popularity))
-        .unionByName(_from_sites(history, popularity))
-        .unionByName(_from_network(regulars, popularity, count))
-        .unionByName(history.select(*USER_POST), allowMissingColumns=True)
+        skew_join(history, links, POST)
+        .select("user_id", "target.*", "strength", "posts_read")
+        .unionByName(_chart_candidates(history, popularity, count), allowMissingColumns=True)
+        .unionByName(history.withColumn("is_read", F.lit(True)), allowMissingColumns=True)
         .groupBy(*USER_POST)
-        .agg(score.alias("score"), F.bool_or(F.isnull("score")).alias("already_read"))
-        .where(~F.col("already_read"))
+        .agg((F.sum("strength") / F.max("posts_read")).alias("linked"), F.count("is_read").alias("read"))
+        .where(F.col("read") == 0)
     )
-    best = top_per_group(candidates, ["user_id"], [F.desc("score"), *POST], count)
+    score = (
+        LINK_WEIGHT * F.zeroifnull("linked") / FULL_STRENGTH
+        + SITE_WEIGHT * F.zeroifnull("loyalty") * F.col("site_share")
+        + NETWORK_WEIGHT * F.col("network_share")
+    )
+    scored = skew_join(skew_join(candidates, loyalty, ["user_id", SITE], "left"), popularity, POST)
+    best = top_per_group(scored.select(*USER_POST, score.alias("score")), ["user_id"], [F.desc("score"), *POST], count)
     return best.select("user_id", "position", *POST, "score")
 
 
+def recommend(events: DataFrame, cutoff: datetime, count: int = 10) -> DataFrame:
+    """Learn from the reads before ``cutoff``, and list ``count`` posts for each regular reader."""
+    reads = scratch_table(first_reads(events, cutoff), "reads")
+    popularity = scratch_table(learn_popularity(reads, cutoff), "popularity")
+    return rank_unread(reads, popularity, learn_links(reads, popularity), count)
+
+
 def article_recommendations(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Ten unread articles for each regular reader as of a week ago, so that the week since can judge them."""
     cutoff = utc_midnight(settings.run_time.date() - WEEK)

@@ -37,6 +37,7 @@ def count_active_users(events: DataFrame, clock: LocalClock) -> DataFrame:
     def users_at(span: int, column: str = "users") -> Column:
         return F.sum(F.when(F.col("span") == span, F.col(column)).otherwise(0))
 
+    # By now a site has at most one row per day and wait, so the remaining steps can share one shuffle.
     changes = (
         activity.repartition(SITE)
         .withColumn("span", F.explode(F.lit([0, *ACTIVE_SPANS])))

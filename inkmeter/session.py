@@ -40,7 +40,10 @@ def runs_on_one_machine(spark: SparkSession) -> bool:
 
 @contextmanager
 def session_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL options for the length of a block, then put the earlier values back."""
+    """Apply SQL options for the length of a block, then put the earlier values back.
+
+    Options belong to the whole session, so jobs that run side by side should each use ``spark.newSession()``.
+    """
     before = {name: spark.conf.get(name, None) for name in options}
     try:
         for name, value in options.items():

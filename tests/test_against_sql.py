@@ -1,6 +1,9 @@
 """Every analysis and job that has a SQL statement returns exactly its columns, types and rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
+from pyspark.sql import SparkSession
 
 from inkmeter import catalog
 from inkmeter.sqltext import load_sql, sql_files
@@ -10,11 +13,19 @@ QUERIES = {**catalog.analyses(), **catalog.jobs()}
 STATED = sorted(QUERIES.keys() & sql_files().keys())
 
 
-@pytest.mark.parametrize("data", ["medium_data", "awkward_data", "no_data"])
+@pytest.fixture(scope="module")
+def cases(spark, medium_data, awkward_data, no_data) -> dict[str, SparkSession]:
+    """Sample, awkward and empty tables, each with a session of its own so that they can run side by side."""
+    return {data_dir: spark.newSession() for data_dir in (medium_data, awkward_data, no_data)}
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_result_equals_sql(spark, request, name, data):
-    data_dir = request.getfixturevalue(data)
-    assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, load_sql(name))
+def test_result_equals_sql(cases, name):
+    def compare(data_dir: str) -> None:
+        assert_matches_sql(QUERIES[name](cases[data_dir], data_dir), data_dir, load_sql(name))
+
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(compare, cases))
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - sql_files().keys()))

@@ -1,6 +1,6 @@
 """The models, judged on held-out periods, and checked for leaks from what they are meant to predict."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 from datetime import datetime
 from pathlib import Path
 
@@ -8,6 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from inkmeter.models import recommendations
 from inkmeter.models.article_revenue import article_revenue_model
 from inkmeter.models.bots import bot_session_classifier
 from inkmeter.models.clicks import ad_click_model
@@ -209,6 +210,32 @@ def test_recommendations(spark, data_dir):
         assert len(later & offered) >= 20 * sum(10 / unread[user] for user, _ in later)
 
 
+def test_recommendations_equal_scoring_every_unread_post(spark, medium_data):
+    cutoff = datetime(2025, 10, 28)
+    reads = recommendations.first_reads(Tables(spark, medium_data).client_events(), cutoff)
+    popularity = recommendations.learn_popularity(reads, cutoff)
+    links = recommendations.learn_links(reads, popularity)
+    shares = {row[:2]: (row.site_share, row.network_share) for row in popularity.collect()}
+    history, strengths = defaultdict(set), defaultdict(Counter)
+    for user, site, number, _ in reads.collect():
+        history[user].add((site, number))
+    for site, number, target, strength in links.collect():
+        strengths[site, number][tuple(target)] = strength
+
+    wanted = []
+    for user, read in ((user, read) for user, read in history.items() if len(read) >= 3):
+        linked, sites = sum((strengths[item] for item in read), Counter()), Counter(site for site, _ in read)
+        scores = {
+            item: recommendations.LINK_WEIGHT * (linked[item] / len(read)) / recommendations.FULL_STRENGTH
+            + recommendations.SITE_WEIGHT * (sites[item[0]] / len(read)) * shares[item][0]
+            + recommendations.NETWORK_WEIGHT * shares[item][1]
+            for item in shares.keys() - read
+        }
+        best = sorted((-score, item) for item, score in scores.items())[:10]
+        wanted += [(user, position, *item, -score) for position, (score, item) in enumerate(best, start=1)]
+    assert_same_rows(recommendations.rank_unread(reads, popularity, links), wanted)
+
+
 def test_a_reader_of_nearly_everything_gets_the_rest(spark, make_data):
     early = datetime(2025, 10, 1)
     events = [event(at=early, wp_post_id=n) for n in range(1, 2501)]
