@@ -8,6 +8,7 @@ from inkmeter.functions.events import has_reader, is_human, is_page_impression
 from inkmeter.functions.text import post_category, text_array
 from inkmeter.keys import POST
 from inkmeter.models.classify import with_features
+from inkmeter.operators.joins import salted_join
 from inkmeter.settings import DEFAULTS, Settings
 from inkmeter.sources.tables import Tables
 from inkmeter.storage import checkpointed
@@ -15,12 +16,9 @@ from inkmeter.storage import checkpointed
 
 def interest_profiles(events: DataFrame, posts: DataFrame, named_categories: int = 15) -> DataFrame:
     """Each user's ``page_views``, and their share in each of the most read categories and in all the rest."""
-    reading = checkpointed(
-        events.where(is_human() & is_page_impression() & has_reader())
-        .join(posts.select(*POST, post_category().alias("category")), POST)
-        .groupBy("user_id", "category")
-        .count()
-    )
+    views = events.where(is_human() & is_page_impression() & has_reader())
+    categories = posts.select(*POST, post_category().alias("category"))
+    reading = checkpointed(salted_join(views, categories, POST).groupBy("user_id", "category").count())
     most_read = reading.groupBy("category").agg(F.sum("count").alias("views")).orderBy(F.desc("views"), "category")
     names = [row.category for row in most_read.take(named_categories)]
     slot = F.array_position(text_array(names), F.col("category"))

@@ -14,6 +14,7 @@ from inkmeter.functions.numbers import per_thousand, safe_ratio
 from inkmeter.functions.text import HOMEPAGE, post_category, text_array, words
 from inkmeter.keys import POST
 from inkmeter.operators.filters import filter_post_types
+from inkmeter.operators.joins import salted_join
 from inkmeter.periods import DAY, utc_midnight
 from inkmeter.settings import DEFAULTS, Settings
 from inkmeter.sources.tables import Tables
@@ -93,8 +94,7 @@ def value_topics(events: DataFrame, topics: DataFrame) -> DataFrame:
         F.count("*").alias("posts"), F.count_distinct("category").alias("categories")
     )
     demand = (
-        events.where(is_human())
-        .join(topics.select(*POST, "topic"), POST)
+        salted_join(events.where(is_human()), topics.select(*POST, "topic"), POST)
         .groupBy("topic")
         .agg(
             F.count_if(is_page_impression()).alias("page_views"),

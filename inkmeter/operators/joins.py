@@ -6,15 +6,51 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from inkmeter.functions.dates import time_block
+from inkmeter.operators.frequent import heavy_hitters
 from inkmeter.operators.ordered import max_before, with_running
+from inkmeter.storage import scratch_table
 
 BROADCAST_LIMIT_BYTES = 10 * 1024 * 1024
 
+# A key counts as hot from one in this many rows.
+HOT_KEY_ONE_IN = 2000
+
+# Salts are hashed to partitions, so several small ones even out better than a single large one.
+SALTS_PER_PARTITION = 4
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
 
 def broadcast_if_small(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
     """Mark rows read from files for broadcast if their size allows it; otherwise they are shuffled."""
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return F.broadcast(rows) if int(str(size)) <= limit_bytes else rows
+    return F.broadcast(rows) if _estimated_bytes(rows) <= limit_bytes else rows
+
+
+def salted_join(events: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner or left join of raw events, of which one key may hold a large share, to a lookup table.
+
+    A lookup under the session's broadcast threshold is left for Spark to broadcast. Otherwise a scan of the
+    key columns finds the hot keys. Each is spread over its fair share of the partitions, and only the lookup
+    rows of those keys are copied. The hot keys are stored first, as both sides must see the same list.
+    """
+    options = events.sparkSession._jsparkSession.sessionState().conf()
+    if _estimated_bytes(lookup) <= options.autoBroadcastJoinThreshold():
+        return events.join(lookup, list(keys), how)
+
+    digest = F.xxhash64(*(F.col(key).cast("string") for key in keys))
+    fair_share = F.ceil(F.col("count") / F.col("total") * options.numShufflePartitions() * SALTS_PER_PARTITION)
+    hot = heavy_hitters(events, digest, HOT_KEY_ONE_IN).select("item", fair_share).toDF("_hot_key", "_salts")
+    hot = broadcast_if_small(scratch_table(hot, "hot-keys"))
+    salts = F.coalesce("_salts", F.lit(1))
+
+    def salted(rows: DataFrame, salt: Column) -> DataFrame:
+        return rows.join(hot, digest == F.col("_hot_key"), "left").select(*rows.columns, salt.alias("_salt"))
+
+    spread = salted(events, F.pmod(F.xxhash64("timestamp", F.spark_partition_id()), salts))
+    copied = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
 def skew_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

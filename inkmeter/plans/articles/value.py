@@ -10,7 +10,7 @@ from inkmeter.functions.numbers import MONEY_UNITS, MSEC_PER_MINUTE, magnitude_b
 from inkmeter.functions.text import clean_url, page_address
 from inkmeter.keys import POST, SITE
 from inkmeter.operators.filters import filter_event_name, filter_post_types
-from inkmeter.operators.joins import skew_join
+from inkmeter.operators.joins import salted_join, skew_join
 from inkmeter.operators.ordered import sum_before, with_running
 from inkmeter.settings import DEFAULTS, Settings
 from inkmeter.sources.tables import Tables
@@ -27,8 +27,7 @@ def with_article_age(events: DataFrame, posts: DataFrame) -> DataFrame:
     """Human events since their post was published, with its ``age`` in whole periods of 24 hours."""
     published = F.col("wp_publish_date")
     return (
-        events.where(is_human())
-        .join(posts.select(*POST, published), POST)
+        salted_join(events.where(is_human() & F.isnotnull("wp_post_id")), posts.select(*POST, published), POST)
         .where(F.col("timestamp") >= published)
         .withColumn("age", whole_days_between(published, F.col("timestamp")))
     )

@@ -7,7 +7,7 @@ from inkmeter.functions.dates import utc_day
 from inkmeter.functions.events import has_post, is_ad_event, is_human
 from inkmeter.functions.numbers import money_sum
 from inkmeter.keys import POST, SITE
-from inkmeter.operators.joins import as_of_join, skew_join
+from inkmeter.operators.joins import as_of_join, salted_join
 from inkmeter.plans.posts.revisions import REVISION_ORDER
 from inkmeter.plans.roi.breakdowns import UNKNOWN_AUTHOR
 from inkmeter.settings import DEFAULTS, Settings
@@ -21,7 +21,7 @@ def _earnings_between_edits(events: DataFrame, revisions: DataFrame) -> DataFram
     ads = events.where(is_human() & is_ad_event() & has_post()).withColumn("day", utc_day())
     earned_at = F.when(F.col("edited"), F.col("timestamp")).otherwise(F.col("day").cast("timestamp_ntz"))
     return (
-        skew_join(ads, edited_days, [*POST, "day"], "left")
+        salted_join(ads, edited_days, [*POST, "day"], "left")
         .groupBy(*POST, earned_at.alias("earned_at"))
         .agg(F.count("*").alias("ad_events"), money_sum("revenue").alias("revenue"))
     )
@@ -32,8 +32,12 @@ def credit_bylines(events: DataFrame, posts: DataFrame, revisions: DataFrame) ->
     earnings = checkpointed(_earnings_between_edits(events, revisions))
     name = F.when(~F.col("is_deleted"), F.col("author_display_name")).alias("name")
     edits = revisions.select(*POST, *REVISION_ORDER, name).distinct()
-    dated = as_of_join(earnings, edits, POST, "earned_at", REVISION_ORDER, "edit")
-    carried = F.when(F.isnull("edit"), F.col("author_display_name")).otherwise(F.col("edit.name"))
+    dated = (
+        as_of_join(earnings, edits, POST, "earned_at", REVISION_ORDER, "edit")
+        .groupBy(*POST, F.isnull("edit").alias("unedited"), "edit.name")
+        .agg(F.sum("ad_events").alias("ad_events"), money_sum("revenue").alias("revenue"))
+    )
+    carried = F.when(F.col("unedited"), F.col("author_display_name")).otherwise(F.col("name"))
     byline = F.when(carried != "", carried).otherwise(UNKNOWN_AUTHOR)
     return (
         dated.join(posts, POST, "left")

@@ -10,7 +10,7 @@ from inkmeter.operators.filters import is_article
 from inkmeter.operators.joins import broadcast_if_small
 from inkmeter.operators.quality import count_null_cells
 from inkmeter.periods import DAY
-from inkmeter.plans.roi.table import ROI_KEY, RoiRules, join_events_metadata, read_roi_inputs, roi_measures
+from inkmeter.plans.roi.table import ROI_KEY, RoiRules, read_roi_inputs, roi_measures
 from inkmeter.settings import DEFAULTS, Settings
 from inkmeter.sources.tables import Tables
 
@@ -24,7 +24,7 @@ def explain_exclusions(events: DataFrame, rules: RoiRules) -> DataFrame:
     per_post = events.groupBy(*POST, flaw.alias("flaw")).agg(
         F.count("*").alias("events"), total_ad_revenue().alias("revenue")
     )
-    known = join_events_metadata(per_post, rules.posts.select(*POST, "post_type", F.lit(True).alias("found")))
+    known = per_post.join(rules.posts.withColumn("found", F.lit(True)), POST, "left")
     known = known.join(broadcast_if_small(rules.site_settings.select(SITE, "in_roi")), SITE, "left")
     on_roi_site = F.col("in_roi") if settings.sites is None else F.col(SITE).isin(list(settings.sites))
     reason = (

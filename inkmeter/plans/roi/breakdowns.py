@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from inkmeter.functions.events import is_paid_impression, total_ad_revenue
 from inkmeter.functions.numbers import money_sum, money_units, per_thousand, safe_ratio
+from inkmeter.functions.text import HOMEPAGE, post_category
 from inkmeter.keys import POST, SITE
 from inkmeter.operators.ordered import top_per_group, with_rank
 from inkmeter.plans.roi.table import RoiRules, measure_post_days, read_roi_inputs
@@ -19,9 +20,8 @@ NEUTRAL_TONE_LIMIT = 0.25
 def rank_authors(events: DataFrame, rules: RoiRules) -> DataFrame:
     """Bylines that differ only in case or edge spaces are one author. Audiences span posts and days."""
     byline = F.nullif(F.lower(F.trim("author_display_name")), F.lit(""))
-    bylines = rules.posts.withColumn("author_display_name", byline)
-    articles = RoiRules(bylines, rules.site_settings, rules.settings).with_article(rules.in_span(events))
-    authors = articles.groupBy(SITE, F.coalesce("author_display_name", F.lit(UNKNOWN_AUTHOR)).alias("author")).agg(
+    credited = rules.label(events, "author", byline, UNKNOWN_AUTHOR)
+    authors = credited.groupBy(SITE, "author").agg(
         F.count_distinct("wp_post_id").alias("posts"),
         F.count_distinct("user_id").alias("users"),
         F.count_distinct("page_view_id").alias("pageviews"),
@@ -43,7 +43,7 @@ def roll_up_categories(events: DataFrame, rules: RoiRules) -> DataFrame:
     one row per page view.
     """
     page_views = (
-        rules.with_article(rules.in_span(events))
+        rules.label(events, "website_category", post_category(), HOMEPAGE)
         .groupBy(SITE, "website_category", "user_id", "page_view_id", "session_id")
         .agg(total_ad_revenue().alias("revenue"), F.count_if(is_paid_impression()).alias("ad_impressions_with_revenue"))
     )

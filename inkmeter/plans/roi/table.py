@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inkmeter.functions.dates import format_event_day, utc_day, within
@@ -13,7 +13,7 @@ from inkmeter.functions.numbers import rate_lookup, safe_ratio
 from inkmeter.functions.text import clean_url, post_category
 from inkmeter.keys import POST, SITE
 from inkmeter.operators import filters
-from inkmeter.operators.joins import broadcast_if_small
+from inkmeter.operators.joins import broadcast_if_small, salted_join
 from inkmeter.operators.measures import MEMBER, Measures
 from inkmeter.periods import DAY
 from inkmeter.settings import DEFAULTS, Settings
@@ -82,12 +82,9 @@ def with_site_rate(rows: DataFrame, site_settings: DataFrame, settings: Settings
     return rows.join(card, SITE, "left").withColumn(name, F.coalesce(name, F.lit(float(settings.default_rate))))
 
 
-def join_events_metadata(rows: DataFrame, posts: DataFrame) -> DataFrame:
-    """Add the attributes of each row's post; null for an unknown post.
-
-    Posts grow with the data, so Spark is left to choose by size between a broadcast and a skew-aware shuffle.
-    """
-    return rows.join(posts, POST, "left")
+def join_events_metadata(events: DataFrame, posts: DataFrame) -> DataFrame:
+    """Add the attributes of each event's post; null for an unknown post."""
+    return salted_join(events, posts, POST, "left")
 
 
 def distinct_post_keys(events: DataFrame) -> DataFrame:
@@ -124,13 +121,24 @@ class RoiRules:
         """The countable events of the ROI span."""
         return self.countable(filters.filter_trailing_days(events, self.settings.run_time, self.settings.roi_days))
 
-    def with_article(self, rows: DataFrame) -> DataFrame:
-        """Keep the rows of articles, and add their metadata, ``cleaned_url`` and ``website_category``."""
-        articles = filters.filter_post_types(
-            join_events_metadata(rows, self.posts), self.settings.excluded_post_types, self.settings.keep_unmatched
-        )
+    def _keep_articles(self, joined: DataFrame) -> DataFrame:
+        articles = filters.filter_post_types(joined, self.settings.excluded_post_types, self.settings.keep_unmatched)
         return articles.withColumns({"cleaned_url": clean_url("permalink"), "website_category": post_category()})
 
+    def with_article(self, totals: DataFrame) -> DataFrame:
+        """Keep the totals of articles, and add their metadata, ``cleaned_url`` and ``website_category``."""
+        return self._keep_articles(totals.join(self.posts, POST, "left"))
+
+    def enrich(self, events: DataFrame) -> DataFrame:
+        """The events behind the ROI table, each with what :meth:`with_article` adds."""
+        return self._keep_articles(join_events_metadata(self.in_span(events), self.posts))
+
+    def label(self, events: DataFrame, name: str, of_post: Column, default: str) -> DataFrame:
+        """The events behind the ROI table with one text, which is worked out once per post and not per event."""
+        labels = self.posts.select(*POST, "post_type", of_post.alias(name))
+        joined = join_events_metadata(self.in_span(events), labels).fillna({name: default})
+        return filters.filter_post_types(joined, self.settings.excluded_post_types, self.settings.keep_unmatched)
+
     def with_blended_revenue(self, measured: DataFrame) -> DataFrame:
         """Add the site's rate and what the paid impressions are worth at that rate."""
         rated = with_site_rate(measured, self.site_settings, self.settings, "blended_eCPM")
@@ -212,7 +220,7 @@ def project_enriched_events(articles: DataFrame) -> DataFrame:
 def enriched_events(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every event behind the ROI table, with its article's metadata, cleaned address and category."""
     events, rules = read_roi_inputs(spark, data_dir, settings)
-    return project_enriched_events(rules.with_article(rules.in_span(events)))
+    return project_enriched_events(rules.enrich(events))
 
 
 def lookup_post_metadata(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -220,4 +228,4 @@ def lookup_post_metadata(spark: SparkSession, data_dir: str, settings: Settings
     tables = Tables(spark, data_dir, settings.sites)
     rules = RoiRules.read(tables, settings)
     keys = distinct_post_keys(rules.on_roi_sites(tables.client_events()))
-    return join_events_metadata(keys, rules.posts.withColumn("found", F.lit(True))).fillna({"found": False})
+    return keys.join(rules.posts.withColumn("found", F.lit(True)), POST, "left").fillna({"found": False})

@@ -8,14 +8,12 @@ from inkmeter.functions.events import has_text, is_human, is_page_impression, to
 from inkmeter.functions.numbers import safe_ratio
 from inkmeter.functions.text import page_address
 from inkmeter.keys import SITE
+from inkmeter.operators.frequent import heavy_hitters
 from inkmeter.periods import LocalClock
 from inkmeter.plans.traffic.daily import traffic_measures
 from inkmeter.settings import DEFAULTS, Settings
 from inkmeter.sources.tables import Tables
 
-# Sketches of the scan tasks are merged in this many groups before the final merge.
-MERGE_GROUPS = 128
-
 
 def profile_dayparts(events: DataFrame, clock: LocalClock) -> DataFrame:
     """Weekdays run from 1, Monday. Both passes of an hour that the clocks repeat count in that hour."""
@@ -35,31 +33,9 @@ def daypart_profile(spark: SparkSession, data_dir: str, settings: Settings = DEF
 
 
 def find_heavy_pages(events: DataFrame, one_in: int = 1000) -> DataFrame:
-    """Pages with at least one in ``one_in`` human views, from one scan that shuffles only sketches.
-
-    A frequent-items sketch never undercounts, and overcounts by at most 3.5 times the views over its size.
-    At ten times ``one_in`` it misses no heavy page and admits none with under half the required views.
-    """
-    sketch_size = F.lit(10 * one_in)
-    merged = (
-        events.where(is_human() & is_page_impression() & has_text("url"))
-        .select(page_address("url").alias("page"), (F.spark_partition_id() % MERGE_GROUPS).alias("merge_group"))
-        .groupBy("merge_group")
-        .agg(
-            F.call_function("approx_top_k_accumulate", F.col("page"), sketch_size).alias("sketch"),
-            F.count("*").alias("views"),
-        )
-        # With a constant key, no views give no row. Without any key, Spark would fail on the empty sketch.
-        .groupBy(F.lit("network"))
-        .agg(
-            F.call_function("approx_top_k_combine", F.col("sketch"), sketch_size).alias("sketch"),
-            F.sum("views").alias("total_views"),
-        )
-    )
-    frequent = F.inline(F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(2 * one_in)))
-    return merged.select(frequent.alias("page", "approx_views"), "total_views").where(
-        F.col("approx_views") * one_in >= F.col("total_views")
-    )
+    """Pages with at least one in ``one_in`` human views. Counts may be high by under half that share."""
+    views = events.where(is_human() & is_page_impression() & has_text("url"))
+    return heavy_hitters(views, page_address("url"), one_in).toDF("page", "approx_views", "total_views")
 
 
 def approx_heavy_urls(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -12,6 +12,8 @@ STARTUP_OPTIONS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Beyond 2,000 partitions Spark reports only average block sizes, which would hide skew from adaptive execution.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 

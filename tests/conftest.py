@@ -6,9 +6,6 @@ import pytest
 from inkmeter import build_session
 from tests import madeup
 
-# The tests run thousands of tiny jobs, on which the optimizing compiler costs more than it gains.
-QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -17,7 +14,6 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Australia/Lord_Howe",
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": QUICK_START_JVM,
     }
     session = build_session("local[*]", options)
     session.sparkContext.setLogLevel("OFF")

@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from inkmeter import Settings, Tables, catalog, storage
-from inkmeter.operators.joins import broadcast_if_small, skew_join
+from inkmeter.operators.joins import broadcast_if_small, salted_join, skew_join
 from inkmeter.session import session_options
+from inkmeter.sqltext import load_sql
+from tests.compare import assert_matches_sql, assert_same_rows
 
 ANALYSES = catalog.analyses()
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}
@@ -76,6 +78,25 @@ def test_a_hot_key_is_split_even_against_its_own_aggregate(spark):
         assert "skew=true" in plan_of(joined)
 
 
+def test_salting_spreads_even_exact_copies_of_one_event(spark):
+    key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("key")
+    events = spark.range(90_000, numPartitions=32).select(key, F.lit(1).alias("timestamp"))
+    lookup = spark.range(0, 90_000, 2).select(F.col("id").cast("int").alias("key"), F.lit(1).alias("found"))
+    with session_options(spark, {**NO_BROADCASTS, "spark.sql.adaptive.enabled": "false"}):
+        joined = salted_join(events, lookup, ["key"], "left")
+        sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+        assert max(sizes) < 2 * sum(sizes) / len(sizes)
+        assert_same_rows(joined, events.join(lookup, "key", "left"))
+
+
+@pytest.mark.parametrize(
+    "name", ["enriched_events", "author_roi", "category_roi_rollup", "article_lifetime_value", "author_revenue_as_of"]
+)
+def test_results_are_the_same_when_posts_are_too_many_to_broadcast(spark, awkward_data, name):
+    with session_options(spark, NO_BROADCASTS):
+        assert_matches_sql(ANALYSES[name](spark, awkward_data), awkward_data, load_sql(name))
+
+
 def test_only_a_small_side_is_broadcast(spark, small_data):
     tables = Tables(spark, small_data)
     with session_options(spark, NO_BROADCASTS):
