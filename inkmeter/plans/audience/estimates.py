@@ -1,6 +1,6 @@
 """Audience sizes from HyperLogLog sketches, which shuffle a few kilobytes per group instead of every id."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inkmeter.functions.dates import utc_day, week_start
@@ -18,6 +18,11 @@ def _with_hashed(events: DataFrame, *ids: str) -> DataFrame:
     return events.withColumns({name: F.when(F.isnotnull(name), F.xxhash64(name)) for name in ids})
 
 
+def _estimate(sketch: Column) -> Column:
+    """An unmerged sketch estimates from the order of its updates. Merged with itself, it uses only the ids."""
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
+
+
 def estimate_post_audience(events: DataFrame) -> DataFrame:
     ids = {"approx_users": "user_id", "approx_pageviews": "page_view_id", "approx_sessions": "session_id"}
     return (
@@ -25,7 +30,7 @@ def estimate_post_audience(events: DataFrame) -> DataFrame:
         .groupBy(*POST, utc_day().alias("day"))
         .agg(
             F.count("*").alias("events"),
-            *(F.hll_sketch_estimate(F.hll_sketch_agg(ids[name], SKETCH_BITS)).alias(name) for name in ids),
+            *(_estimate(F.hll_sketch_agg(column, SKETCH_BITS)).alias(name) for name, column in ids.items()),
         )
     )
 
@@ -53,5 +58,5 @@ def roll_up_sketches(site_days: DataFrame) -> DataFrame:
         site_days.select("*", F.inline(F.array(*periods)))
         .withColumn(SITE, F.explode(F.array(F.col(SITE), F.lit(None))))
         .groupBy(scope.alias("scope"), SITE, "grain", "period_start")
-        .agg(F.sum("events").alias("events"), F.hll_sketch_estimate(F.hll_union_agg("readers")).alias("approx_users"))
+        .agg(F.sum("events").alias("events"), _estimate(F.hll_union_agg("readers")).alias("approx_users"))
     )

@@ -5,15 +5,15 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inkmeter.functions.dates import format_day_label, format_duration, format_period_label
+from inkmeter.functions.dates import MONDAY, format_day_label, format_duration, format_period_label, week_start
 from inkmeter.functions.numbers import round_quotient
 from inkmeter.keys import SITE
 from inkmeter.operators.baselines import with_weekly_baseline
 from inkmeter.operators.filters import filter_week
 from inkmeter.periods import DateRange, report_ranges
-from inkmeter.plans.engagement.sessions import trend_engaged_weeks
+from inkmeter.plans.engagement.sessions import SITE_WEEK, trend_engaged_weeks
 from inkmeter.plans.engagement.summary import summarize_engagement
-from inkmeter.plans.traffic.daily import agg_weekly_traffic, read_daily_traffic
+from inkmeter.plans.traffic.daily import agg_daily_traffic, agg_weekly_traffic, read_daily_traffic
 from inkmeter.settings import DEFAULTS, Settings
 from inkmeter.sources.tables import Tables
 
@@ -22,8 +22,8 @@ STATED_ENGAGEMENT_TREND = "high"
 
 
 def join_traffic_engagement(traffic: DataFrame, engagement: DataFrame) -> DataFrame:
-    """Add each site's engagement figures. Traffic decides which sites get a row."""
-    return traffic.join(engagement, SITE, "left")
+    """Add engagement figures by site, and by week if they have one. Traffic decides which rows there are."""
+    return traffic.join(engagement, [key for key in SITE_WEEK if key in engagement.columns], "left")
 
 
 def _engaged_time() -> list[Column]:
@@ -37,22 +37,17 @@ def _page_view_trend() -> list[Column]:
     return [F.col("rounded_change").alias("pv_percent_change"), F.col("trend").alias("pv_trend")]
 
 
-def summarize_week(
-    daily: DataFrame, engagement: DataFrame, week_end: date, settings: Settings = DEFAULTS
+def summarize_weeks(
+    daily: DataFrame, engagement: DataFrame, settings: Settings = DEFAULTS, aligned_to: date = MONDAY
 ) -> DataFrame:
-    """The seven days up to ``week_end``, which may be any weekday, for each site with traffic in them.
-
-    ``daily`` is daily traffic that also covers the baseline weeks; ``engagement`` covers this week only.
-    """
-    start = DateRange.ending_on(week_end, 7).start
+    """One row per site and week of ``daily`` traffic. Weeks begin on the weekday of ``aligned_to``."""
     # A site has one row per day here, so one shuffle by site can serve both the sums and the baseline.
-    weekly = agg_weekly_traffic(daily.repartition(SITE), aligned_to=start)
+    weekly = agg_weekly_traffic(daily.repartition(SITE), aligned_to)
     trends = with_weekly_baseline(weekly, [SITE], "week_start", "page_views", settings.lookback, settings.threshold_pct)
     pages_per_session = round_quotient(F.col("page_views"), F.col("sessions"), 2, half_even=True)
-    return join_traffic_engagement(trends.where(F.col("week_start") == start), engagement).select(
-        SITE,
-        "week_start",
-        format_period_label(F.lit(start), F.lit(week_end)).alias("report_date"),
+    return join_traffic_engagement(trends, engagement).select(
+        *SITE_WEEK,
+        format_period_label(F.col("week_start"), F.date_add("week_start", 6)).alias("report_date"),
         F.col("page_views").alias("latest_pageviews"),
         F.col("sessions").alias("latest_sessions"),
         F.zeroifnull(pages_per_session).alias("latest_pps"),
@@ -63,12 +58,19 @@ def summarize_week(
     )
 
 
+def summarize_week(daily: DataFrame, engagement: DataFrame, week_end: date, settings: Settings = DEFAULTS) -> DataFrame:
+    """The seven days up to ``week_end``, which may be any weekday, for each site with traffic in them.
+
+    ``daily`` is daily traffic that also covers the baseline weeks; ``engagement`` covers this week only.
+    """
+    start = DateRange.ending_on(week_end, 7).start
+    return summarize_weeks(daily, engagement, settings, aligned_to=start).where(F.col("week_start") == start)
+
+
 def with_measured_engagement_trend(summary: DataFrame, analytics: DataFrame, settings: Settings) -> DataFrame:
     """Replace the stated engaged-time trend by one measured over ``analytics``; null without engagement."""
-    measured = trend_engaged_weeks(analytics, settings).select(
-        SITE, "week_start", F.col("trend").alias("engaged_minutes_trend")
-    )
-    return summary.drop("engaged_minutes_trend").join(measured, [SITE, "week_start"], "left").select(summary.columns)
+    measured = trend_engaged_weeks(analytics, settings).select(*SITE_WEEK, "trend")
+    return summary.join(measured, SITE_WEEK, "left").withColumn("engaged_minutes_trend", F.col("trend")).drop("trend")
 
 
 def weekly_summary(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -82,6 +84,15 @@ def weekly_summary(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     return summary
 
 
+def weekly_summary_history(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The weekly report's figures for every site and week, with full baselines and a measured engagement trend."""
+    tables = Tables(spark, data_dir, settings.sites)
+    analytics = tables.analytics_events().withColumn("week_start", week_start("event_date"))
+    engagement = summarize_engagement(analytics, SITE_WEEK, settings.sessions_by_user)
+    summary = summarize_weeks(agg_daily_traffic(tables.client_events(), settings.clock), engagement, settings)
+    return with_measured_engagement_trend(summary, analytics, settings)
+
+
 def summarize_day(daily: DataFrame, engagement: DataFrame, day: date, settings: Settings = DEFAULTS) -> DataFrame:
     """One ``day`` for each site with traffic on it, against the same weekdays earlier in ``daily``."""
     trends = with_weekly_baseline(daily, [SITE], "day", "page_views", settings.lookback, settings.threshold_pct)

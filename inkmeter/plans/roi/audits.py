@@ -1,17 +1,18 @@
-"""Explain the ROI table: what it leaves out, how it changed overnight and where it has gaps."""
+"""Explain the ROI table: what it leaves out or counts twice, how it changed overnight and where it has gaps."""
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from inkmeter.functions.events import fails, has_post, has_text, is_human, total_ad_revenue
+from inkmeter.functions.events import fails, has_post, has_text, is_ad_event, is_human, total_ad_revenue
 from inkmeter.functions.numbers import money_sum, money_units
 from inkmeter.keys import POST, SITE
 from inkmeter.operators.filters import is_article
 from inkmeter.operators.joins import broadcast_if_small
 from inkmeter.operators.quality import count_null_cells
 from inkmeter.periods import DAY
-from inkmeter.plans.roi.table import ROI_KEY, RoiRules, read_roi_inputs, roi_measures
+from inkmeter.plans.roi.table import ROI_KEY, RoiRules, measure_post_days, read_roi_inputs, roi_measures, sort_roi
 from inkmeter.settings import DEFAULTS, Settings
+from inkmeter.sources.schemas import EVENT_FIELDS
 from inkmeter.sources.tables import Tables
 
 
@@ -81,6 +82,17 @@ def roi_snapshot_changes(spark: SparkSession, data_dir: str, settings: Settings
     return compare_snapshots(RoiRules.read(tables, settings).snapshots(events, run_times))
 
 
+def deduplicated_content_roi(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The ROI table with each event counted once, however often the collector delivered it.
+
+    Repeats cannot change a distinct count, so only ad events pay for the comparison of whole rows.
+    """
+    events, rules = read_roi_inputs(spark, data_dir, settings)
+    countable = rules.in_span(events).select(*EVENT_FIELDS)
+    once = countable.where(is_ad_event()).distinct().unionByName(countable.where(fails(is_ad_event())))
+    return sort_roi(rules.describe(measure_post_days(once)))
+
+
 def roi_null_check(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Null and NaN cells in each column of the ROI table. An empty table fails in every column."""
     events, rules = read_roi_inputs(spark, data_dir, settings)

@@ -4,9 +4,10 @@ import math
 
 import pytest
 
+from inkmeter import Tables
 from inkmeter.jobs.audience_sketches import audience_sketch_rollup
 from inkmeter.periods import DateRange
-from inkmeter.plans.audience.estimates import approx_post_audience
+from inkmeter.plans.audience.estimates import approx_post_audience, estimate_post_audience
 from inkmeter.plans.audience.readers import reader_sample
 from inkmeter.plans.engagement.sessions import approx_engagement_quantiles
 from inkmeter.plans.traffic.profiles import approx_heavy_urls
@@ -49,6 +50,11 @@ def test_post_audience(spark, data_dir):
             assert abs(estimate - count) <= max(2, 0.05 * count) and (estimate == 0) == (count == 0)
 
 
+def test_repeats_and_row_order_leave_estimates_unchanged(spark, crowded_data):
+    events = Tables(spark, crowded_data).client_events()
+    assert_same_rows(estimate_post_audience(events), estimate_post_audience(events.union(events).repartition(5)))
+
+
 def test_audience_rollup(spark, data_dir):
     sql = """SELECT if(property_name IS NULL, 'network', 'site'), property_name, grain, start,
                     count(*), count(DISTINCT user_id)
