@@ -37,4 +37,4 @@ def jobs() -> dict[str, Query]:
 
 
 def purpose(query: Query) -> str:
-    return inspect.getdoc(query).splitlines()[0]
+    return inspect.getdoc(query).splitlines()[0].replace("``", "")

@@ -17,6 +17,7 @@ from inkmeter.periods import DAY, DateRange
 from inkmeter.session import build_session
 from inkmeter.settings import Settings
 from inkmeter.sinks.csv import sink_csv_gzip, sink_csv_snapshot
+from inkmeter.sinks.versions import superseded
 from inkmeter.sources.jdbc import Database, source_sql_query
 from inkmeter.sources.schemas import SourceError
 from inkmeter.storage import checkpointed, exists
@@ -110,6 +111,9 @@ def build_parser() -> argparse.ArgumentParser:
     extract.add_argument("--splits", type=int, default=8)
     _add_result_options(extract)
 
+    expired = add_command("superseded", "List the folders of a versioned table that may be expired.", _list_superseded)
+    expired.add_argument("table", metavar="DIR")
+
     for name, job in catalog.jobs().items():
         command = add_command(name, catalog.purpose(job), _run_job)
         command.add_argument("--output", required=True, metavar="DIR", help="the job's own folder")
@@ -150,6 +154,11 @@ def _list_analyses(arguments: argparse.Namespace) -> None:
         print(f"{name:30}{catalog.purpose(analysis)}")
 
 
+def _list_superseded(arguments: argparse.Namespace) -> None:
+    for folder in superseded(_session(), arguments.table):
+        print(folder)
+
+
 def _run_analysis(arguments: argparse.Namespace) -> None:
     result = catalog.analyses()[arguments.analysis](_session(), arguments.data, _settings(arguments))
     _deliver(result, arguments.output, arguments.format)

@@ -13,7 +13,7 @@ from inkmeter.periods import DateRange, report_ranges
 from inkmeter.plans.engagement.summary import engagement_summary
 from inkmeter.plans.reports.pages import weekly_pages
 from inkmeter.plans.reports.summaries import join_traffic_engagement, weekly_summary
-from inkmeter.plans.traffic.daily import SITE_DAY, agg_daily_traffic, agg_weekly_traffic, daily_traffic
+from inkmeter.plans.traffic.daily import SITE_DAY, agg_weekly_traffic, all_daily_traffic, daily_traffic
 from inkmeter.plans.traffic.trends import weekly_traffic_trend
 from inkmeter.settings import DEFAULTS, Settings
 from inkmeter.sources.tables import Tables
@@ -63,11 +63,6 @@ def report_week_figures(spark: SparkSession, data_dir: str, settings: Settings =
     return join_traffic_engagement(traffic, engagement_summary(spark, data_dir, settings))
 
 
-def all_daily_traffic(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Page views, sessions and pages per session by site and local day, over all history."""
-    return agg_daily_traffic(Tables(spark, data_dir, settings.sites).client_events(), settings.clock)
-
-
 def weekly_traffic(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Page views and sessions per site and week, over all history."""
     return agg_weekly_traffic(all_daily_traffic(spark, data_dir, settings))

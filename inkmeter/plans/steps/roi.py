@@ -21,11 +21,6 @@ def all_events(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
     return Tables(spark, data_dir, settings.sites).client_events()
 
 
-def events_preview(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, rows: int = 100) -> DataFrame:
-    """Any 100 events with all their columns, as a smoke test of the event source."""
-    return all_events(spark, data_dir, settings).limit(rows)
-
-
 def roi_site_events(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The events of the sites that ROI covers."""
     tables = Tables(spark, data_dir)

@@ -1,4 +1,4 @@
-"""What the outside tracker sends, and how it compares with the sites' own."""
+"""What the two trackers send, and how they compare."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +14,11 @@ from inkmeter.settings import DEFAULTS, Settings
 from inkmeter.sources.tables import Tables
 
 
+def events_preview(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, rows: int = 100) -> DataFrame:
+    """Any 100 events with all their columns, as a smoke test of the event source."""
+    return Tables(spark, data_dir, settings.sites).client_events().limit(rows)
+
+
 def reconcile_page_views(events: DataFrame, analytics: DataFrame, clock: LocalClock) -> DataFrame:
     """A tracker's figures are null, rather than 0, on days for which it sent nothing at all."""
     own = (

@@ -27,7 +27,7 @@ class VersionedTable:
 
     def versions(self) -> list[int]:
         """The finished versions, oldest first."""
-        return sorted(map(int, finished_partitions(self.spark, self.path, "version")))
+        return _finished_versions(self.spark, self.path)
 
     def has(self, version: int) -> bool:
         return exists(self.spark, f"{self._folder(version)}/_SUCCESS")
@@ -42,10 +42,6 @@ class VersionedTable:
     def write(self, version: int, rows: DataFrame) -> None:
         rows.write.mode("overwrite").parquet(self._new_folder(version))
 
-    def superseded(self) -> list[str]:
-        """Folders that no new reader will open."""
-        return [self._folder(version) for version in self.versions()[:-1]]
-
     def _folder(self, version: int) -> str:
         return f"{self.path}/version={version}"
 
@@ -67,7 +63,8 @@ class DailyTable(VersionedTable):
 
     def read(self, days: Collection[date] | None = None) -> DataFrame:
         """The current rows of ``days``, or of all days. No other folder is opened."""
-        current = [copies[-1] for day, copies in self._folders_by_day().items() if days is None or day in days]
+        folders = _folders_by_day(self.spark, self.path)
+        current = [copies[-1] for day, copies in folders.items() if days is None or day in days]
         return read_folders(self.spark, current, self.schema)
 
     def write(self, version: int, rows: DataFrame) -> None:
@@ -79,21 +76,27 @@ class DailyTable(VersionedTable):
         """The current rows of the days that ``rows`` fall on."""
         return self.read(distinct_days(rows, F.col(self.day_column).cast("date")) if self.versions() else [])
 
-    def superseded(self) -> list[str]:
-        """Replaced days, and earlier versions that have no days left."""
-        replaced = [folder for copies in self._folders_by_day().values() for folder in copies[:-1]]
-        emptied = [folder for folder in super().superseded() if not list_paths(self.spark, f"{folder}/for_day=*")]
-        return replaced + emptied
-
-    def _folders_by_day(self) -> dict[date, list[str]]:
-        """Each day's finished folders, oldest first."""
-        finished = set(self.versions())
-        found = []
-        for folder in list_paths(self.spark, f"{self.path}/version=*/for_day=*"):
-            version, day = (name.partition("=")[2] for name in folder.split("/")[-2:])
-            if int(version) in finished:
-                found.append((date.fromisoformat(day), int(version), folder))
-        folders: dict[date, list[str]] = {}
-        for day, _, folder in sorted(found):
-            folders.setdefault(day, []).append(folder)
-        return folders
+
+def _finished_versions(spark: SparkSession, path: str) -> list[int]:
+    return sorted(map(int, finished_partitions(spark, path, "version")))
+
+
+def _folders_by_day(spark: SparkSession, path: str) -> dict[date, list[str]]:
+    """Each day's finished folders, oldest first."""
+    finished = set(_finished_versions(spark, path))
+    found = []
+    for folder in list_paths(spark, f"{path}/version=*/for_day=*"):
+        version, day = (name.partition("=")[2] for name in folder.split("/")[-2:])
+        if int(version) in finished:
+            found.append((date.fromisoformat(day), int(version), folder))
+    folders: dict[date, list[str]] = {}
+    for day, _, folder in sorted(found):
+        folders.setdefault(day, []).append(folder)
+    return folders
+
+
+def superseded(spark: SparkSession, path: str) -> list[str]:
+    """The folders of either kind of table that no new reader will open."""
+    replaced_days = [folder for copies in _folders_by_day(spark, path).values() for folder in copies[:-1]]
+    earlier = [f"{path}/version={version}" for version in _finished_versions(spark, path)[:-1]]
+    return replaced_days + [folder for folder in earlier if not list_paths(spark, f"{folder}/for_day=*")]

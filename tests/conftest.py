@@ -1,9 +1,11 @@
 import os
+import uuid
 from pathlib import Path
 
 import pytest
 
 from inkmeter import build_session
+from inkmeter.sources.jdbc import Database
 from tests import madeup
 
 
@@ -54,3 +56,10 @@ def no_data(tmp_path_factory) -> str:
 def make_data(tmp_path_factory):
     """Write the given rows as a data folder. Other tables are empty, but for one ROI site called ``a``."""
     return lambda **tables: madeup.write_tables(tmp_path_factory.mktemp("data"), **tables)
+
+
+@pytest.fixture(scope="session")
+def database(spark) -> Database:
+    """A Derby database inside the tests' own JVM; no server runs."""
+    spark._jvm.java.lang.System.setProperty("derby.stream.error.file", os.devnull)
+    return Database(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")

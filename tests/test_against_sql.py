@@ -1,9 +1,9 @@
 """Every analysis and job that has a SQL statement returns exactly its columns, types and rows."""
 
+import threading
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
-from pyspark.sql import SparkSession
 
 from inkmeter import catalog
 from inkmeter.sqltext import load_sql, sql_files
@@ -14,18 +14,29 @@ STATED = sorted(QUERIES.keys() & sql_files().keys())
 
 
 @pytest.fixture(scope="module")
-def cases(spark, medium_data, awkward_data, no_data) -> dict[str, SparkSession]:
-    """Sample, awkward and empty tables, each with a session of its own so that they can run side by side."""
-    return {data_dir: spark.newSession() for data_dir in (medium_data, awkward_data, no_data)}
+def comparisons(request, spark, medium_data, awkward_data, no_data):
+    """Compare the selected queries on sample, awkward and empty tables, several at a time to use all cores."""
+    worker = threading.local()
 
+    def open_session() -> None:
+        worker.spark = spark.newSession()
 
-@pytest.mark.parametrize("name", STATED)
-def test_result_equals_sql(cases, name):
-    def compare(data_dir: str) -> None:
-        assert_matches_sql(QUERIES[name](cases[data_dir], data_dir), data_dir, load_sql(name))
+    def compare(name: str, data_dir: str) -> None:
+        assert_matches_sql(QUERIES[name](worker.spark, data_dir), data_dir, load_sql(name))
+
+    tests = [item for item in request.session.items if item.function is test_result_equals_sql]
+    pool = ThreadPoolExecutor(6, initializer=open_session)
+    yield {
+        name: [pool.submit(compare, name, data_dir) for data_dir in (medium_data, awkward_data, no_data)]
+        for name in (test.callspec.params["name"] for test in tests)
+    }
+    pool.shutdown(cancel_futures=True)
 
-    with ThreadPoolExecutor() as pool:
-        list(pool.map(compare, cases))
+
+@pytest.mark.parametrize("name", STATED)
+def test_result_equals_sql(comparisons, name):
+    for comparison in comparisons[name]:
+        comparison.result()
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - sql_files().keys()))

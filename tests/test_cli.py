@@ -59,3 +59,20 @@ def test_reports_take_sites_and_a_template(run, tmp_path):
     assert saved.read_text() == "<p>Weekly Analytics Report for A: 1</p>\n"
     assert run("daily_report_documents", "--run-time", "2025-10-29 12:00") == 0
     assert (tmp_path / "out/day=2025-10-28/site=a/report.html").exists()
+
+
+def test_old_versions_are_listed_for_expiry(run, tmp_path, capsys):
+    assert run("post_metadata_upsert") == 0
+    assert main(["superseded", str(tmp_path / "out")]) == 0
+    assert capsys.readouterr().out.splitlines() == [str(tmp_path / "out/version=0")]
+
+
+def test_extract_saves_a_result_or_fails(spark, database, tmp_path):
+    def extract(sql: str) -> int:
+        (tmp_path / "query.sql").write_text(sql)
+        files = ["--sql", str(tmp_path / "query.sql"), "--output", str(tmp_path / "out")]
+        return main(["extract", "--url", database.url, *files])
+
+    assert extract("SELECT * FROM nowhere") == 1 and not (tmp_path / "out").exists()
+    assert extract('SELECT 6 * 7 AS "answer" FROM SYSIBM.SYSDUMMY1;\n') == 0
+    assert spark.read.parquet(str(tmp_path / "out")).first().answer == 42

@@ -19,7 +19,7 @@ from inkmeter.operators import quality
 from inkmeter.periods import DateRange
 from inkmeter.plans.roi.table import ROI_COLUMNS, content_roi
 from inkmeter.settings import DEFAULTS
-from inkmeter.sinks.versions import DailyTable
+from inkmeter.sinks.versions import DailyTable, superseded
 from inkmeter.sources.schemas import CLIENT_EVENTS
 from inkmeter.sqltext import load_sql
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
@@ -151,7 +151,8 @@ def test_a_daily_table_rewrites_only_changed_days(spark, tmp_path):
     table.write(10, spark.createDataFrame([(tuesday, 2)], schema))
     assert_same_rows(table.read(), [(monday, 1), (tuesday, 2)])
     assert len(table.read([monday]).inputFiles()) == 1
-    assert [path.split("/")[-2:] for path in table.superseded()] == [["version=2", "for_day=2025-10-28"]]
+    (expired,) = superseded(spark, str(tmp_path))
+    assert expired.endswith("version=2/for_day=2025-10-28")
     with pytest.raises(ValueError, match="already has version"):
         table.write(9, table.read())
 

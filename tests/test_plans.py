@@ -59,6 +59,13 @@ def test_engagement_reads_no_text_parameters(spark, small_data):
     assert "int_value" in scan and "string_value" not in scan
 
 
+def test_sketching_and_salting_read_only_the_columns_they_need(spark, small_data):
+    with session_options(spark, NO_BROADCASTS):
+        for name in ("approx_heavy_urls", "article_lifetime_value"):
+            (scan,) = scans_of(ANALYSES[name](spark, small_data), "client_events")
+            assert "user_id" not in scan and "EqualTo(is_bot" in scan
+
+
 def test_top_lists_are_cut_before_the_shuffle(spark, small_data):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(ANALYSES["weekly_article_movers"](spark, small_data)))
 

@@ -2,10 +2,8 @@
 
 import json
 import math
-import os
 import random
 import re
-import uuid
 from collections import Counter
 from datetime import UTC, date, datetime
 
@@ -17,7 +15,7 @@ from inkmeter import Tables
 from inkmeter.jobs.event_ingest import client_events_ingest
 from inkmeter.periods import DateRange
 from inkmeter.plans.engagement.summary import analytics_params_flatten
-from inkmeter.plans.steps.roi import events_preview
+from inkmeter.plans.tracking.trackers import events_preview
 from inkmeter.sources.jdbc import Database, source_sql_query
 from inkmeter.sources.schemas import CLIENT_EVENTS, EVENT_FIELDS, SourceError
 from inkmeter.sources.shards import scan_date_shards, write_date_shards
@@ -145,13 +143,6 @@ def test_ingest_agrees_with_a_plain_json_reader(spark, medium_data, make_data, s
     assert differing == []
 
 
-@pytest.fixture(scope="module")
-def database(spark) -> Database:
-    """A Derby database inside the test's own JVM; no server runs."""
-    spark._jvm.java.lang.System.setProperty("derby.stream.error.file", os.devnull)
-    return Database(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
-
-
 @pytest.mark.parametrize("split_by", [None, '"number"'])
 def test_sql_results_keep_their_names_and_values(spark, database, split_by):
     rows = [(2**62, datetime(2025, 10, 5, 2, 15, 0, 1), "é😀 " * 9000), (-1, NOON, ""), (None, None, None)]
