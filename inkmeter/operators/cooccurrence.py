@@ -15,9 +15,20 @@ from inkmeter.operators.ordered import top_per_group
 from inkmeter.storage import scratch_table
 
 PAIR = [SITE, "source", "target"]
-LONG_SESSION_POSTS = 1000
 POSTS_PER_TASK = 256
 
+# Nominating pays most while few sessions need it. So a site's very largest sessions count as long from a
+# quarter of the size at which all do.
+LONG_SESSION_POSTS = 1000
+LARGEST_SESSIONS = 8
+
+
+def _long_sessions(reads: DataFrame, long_above: int) -> DataFrame:
+    size = F.col("size")
+    large = reads.groupBy(*SESSION).agg(F.count("*").alias("size")).where(size > long_above // 4)
+    largest = top_per_group(large, [SITE], [size.desc(), "session_id"], LARGEST_SESSIONS).drop("position")
+    return large.where(size > long_above).unionByName(largest.where(size <= long_above))
+
 
 def _count_short_pairs(reads: DataFrame) -> DataFrame:
     baskets = reads.groupBy(*SESSION).agg(F.sort_array(F.collect_list("wp_post_id")).alias("posts"))
@@ -75,8 +86,7 @@ def top_partners(
     ``reads`` holds distinct sessions and posts, and is read several times. ``long_above`` chooses the method
     for each session and has no effect on the result.
     """
-    sizes = reads.groupBy(*SESSION).agg(F.count("*").alias("size"))
-    long_sessions = scratch_table(sizes.where(F.col("size") > long_above), "long-sessions")
+    long_sessions = scratch_table(_long_sessions(reads, long_above), "long-sessions")
     if long_sessions.isEmpty():
         counts = _count_short_pairs(reads)
     else:

@@ -123,3 +123,10 @@ def test_top_partners_are_exact_whichever_sessions_count_as_long(spark, seed, mi
         "property_name", "source", "position", "target", "shared"
     )
     assert_same_rows(found, [row for best in partners.values() for row in best])
+
+
+def test_crawlers_are_counted_without_listing_their_pairs(spark):
+    """Three sessions of 100,000 posts hold 15 billion pairs, which no test could wait for."""
+    posts = spark.range(1, 100_001).select(F.lit("a").alias("property_name"), F.col("id").alias("wp_post_id"))
+    found = top_partners(posts.withColumn("session_id", F.explode(F.lit(["x", "y", "z"]))), partners=2, min_shared=2)
+    assert_same_rows(found.groupBy("target", "shared").count(), [(1, 3, 99_999), (2, 3, 99_999), (3, 3, 2)])
