@@ -9,22 +9,26 @@ from inkmeter.settings import DEFAULTS, Settings
 from inkmeter.sinks.versions import VersionedTable
 from inkmeter.sources.schemas import ddl
 from inkmeter.sources.tables import Tables
-from inkmeter.storage import checkpointed, scratch_dir
+from inkmeter.storage import scratch_dir
+
+
+def _verified(state: DataFrame) -> DataFrame:
+    """A repeated post would multiply its revenue in every join, so such a table is never published."""
+    enforce(check_unique_key(state, POST))
+    return state
 
 
 def open_lookup(tables: Tables, path: str) -> VersionedTable:
     """The stored lookup table, which starts at version 0 as a copy of ``post_metadata``."""
     lookup = VersionedTable(tables.spark, path, ddl(POST_STATE))
     if not lookup.versions():
-        lookup.write(0, initial_state(tables.post_metadata()))
+        lookup.write(0, _verified(initial_state(tables.post_metadata())))
     return lookup
 
 
 def merge_revisions(lookup: VersionedTable, revisions: DataFrame) -> DataFrame:
-    """The table's next version, verified to have one row per post before anyone can publish it."""
-    merged = checkpointed(apply_revisions(lookup.read(), revisions))
-    enforce(check_unique_key(merged, POST))
-    return merged
+    """The rows of the table's next version."""
+    return _verified(apply_revisions(lookup.read(), revisions))
 
 
 def post_metadata_upsert(

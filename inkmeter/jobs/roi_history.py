@@ -36,7 +36,7 @@ def apply_arrivals(
     version = int(f"{end or rules.settings.run_time:%Y%m%d%H%M%S}") + (end is None)
     if any(applied >= version for applied in history.versions()):
         return
-    arrivals = rules.countable(tables.client_events().where(within("received_at", start, end)))
+    arrivals = rules.countable(tables.arrivals(start, end))
     if start is None:
         history.write(version, rules.describe(measure_post_days(arrivals)))
         return

@@ -10,7 +10,7 @@ from inkmeter.functions.numbers import money_sum
 from inkmeter.functions.text import post_category
 from inkmeter.keys import POST, SITE
 from inkmeter.models.classify import with_features
-from inkmeter.periods import DAY, DateRange
+from inkmeter.periods import DAY, DateRange, utc_midnight
 from inkmeter.plans.articles.value import with_article_age
 from inkmeter.settings import DEFAULTS, Settings
 from inkmeter.sources.tables import Tables
@@ -75,4 +75,5 @@ def article_revenue_model(spark: SparkSession, data_dir: str, settings: Settings
     scoring = DateRange.ending_on(settings.run_time.date() - FIRST_WEEK - DAY, SCORED_DAYS)
     training_end = scoring.start - FIRST_WEEK
     training = DateRange(min(settings.tracking_start + DAY, training_end), training_end)
-    return predict_first_week(tables.client_events(), tables.post_metadata(), training, scoring)
+    events = tables.client_events(since=utc_midnight(training.start))
+    return predict_first_week(events, tables.post_metadata(), training, scoring)

@@ -53,9 +53,14 @@ def initial_state(posts: DataFrame) -> DataFrame:
 
 
 def apply_revisions(state: DataFrame, revisions: DataFrame) -> DataFrame:
-    """The newest of each post's stored state and revisions. Old and repeated revisions change nothing."""
-    candidates = state.unionByName(type_revisions(revisions).select(*POST_STATE))
-    return top_per_group(candidates, POST, [F.desc_nulls_last(name) for name in REVISION_ORDER], 1).drop("position")
+    """The newest of each post's stored state and revisions. Old and repeated revisions change nothing.
+
+    Posts without a revision pass straight through, so a small batch does not shuffle the whole table.
+    """
+    revised = revisions.select(*POST).distinct()
+    candidates = state.join(revised, POST, "left_semi").unionByName(type_revisions(revisions).select(*POST_STATE))
+    newest = top_per_group(candidates, POST, [F.desc_nulls_last(name) for name in REVISION_ORDER], 1)
+    return state.join(revised, POST, "left_anti").unionByName(newest.drop("position"))
 
 
 def live_posts(state: DataFrame) -> DataFrame:

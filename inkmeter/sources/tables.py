@@ -73,6 +73,14 @@ class Tables:
             return self.declared("client_events", events.where(F.col("event_date").isin(list(days))))
         return self.declared("client_events", events).where(utc_day().isin(list(days)))
 
+    def arrivals(self, start: datetime | None, end: datetime | None) -> DataFrame:
+        """Tracker events received in a span. A table that the daily load wrote skips its earlier loads."""
+        events = self.stored("client_events")
+        if start and "arrived" in events.columns:
+            last_day = F.right(F.col("arrived").cast("string"), F.lit(len("YYYY-MM-DD")))
+            events = events.where(last_day >= start.date().isoformat())
+        return self.declared("client_events", events).where(within("received_at", start, end))
+
     def analytics_events(self, days: DateRange | None = None) -> DataFrame:
         analytics = self.declared("analytics_events")
         return analytics if days is None else analytics.where(on_days("event_date", days))

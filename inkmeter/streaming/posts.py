@@ -20,5 +20,9 @@ def stream_post_metadata(
     """Merge revisions into the post lookup table as they arrive, repeated and out of order."""
     job = StreamJob.open(spark, data_dir, settings, output_dir, every)
     lookup = open_lookup(job.tables, job.table_dir)
-    job.run_into(lookup, job.read("post_revisions"), lambda revisions, version: merge_revisions(lookup, revisions))
+
+    def merge(batch: DataFrame, version: int) -> DataFrame:
+        return merge_revisions(lookup, job.stage(batch, "revisions"))
+
+    job.run_into(lookup, job.read("post_revisions"), merge)
     return live_posts(lookup.read())

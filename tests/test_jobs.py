@@ -179,6 +179,15 @@ def test_daily_loads_hold_every_row_once_however_often_they_run(spark, awkward_d
     )
 
 
+def test_recent_arrivals_are_read_without_the_backlog(spark, make_data, tmp_path):
+    today = datetime(2025, 11, 4)
+    data = make_data(client_events=[event(), event(user_id="late", received_at=today)])
+    client_events_daily_load(spark, data, output_dir=str(tmp_path / "client_events.parquet"))
+    (backlog,) = tmp_path.rglob("arrived=before-*/part-*")
+    backlog.write_text("spoilt for this test")
+    assert [row.user_id for row in Tables(spark, str(tmp_path)).arrivals(today, None).collect()] == ["late"]
+
+
 def test_ingest_quarantines_bad_lines_and_skips_stored_ones(spark, make_data, tmp_path):
     good = '{"timestamp":"2025-10-05 23:59:59","property_name":"a"}'
     lines = [{"line_id": n, "received_at": NOON, "payload": text} for n, text in enumerate([good, "{", good, "{}"])]
@@ -210,6 +219,13 @@ def test_a_stopped_merge_leaves_the_old_lookup_table(spark, awkward_data, tmp_pa
         assert_matches_sql(merged, awkward_data, load_sql("post_metadata_upsert"))
 
 
+def test_a_lookup_table_with_a_repeated_post_is_not_published(spark, make_data, tmp_path):
+    data = make_data(post_metadata=[post(7), post(7, post_type="page")], post_revisions=[revision(1)])
+    with pytest.raises(quality.QualityError, match="unique_key"):
+        post_metadata_upsert(spark, data, output_dir=str(tmp_path))
+    assert not any(tmp_path.iterdir())
+
+
 def test_only_a_newer_revision_revives_a_deleted_post(spark, make_data, tmp_path):
     def merge(change: dict) -> list[int]:
         live = post_metadata_upsert(
