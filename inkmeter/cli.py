@@ -52,6 +52,8 @@ JOB_OPTIONS = {
     "publish_dir": {"metavar": "DIR", "help": "folder of the published copy (default: OUTPUT/published)"},
     "days": {"type": _day_range, "metavar": "FIRST..LAST", "help": "the dates to cover, both included"},
     "template": {"type": _file_text, "metavar": "FILE", "help": "HTML with $name placeholders"},
+    "sender": {"metavar": "ADDRESS", "help": "the From address of the messages"},
+    "recipients": {"nargs": "+", "default": (), "metavar": "ADDRESS", "help": "their To addresses"},
     "every": {"type": _seconds, "metavar": "SECONDS", "help": "keep polling for new files at this interval"},
 }
 

@@ -17,7 +17,7 @@ MONDAY = date(1970, 1, 5)
 
 def instant(moment: datetime) -> Column:
     """A UTC time as a literal."""
-    return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
+    return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat()}'")
 
 
 def duration(span: timedelta) -> Column:

@@ -1,8 +1,11 @@
-"""Save the weekly and daily reports as one HTML page per site. A site without traffic gets none."""
+"""Save the weekly and daily reports as one document per site. A site without traffic gets none."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from inkmeter.keys import SITE
+from inkmeter.plans.reports.mail import mail_message
 from inkmeter.plans.reports.pages import daily_pages, weekly_pages
 from inkmeter.plans.reports.summaries import daily_summary, weekly_summary
 from inkmeter.settings import DEFAULTS, Settings
@@ -10,11 +13,11 @@ from inkmeter.sinks.documents import read_report_documents, sink_report_document
 from inkmeter.storage import checkpointed, scratch_dir
 
 
-def _publish(pages: DataFrame, folder: str, settings: Settings) -> DataFrame:
-    """Save the pages, and return their rows with the ``html`` that was saved."""
-    pages = checkpointed(pages)
-    sink_report_documents(pages, folder, keep_other_sites=settings.sites is not None)
-    return pages.drop("html").join(read_report_documents(pages.sparkSession, folder), SITE)
+def _publish(documents: DataFrame, folder: str, settings: Settings, kind: str = "html") -> DataFrame:
+    """Save the documents, and return their rows with the text that was saved."""
+    documents = checkpointed(documents)
+    sink_report_documents(documents, folder, kind, keep_other_sites=settings.sites is not None)
+    return documents.drop(kind).join(read_report_documents(documents.sparkSession, folder, kind), SITE)
 
 
 def weekly_report_documents(
@@ -24,12 +27,28 @@ def weekly_report_documents(
     output_dir: str | None = None,
     template: str | None = None,
 ) -> DataFrame:
-    """Save each site's report for the last complete week, and return its subject line and page for mailing."""
+    """Save each site's report for the last complete week, and return its subject line and page."""
     folder = f"{output_dir or scratch_dir(spark, 'reports')}/week_start={settings.report_week.start}"
     saved = _publish(weekly_pages(weekly_summary(spark, data_dir, settings), template), folder, settings)
     return saved.select(SITE, "week_start", "subject", "heading", "baseline_line", "html")
 
 
+def weekly_report_outbox(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    output_dir: str | None = None,
+    template: str | None = None,
+    sender: str | None = None,
+    recipients: Sequence[str] = (),
+) -> DataFrame:
+    """Save each site's weekly report as an e-mail message, ready for a mail program. Nothing is sent."""
+    folder = f"{output_dir or scratch_dir(spark, 'outbox')}/week_start={settings.report_week.start}"
+    pages = weekly_pages(weekly_summary(spark, data_dir, settings), template)
+    message = mail_message(pages["subject"], pages["html"], sender, recipients)
+    return _publish(pages.select(SITE, "week_start", "subject", message.alias("eml")), folder, settings, "eml")
+
+
 def daily_report_documents(
     spark: SparkSession,
     data_dir: str,

@@ -181,6 +181,7 @@ class RoiRules:
             .groupBy(*POST, utc_day().alias("day"), *MEMBER)
             .agg(F.bit_or("runs").alias("runs"), *measures.additive())
         )
+        # After this aggregate a post has a few rows per day, so they can be brought together before they multiply.
         measured = (
             members.groupBy(*POST, "day", "runs")
             .agg(*measures.from_members())

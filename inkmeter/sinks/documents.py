@@ -1,4 +1,7 @@
-"""Report pages, saved as ``PERIOD=DATE/site=NAME/report.html``."""
+"""One document per site, saved as ``site=NAME/report.KIND`` in the folder of a period.
+
+The kind, such as ``html`` or ``eml``, is both the file extension and the column that holds the text.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -7,26 +10,24 @@ from inkmeter.keys import SITE
 from inkmeter.sources.tables import empty_table
 from inkmeter.storage import list_paths, rename
 
-PAGE_NAME = "report.html"
-
 
-def sink_report_documents(pages: DataFrame, folder: str, keep_other_sites: bool = False) -> None:
-    """Save the ``html`` of each site as one UTF-8 file in the folder of its period.
+def sink_report_documents(documents: DataFrame, folder: str, kind: str, keep_other_sites: bool = False) -> None:
+    """Save each site's document as one UTF-8 file.
 
-    The period's earlier pages are replaced. With ``keep_other_sites``, only those of the given sites are.
+    The period's earlier documents are replaced. With ``keep_other_sites``, only those of the given sites are.
     """
-    spark = pages.sparkSession
-    writer = pages.select(site_folder(SITE).alias("site"), "html").write.partitionBy("site").mode("overwrite")
+    spark = documents.sparkSession
+    writer = documents.select(site_folder(SITE).alias("site"), kind).write.partitionBy("site").mode("overwrite")
     writer.option("partitionOverwriteMode", "dynamic" if keep_other_sites else "static").text(folder)
     for part in list_paths(spark, f"{folder}/site=*/part-*"):
-        rename(spark, part, f"{part.rpartition('/')[0]}/{PAGE_NAME}")
+        rename(spark, part, f"{part.rpartition('/')[0]}/report.{kind}")
 
 
-def read_report_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The site and ``html`` of every page saved for one period."""
-    schema = "html string, site string"
-    if list_paths(spark, f"{folder}/site=*/{PAGE_NAME}"):
-        pages = spark.read.schema(schema).text(folder, wholetext=True, pathGlobFilter=PAGE_NAME)
+def read_report_documents(spark: SparkSession, folder: str, kind: str) -> DataFrame:
+    """The site and text of every document saved for one period."""
+    schema, name = f"{kind} string, site string", f"report.{kind}"
+    if list_paths(spark, f"{folder}/site=*/{name}"):
+        documents = spark.read.schema(schema).text(folder, wholetext=True, pathGlobFilter=name)
     else:
-        pages = empty_table(spark, schema)
-    return pages.select(folder_site("site").alias(SITE), "html")
+        documents = empty_table(spark, schema)
+    return documents.select(folder_site("site").alias(SITE), kind)

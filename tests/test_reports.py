@@ -1,12 +1,14 @@
 """Report figures and pages, on hand-worked cases."""
 
+import email
+import email.policy
 import html
 from datetime import date, datetime, timedelta
 
 import pytest
 
 from inkmeter import Settings, Tables
-from inkmeter.jobs.reports import daily_report_documents, weekly_report_documents
+from inkmeter.jobs.reports import daily_report_documents, weekly_report_documents, weekly_report_outbox
 from inkmeter.periods import DateRange
 from inkmeter.plans.engagement.summary import engagement_summary, summarize_engagement
 from inkmeter.plans.reports.summaries import daily_summary, summarize_week, weekly_summary
@@ -113,6 +115,21 @@ def test_every_summary_value_is_on_its_page(spark, request, data):
         assert all(str(value) in html.unescape(page) for value in values if value is not None)
 
 
+def test_messages_give_back_their_subject_and_page(spark, make_data, tmp_path):
+    # The addresses, and the site name that tries to add a header, are made up for the test.
+    sender, recipients = "Reports <reports@a.example>", ["one@a.example", "two@a.example"]
+    names = ["a", "😀é" * 6, "x\nBcc: spy@b.example"]
+    data = make_data(client_events=[event(property_name=name) for name in names])
+    pages = {row.property_name: row for row in weekly_report_preview(spark, data).collect()}
+    saved = weekly_report_outbox(spark, data, output_dir=str(tmp_path), sender=sender, recipients=recipients).collect()
+    assert len(saved) == len(list(tmp_path.rglob("report.eml"))) == len(names)
+    for row in saved:
+        message, page = email.message_from_string(row.eml, policy=email.policy.default), pages[row.property_name]
+        assert (message["From"], message["To"], message["Bcc"]) == (sender, ", ".join(recipients), None)
+        assert (message["Subject"], message.get_content()) == (page.subject, page.html)
+        assert row.eml.isascii() and max(map(len, row.eml.splitlines())) <= 76
+
+
 def test_a_rerun_replaces_only_its_own_documents(spark, make_data, tmp_path):
     def saved() -> dict[str, str]:
         return {str(page.parent.relative_to(tmp_path)): page.read_text() for page in tmp_path.rglob("*.html")}

@@ -9,6 +9,7 @@ from inkmeter import Settings, Tables
 from inkmeter.functions.dates import MICROSECOND, within
 from inkmeter.plans.roi.audits import roi_exclusion_waterfall
 from inkmeter.plans.roi.table import ROI_COLUMNS, RoiRules, content_roi
+from inkmeter.session import session_options
 from inkmeter.settings import DEFAULTS
 from tests.compare import assert_same_rows, rows_of
 from tests.madeup import event, later, post, site
@@ -69,6 +70,15 @@ def test_rows_come_newest_day_first_then_by_site_and_post(spark, medium_data):
     assert keys == sorted(sorted(keys), key=lambda key: key[0], reverse=True)
 
 
+def test_partitioning_and_session_zone_change_no_bit(spark, medium_data):
+    tables = Tables(spark, medium_data)
+    rules, events = RoiRules.read(tables, DEFAULTS), tables.client_events()
+    usual = rows_of(rules.table(events))
+    with session_options(spark, {"spark.sql.shuffle.partitions": "3", "spark.sql.session.timeZone": "Pacific/Apia"}):
+        assert set(rows_of(rules.table(events.repartition(7)))) == set(usual)
+    assert len({row[:3] for row in usual}) == len(usual)
+
+
 @pytest.mark.parametrize("settings", [DEFAULTS, Settings(keep_unmatched=True, sites=["a", "A"])])
 def test_the_waterfall_keeps_what_the_table_holds(spark, awkward_data, settings):
     kept = roi_exclusion_waterfall(spark, awkward_data, settings).where("reason = 'kept'")
