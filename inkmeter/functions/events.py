@@ -48,7 +48,7 @@ def has_text(column: str) -> Column:
 
 def has_reader() -> Column:
     """The user id names one browser. Readers who opted out all share an id of zeros."""
-    return F.ltrim("user_id", F.lit("0")) != ""
+    return F.btrim("user_id", F.lit("0")) != ""
 
 
 def is_article_view() -> Column:

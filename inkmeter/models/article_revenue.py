@@ -1,5 +1,7 @@
 """Predict the rest of an article's first week from its first day."""
 
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import VarianceThresholdSelector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,18 +45,26 @@ def first_weeks(events: DataFrame, posts: DataFrame) -> DataFrame:
     return traits.join(measured, POST, "left").fillna(0, list(outcomes))
 
 
+def _fit_poisson(examples: DataFrame, count: int) -> PipelineModel:
+    """Most hashed slots are empty. They are dropped first, or they would make the normal equations singular."""
+    used = VarianceThresholdSelector(outputCol="used")
+    poisson = GeneralizedLinearRegression(featuresCol="used", family="poisson", regParam=PRIOR_STRENGTH / count)
+    return Pipeline(stages=[used, poisson.setTol(1e-4)]).fit(checkpointed(examples))
+
+
 def predict_first_week(events: DataFrame, posts: DataFrame, training: DateRange, scoring: DateRange) -> DataFrame:
     """Learn from the posts published in ``training`` and predict for those published in ``scoring``.
 
     A Poisson regression fits the mean itself, so predictions are never negative and add up to about the
-    right total even though a few posts earn most. Revenue is scaled by its mean to suit any currency.
+    right total even though a few posts earn most. Revenue is scaled by its mean to suit any currency, and
+    with too little to learn from that mean is the prediction.
     """
     is_example, is_scored = (on_days(utc_day("wp_publish_date"), days) for days in (training, scoring))
     weeks = checkpointed(first_weeks(events, posts.where(is_example | is_scored)))
     earned = F.greatest("later_revenue", F.lit(0.0))
-    examples, mean = weeks.where(is_example).agg(F.count("*"), F.zeroifnull(F.avg(earned))).first()
+    count, mean = weeks.where(is_example).agg(F.count("*"), F.zeroifnull(F.avg(earned))).first()
 
-    if examples < MIN_EXAMPLES or mean == 0:
+    if count < MIN_EXAMPLES or mean == 0:
         scored = weeks.where(is_scored).withColumn("prediction", F.lit(1.0))
     else:
         start = {
@@ -62,8 +72,7 @@ def predict_first_week(events: DataFrame, posts: DataFrame, training: DateRange,
             "log_revenue": F.log1p(F.greatest("first_day_revenue", F.lit(0.0)) / mean),
         }
         rows = with_features(weeks.withColumns(start), list(start), [SITE, "category", "post_type"], slots=256)
-        learner = GeneralizedLinearRegression(family="poisson", regParam=PRIOR_STRENGTH / examples, tol=1e-4)
-        model = learner.fit(checkpointed(rows.where(is_example).select("features", (earned / mean).alias("label"))))
+        model = _fit_poisson(rows.where(is_example).select("features", (earned / mean).alias("label")), count)
         scored = model.transform(rows.where(is_scored))
     predicted = (F.col("prediction") * mean).alias("predicted_revenue")
     return scored.select(*POST, "first_day_revenue", "later_revenue", predicted)

@@ -36,10 +36,10 @@ def segment_profiles(profiles: DataFrame, segments: int = 8, seed: int = 7) -> D
     """
     profiles = checkpointed(profiles)
     shares = profiles.drop("user_id", "page_views").columns
-    if profiles.isEmpty():
+    kinds = with_features(checkpointed(profiles.groupBy(*shares).agg(F.count("*").alias("users"))), shares)
+    if kinds.count() < 2:
         return profiles.select("user_id", "page_views", F.lit(0).alias("segment"), F.lit(0.0).alias("distance"))
 
-    kinds = with_features(checkpointed(profiles.groupBy(*shares).agg(F.count("*").alias("users"))), shares)
     model = KMeans(k=segments, weightCol="users", predictionCol="segment", seed=seed, maxIter=50).fit(kinds)
     means = (
         model.transform(kinds)

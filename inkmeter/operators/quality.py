@@ -34,9 +34,9 @@ def check_non_empty(rows: DataFrame) -> DataFrame:
 
 def check_required_columns(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """Observes how many of ``names`` are missing. Reads no data."""
-    missing = F.lit(len(set(names) - set(rows.columns)))
+    missing = len(set(names) - set(rows.columns))
     one_row = rows.sparkSession.range(1, numPartitions=1)
-    return one_row.select(*_verdict("required_columns", missing, missing == 0))
+    return one_row.select(*_verdict("required_columns", F.lit(missing), F.lit(missing == 0)))
 
 
 def check_min_rows_per_group(rows: DataFrame, key: str, min_rows: int) -> DataFrame:

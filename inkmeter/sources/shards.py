@@ -34,8 +34,8 @@ def scan_date_shards(spark: SparkSession, folder: str, days: DateRange) -> DataF
         raise SourceError(f"no shards were found at {folder}")
     schema = ddl({**_CONTENT, **_FOLDERS})
     in_range = f"{folder}/site=*/table_suffix={{{','.join(map(shard_suffix, days.days()))}}}"
-    if list_paths(spark, in_range):
-        shards = spark.read.schema(schema).option("basePath", folder).parquet(in_range)
+    if found := list_paths(spark, in_range):
+        shards = spark.read.schema(schema).option("basePath", folder).parquet(*found)
     else:
         shards = empty_table(spark, schema)
     suffix = F.col("table_suffix")

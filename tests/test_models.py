@@ -118,6 +118,22 @@ def test_article_revenue_ignores_events_after_the_first_day(spark, medium_data,
     assert_same_predictions(*results, ["property_name", "wp_post_id"], "predicted_revenue")
 
 
+@pytest.mark.parametrize("amounts", [[2.0] * 40, [0.0] * 39 + [80.0]])
+def test_article_revenue_of_indistinguishable_posts_is_their_mean(spark, make_data, amounts):
+    posts = [*map(post, range(1, 41)), post(99, wp_publish_date=datetime(2025, 10, 22))]
+    events = [event("ad_click", datetime(2025, 10, 3), wp_post_id=n, revenue=x) for n, x in enumerate(amounts, 1)]
+    found = article_revenue_model(spark, make_data(client_events=events, post_metadata=posts))
+    assert found.first().predicted_revenue == pytest.approx(2.0, rel=1e-3)
+
+
+def test_models_cope_with_a_single_reader_and_alike_titles(spark, make_data):
+    posts = [post(n, article_title="same words" if n < 4 else f"only{n}") for n in range(1, 21)]
+    data = make_data(client_events=[event(), event("ad_impression")], post_metadata=posts)
+    assert rows_of(reader_segments(spark, data)) == [("u", 1, 0, 0.0)]
+    assert_same_rows(title_topic_roi(spark, data).select("topic", "posts"), [(0, 3), (-1, 17)])
+    assert ad_click_model(spark, data).first().click_probability == 0.5
+
+
 def test_forecast_beats_repeating_last_week(spark, data_dir):
     found = frame(daily_pageview_forecast(spark, data_dir))
     sql = """SELECT property_name, d::DATE, count(*) FILTER (local_time::DATE = d::DATE),
