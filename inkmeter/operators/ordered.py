@@ -7,6 +7,8 @@ inside the blocks, and only one summary row per block meets the rest of its grou
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -55,7 +57,9 @@ def with_running(
     ``block`` must never fall along that order. It changes how the work is spread, never the result.
     """
     block_keys = [*keys, "_block"]
-    blocked = rows.withColumn("_block", block)
+    # Spark would infer this filter for the summaries alone. Stated for both branches, it lets them share a shuffle.
+    has_keys = reduce(and_, map(F.isnotnull, block_keys))
+    blocked = rows.withColumn("_block", block).where(has_keys).repartition(*block_keys)
     far = {name: f"_far_{name}" for name in measures}
     other_blocks = (
         blocked.groupBy(*block_keys)

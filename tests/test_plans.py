@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from inkmeter import Settings, Tables, catalog, storage
+from inkmeter.functions.dates import time_block
 from inkmeter.operators.joins import broadcast_if_small, salted_join, skew_join
+from inkmeter.operators.ordered import max_before, with_running
 from inkmeter.session import session_options
 from inkmeter.sqltext import load_sql
 from tests.compare import assert_matches_sql, assert_same_rows
@@ -70,6 +72,14 @@ def test_top_lists_are_cut_before_the_shuffle(spark, small_data):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(ANALYSES["weekly_article_movers"](spark, small_data)))
 
 
+def test_a_lag_in_blocks_shuffles_its_input_once(spark, small_data):
+    rows = Tables(spark, small_data).client_events().select("property_name", "timestamp")
+    previous = max_before(F.col("timestamp"))
+    lagged = with_running(rows, ["property_name"], ["timestamp"], time_block("timestamp"), previous=previous)
+    lagged.collect()
+    assert "ReusedExchange" in plan_of(lagged)
+
+
 def test_a_hot_key_is_split_even_against_its_own_aggregate(spark):
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 1000)
     facts = spark.range(300_000, numPartitions=8).select(key.alias("key"), F.xxhash64("id").alias("load"))
