@@ -127,6 +127,6 @@ def recommend(events: DataFrame, cutoff: datetime, count: int = 10) -> DataFrame
 
 
 def article_recommendations(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Ten unread articles for each regular reader as of a week ago, so that the week since can judge them."""
+    """Ten unread articles for each regular reader as of a week ago, so that the week since can test them."""
     cutoff = utc_midnight(settings.run_time.date() - WEEK)
     return recommend(Tables(spark, data_dir, settings.sites).client_events(until=cutoff), cutoff)

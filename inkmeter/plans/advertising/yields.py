@@ -77,7 +77,7 @@ def rate_card_variance(spark: SparkSession, data_dir: str, settings: Settings =
 def flag_yield_anomalies(
     events: DataFrame, history_days: int = 14, min_history: int = 7, deviations: float = 5.0
 ) -> DataFrame:
-    """Judge each day by the median and median absolute deviation of the days before, which outliers barely move."""
+    """Rate each day by the median and median absolute deviation of the days before, which outliers barely move."""
     earlier = Window.partitionBy(SITE).orderBy(F.unix_date("day")).rangeBetween(-history_days, -1)
     excess, allowed = F.col("ecpm") - F.col("median_ecpm"), F.col("mad") * deviations
     anomaly = (

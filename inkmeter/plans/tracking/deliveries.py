@@ -67,7 +67,7 @@ def profile_delays(events: DataFrame) -> DataFrame:
 
 
 def late_arrival_profile(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """How late events and revenue arrive, to judge whether recomputing the ROI span is enough."""
+    """How late events and revenue arrive, to show whether recomputing the ROI span is enough."""
     return profile_delays(Tables(spark, data_dir, settings.sites).client_events())
 
 

@@ -3,7 +3,6 @@
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 # Options that must be known before Spark starts.
@@ -29,7 +28,7 @@ def build_session(master: str | None = None, options: Mapping[str, str] | None =
     """Start or reuse a session. Without ``master``, the one given to ``spark-submit`` applies."""
     builder = SparkSession.builder.appName("inkmeter").config(map={**STARTUP_OPTIONS, **(options or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    chosen: SparkConf = spark.sparkContext.getConf()
+    chosen = spark.sparkContext.getConf()
     for name, value in TUNING_DEFAULTS.items():
         if not chosen.contains(name):
             spark.conf.set(name, value)
