@@ -61,7 +61,7 @@ def skew_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str
     condition, and a ``groupBy`` on them afterwards fails the second. Joining on a hash of the keys as well
     gives the join shuffles of its own. A side that proves small is still broadcast.
     """
-    if unlike := [key for key in keys if facts.schema[key].dataType != lookup.schema[key].dataType]:
+    if unlike := [key for key in keys if dict(facts.dtypes)[key] != dict(lookup.dtypes)[key]]:
         raise TypeError(f"the keys {unlike} differ in type between the two sides, so their hashes would too")
     key_hash = F.hash(*keys)
     joined = facts.withColumn("_key_hash", key_hash).join(
