@@ -15,9 +15,6 @@ from inkmeter.llm.rows import bounded_sample, or_empty
 from inkmeter.storage import scratch_table
 
 MAX_TRAINING_PAGES = 400
-# How firmly weights are drawn to their prior, per training page. Sites repeat one layout many times over, so a
-# fixed penalty would let a sample of few layouts erase what is known about all others.
-PENALTY_PER_PAGE = 0.5
 
 NODES_SCHEMA = "rise long, depth long, label boolean, features array<double>, edge_features array<double>"
 
@@ -49,11 +46,12 @@ def _labelled_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 yield pa.record_batch(columns, ["rise", "depth", "label", "features", "edge_features"])
 
 
-def train_extractor(labelled: DataFrame, max_pages: int = MAX_TRAINING_PAGES) -> np.ndarray:
+def train_extractor(labelled: DataFrame, max_pages: int = MAX_TRAINING_PAGES, firmness: float = 0.5) -> np.ndarray:
     """The model's weights, fitted on at most ``max_pages`` rows of ``html`` and ``main_text``.
 
     Blocks in ``main_text`` are separated by blank lines. Rows with a null are ignored, and without any rows the
-    weights are those of the prior.
+    weights are those of the prior. ``firmness`` draws the weights to that prior. It counts per page, because sites
+    repeat their layouts, and a large sample of few layouts must not erase what is known about all others.
     """
     sample = bounded_sample(labelled.select("html", "main_text").dropna(), "html", max_pages)
     nodes = sample.mapInArrow(_labelled_nodes, NODES_SCHEMA).toArrow()
@@ -61,7 +59,7 @@ def train_extractor(labelled: DataFrame, max_pages: int = MAX_TRAINING_PAGES) ->
         return PRIOR_WEIGHTS
     forest = Forest(np.arange(len(nodes)) - nodes["rise"].to_numpy(), nodes["depth"].to_numpy())
     matrices = (pc.list_flatten(nodes[name]).to_numpy().reshape(len(nodes), -1) for name in ("features", "edge_features"))
-    penalty = PENALTY_PER_PAGE * np.count_nonzero(forest.depths == 0)
+    penalty = firmness * np.count_nonzero(forest.depths == 0)
     return fit_weights(Evidence(forest, *matrices), nodes["label"].to_numpy(), PRIOR_WEIGHTS, penalty)
 
 

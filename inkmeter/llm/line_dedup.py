@@ -30,6 +30,8 @@ SHARD_SCHEMA = (
 )
 # Counts are stored in two bytes and stop here.
 MAX_COUNT = np.iinfo(np.uint16).max
+# One replica of a full shard answers about this many probes for each key that it holds.
+PROBES_PER_KEY = 4
 
 
 def _build_shard(lines: pa.Table) -> pa.Table:
@@ -154,20 +156,19 @@ class LineDedup:
         return rows.withColumn("dropped", dropped(F.col("key.id").cast("long"), "text"))
 
     def _probe_at_shards(self, rows: DataFrame, index: DataFrame, shards: int) -> DataFrame:
-        """Add the ``dropped`` positions by sending probes to the index. A shard with common lines gets replicas."""
-        index = index.withColumn("replicas", F.ceil(F.col("documents") / (4 * self.shard_keys)))
-        replicas = index.withColumn("replica", F.explode(F.sequence(F.lit(0), F.col("replicas") - 1)))
-        directory = broadcast_if_small(scratch_table(index.select("shard", "replicas"), "line-shards"))
+        """Add the ``dropped`` positions by sending probes to the index. A shard in high demand gets replicas."""
         probes = self._probes(rows).withColumn("shard", F.pmod("fingerprint", F.lit(shards)))
+        probes = scratch_table(probes, "line-probes")
+        demand = probes.groupBy("shard").agg(F.ceil(F.count("*") / (PROBES_PER_KEY * self.shard_keys)).alias("replicas"))
+        demand = broadcast_if_small(scratch_table(demand.join(index, "shard", "left_semi"), "shard-demand"))
         replica = F.pmod(F.xxhash64("key", "position"), F.col("replicas"))
-        probes = skew_join(probes, directory, ["shard"]).withColumn("replica", replica)
+        asking = skew_join(probes, demand, ["shard"]).withColumn("replica", replica)
+        serving = index.join(demand, "shard").withColumn("replica", F.explode(F.sequence(F.lit(0), F.col("replicas") - 1)))
 
-        def hits(asked: Iterator[pa.RecordBatch], stored: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            (shard,) = (IndexShard(row) for batch in stored for row in batch.to_pylist())
-            for batch in asked:
-                hit = shard.belongs_elsewhere(pa.table(batch), self.min_documents)
-                yield batch.select(["key", "position"]).filter(hit)
+        def hits(asked: pa.Table, stored: pa.Table) -> pa.Table:
+            hit = IndexShard(stored.to_pylist()[0]).belongs_elsewhere(asked, self.min_documents)
+            return asked.select(["key", "position"]).filter(hit)
 
-        paired = probes.groupBy("shard", "replica").cogroup(replicas.groupBy("shard", "replica"))
+        paired = asking.groupBy("shard", "replica").cogroup(serving.groupBy("shard", "replica"))
         found = paired.applyInArrow(hits, probes.select("key", "position").schema)
         return join_decisions(rows, found.groupBy("key").agg(F.collect_set("position").alias("dropped")), "left")

@@ -30,9 +30,10 @@ MAIL_PROVIDERS = _any_of("aol gmail gmx hotmail icloud mail orange outlook proto
 STREET_WORDS = _any_of("Avenue Ave Boulevard Blvd Court Drive Lane Road Rd Street")
 KEY_PREFIXES = _any_of("AIza AKIA eyJ ghp_ github_pat_ glpat- sk- sk_live_ xoxb- xoxp-")
 IBAN_COUNTRIES = _any_of("AT BE CH DE DK ES FI FR GB IE IT LU NL NO PL PT SE")
+ISSUED_SSN_AREAS = "(?!000|666)[0-8][0-9]{2}"
 
 # Context cues: words that announce a value of each kind.
-TITLES = "Dear Dr Frau Herr Madame Mme Monsieur Mr Mrs Ms Prof Señor Señora Sr Sra"
+TITLES = _any_of("Dear Dr Frau Herr Madame Mme Monsieur Mr Mrs Ms Prof Señor Señora Sr Sra")
 MAIL_CUES = _any_of("contact correo courriel e-mail email kontakt mail reach write")
 PHONE_CUES = _any_of("call cell fax handy mobile móvil phone tel tél telefon teléfono telephone téléphone")
 CARD_CUES = _any_of("amex card carte kreditkarte mastercard tarjeta visa")
@@ -41,9 +42,10 @@ SECRET_CUES = _any_of("api_key apikey bearer key passwd password secret token")
 BIRTH_CUES = _any_of("birth birthday born dob geboren geburtsdatum nacimiento naissance")
 # Words that announce a harmless number, and words that often stand before a name at the start of a sentence.
 COUNTER_CUES = _any_of("build checksum commit hash invoice isbn md5 order release serial sha1 sha256 sku version")
-OPENERS = "Ask By Call Contact Email From Hello Hi Thanks The To"
+OPENERS = _any_of("Ask By Call Contact Email From Hello Hi Thanks The To")
 
 DIGIT = "[0-9]"
+CAPITALISED = r"\p{Lu}\p{Ll}++"
 OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 SPELLED_AT, SPELLED_DOT = r" ?[\[(]at[\])] ?", r"(?:\.| ?[\[(]dot[\])] ?)"
 
@@ -153,8 +155,8 @@ KINDS = (
     Kind(
         "ssn",
         r"(?<![\w-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-])",
-        check=lambda value: ~value.rlike("^(?:000|666|9)|-00-|0000$"),
-        is_proof=True,
+        check=lambda value: ~value.rlike("-00-|0000$"),
+        listed=f"^{ISSUED_SSN_AREAS}",
         cues=_any_of("security ssn"),
     ),
     Kind(
@@ -171,17 +173,17 @@ KINDS = (
     ),
     Kind(
         "address",
-        rf"(?<![\w.-])[0-9]{{1,5}}+(?: \p{{Lu}}\p{{Ll}}++){{1,3}} (?:{STREET_WORDS}|St|Way|Place)\b",
+        rf"(?<![\w.-])[0-9]{{1,5}}+(?: {CAPITALISED}){{1,3}} (?:{STREET_WORDS}|St|Way|Place)\b",
         listed=f" {STREET_WORDS}$",
         cues=_any_of("address deliver lives resides ship"),
     ),
     Kind(
         "name",
-        rf"(?=\p{{Lu}})(?<!\p{{L}})(?!{_any_of(f'{TITLES} {OPENERS}')} )\p{{Lu}}\p{{Ll}}++(?: \p{{Lu}}\p{{Ll}}++){{1,2}}+",
+        rf"(?=\p{{Lu}})(?<!\p{{L}})(?!{TITLES} |{OPENERS} ){CAPITALISED}(?: {CAPITALISED}){{1,2}}+",
         needs=r" (?<=\p{Ll} )\p{Lu}",
         check=lambda value: ~value.rlike(r"^(\S++) \1(?: |$)"),
         listed=rf"(?:^| ){GIVEN_NAMES} (?:\S++ )?{SURNAMES}(?: |$)",
-        cues=rf"(?:{_any_of(TITLES)}(?=\.? $)|name is|name ist|me llamo|m'appelle)",
+        cues=rf"(?:{TITLES}(?=\.? $)|name is|name ist|me llamo|m'appelle)",
     ),
 )
 

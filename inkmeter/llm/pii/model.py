@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from inkmeter.llm.pii.kinds import KINDS
 
 # What each labeler's accuracy is taken to be before any data, and how many votes that belief is worth.
-PRIOR_ACCURACY = {"form": 0.98, "gazetteer": 0.85, "cue": 0.8, "counter_cue": 0.85}
+PRIOR_ACCURACY = {"form": 0.98, "gazetteer": 0.85, "cue": 0.8, "counter_cue": 0.9}
 PRIOR_VOTES = 20
 # Labelers are better than chance and never infallible. Without this, the two classes could trade places.
 ACCURACY_RANGE = (0.6, 0.999)

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from inkmeter.llm.batches import Words, as_matrix, list_array, map_column, run_numbers, scramble
+from inkmeter.llm.batches import Words, list_array, map_column, run_numbers, scramble
 from inkmeter.llm.rows import bounded_sample, join_decisions, or_empty, row_key, whole_row
 from inkmeter.storage import scratch_table
 
