@@ -13,6 +13,7 @@ import re
 from array import array
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -24,15 +25,22 @@ from tokenizers import Tokenizer
 from tokenizers.normalizers import Normalizer
 from tokenizers.pre_tokenizers import PreTokenizer
 
-from inkmeter.llm.batches import list_array, map_column, offsets_of, python_values, raw_bytes
+from inkmeter.llm.batches import Step, list_array, map_column, offsets_of, python_values, raw_bytes
 from inkmeter.llm.rows import or_empty
 
-# A task forgets what it has encoded once it remembers this many chunks, words and token pairs.
+# A task forgets what it has encoded once it remembers this many chunks and token pairs.
 MEMO_ENTRIES = 1_000_000
 # Longer chunks seldom come again, and would make the memo's size depend on the texts.
 MEMO_CHUNK_LENGTH = 64
 
 NO_TOKEN = -1
+# In the trie, a word's last symbol is shifted by this many code points, so no word is a prefix of another.
+WORD_END_SHIFT = 0x200
+
+# Latin letters, which are normalised one by one and never split a word.
+PLAIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x130))))
+# A text on which cutting into chunks must make no difference, or the vocabulary is refused.
+PROBE = f"It's {PLAIN_LETTERS}, camelCase;\nno. 12345 ?!\n\n  é́ a.b don't:\nend "
 
 # Byte-level vocabularies write visible Latin-1 bytes as themselves and number the others from U+0100.
 VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -70,7 +78,14 @@ class Vocabulary:
             raise ValueError(f"{path} does not number its tokens in the order of their merges")
         specials = {token["content"]: token["id"] for token in config["added_tokens"]}
         word_end = model["end_of_word_suffix"] or ""
-        return cls(ids, merges, specials, word_end, bool(decoder), tokenizer.normalizer, tokenizer.pre_tokenizer)
+        vocabulary = cls(ids, merges, specials, word_end, bool(decoder), tokenizer.normalizer, tokenizer.pre_tokenizer)
+        probe = PROBE + " ".join(specials)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        (encoded,) = TextEncoder(vocabulary)(pa.array([probe]))
+        if encoded.to_pylist() != [tokenizer.encode(probe, add_special_tokens=False).ids]:
+            raise ValueError(f"{path} does not split words at spaces and punctuation")
+        return vocabulary
 
     def words(self, text: str) -> list[str]:
         """The normalised words of a text without special tokens, one character for each byte."""
@@ -86,13 +101,32 @@ class Vocabulary:
         return pa.array(map(written.get, range(max(written) + 1)), pa.binary())
 
 
+def mark_end(word: str) -> str:
+    return word[:-1] + chr(ord(word[-1]) + WORD_END_SHIFT)
+
+
+def build_trie(words: Iterable[str]) -> dict:
+    """Nested dictionaries by symbol, of distinct words with marked ends. A branch of one word is that word."""
+    root: dict = {}
+    for word in words:
+        node = root
+        for depth, symbol in enumerate(word, 1):
+            child = node.setdefault(symbol, word)
+            if child is word:
+                break
+            if isinstance(child, str):
+                child = node[symbol] = {child[depth]: child}
+            node = child
+    return root
+
+
 class TrieEncoder:
     """Encodes sets of words, sharing the work on common prefixes."""
 
     def __init__(self, vocabulary: Vocabulary):
         self.merges = vocabulary.merges
-        self.inner = {symbol: vocabulary.ids[symbol] for symbol in BYTE_OF_SYMBOL}
-        self.final = {symbol: vocabulary.ids[symbol + vocabulary.word_end] for symbol in BYTE_OF_SYMBOL}
+        self.symbol_ids = {symbol: vocabulary.ids[symbol] for symbol in BYTE_OF_SYMBOL}
+        self.symbol_ids |= {mark_end(symbol): vocabulary.ids[symbol + vocabulary.word_end] for symbol in BYTE_OF_SYMBOL}
         self.length = [1] * (max(vocabulary.ids.values()) + 1)
         self.right_part = [NO_TOKEN] * len(self.length)
         for (left, right), merged in self.merges.items():
@@ -112,51 +146,52 @@ class TrieEncoder:
             before, taken_at = self.right_part[before], before
         return grown
 
-    def _trie(self, words: Iterable[str]) -> dict:
-        """Nested dictionaries by symbol id. The node at which a word ends holds it under ``NO_TOKEN``."""
-        root: dict = {}
-        for word in words:
-            node = root
-            for symbol in word[:-1]:
-                node = node.setdefault(self.inner[symbol], {})
-            node.setdefault(self.final[word[-1]], {})[NO_TOKEN] = word
-        return root
-
     def encode(self, words: Iterable[str]) -> Iterator[tuple[str, bytes]]:
-        """Each distinct word with its token ids, packed as 32-bit integers."""
-        length, known, size = self.length, self.grown, len(self.length)
+        """Each of some distinct words with marked ends, and its token ids packed as 32-bit integers."""
+        length, known, size, symbol_ids = self.length, self.grown, len(self.length), self.symbol_ids
         last_tokens = [NO_TOKEN]
-        pending = [(1, symbol, node) for symbol, node in self._trie(words).items()]
-        while pending:
-            depth, token, node = pending.pop()
-            while start := depth - length[token]:
-                pair = last_tokens[start] * size + token
-                if (grown := known.get(pair)) is None:
-                    grown = known[pair] = self._grow(last_tokens[start], token)
-                if grown == NO_TOKEN:
+        path = [iter(build_trie(words).items())]
+        while path:
+            for edge, child in path[-1]:
+                depth, is_word = len(path) - 1, isinstance(child, str)
+                del last_tokens[depth + 1 :]
+                for symbol in child[depth:] if is_word else edge:
+                    depth, token = depth + 1, symbol_ids[symbol]
+                    while start := depth - length[token]:
+                        pair = last_tokens[start] * size + token
+                        if (grown := known.get(pair)) is None:
+                            grown = known[pair] = self._grow(last_tokens[start], token)
+                        if grown == NO_TOKEN:
+                            break
+                        token = grown
+                    last_tokens.append(token)
+                if not is_word:
+                    path.append(iter(child.items()))
                     break
-                token = grown
-            last_tokens[depth:] = (token,)
-            for symbol, child in node.items():
-                if symbol == NO_TOKEN:
-                    yield child, self._trace_back(last_tokens, depth)
-                else:
-                    pending.append((depth + 1, symbol, child))
-
-    def _trace_back(self, last_tokens: list[int], depth: int) -> bytes:
-        tokens = []
+                yield child, self._trace_back(last_tokens)
+            else:
+                path.pop()
+
+    def _trace_back(self, last_tokens: list[int]) -> bytes:
+        tokens, depth = array("i"), len(last_tokens) - 1
         while depth:
-            tokens.append(last_tokens[depth])
-            depth -= self.length[tokens[-1]]
-        return array("i", tokens[::-1]).tobytes()
+            tokens.append(token := last_tokens[depth])
+            depth -= self.length[token]
+        return tokens[::-1].tobytes()
 
 
 def _cut_into_chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut texts before each space that has a visible ASCII neighbour, as no word reaches across such a place."""
+    """Cut texts where no word can reach across, so that most chunks are single words.
+
+    That is before a space with a visible ASCII neighbour, between a letter and a mark or line feed, and after
+    a line feed between two visible characters.
+    """
     data, offsets = raw_bytes(texts)
-    visible = (data > 0x20) & (data < 0x7F)
+    visible, letter = (data > 0x20) & (data < 0x7F), (data | 0x20) - np.uint8(ord("a")) < 26
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-2] = (data[1:-1] == 0x20) & (visible[:-2] | visible[2:])
+    is_cut[1:-2] = (data[1:-1] == ord(" ")) & (visible[:-2] | visible[2:])
+    is_cut[1:-1] |= letter[:-1] & np.isin(data[1:], list(b".,;:!?\n"), kind="sort")
+    is_cut[2:-1] |= (data[1:-1] == ord("\n")) & visible[:-2] & visible[2:]
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     chunks = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
@@ -164,42 +199,39 @@ def _cut_into_chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 class TextEncoder:
-    """Encodes slices of texts, and remembers the chunks and words that it has met."""
+    """Encodes slices of texts, and remembers the chunks that it has met."""
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
         self.trie_encoder = TrieEncoder(vocabulary)
         longest_first = sorted(vocabulary.specials, key=len, reverse=True)
         self.special_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-        self.chunks: dict[str, bytes] = {}
-        self.pieces: dict[str | int, bytes] = {}
-        self._forget()
-
-    def _forget(self) -> None:
-        self.chunks.clear()
-        self.trie_encoder.grown.clear()
-        self.pieces = {number: array("i", [number]).tobytes() for number in self.vocabulary.specials.values()}
-
-    def _split(self, chunk: str) -> list[str | int]:
-        """The words of a chunk, with ids in the place of special tokens."""
-        parts = self.special_pattern.split(chunk)
-        pieces: list = self.vocabulary.words(parts[0])
-        for at in range(1, len(parts), 2):
-            pieces += [self.vocabulary.specials[parts[at]], *self.vocabulary.words(parts[at + 1])]
-        return pieces
+        self.plain_pattern = re.compile(f" ?[{PLAIN_LETTERS}]+")
+        spelled = {letter: vocabulary.words(letter)[0] for letter in PLAIN_LETTERS}
+        self.plain_spelling = str.maketrans(spelled | {" ": vocabulary.words(" a")[0][:-1]})
+        self.memo: dict[str, bytes] = {}
+
+    def _split(self, chunk: str) -> tuple[str | int, ...]:
+        """The words of a chunk with their ends marked, and ids in the place of special tokens."""
+        if self.plain_pattern.fullmatch(chunk):
+            return (mark_end(chunk.translate(self.plain_spelling)),)
+        pieces: list[str | int] = []
+        for at, part in enumerate(self.special_pattern.split(chunk)):
+            pieces += [self.vocabulary.specials[part]] if at % 2 else map(mark_end, self.vocabulary.words(part))
+        return tuple(pieces)
 
     def _encode_chunks(self, chunks: list[str]) -> list[bytes]:
-        if len(self.chunks) + len(self.pieces) + len(self.trie_encoder.grown) > MEMO_ENTRIES:
-            self._forget()
-        new_chunks = {chunk: self._split(chunk) for chunk in chunks if chunk not in self.chunks}
-        new_words = {piece for pieces in new_chunks.values() for piece in pieces if piece not in self.pieces}
-        self.pieces.update(self.trie_encoder.encode(new_words))
-        self.chunks.update((chunk, b"".join(map(self.pieces.get, pieces))) for chunk, pieces in new_chunks.items())
-        encoded = list(map(self.chunks.get, chunks))
-        for memo, added in ((self.chunks, new_chunks), (self.pieces, new_words)):
-            for entry in added:
-                if len(entry) > MEMO_CHUNK_LENGTH:
-                    del memo[entry]
+        if len(self.memo) + len(self.trie_encoder.grown) > MEMO_ENTRIES:
+            self.memo.clear()
+            self.trie_encoder.grown.clear()
+        encoded = list(map(self.memo.get, chunks))
+        new = {at: self._split(chunks[at]) for at, known in enumerate(encoded) if known is None}
+        packed = {number: array("i", [number]).tobytes() for number in self.vocabulary.specials.values()}
+        packed.update(self.trie_encoder.encode(set(chain.from_iterable(new.values())) - packed.keys()))
+        for at, pieces in new.items():
+            encoded[at] = b"".join(map(packed.get, pieces))
+            if len(chunks[at]) <= MEMO_CHUNK_LENGTH:
+                self.memo[chunks[at]] = encoded[at]
         return encoded
 
     def __call__(self, texts: pa.Array) -> list[pa.Array]:
@@ -210,14 +242,32 @@ class TextEncoder:
         return [list_array(offsets[first_chunks] // 4, packed.view(np.int32))]
 
 
+def _decoder(vocabulary: Vocabulary) -> Step:
+    spellings = vocabulary.spellings()
+    separator = b"" if vocabulary.decodes_to_bytes else b" "
+
+    def spell(lists: pa.Array) -> list[pa.Array]:
+        ids = lists.flatten().fill_null(NO_TOKEN).to_numpy()
+        tokens = spellings.take(pa.array(ids, mask=(ids < 0) | (ids >= len(spellings))))
+        known_before = offsets_of(tokens.is_valid().to_numpy(zero_copy_only=False))
+        offsets = known_before[offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())]
+        joined = pc.binary_join(list_array(offsets, tokens.drop_null()), separator)
+        return [pa.array([text.decode(errors="replace") for text in python_values(joined)], pa.string())]
+
+    return spell
+
+
+def _texts(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    return docs.select(id_column, or_empty(text_column).alias(text_column))
+
+
 def encode(docs: DataFrame, vocabulary: Vocabulary, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The id and ``token_ids`` of every whole text, as ``tokenizers`` gives them without adding special tokens.
 
     The text of a special token becomes its id. A null or empty text has no tokens. Rows are independent, so
     null ids and repeated rows pass through, an empty table stays empty, and other columns are left out.
     """
-    texts = docs.select(F.col(id_column).alias("id"), or_empty(text_column).alias("text"))
-    return map_column(texts, "text", TextEncoder(vocabulary), "token_ids array<int>").toDF(id_column, "token_ids")
+    return map_column(_texts(docs, id_column, text_column), text_column, TextEncoder(vocabulary), "token_ids array<int>")
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary, ids_column: str = "token_ids") -> DataFrame:
@@ -226,15 +276,19 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary, ids_column: str = "token_
     A vocabulary without a decoder gives its tokens joined by spaces. One that decodes to bytes gives U+FFFD
     for bytes that are not UTF-8. Null and unknown ids are skipped, and a null or empty list gives empty text.
     """
-    spellings = vocabulary.spellings()
-    separator = b"" if vocabulary.decodes_to_bytes else b" "
+    ids = encoded.withColumn("decoded", F.col(ids_column))
+    return map_column(ids, "decoded", _decoder(vocabulary), "decoded string")
 
-    def spell(lists: pa.Array) -> list[pa.Array]:
-        ids = lists.flatten().fill_null(NO_TOKEN).to_numpy()
-        tokens = spellings.take(pa.array(ids, mask=(ids < 0) | (ids >= len(spellings))))
-        known_before = offsets_of(tokens.is_valid().to_numpy(zero_copy_only=False))
-        offsets = known_before[offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())]
-        joined = pc.binary_join(list_array(offsets, tokens.drop_null()), separator)
-        return [pa.array([text.decode(errors="replace") for text in python_values(joined)], pa.string())]
 
-    return map_column(encoded.withColumn("decoded", F.col(ids_column)), "decoded", spell, "decoded string")
+def round_trip(
+    docs: DataFrame, vocabulary: Vocabulary, id_column: str = "doc_id", text_column: str = "text"
+) -> DataFrame:
+    """:func:`encode` followed by :func:`decode`, with one Python worker for each task instead of two."""
+    encoder, decoder = TextEncoder(vocabulary), _decoder(vocabulary)
+
+    def both_ways(texts: pa.Array) -> list[pa.Array]:
+        (ids,) = encoder(texts)
+        return [ids, *decoder(ids)]
+
+    texts = _texts(docs, id_column, text_column)
+    return map_column(texts, text_column, both_ways, "token_ids array<int>, decoded string")

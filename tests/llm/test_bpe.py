@@ -15,9 +15,9 @@ from tests.compare import assert_same_rows
 from tests.llm.samples import ODD_ROWS, documents, prose, stored_rows, table, with_clashing_columns
 
 AWKWARD_TEXTS = [
-    "It's  THE café's 123 dogs!!!\r\n\tAnd é ́x",
+    "It's  THE café's 123 dogs!!!\r\n\tAnd e\u0301 \u0301x",
     "a<|endoftext|>b <|startoftext|> <|ENDOFTEXT|> <|endoftext|><|endoftext|>",
-    "ΟΔΥΣΣΕΥΣ İstanbul ǅ ß 中文没有空格 👩‍👩‍👧     \x1c\x00 \u0085 ½",
+    "ΟΔΥΣΣΕΥΣ İstanbul ǅ ß 中文没有空格 👩\u200d👧 \xa0 \u2003 \x1c\x00 \x85 ½",
     "a" * 20_001,
     "ab" * 5_000 + " " * 300 + "=" * 999,
 ]
@@ -37,8 +37,8 @@ def library_ids(tokenizer: Tokenizer, texts: list[str | None]) -> list[list[int]
     return [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
 
 
-@settings(max_examples=300, deadline=None, database=None)
-@given(st.lists(st.text() | st.text("aaeehnst '\n .1é́A"), min_size=1, max_size=5))
+@settings(max_examples=1000, deadline=None, database=None)
+@given(st.lists(st.text() | st.text("aaeehnst '\n\n .,!1é\u0301AÉßªİ"), min_size=1, max_size=5))
 def test_any_text_encodes_as_in_the_library(both, texts):
     encoder, tokenizer = both
     assert encoder(pa.array(["skipped", *texts])[1:])[0].to_pylist() == library_ids(tokenizer, texts)
@@ -58,6 +58,7 @@ def test_round_trip_on_odd_rows(spark, both):
     ids = library_ids(tokenizer, [text for _, text, _ in rows])
     expected = [(row[0], each, tokenizer.decode(each, skip_special_tokens=False)) for row, each in zip(rows, ids)]
     assert_same_rows(bpe.decode(encoded, encoder.vocabulary), expected)
+    assert_same_rows(bpe.round_trip(documents(spark, rows), encoder.vocabulary), expected)
 
 
 def test_decoding_skips_null_and_unknown_ids(spark, both):
