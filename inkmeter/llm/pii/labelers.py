@@ -20,15 +20,14 @@ def find_candidates(texts: DataFrame) -> DataFrame:
     """
     gates = {needs: f"gate_{number}" for number, needs in enumerate(dict.fromkeys(kind.needs for kind in KINDS))}
     gated = texts.select("key", "text", *(F.col("text").rlike(needs).alias(gate) for needs, gate in gates.items()))
-
-    def matches(kind: Kind) -> Column:
-        values = F.regexp_extract_all("text", F.lit(kind.pattern), 0).alias("value")
-        found = F.arrays_zip(values, F.split("text", kind.pattern).alias("gap"))
-        return F.when(F.col(gates[kind.needs]) & F.col("text").rlike(kind.pattern), found)
-
+    # With the pattern as a column, the generated code stays small however many kinds there are.
+    patterns = F.array(*(F.when(F.col(gates[kind.needs]), kind.pattern) for kind in KINDS))
+    values = F.regexp_extract_all("text", F.col("pattern"), 0).alias("value")
+    matches = F.arrays_zip(values, F.split("text", F.col("pattern")).alias("gap"))
     found = (
-        gated.select("key", F.posexplode(F.array(*map(matches, KINDS))).alias("rule", "matches"))
-        .select("key", "rule", F.posexplode("matches").alias("number", "match"))
+        gated.select("key", "text", F.posexplode(patterns).alias("rule", "pattern"))
+        .where(F.rlike("text", "pattern"))
+        .select("key", "rule", F.posexplode(matches).alias("number", "match"))
         .where(F.isnotnull("match.value"))
         .select(
             "key",
