@@ -7,7 +7,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 SLICE_SIZE = 1 << 20
@@ -16,16 +17,15 @@ SLICE_ROWS = 2048
 Step = Callable[[pa.Array], Sequence[pa.Array | np.ndarray]]
 
 
-def _slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
+def _slices(values: pa.Array) -> Iterator[slice]:
     """Runs of rows holding about ``SLICE_SIZE`` bytes or elements. A larger value is a slice by itself."""
-    values = batch[column]
     sizes = pc.list_value_length(values) if pa.types.is_list(values.type) else pc.binary_length(values)
     offsets = offsets_of(sizes.fill_null(0).to_numpy())
     start = 0
-    while start < batch.num_rows:
+    while start < len(values):
         fitting = np.searchsorted(offsets, offsets[start] + SLICE_SIZE, "right") - 1 - start
         length = int(np.clip(fitting, 1, SLICE_ROWS))
-        yield batch.slice(start, length)
+        yield slice(start, start + length)
         start += length
 
 
@@ -36,12 +36,22 @@ def map_column(rows: DataFrame, column: str, step: Step, results: str) -> DataFr
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in _slices(batch, column):
+            for part in map(batch.__getitem__, _slices(batch[column])):
                 yield pa.record_batch([*part.select(carried.names).columns, *step(part[column])], schema.names)
 
     return rows.mapInArrow(compute, schema)
 
 
+def computed_column(values: Column, compute: Callable[[pa.Array], np.ndarray], data_type: str) -> Column:
+    """A number for each of ``values``. Unlike with :func:`map_column`, the other columns never reach Python."""
+
+    @F.arrow_udf(data_type)
+    def in_slices(batch: pa.Array) -> pa.Array:
+        return pa.array(np.concatenate([compute(batch[part]) for part in _slices(batch)]))
+
+    return in_slices(values)
+
+
 def offsets_of(lengths: Sequence[int] | np.ndarray) -> np.ndarray:
     """Where each of some consecutive runs starts, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

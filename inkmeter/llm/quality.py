@@ -11,11 +11,11 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from inkmeter.llm.batches import Words, list_array, map_column, run_numbers, scramble
-from inkmeter.llm.rows import bounded_sample, join_decisions, or_empty, row_key, whole_row
+from inkmeter.llm.batches import Words, computed_column, list_array, map_column, run_numbers, scramble
+from inkmeter.llm.rows import bounded_sample, or_empty
 from inkmeter.storage import scratch_table
 
 WORD_TERMS = 1024
@@ -30,6 +30,8 @@ FAMILIES = ((WORD_TERMS, 1.0), (SHAPE_TERMS, 1.0), (DISTANCE_STEPS, 1.0), (SIZE_
 TERMS = sum(terms for terms, _ in FAMILIES)
 
 PRODUCT_ROWS = 128
+# A vote weighs its cosine to this power, so that a few close examples of a rare kind outweigh many distant ones.
+SHARPNESS = 8
 # Similarities and scores are compared to this many decimals, so that the order of summation plays no part.
 DECIMALS = 9
 
@@ -133,7 +135,7 @@ class QualityModel:
         return cls(rarity[:, None] * basis, examples, sample["label"].to_numpy()[has_words], neighbours)
 
     def vote(self, texts: pa.Array) -> np.ndarray:
-        """The mean label of each text's nearest examples, weighted by cosine. All that tie for the last place vote."""
+        """The mean label of each text's nearest examples, weighted by similarity. All that tie for last place vote."""
         terms = term_vectors(texts)
         latent, scores = _unit_rows(terms @ self.projection), np.full(len(texts), 0.5)
         for first in range(0, len(texts) if len(self.labels) else 0, PRODUCT_ROWS):
@@ -141,8 +143,9 @@ class QualityModel:
             last_place = max(len(self.labels) - self.neighbours, 0)
             needed = np.partition(cosines, last_place, axis=1)[:, [last_place]] - 10.0**-DECIMALS
             row, voter = np.nonzero(cosines > needed.clip(min=0))
-            cast = np.bincount(row, cosines[row, voter], len(cosines))
-            in_favour = np.bincount(row, cosines[row, voter] * self.labels[voter], len(cosines))
+            weights = cosines[row, voter] ** SHARPNESS
+            cast = np.bincount(row, weights, len(cosines))
+            in_favour = np.bincount(row, weights * self.labels[voter], len(cosines))
             np.divide(in_favour, cast, out=scores[first : first + PRODUCT_ROWS], where=cast > 0)
         return np.where(terms.any(axis=1), scores.round(DECIMALS), 0.0)
 
@@ -152,18 +155,12 @@ class QualityModel:
         A null, empty or blank text scores 0. Any other scores 0.5 if no example resembles it, as when there
         are none. Null ids and repeated rows pass through, and an empty table stays empty.
         """
-        texts = docs.select(F.col(id_column).alias("id"), or_empty(text_column).alias("text"))
-        return self._scored(texts).toDF(id_column, "score")
+        return docs.select(id_column, self._score_column(docs, text_column).alias("score"))
 
-    def keep_good(
-        self, docs: DataFrame, min_score: float = 0.5, id_column: str = "doc_id", text_column: str = "text"
-    ) -> DataFrame:
+    def keep_good(self, docs: DataFrame, min_score: float = 0.5, text_column: str = "text") -> DataFrame:
         """The rows that score ``min_score`` or more, repeats included, with all their columns."""
-        text = or_empty(text_column)
-        rows = docs.select(whole_row(), row_key(id_column, text), text.alias("text"))
-        rejected = self._scored(rows.drop("row")).where(F.col("score") < min_score).select("key").distinct()
-        return join_decisions(rows, rejected, "left_anti").select("row.*")
-
-    def _scored(self, texts: DataFrame) -> DataFrame:
-        arrays = texts.sparkSession.sparkContext.broadcast(vars(self))
-        return map_column(texts, "text", lambda part: [QualityModel(**arrays.value).vote(part)], "score double")
+        return docs.where(self._score_column(docs, text_column) >= min_score)
+
+    def _score_column(self, docs: DataFrame, text_column: str) -> Column:
+        fields = docs.sparkSession.sparkContext.broadcast(vars(self))
+        return computed_column(or_empty(text_column), lambda texts: QualityModel(**fields.value).vote(texts), "double")

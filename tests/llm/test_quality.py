@@ -3,7 +3,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from inkmeter.llm.quality import QualityModel, term_vectors
+from inkmeter.llm.quality import SHARPNESS, QualityModel, term_vectors
 from inkmeter.llm.queries import fit_quality_model, is_held_out, quality_scores
 from inkmeter.llm.rows import read_table
 from tests.compare import assert_same_rows
@@ -25,6 +25,13 @@ def test_held_out_accuracy(spark, large_data):
         assert np.mean([row.predicted == label for row in rows if row.held_out and labels.get(row.doc_id) == label]) > 0.95
 
 
+def test_a_handful_of_bad_examples_is_enough(spark, small_data, medium_data):
+    scores = fit_quality_model(spark, small_data).score(read_table(spark, medium_data, "documents"))
+    accuracy = F.avg(((F.col("score") >= 0.5).cast("int") == F.col("quality")).cast("int"))
+    by_label = scores.join(read_table(spark, medium_data, "labels"), "doc_id").groupBy("quality").agg(accuracy)
+    assert all(share > 0.95 for _, share in by_label.collect())
+
+
 def test_held_out_labels_are_not_learned(spark, small_data, tmp_path):
     flipped = F.when(is_held_out(), 1 - F.col("quality")).otherwise(F.col("quality"))
     read_table(spark, small_data, "labels").withColumn("quality", flipped).write.parquet(f"{tmp_path}/labels.parquet")
@@ -39,7 +46,7 @@ def test_blocked_votes_equal_brute_force(model, small_data):
         latent = term_vectors(pa.array([text]))[0] @ model.projection
         cosines = model.examples @ latent / np.linalg.norm(latent)
         voters = cosines >= sorted(cosines)[-model.neighbours] - 1e-9
-        assert score == pytest.approx(np.average(model.labels[voters], weights=cosines[voters]), abs=1e-8)
+        assert score == pytest.approx(np.average(model.labels[voters], weights=cosines[voters] ** SHARPNESS), abs=1e-8)
 
 
 def test_odd_rows(spark, model):
