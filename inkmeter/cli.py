@@ -14,9 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from inkmeter import catalog
 from inkmeter.operators.quality import QualityError, enforce
 from inkmeter.periods import DAY, DateRange
+from inkmeter.plans.reports.mail import Routing
 from inkmeter.session import build_session
 from inkmeter.settings import Settings
-from inkmeter.sinks.csv import sink_csv_gzip, sink_csv_snapshot
+from inkmeter.sinks.csv import sink_csv_gzip, sink_csv_snapshot, superseded_exports
+from inkmeter.sinks.releases import superseded_releases
 from inkmeter.sinks.versions import superseded
 from inkmeter.sources.jdbc import Database, source_sql_query
 from inkmeter.sources.schemas import SourceError
@@ -52,8 +54,10 @@ JOB_OPTIONS = {
     "publish_dir": {"metavar": "DIR", "help": "folder of the published copy (default: OUTPUT/published)"},
     "days": {"type": _day_range, "metavar": "FIRST..LAST", "help": "the dates to cover, both included"},
     "template": {"type": _file_text, "metavar": "FILE", "help": "HTML with $name placeholders"},
-    "sender": {"metavar": "ADDRESS", "help": "the From address of the messages"},
-    "recipients": {"nargs": "+", "default": (), "metavar": "ADDRESS", "help": "their To addresses"},
+    "shard_dir": {"metavar": "DIR", "help": "folder of daily analytics shards (default: made in OUTPUT/shards)"},
+    "null_gate": {"action": "store_true", "help": "refuse a table with null or NaN cells"},
+    "gated_days": {"nargs": "*", "type": date.fromisoformat, "metavar": "DATE", "help": "runs with the null gate on"},
+    "requests": {"required": True, "metavar": "TABLE", "help": "Parquet table of the user ids to erase"},
     "every": {"type": _seconds, "metavar": "SECONDS", "help": "keep polling for new files at this interval"},
 }
 
@@ -84,6 +88,13 @@ def _add_settings(command: argparse.ArgumentParser) -> None:
     add("--min-rows", type=int, help="fewest ROI rows per site for a checked export")
 
 
+def _add_routing(command: argparse.ArgumentParser) -> None:
+    add = command.add_argument_group("addresses").add_argument
+    add("--sender", required=True, metavar="ADDRESS", help="the From address of the messages")
+    add("--recipients", required=True, metavar="A,B", help="the To addresses of sites without their own")
+    add("--site-recipients", type=json.loads, default={}, metavar="JSON", help='as {"site": "a@b.org,c@d.org"}')
+
+
 def _add_result_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--output", metavar="DIR", help="new folder for the result (default: print its first rows)")
     command.add_argument("--format", choices=list(WRITERS), default="parquet")
@@ -113,8 +124,8 @@ def build_parser() -> argparse.ArgumentParser:
     extract.add_argument("--splits", type=int, default=8)
     _add_result_options(extract)
 
-    expired = add_command("superseded", "List the folders of a versioned table that may be expired.", _list_superseded)
-    expired.add_argument("table", metavar="DIR")
+    expired = add_command("superseded", "List the replaced folders that may be expired.", _list_superseded)
+    expired.add_argument("folder", metavar="DIR", help="a stored table, or a folder of exports or releases")
 
     for name, job in catalog.jobs().items():
         command = add_command(name, catalog.purpose(job), _run_job)
@@ -122,6 +133,8 @@ def build_parser() -> argparse.ArgumentParser:
         for parameter in inspect.signature(job).parameters:
             if parameter in JOB_OPTIONS:
                 command.add_argument(f"--{parameter.replace('_', '-')}", **JOB_OPTIONS[parameter])
+            elif parameter == "routing":
+                _add_routing(command)
         _add_settings(command)
     return parser
 
@@ -157,8 +170,9 @@ def _list_analyses(arguments: argparse.Namespace) -> None:
 
 
 def _list_superseded(arguments: argparse.Namespace) -> None:
-    for folder in superseded(_session(), arguments.table):
-        print(folder)
+    for find in (superseded, superseded_exports, superseded_releases):
+        for folder in find(_session(), arguments.folder):
+            print(folder)
 
 
 def _run_analysis(arguments: argparse.Namespace) -> None:
@@ -174,6 +188,8 @@ def _extract(arguments: argparse.Namespace) -> None:
 
 def _run_job(arguments: argparse.Namespace) -> None:
     options = {name: value for name, value in vars(arguments).items() if name in JOB_OPTIONS}
+    if "sender" in arguments:
+        options["routing"] = Routing(arguments.sender, arguments.recipients, arguments.site_recipients)
     job = catalog.jobs()[arguments.command]
     result = job(_session(), arguments.data, _settings(arguments), arguments.output, **options)
     if "passed" in result.columns:

@@ -7,6 +7,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 HOMEPAGE = "homepage"
+PLAIN_NAME_LENGTH = 40
 
 # Characters with a meaning in HTML, and their entities. The ampersand must be replaced first.
 HTML_ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", '"': "&#34;", "'": "&#39;"}
@@ -39,6 +40,14 @@ def referrer_source(referrer: Column) -> Column:
     return F.when(host != "", host).when(referrer != "", "(other)").otherwise("(direct)")
 
 
+def plain_text(html: Column) -> Column:
+    """Text in lower case without its tags, and with character references decoded by a library that Spark ships."""
+    untagged = F.lower(F.regexp_replace(html, "</?[A-Za-z][^<>]*>", " "))
+    unescaper = F.lit("org.apache.commons.text.StringEscapeUtils"), F.lit("unescapeHtml4")
+    decoded = F.coalesce(F.when(untagged.contains("&"), F.try_reflect(*unescaper, untagged)), untagged)
+    return F.regexp_replace(decoded, r"&#?\w+;", " ")
+
+
 def words(text: Column | str) -> Column:
     """All words of a text, in lower case. Going through upper case makes ``ß`` and ``SS`` alike."""
     return F.transform(F.regexp_extract_all(F.upper(text), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0), F.lower)
@@ -72,10 +81,11 @@ def fill_template(template: str, known: Collection[str], text_of: Callable[[str]
 
 
 def site_folder(site: Column | str) -> Column:
-    """A site's name in plain ASCII, fit to name a folder on any file system."""
-    return F.url_encode(site)
-
-
-def folder_site(folder: Column | str) -> Column:
-    """The inverse of :func:`site_folder`. Spark reads the folder of an empty name back as null."""
-    return F.coalesce(F.url_decode(folder), F.lit(""))
+    """A short folder name for a site, which no other site shares even where file names ignore case.
+
+    A plain name stands for itself. Any other gives a readable beginning, a dot and a digest of the whole name.
+    """
+    readable = F.left(F.regexp_replace(F.lower(site), "[^a-z0-9]+", "-"), F.lit(PLAIN_NAME_LENGTH))
+    is_plain = F.rlike(site, F.lit(rf"\A[a-z0-9-]{{1,{PLAIN_NAME_LENGTH}}}\z"))
+    digest = F.when(~is_plain, F.left(F.sha2(site, 256), F.lit(32)))
+    return F.coalesce(F.concat(readable, F.lit("."), digest), site)

@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from inkmeter.keys import SITE
 from inkmeter.periods import DateRange
 from inkmeter.plans.audience.estimates import roll_up_sketches, sketch_site_days
 from inkmeter.settings import DEFAULTS, Settings
-from inkmeter.sinks.partitions import replace_partitions
+from inkmeter.sinks.versions import VersionedTable
 from inkmeter.sources.tables import Tables
 from inkmeter.storage import scratch_dir
 
@@ -19,9 +20,10 @@ def audience_sketch_rollup(
 ) -> DataFrame:
     """Store a reader sketch per site and day, and estimate unique readers per day, week and month from them.
 
-    With ``days``, only those days are sketched again. The result always covers every stored day.
+    With ``days`` or a list of sites, only those are sketched again. The result always covers all that is stored.
     """
-    folder, tables = output_dir or scratch_dir(spark, "audience"), Tables(spark, data_dir, settings.sites)
+    tables = Tables(spark, data_dir, settings.sites)
     sketches = sketch_site_days(tables.client_events_on(days.days()) if days else tables.client_events())
-    replace_partitions(sketches, folder, ["day"])
-    return roll_up_sketches(spark.read.schema(sketches.schema).parquet(folder))
+    stored = VersionedTable(spark, output_dir or scratch_dir(spark, "audience"), sketches.schema, [SITE, "day"])
+    stored.update(sketches, mark=settings.run_time.isoformat())
+    return roll_up_sketches(stored.read())

@@ -1,5 +1,9 @@
 """Load raw JSON lines into a typed event table, and quarantine the lines that do not fit."""
 
+import uuid
+from collections.abc import Collection
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,44 +11,58 @@ from inkmeter.functions.dates import utc_day
 from inkmeter.settings import DEFAULTS, Settings
 from inkmeter.sinks.partitions import distinct_days, read_days, write_partitions
 from inkmeter.sources.event_lines import OK, parse_event_lines
-from inkmeter.sources.schemas import EVENT_FIELDS
+from inkmeter.sources.schemas import EVENT_FIELDS, ddl
 from inkmeter.sources.tables import Tables
-from inkmeter.storage import exists, scratch_dir, scratch_table
+from inkmeter.storage import exists, rename, scratch_dir, scratch_table
 
 # Line ids may start again with each dump, so a line is known by its arrival as well.
-LINE = ["line_id", "received_at"]
+LINE = {"line_id": "bigint", "received_at": "timestamp_ntz"}
+ACCEPTED = {**LINE, **EVENT_FIELDS}
+REJECTED = {**LINE, "status": "string", "payload": "string"}
 
 
-def _append_new_lines(rows: DataFrame, path: str, partition: str, day: Column) -> DataFrame:
-    """Append the lines that the table lacks, looking only at their days, and return the whole table."""
-    spark, schema = rows.sparkSession, rows.schema
-    if exists(spark, path):
-        rows = rows.join(read_days(spark, path, partition, schema, distinct_days(rows, day)), LINE, "left_anti")
+def _append_new_lines(rows: DataFrame, path: str, partition: str, day: Column) -> None:
+    """Append the lines that the table lacks, looking only at their days."""
+    if exists(rows.sparkSession, path):
+        stored = read_days(rows.sparkSession, path, partition, ddl(LINE), distinct_days(rows, day))
+        rows = rows.join(stored, list(LINE), "left_anti")
     write_partitions(rows.withColumn(partition, day), path, [partition], "append")
-    return read_days(spark, path, partition, schema)
 
 
-def ingest_lines(lines: DataFrame, output_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Add ``lines`` to the ``events`` and ``quarantine`` tables in ``output_dir``, and return both tables.
+def start_event_table(tables: Tables, output_dir: str) -> None:
+    """Unless it exists, start the ``events`` table with all of ``client_events``, which have no ``line_id``."""
+    if not exists(tables.spark, f"{output_dir}/events"):
+        draft = f"{output_dir}/_events-{uuid.uuid4().hex[:8]}"
+        events = tables.client_events().withColumns({"line_id": F.lit(None).cast("long"), "event_date": utc_day()})
+        write_partitions(events, draft, ["event_date"], "error")
+        rename(tables.spark, draft, f"{output_dir}/events")
+
+
+def ingest_lines(lines: DataFrame, output_dir: str) -> DataFrame:
+    """Add ``lines`` to the ``events`` and ``quarantine`` tables in ``output_dir``, and return those that fit.
 
     Lines that are stored already are skipped, which also completes a load that stopped half way.
     """
     is_ok = F.col("status") == OK
     parsed = parse_event_lines(lines).withColumn("payload", F.when(~is_ok, F.col("payload")))
     parsed = scratch_table(parsed, "parsed-lines")
-    accepted = parsed.where(is_ok).select(*LINE, *EVENT_FIELDS)
-    rejected = parsed.where(~is_ok).select(*LINE, "status", "payload")
-    return (
-        _append_new_lines(accepted, f"{output_dir}/events", "event_date", utc_day()),
-        _append_new_lines(rejected, f"{output_dir}/quarantine", "received_date", utc_day("received_at")),
-    )
+    accepted, rejected = parsed.where(is_ok).select(*ACCEPTED), parsed.where(~is_ok).select(*REJECTED)
+    _append_new_lines(accepted, f"{output_dir}/events", "event_date", utc_day())
+    _append_new_lines(rejected, f"{output_dir}/quarantine", "received_date", utc_day("received_at"))
+    return accepted
+
+
+def read_ingested(spark: SparkSession, output_dir: str, days: Collection[date] | None = None) -> DataFrame:
+    """The stored events of ``days``, or all of them."""
+    return read_days(spark, f"{output_dir}/events", "event_date", ddl(ACCEPTED), days)
 
 
 def client_events_ingest(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
     """Load the waiting JSON lines of all sites. Returns every stored line with its status and typed values."""
-    lines = Tables(spark, data_dir, settings.sites).event_lines()
-    events, quarantine = ingest_lines(lines, output_dir or scratch_dir(spark, "ingest"))
-    accepted = events.select(*LINE, F.lit(OK).alias("status"), *EVENT_FIELDS)
+    folder = output_dir or scratch_dir(spark, "ingest")
+    ingest_lines(Tables(spark, data_dir).event_lines(), folder)
+    accepted = read_ingested(spark, folder).select(*LINE, F.lit(OK).alias("status"), *EVENT_FIELDS)
+    quarantine = read_days(spark, f"{folder}/quarantine", "received_date", ddl(REJECTED))
     return accepted.unionByName(quarantine.drop("payload"), allowMissingColumns=True)

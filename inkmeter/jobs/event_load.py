@@ -22,7 +22,7 @@ from inkmeter.storage import exists, list_paths, scratch_dir, touch
 BACKLOG = "before-"
 
 
-def _backlog_end(spark: SparkSession, table_dir: str, proposed: date) -> date:
+def backlog_end(spark: SparkSession, table_dir: str, proposed: date) -> date:
     """The first day that is loaded on its own. It is fixed when the table is created, or loads would overlap."""
     if markers := list_paths(spark, f"{table_dir}/_loads/daily-from-*"):
         return date.fromisoformat(markers[0].rpartition("daily-from-")[2])
@@ -71,7 +71,7 @@ def client_events_daily_load(
     """
     table_dir = output_dir or scratch_dir(spark, "events")
     events, today = Tables(spark, data_dir, settings.sites).client_events(), settings.run_time.date()
-    first_day = _backlog_end(spark, table_dir, today - DAY)
+    first_day = backlog_end(spark, table_dir, today - DAY)
     whole_days = DateRange(first_day, max(first_day, today))
     append_arrivals(events, table_dir, None, first_day)
     for day in whole_days.days():

@@ -1,41 +1,45 @@
 """Keep the post lookup table up to date from the content system's change feed."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from inkmeter.keys import POST
+from inkmeter.operators.filters import filter_sites
+from inkmeter.operators.joins import narrowing_to
 from inkmeter.operators.quality import check_unique_key, enforce
-from inkmeter.plans.posts.revisions import POST_STATE, apply_revisions, initial_state, live_posts
+from inkmeter.plans.posts.revisions import POST_STATE, initial_state, live_posts, revised_posts
 from inkmeter.settings import DEFAULTS, Settings
 from inkmeter.sinks.versions import VersionedTable
 from inkmeter.sources.schemas import ddl
 from inkmeter.sources.tables import Tables
-from inkmeter.storage import scratch_dir
+from inkmeter.storage import Stage, scratch_dir, scratch_table
 
 
 def _verified(state: DataFrame) -> DataFrame:
-    """A repeated post would multiply its revenue in every join, so such a table is never published."""
+    """A repeated post would multiply its revenue in every join, so such rows are never published."""
     enforce(check_unique_key(state, POST))
     return state
 
 
 def open_lookup(tables: Tables, path: str) -> VersionedTable:
-    """The stored lookup table, which starts at version 0 as a copy of ``post_metadata``."""
-    lookup = VersionedTable(tables.spark, path, ddl(POST_STATE))
-    if not lookup.versions():
-        lookup.write(0, _verified(initial_state(tables.post_metadata())))
+    """The stored lookup table, which starts as a copy of ``post_metadata`` with the mark 0."""
+    lookup = VersionedTable(tables.spark, path, StructType.fromDDL(ddl(POST_STATE)), POST)
+    if lookup.mark() is None:
+        lookup.update(_verified(initial_state(tables.post_metadata())), mark=0)
     return lookup
 
 
-def merge_revisions(lookup: VersionedTable, revisions: DataFrame) -> DataFrame:
-    """The rows of the table's next version."""
-    return _verified(apply_revisions(lookup.read(), revisions))
+def merge_revisions(lookup: VersionedTable, revisions: DataFrame, mark: int, stage: Stage = scratch_table) -> None:
+    """Check and write only the posts that ``revisions`` change. The others are neither shuffled nor copied."""
+    stored = lookup.read(narrow=narrowing_to(revisions, POST, stage))
+    lookup.update(_verified(stage(revised_posts(stored, revisions), "revised")), mark)
 
 
 def post_metadata_upsert(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
     """Merge inserts, updates and deletions into the stored post lookup table, and return its live posts."""
-    tables = Tables(spark, data_dir, settings.sites)
+    tables = Tables(spark, data_dir)
     lookup = open_lookup(tables, output_dir or scratch_dir(spark, "posts"))
-    lookup.write(lookup.versions()[-1] + 1, merge_revisions(lookup, tables.post_revisions()))
-    return live_posts(lookup.read())
+    merge_revisions(lookup, filter_sites(tables.post_revisions(), settings.sites), lookup.mark() + 1)
+    return filter_sites(live_posts(lookup.read()), settings.sites)

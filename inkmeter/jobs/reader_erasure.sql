@@ -1,0 +1,8 @@
+-- The events that are left once every reader with a newsletter signup is erased, with their visits.
+WITH requested AS (
+    SELECT user_id FROM client_events WHERE type = 'newsletter_signup' AND regexp_matches(user_id, '[^0]')
+), visits AS (
+    SELECT property_name, session_id FROM client_events SEMI JOIN requested USING (user_id) WHERE session_id <> ''
+)
+SELECT *, timestamp::DATE AS event_date
+FROM client_events ANTI JOIN requested USING (user_id) ANTI JOIN visits USING (property_name, session_id)

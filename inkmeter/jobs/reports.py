@@ -1,15 +1,18 @@
 """Save the weekly and daily reports as one document per site. A site without traffic gets none."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from inkmeter.keys import SITE
-from inkmeter.plans.reports.mail import mail_message
+from inkmeter.operators.filters import filter_sites
+from inkmeter.periods import DateRange
+from inkmeter.plans.reports.mail import EXAMPLE_ROUTING, Routing, mail_message, opened_message
 from inkmeter.plans.reports.pages import daily_pages, weekly_pages
-from inkmeter.plans.reports.summaries import daily_summary, weekly_summary
+from inkmeter.plans.reports.summaries import daily_summary, summarize_report_week, weekly_summary
 from inkmeter.settings import DEFAULTS, Settings
 from inkmeter.sinks.documents import read_report_documents, sink_report_documents
+from inkmeter.sources.shards import scan_date_shards, write_date_shards
+from inkmeter.sources.tables import Tables
 from inkmeter.storage import checkpointed, scratch_dir
 
 
@@ -17,7 +20,14 @@ def _publish(documents: DataFrame, folder: str, settings: Settings, kind: str =
     """Save the documents, and return their rows with the text that was saved."""
     documents = checkpointed(documents)
     sink_report_documents(documents, folder, kind, keep_other_sites=settings.sites is not None)
-    return documents.drop(kind).join(read_report_documents(documents.sparkSession, folder, kind), SITE)
+    return read_report_documents(documents.drop(kind), folder, kind)
+
+
+def _save_messages(pages: DataFrame, outbox: str, routing: Routing, settings: Settings) -> DataFrame:
+    """Save weekly pages as messages, and return their rows with the saved ``eml`` in place of the page."""
+    message = mail_message(F.col(SITE), F.col("subject"), F.col("html"), routing, settings.run_time)
+    folder = f"{outbox}/week_start={settings.report_week.start}"
+    return _publish(pages.withColumn("eml", message).drop("html"), folder, settings, "eml")
 
 
 def weekly_report_documents(
@@ -39,14 +49,51 @@ def weekly_report_outbox(
     settings: Settings = DEFAULTS,
     output_dir: str | None = None,
     template: str | None = None,
-    sender: str | None = None,
-    recipients: Sequence[str] = (),
+    routing: Routing = EXAMPLE_ROUTING,
 ) -> DataFrame:
     """Save each site's weekly report as an e-mail message, ready for a mail program. Nothing is sent."""
-    folder = f"{output_dir or scratch_dir(spark, 'outbox')}/week_start={settings.report_week.start}"
     pages = weekly_pages(weekly_summary(spark, data_dir, settings), template)
-    message = mail_message(pages["subject"], pages["html"], sender, recipients)
-    return _publish(pages.select(SITE, "week_start", "subject", message.alias("eml")), folder, settings, "eml")
+    saved = _save_messages(pages, output_dir or scratch_dir(spark, "outbox"), routing, settings)
+    return saved.select(SITE, "week_start", "subject", "eml")
+
+
+def weekly_report_routing(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    output_dir: str | None = None,
+    template: str | None = None,
+    routing: Routing = EXAMPLE_ROUTING,
+    shard_dir: str | None = None,
+) -> DataFrame:
+    """Save each site's weekly report, from daily analytics shards, as a message to the site's own recipients.
+
+    Without a ``shard_dir``, the analytics events are first stored as shards in the output folder. Nothing is
+    sent. Returns a row per site and recipient with what the message holds, also for sites that get none.
+    """
+    outbox, tables = output_dir or scratch_dir(spark, "outbox"), Tables(spark, data_dir, settings.sites)
+    configured = tables.site_settings().select(SITE)
+    if shard_dir is None:
+        write_date_shards(tables.analytics_events(), shard_dir := f"{outbox}/shards")
+
+    def shards_of(days: DateRange) -> DataFrame:
+        return filter_sites(scan_date_shards(spark, shard_dir, days), settings.sites)
+
+    pages = weekly_pages(summarize_report_week(tables, shards_of, settings), template)
+    saved = _save_messages(pages, outbox, routing, settings).withColumns(opened_message(F.col("eml")))
+    coverage = shards_of(settings.report_week).groupBy(SITE).agg(F.count_distinct("event_date").alias("days"))
+    return (
+        configured.join(saved, SITE, "full")
+        .join(coverage, SITE, "left")
+        .select(
+            SITE,
+            F.explode(routing.recipients_of(F.col(SITE))).alias("recipient"),
+            F.zeroifnull("days").cast("int").alias("shard_days"),
+            F.when(F.isnull("eml"), "no_traffic").otherwise("ready").alias("status"),
+            *("sender", "to_header", "subject", "latest_pageviews", "total_engaged_minutes", "avg_engagement_time"),
+            "html",
+        )
+    )
 
 
 def daily_report_documents(

@@ -1,5 +1,6 @@
 """Publish the ROI table as CSV, with or without quality checks."""
 
+import logging
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,8 @@ from inkmeter.settings import DEFAULTS, Settings
 from inkmeter.sinks.csv import ExportTargets, read_csv_export, sink_fan_out
 from inkmeter.storage import checkpointed, scratch_dir
 
+log = logging.getLogger("inkmeter")
+
 LATEST_NAME = "content_roi_latest"
 
 
@@ -38,32 +41,40 @@ def content_roi_export(
     targets = roi_targets(settings, output_dir, publish_dir or f"{output_dir}/published")
     roi = checkpointed(content_roi(spark, data_dir, settings))
     sink_fan_out(roi, targets)
+    if log.isEnabledFor(logging.INFO):
+        log.info("exported %d ROI rows to %s", roi.count(), targets.dated)
     copies = [
         read_csv_export(spark, path, roi.schema).select(F.lit(target).alias("target"), "*") for target, path in targets
     ]
     return reduce(DataFrame.unionByName, copies)
 
 
-def check_roi(roi: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def check_roi(roi: DataFrame, settings: Settings = DEFAULTS, null_gate: bool = False) -> DataFrame:
     """The verdicts that gate an export. A check whose column is missing is left to the column check."""
     checks = [quality.check_non_empty(roi), quality.check_required_columns(roi, ROI_COLUMNS)]
     if SITE in roi.columns:
         checks.append(quality.check_min_rows_per_group(roi, SITE, settings.min_rows))
     if "wp_publish_date" in roi.columns:
         checks.append(quality.check_freshness(roi, "wp_publish_date", settings.run_date))
+    if null_gate:
+        checks.append(quality.check_no_nulls(roi))
     return quality.combine_checks(*checks)
 
 
 def validated_roi_export(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    output_dir: str | None = None,
+    null_gate: bool = False,
 ) -> DataFrame:
     """Export the ROI table only if it passes the emptiness, column, volume and freshness checks.
 
     All checks run before any write, so a failure leaves earlier exports intact. Returns every verdict, with
-    the number of rows read back from the gzip copy.
+    the number of rows read back from the gzip copy. ``null_gate`` also forbids null and NaN cells.
     """
     roi = checkpointed(content_roi(spark, data_dir, settings))
-    verdicts = checkpointed(check_roi(roi, settings))
+    verdicts = checkpointed(check_roi(roi, settings, null_gate))
     exported_rows = 0
     if quality.all_passed(verdicts):
         targets = roi_targets(settings, output_dir or scratch_dir(spark, "roi-export"))

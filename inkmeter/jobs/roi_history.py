@@ -1,62 +1,81 @@
-"""A permanent ROI table over all history, in which late events correct earlier days."""
+"""A permanent ROI table over all history, in which late events correct earlier days.
 
-from datetime import datetime
-from itertools import pairwise
+Distinct counts cannot be added up across loads, so a key that gains events is counted again from all of them.
+Each run therefore reads its new arrivals once, and keeps the few columns that ROI needs by day and load. The
+measures are stored for all sites and posts, and metadata is joined afterwards, so a later edit to a post or to
+the list of sites shows on every day.
+"""
+
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from inkmeter.functions.dates import utc_day, within
+from inkmeter.functions.dates import utc_day
+from inkmeter.jobs.event_load import backlog_end
 from inkmeter.keys import POST
-from inkmeter.operators.joins import skew_join
-from inkmeter.periods import DateRange, utc_midnight
-from inkmeter.plans.roi.table import ROI_KEY, RoiRules, measure_post_days
+from inkmeter.operators.joins import narrowing_to
+from inkmeter.periods import DAY, DateRange, utc_midnight
+from inkmeter.plans.roi.table import POST_DAY, RoiRules, human_post_events, measure_post_days
 from inkmeter.settings import DEFAULTS, Settings
-from inkmeter.sinks.partitions import distinct_days
-from inkmeter.sinks.versions import DailyTable
+from inkmeter.sinks.partitions import read_folders, replace_partitions
+from inkmeter.sinks.versions import VersionedTable
+from inkmeter.sources.schemas import EVENT_FIELDS, ddl
 from inkmeter.sources.tables import Tables
-from inkmeter.storage import scratch_dir, scratch_table
+from inkmeter.storage import list_paths, scratch_dir
 
 # The run's own day and the days just before it are loaded one by one, and all earlier arrivals together.
 SINGLE_DAY_LOADS = 4
 
+KEPT_COLUMNS = [*POST, "timestamp", "type", "revenue", "user_id", "page_view_id", "session_id"]
 
-def open_history(tables: Tables, rules: RoiRules, output_dir: str) -> DailyTable:
-    return DailyTable(tables.spark, output_dir, rules.table(tables.client_events()).schema, "dt_event")
 
+def _store_arrivals(tables: Tables, path: str, since: date | None, first_single_day: date) -> None:
+    """File the events received from ``since`` on under ``day=DATE/arrived=DATE``. The backlog shares one date."""
+    last_of_backlog = backlog_end(tables.spark, path, first_single_day) - DAY
+    filing = {"day": utc_day(), "arrived": F.greatest(utc_day("received_at"), F.lit(last_of_backlog))}
+    arrivals = human_post_events(tables.arrivals(since and utc_midnight(since), None))
+    replace_partitions(arrivals.withColumns(filing).select(*KEPT_COLUMNS, *filing), path, list(filing))
 
-def apply_arrivals(
-    history: DailyTable, tables: Tables, rules: RoiRules, start: datetime | None, end: datetime | None
-) -> None:
-    """Restate the posts and days that gained events received from ``start`` up to ``end``.
 
-    Distinct counts cannot be added up across loads, so a touched key is counted again from all its events
-    so far; only the touched days are read and rewritten. A version is numbered by the time up to which it
-    is complete, so a load that the table already covers is skipped.
-    """
-    version = int(f"{end or rules.settings.run_time:%Y%m%d%H%M%S}") + (end is None)
-    if any(applied >= version for applied in history.versions()):
-        return
-    arrivals = rules.countable(tables.arrivals(start, end))
-    if start is None:
-        history.write(version, rules.describe(measure_post_days(arrivals)))
-        return
-    touched = scratch_table(arrivals.select(*POST, utc_day().alias("day")).distinct(), "touched-keys")
-    days = distinct_days(touched, "day")
-    so_far = rules.countable(tables.client_events_on(days).where(within("received_at", None, end)))
-    affected = skew_join(so_far.withColumn("day", utc_day()), touched, [*POST, "day"], "left_semi")
-    replaced = touched.withColumn("dt_event", touched["day"].cast("string"))
-    untouched = history.read(days).join(replaced, ROI_KEY, "left_anti")
-    history.write(version, rules.describe(measure_post_days(affected)).unionByName(untouched))
+def _measure_load(spark: SparkSession, path: str, arrived: DateRange) -> DataFrame:
+    """The measures, from all their events so far, of the posts and days that gained events in one load."""
+    folders = {
+        folder: [date.fromisoformat(name.partition("=")[2]) for name in folder.split("/")[-2:]]
+        for folder in list_paths(spark, f"{path}/day=*/arrived=*")
+    }
+    new = {folder: day for folder, (day, arrival) in folders.items() if arrived.start <= arrival < arrived.end}
+    earlier = [folder for folder, (day, arrival) in folders.items() if arrival < arrived.start and day in new.values()]
+
+    def read(chosen: list[str]) -> DataFrame:
+        schema = ddl({name: EVENT_FIELDS[name] for name in KEPT_COLUMNS})
+        return read_folders(spark, chosen, schema).withColumn("day", utc_day())
+
+    events = read(list(new))
+    return measure_post_days(events.union(narrowing_to(events, POST_DAY)(read(earlier))) if earlier else events)
 
 
 def roi_history_upsert(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
-    """Bring the permanent ROI table up to date, load by load in order of arrival, and return it."""
-    tables = Tables(spark, data_dir, settings.sites)
+    """Bring the permanent ROI table up to date, load by load in order of arrival, and return it.
+
+    The table is marked with the time up to which it is complete, so a load that it covers is skipped. The
+    run's own day is still open, and is loaded again by any later run.
+    """
+    folder, tables = output_dir or scratch_dir(spark, "roi-history"), Tables(spark, data_dir)
+    schema = measure_post_days(tables.client_events()).schema
+    history = VersionedTable(spark, f"{folder}/measures", schema, POST_DAY, "day")
+
+    single_days = DateRange.ending_on(settings.run_time.date(), SINGLE_DAY_LOADS).days()
+    marks = {end: end.isoformat() for end in single_days} | {date.max: settings.run_time.isoformat()}
+    applied = history.mark() or ""
+    start = datetime.fromisoformat(applied).date() if applied else None
+    if pending := {end: mark for end, mark in marks.items() if mark > applied}:
+        _store_arrivals(tables, f"{folder}/events", start, single_days[0])
+    for end, mark in pending.items():
+        history.update(_measure_load(spark, f"{folder}/events", DateRange(start or date.min, end)), mark)
+        start = end
+
     rules = RoiRules.read(tables, settings)
-    history = open_history(tables, rules, output_dir or scratch_dir(spark, "roi-history"))
-    midnights = map(utc_midnight, DateRange.ending_on(settings.run_time.date(), SINGLE_DAY_LOADS).days())
-    for start, end in pairwise([None, *midnights, None]):
-        apply_arrivals(history, tables, rules, start, end)
-    return history.read()
+    return rules.describe(rules.on_roi_sites(history.read()))

@@ -18,7 +18,6 @@ from inkmeter.settings import DEFAULTS, Settings
 from inkmeter.sources.tables import Tables
 from inkmeter.storage import checkpointed
 
-MIN_EXAMPLES = 30
 PRIOR_STRENGTH = 20.0
 
 # The latest posts with a complete first week are scored. Training ends early enough for its own first
@@ -56,15 +55,16 @@ def predict_first_week(events: DataFrame, posts: DataFrame, training: DateRange,
     """Learn from the posts published in ``training`` and predict for those published in ``scoring``.
 
     A Poisson regression fits the mean itself, so predictions are never negative and add up to about the
-    right total even though a few posts earn most. Revenue is scaled by its mean to suit any currency, and
-    with too little to learn from that mean is the prediction.
+    right total even though a few posts earn most. Revenue is scaled by its mean to suit any currency. A
+    prior keeps the fit sound on any number of posts; only if none of them earned anything is there no fit, and
+    the prediction is 0.
     """
     is_example, is_scored = (on_days(utc_day("wp_publish_date"), days) for days in (training, scoring))
     weeks = checkpointed(first_weeks(events, posts.where(is_example | is_scored)))
     earned = F.greatest("later_revenue", F.lit(0.0))
     count, mean = weeks.where(is_example).agg(F.count("*"), F.zeroifnull(F.avg(earned))).first()
 
-    if count < MIN_EXAMPLES or mean == 0:
+    if mean == 0:
         scored = weeks.where(is_scored).withColumn("prediction", F.lit(1.0))
     else:
         start = {

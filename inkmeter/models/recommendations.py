@@ -4,12 +4,14 @@ A post's score for a reader estimates the chance that it is their next one. It m
 other readers opened it right before or after the reader's own posts, its popularity on the reader's sites,
 and its popularity across the network.
 
-Each list is the true top of *all* unread posts by that score, yet no reader is paired with all posts. A post
-without a link scores by popularity alone, so it can only make a list from near the top of its site or of
-the network, and going as many ranks deeper as the reader has read is sure to reach far enough.
+Each list is the true top of *all* unread posts by that score, with every link, yet no reader is paired with all
+posts or with all links of a popular one. Ranked lists of links and of popular posts only nominate. A post that no
+list has nominated can score at most the sum of where the lists were cut, so a reader is done once their last
+recommendation beats that bound; for the others, the lists are read deeper (Fagin's threshold algorithm).
 """
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,14 +31,17 @@ from inkmeter.storage import scratch_table
 LINK_WEIGHT, SITE_WEIGHT, NETWORK_WEIGHT = 0.3, 0.5, 0.2
 POPULARITY_HALF_LIFE = WEEK
 
-# Link strengths are whole millionths, so that sums and ties come out the same on every run.
-FULL_STRENGTH = 1_000_000
+# Link strengths are whole numbers, so that sums and ties come out the same on every run.
+FULL_STRENGTH = 10**12
 
-# A step that fewer than 2% of a post's readers take is noise. Readers are added to every post's own, so
-# that a step from a barely read post counts for little.
-NOISE_STRENGTH = FULL_STRENGTH // 50
+# Readers are added to every post's own, so that a step from a barely read post counts for little.
 PRIOR_READERS = 20
 
+# How deep ranked lists are read at first, and by what factor that grows. Neither changes the result.
+FIRST_DEPTH, DEEPENING = 16, 8
+# Heats up to this are shared by many posts, so their ties are ranked in ranges of the post key.
+COMMON_HEAT = 4096
+
 RANKS_PER_ROW = 1000
 USER_POST = ["user_id", *POST]
 
@@ -67,9 +72,8 @@ def learn_links(reads: DataFrame, popularity: DataFrame) -> DataFrame:
         F.col("previous").dropFields("read_at").alias("source"), F.struct(*POST).alias("target")
     )
     taken = both_directions(steps).select("source.*", "target").groupBy(*POST, "target").count()
-    strength = F.floor(FULL_STRENGTH * F.col("count") / (2 * (F.col("readers") + PRIOR_READERS)))
-    links = skew_join(taken, popularity, POST).select(*POST, "target", strength.alias("strength"))
-    return links.where(F.col("strength") >= NOISE_STRENGTH)
+    strength = F.ceil(FULL_STRENGTH * (F.col("count") / (2 * (F.col("readers") + PRIOR_READERS))))
+    return skew_join(taken, popularity, POST).select(*POST, "target", strength.alias("strength"))
 
 
 def _charts() -> Column:
@@ -77,12 +81,16 @@ def _charts() -> Column:
     return F.explode(F.array(F.concat(F.lit("site "), SITE), F.lit("network")))
 
 
-def _chart_candidates(history: DataFrame, popularity: DataFrame, count: int) -> DataFrame:
+def _rank_charts(popularity: DataFrame) -> DataFrame:
     entries = popularity.select(*POST, (-F.col("heat")).alias("coldness"), _charts().alias("chart"))
-    block = magnitude_block(F.col("coldness"))
-    ranked = with_running(entries, ["chart"], ["coldness", *POST], block, rank=sum_before(F.lit(1)))
+    ties = F.when(F.col("coldness") >= -COMMON_HEAT, F.struct("coldness", SITE, F.shiftright("wp_post_id", 16)))
+    block = F.struct(magnitude_block(F.col("coldness")), ties)
+    return with_running(entries, ["chart"], ["coldness", *POST], block, rank=sum_before(F.lit(1)))
+
 
-    last = F.col("count") + count - 1
+def _chart_nominees(history: DataFrame, charts: DataFrame, depth: int) -> DataFrame:
+    """At least ``depth`` unread posts from the top of each chart that concerns a reader; one ``is_cut_off``."""
+    last = F.col("count") + depth - 1
     wanted = (
         history.withColumn("chart", _charts())
         .groupBy("user_id", "chart")
@@ -90,33 +98,91 @@ def _chart_candidates(history: DataFrame, popularity: DataFrame, count: int) ->
         .withColumn("first", F.explode(F.sequence(F.lit(0), last, F.lit(RANKS_PER_ROW))))
         .withColumn("rank", F.explode(F.sequence("first", F.least(last, F.col("first") + RANKS_PER_ROW - 1))))
     )
-    return skew_join(wanted, ranked, ["chart", "rank"]).select(*USER_POST)
+    return skew_join(wanted, charts, ["chart", "rank"]).select(*USER_POST, (F.col("rank") == last).alias("is_cut_off"))
+
+
+def _nominees(history: DataFrame, links: DataFrame, charts: DataFrame, depth: int) -> tuple[DataFrame, DataFrame]:
+    """Unread nominees with their exact ``strength``, and per reader the most that links give any other post.
+
+    A post's links are followed whole while that costs no more than looking up the reader's nominees in them.
+    Of a longer list only the strongest nominate, and the nominees are then looked up.
+    """
+    is_long = F.col("links") > depth * F.col("posts_read")
+    long_reads = history.where(is_long).select(*USER_POST)
+    heads = top_per_group(links.where(F.col("links") > depth), POST, [F.desc("strength"), "target"], depth)
+    heads = scratch_table(heads, "strongest-links")
+    nominations = [
+        skew_join(history.where(~is_long), links.drop("links"), POST).select("user_id", "target.*", "strength"),
+        skew_join(long_reads, heads, POST).select("user_id", "target.*"),
+        _chart_nominees(history, charts, depth),
+        history.select(*USER_POST, F.lit(True).alias("is_read")),
+    ]
+    nominees = scratch_table(
+        reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), nominations)
+        .groupBy(*USER_POST)
+        .agg(*(F.max(flag).alias(flag) for flag in ("is_read", "is_cut_off")), F.sum("strength").alias("strength"))
+        .where(F.isnull("is_read")),
+        "nominees",
+    )
+    asked = skew_join(nominees.select("user_id", F.struct(*POST).alias("target")), long_reads, ["user_id"])
+    found = skew_join(asked, links, [*POST, "target"]).select("user_id", "target.*", "strength")
+    totalled = (
+        nominees.unionByName(found, allowMissingColumns=True)
+        .groupBy(*USER_POST)
+        .agg(F.max("is_cut_off").alias("is_cut_off"), F.zeroifnull(F.sum("strength")).alias("strength"))
+    )
+    cuts = skew_join(long_reads, heads.where(F.col("position") == depth), POST)
+    return totalled, cuts.groupBy("user_id").agg(F.sum("strength").alias("strength_beyond"))
+
+
+def _best_at_depth(
+    history: DataFrame, popularity: DataFrame, links: DataFrame, charts: DataFrame, count: int, depth: int
+) -> tuple[DataFrame, DataFrame]:
+    """Each reader's best nominees, and the readers for whom some other post might still be better."""
+    nominees, cuts = _nominees(history, links, charts, depth)
+    readers = history.groupBy("user_id").agg(F.count("*").alias("posts_read"))
+    loyalty = history.groupBy("user_id", SITE).agg((F.count("*") / F.max("posts_read")).alias("loyalty"))
+
+    def score(strength: str) -> Column:
+        return (
+            LINK_WEIGHT * (F.col(strength) / F.col("posts_read")) / FULL_STRENGTH
+            + SITE_WEIGHT * F.zeroifnull("loyalty") * F.col("site_share")
+            + NETWORK_WEIGHT * F.col("network_share")
+        )
+
+    known = skew_join(nominees, readers.join(cuts, "user_id", "left"), ["user_id"])
+    known = skew_join(skew_join(known, loyalty, ["user_id", SITE], "left"), popularity, POST)
+    bound = F.when(F.col("is_cut_off"), score("strength_beyond")).alias("bound")
+    scored = scratch_table(known.select(*USER_POST, score("strength").alias("score"), bound), "scores")
+    best = scratch_table(top_per_group(scored.drop("bound"), ["user_id"], [F.desc("score"), *POST], count), "best")
+    bounds = scored.dropna(subset="bound").groupBy("user_id").agg(F.max("bound").alias("bound"))
+    unsure = best.where(F.col("position") == count).join(bounds, "user_id").where(F.col("score") <= F.col("bound"))
+    return best, scratch_table(unsure.select("user_id"), "unsure-readers")
 
 
 def rank_unread(
-    reads: DataFrame, popularity: DataFrame, links: DataFrame, count: int = 10, min_posts: int = 3
+    reads: DataFrame,
+    popularity: DataFrame,
+    links: DataFrame,
+    count: int = 10,
+    min_posts: int = 3,
+    first_depth: int = FIRST_DEPTH,
 ) -> DataFrame:
     """The ``count`` best unread posts for each user who has read at least ``min_posts``."""
+    links = scratch_table(links, "links")
+    lengths = links.groupBy(*POST).agg(F.count("*").alias("links"))
     regulars = reads.groupBy("user_id").agg(F.count("*").alias("posts_read")).where(F.col("posts_read") >= min_posts)
-    history = scratch_table(skew_join(reads.select(*USER_POST), regulars, ["user_id"]), "history")
-    loyalty = history.groupBy("user_id", SITE).agg((F.count("*") / F.max("posts_read")).alias("loyalty"))
-    candidates = (
-        skew_join(history, links, POST)
-        .select("user_id", "target.*", "strength", "posts_read")
-        .unionByName(_chart_candidates(history, popularity, count), allowMissingColumns=True)
-        .unionByName(history.withColumn("is_read", F.lit(True)), allowMissingColumns=True)
-        .groupBy(*USER_POST)
-        .agg((F.sum("strength") / F.max("posts_read")).alias("linked"), F.count("is_read").alias("read"))
-        .where(F.col("read") == 0)
-    )
-    score = (
-        LINK_WEIGHT * F.zeroifnull("linked") / FULL_STRENGTH
-        + SITE_WEIGHT * F.zeroifnull("loyalty") * F.col("site_share")
-        + NETWORK_WEIGHT * F.col("network_share")
-    )
-    scored = skew_join(skew_join(candidates, loyalty, ["user_id", SITE], "left"), popularity, POST)
-    best = top_per_group(scored.select(*USER_POST, score.alias("score")), ["user_id"], [F.desc("score"), *POST], count)
-    return best.select("user_id", "position", *POST, "score")
+    history = skew_join(skew_join(reads.select(*USER_POST), regulars, ["user_id"]), lengths, POST, "left")
+    links, charts = skew_join(links, lengths, POST), scratch_table(_rank_charts(popularity), "charts")
+
+    lists, depth = [], max(first_depth, count)
+    while True:
+        history = scratch_table(history, "history")
+        best, unsure = _best_at_depth(history, popularity, links, charts, count, depth)
+        lists.append(best.join(unsure, "user_id", "left_anti"))
+        if unsure.isEmpty():
+            return reduce(DataFrame.union, lists).select("user_id", "position", *POST, "score")
+        history, depth = skew_join(history, unsure, ["user_id"], "left_semi"), depth * DEEPENING
 
 
 def recommend(events: DataFrame, cutoff: datetime, count: int = 10) -> DataFrame:

@@ -1,40 +1,73 @@
 """What titles tell about articles: their category, and topics that cut across categories."""
 
+import math
 from datetime import datetime
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.clustering import BisectingKMeans
-from pyspark.ml.feature import IDF, CountVectorizer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import IDF, HashingTF
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inkmeter.functions.dates import within
 from inkmeter.functions.events import fails, has_reader, is_human, is_page_impression, total_ad_revenue
 from inkmeter.functions.numbers import per_thousand, safe_ratio
-from inkmeter.functions.text import HOMEPAGE, post_category, text_array, words
+from inkmeter.functions.text import HOMEPAGE, plain_text, post_category, text_array, words
 from inkmeter.keys import POST
 from inkmeter.operators.filters import filter_post_types
-from inkmeter.operators.joins import salted_join
+from inkmeter.operators.joins import salted_join, skew_join
+from inkmeter.operators.ordered import top_per_group
 from inkmeter.periods import DAY, utc_midnight
 from inkmeter.settings import DEFAULTS, Settings
 from inkmeter.sources.tables import Tables
 from inkmeter.storage import checkpointed, scratch_table
 
-VOCABULARY_SIZE = 100_000
-
 # A category needs one in this many of the training posts to be a class, which also bounds their number.
 MAX_CLASSES = 100
 
+# Log odds are added as whole millionths, so that ties come out the same on every run.
+LOG_UNITS = 1_000_000
+
+# Words are hashed into this many features, so topics need no dictionary and leave no word out.
+TOPIC_FEATURES = 1 << 16
 NO_TOPIC = -1
 WORDS_SHOWN = 6
 
 
+def title_words() -> Column:
+    return words(plain_text(F.ifnull("article_title", F.lit("")))).alias("words")
+
+
+def with_likeliest_label(titles: DataFrame, examples: DataFrame) -> DataFrame:
+    """Add the ``label`` that multinomial naive Bayes gives each post's ``words``. Ties go to the lowest.
+
+    ``examples`` have ``words`` and a ``label`` from 0, without gaps. The model is a table of counts by word, which
+    titles are joined with, so the vocabulary may be of any size.
+    """
+    counts = examples.select("label", F.explode("words").alias("word")).groupBy("word", "label").count()
+    support = F.struct("label", F.rint(LOG_UNITS * F.log1p("count")).cast("long"))
+    model = counts.groupBy("word").agg(F.map_from_entries(F.collect_list(support)).alias("support"))
+    model = scratch_table(model, "word-counts")
+    vocabulary = max(model.count(), 1)
+    classes = sorted(examples.groupBy("label").agg(F.count("*"), F.sum(F.size("words"))).collect())
+
+    def standing(label: int, posts: int, length: int) -> Column:
+        per_word = F.zeroifnull(F.try_element_at("support", F.lit(label))) - round(LOG_UNITS * math.log(length + vocabulary))
+        return F.struct((-F.sum(per_word) - round(LOG_UNITS * math.log(posts))).alias("cost"), F.lit(label).alias("label"))
+
+    if not classes:
+        return titles.withColumn("label", F.lit(None).cast("int"))
+    known_words = skew_join(titles.select(*POST, F.explode("words").alias("word")), model, ["word"])
+    likeliest = F.array_min(F.array(*(standing(*each) for each in classes)))["label"].alias("label")
+    commonest = max(classes, key=lambda each: each[1])["label"]
+    return titles.join(known_words.groupBy(*POST).agg(likeliest), POST, "left").fillna({"label": commonest})
+
+
 def classify_titles(posts: DataFrame, cutoff: datetime) -> DataFrame:
     """Learn the common categories from titles published before ``cutoff``, and suggest one for all the others."""
     category = F.col("website_category")
     titled = checkpointed(
         posts.where(F.isnotnull("article_title")).select(
-            *POST, "wp_publish_date", post_category().alias("website_category"), words("article_title").alias("words")
+            *POST, "wp_publish_date", post_category().alias("website_category"), title_words()
         )
     )
     is_early = within("wp_publish_date", None, cutoff) & (category != HOMEPAGE)
@@ -44,14 +77,9 @@ def classify_titles(posts: DataFrame, cutoff: datetime) -> DataFrame:
     names = text_array(classes)
 
     is_example = is_early & category.isin(classes)
-    examples, others = titled.where(is_example), titled.where(fails(is_example))
-    counter = CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE).fit(examples)
-    if counter.vocabulary:
-        labelled = counter.transform(examples).withColumn("label", F.array_position(names, category) - 1)
-        others = NaiveBayes().fit(labelled).transform(counter.transform(others))
-    else:
-        others = others.withColumn("prediction", F.lit(0))
-    return others.select(*POST, category, F.get(names, F.col("prediction").cast("int")).alias("predicted_category"))
+    examples = titled.where(is_example).withColumn("label", F.array_position(names, category).cast("int") - 1)
+    labelled = with_likeliest_label(titled.where(fails(is_example)), examples)
+    return labelled.select(*POST, category, F.get(names, "label").alias("predicted_category"))
 
 
 def title_category_classifier(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -60,31 +88,42 @@ def title_category_classifier(spark: SparkSession, data_dir: str, settings: Sett
     return classify_titles(Tables(spark, data_dir, settings.sites).post_metadata(), utc_midnight(last_month))
 
 
+def _telling_words(titled: DataFrame) -> DataFrame:
+    """Each post's words with their ``rarity``, but for single letters and words that cannot group titles."""
+    uses = titled.select(*POST, F.explode(F.array_distinct("words")).alias("word")).where(F.length("word") > 1)
+    titles = titled.count()
+    shared = uses.groupBy("word").count().where(F.col("count").between(2, titles - 1))
+    return skew_join(uses, shared.select("word", F.log(titles / F.col("count")).alias("rarity")), ["word"])
+
+
+def _top_words(uses: DataFrame) -> DataFrame:
+    """The words that weigh most in each ``topic``, by their number of titles there times their rarity."""
+    counts = uses.groupBy("topic", "word", "rarity").count()
+    best = top_per_group(counts, ["topic"], [(F.col("count") * F.col("rarity")).desc(), "word"], WORDS_SHOWN)
+    in_order = F.sort_array(F.collect_list(F.struct("position", "word")))["word"]
+    return best.groupBy("topic").agg(F.array_join(in_order, " ").alias("top_words"))
+
+
 def assign_topics(posts: DataFrame, topics: int = 12, seed: int = 7) -> DataFrame:
     """Each post with the ``topic`` of its title, and that topic's ``top_words``.
 
-    A title is too short to mix topics, so titles are clustered by the cosine of their TF-IDF vectors. Words
-    in a single title, or in over a quarter of them, say nothing; a title without any other gets topic -1.
+    A title is too short to mix topics, so titles are clustered by the cosine of their TF-IDF vectors. Markup is no
+    word. A word in a single title, or in all, cannot group titles; a title without any other gets topic -1.
     """
-    title_words = words(F.ifnull("article_title", F.lit(""))).alias("words")
-    titled = checkpointed(posts.select(*POST, post_category().alias("category"), title_words))
-    most_titles = titled.count() // 4
-    counter = CountVectorizer(inputCol="words", outputCol="counts", vocabSize=VOCABULARY_SIZE, binary=True)
-    counter = counter.setMinDF(2).setMaxDF(max(2, most_titles)).fit(titled)
-    vocabulary = counter.vocabulary
-
-    labels, assigned = [], titled.withColumn("topic", F.lit(NO_TOPIC))
-    if vocabulary and most_titles >= 2:
-        counted = counter.transform(titled)
-        has_words = F.size(F.unwrap_udt("counts")["values"]) > 0
-        telling = counted.where(has_words)
-        weighted = IDF(inputCol="counts", outputCol="features").fit(counted).transform(telling)
-        model = BisectingKMeans(k=topics, distanceMeasure="cosine", predictionCol="topic", seed=seed).fit(weighted)
-        for centre in model.clusterCenters():
-            labels.append(" ".join(vocabulary[at] for at in (-centre).argsort()[:WORDS_SHOWN] if centre[at] > 0))
-        wordless = counted.where(~has_words).withColumn("topic", F.lit(NO_TOPIC))
-        assigned = model.transform(weighted).drop("features").unionByName(wordless)
-    return assigned.select(*POST, "category", "topic", F.get(text_array(labels), "topic").alias("top_words"))
+    titled = checkpointed(posts.select(*POST, post_category().alias("category"), title_words()))
+    uses = scratch_table(_telling_words(titled), "title-words")
+    bags = titled.drop("words").join(uses.groupBy(*POST).agg(F.collect_list("word").alias("bag")), POST, "left")
+    hasher = HashingTF(inputCol="bag", outputCol="counts", numFeatures=TOPIC_FEATURES, binary=True)
+    counted = checkpointed(hasher.transform(bags.withColumn("bag", F.coalesce("bag", text_array([])))))
+
+    assigned = counted.select(*POST, F.lit(NO_TOPIC).alias("topic"))
+    if not uses.isEmpty():
+        weighted = IDF(inputCol="counts", outputCol="features").fit(counted).transform(counted)
+        weighted = weighted.where(F.array_max(F.unwrap_udt("features")["values"]) > 0)
+        model = KMeans(k=topics, distanceMeasure="cosine", predictionCol="topic", seed=seed).fit(weighted)
+        assigned = scratch_table(model.transform(weighted).select(*POST, "topic"), "post-topics")
+    described = skew_join(assigned, _top_words(uses.join(assigned, POST)), ["topic"], "left")
+    return titled.drop("words").join(described, POST, "left").fillna({"topic": NO_TOPIC})
 
 
 def value_topics(events: DataFrame, topics: DataFrame) -> DataFrame:

@@ -1,100 +1,137 @@
-"""Exact top partners of posts by shared sessions, without listing all pairs of a long session.
+"""Exact top partners of posts by shared sessions, without a row for each pair of a long session.
 
-Sessions of ordinary length are expanded into pairs, which is bounded work per read. A crawler's session
-may hold a whole site, so long sessions only nominate the few pairs that could reach a top list, and those
-pairs are then counted exactly. No session is dropped or cut.
+A session of ordinary length is expanded into pairs, which is bounded work per read. A crawler's session may hold
+a whole site. Posts that exactly the same long sessions read form a class, classes are dealt into tiles, and two
+tiles are compared by one matrix product. Only each class's few best partners leave that task, with the counts of
+the pairs that ordinary sessions asked about. No session is dropped or cut.
 """
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from inkmeter.keys import POST, SESSION, SITE
 from inkmeter.operators.graphs import both_directions
 from inkmeter.operators.joins import skew_join
-from inkmeter.operators.ordered import top_per_group
+from inkmeter.operators.ordered import sum_before, top_per_group, with_running
 from inkmeter.storage import scratch_table
 
 PAIR = [SITE, "source", "target"]
-POSTS_PER_TASK = 256
-
-# Nominating pays most while few sessions need it. So a site's very largest sessions count as long from a
-# quarter of the size at which all do.
-LONG_SESSION_POSTS = 1000
-LARGEST_SESSIONS = 8
-
+CLASS_PAIR = [SITE, "source_class", "target_class"]
+TILE_PAIR = [SITE, "source_tile", "target_tile"]
 
-def _long_sessions(reads: DataFrame, long_above: int) -> DataFrame:
-    size = F.col("size")
-    large = reads.groupBy(*SESSION).agg(F.count("*").alias("size")).where(size > long_above // 4)
-    largest = top_per_group(large, [SITE], [size.desc(), "session_id"], LARGEST_SESSIONS).drop("position")
-    return large.where(size > long_above).unionByName(largest.where(size <= long_above))
+LONG_SESSION_POSTS = 64
+TILE_CLASSES = 1024
+# One task compares a tile with this many others, so a class's best are picked from all of them before a shuffle.
+TILES_PER_TASK = 64
 
 
 def _count_short_pairs(reads: DataFrame) -> DataFrame:
     baskets = reads.groupBy(*SESSION).agg(F.sort_array(F.collect_list("wp_post_id")).alias("posts"))
     firsts = baskets.select(SITE, "posts", F.posexplode("posts").alias("at", "source"))
     pairs = firsts.select(SITE, "source", F.explode(F.slice("posts", F.col("at") + 2, F.size("posts"))).alias("target"))
-    return pairs.groupBy(*PAIR).agg(F.count("*").alias("shared"))
+    return both_directions(pairs.groupBy(*PAIR).agg(F.count("*").alias("shared")))
+
+
+def _classes(long_reads: DataFrame) -> DataFrame:
+    """Each post's ``class`` and that class's ``lowest`` post. A site's classes are numbered by their lowest posts."""
+    fingerprint = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "session_id")) for half in (0, 1)))
+    posts = scratch_table(long_reads.groupBy(*POST).agg(fingerprint.alias("sessions")), "fingerprints")
+    classes = posts.groupBy(SITE, "sessions").agg(F.min("wp_post_id").alias("lowest"))
+    numbered = with_running(classes, [SITE], ["lowest"], F.shiftright("lowest", 16), number=sum_before(F.lit(1)))
+    return skew_join(posts, numbered, [SITE, "sessions"]).select(*POST, F.col("number").alias("class"), "lowest")
+
+
+def _tile_comparison(size: int, best: int, min_shared: int) -> Callable:
+    """A task for the rows of two tiles: sessions with their ``sources`` and ``targets``, and cells ``asked`` about."""
+
+    def holds(places: pa.Array) -> np.ndarray:
+        matrix = np.zeros((len(places), size), np.float32)
+        matrix[np.repeat(np.arange(len(places)), places.value_lengths()), places.flatten()] = 1
+        return matrix
+
+    def compare(tiles: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shared, wanted = np.zeros((size, size), np.int64), np.zeros((size, size), bool)
+        for batch in batches:
+            wanted.flat[batch["asked"].drop_null().to_numpy()] = True
+            sessions = batch.filter(batch["asked"].is_null())
+            shared += (holds(sessions["sources"]).T @ holds(sessions["targets"])).astype(np.int64)
+        standing = shared * size - np.arange(size)
+        last_place = np.partition(standing, max(size - best, 0))[:, [max(size - best, 0)]]
+        rows, columns = np.nonzero((wanted & (shared > 0)) | ((standing >= last_place) & (shared >= min_shared)))
+        classes = rows + size * tiles[1].as_py(), columns + size * tiles[2].as_py()
+        yield pa.record_batch([pa.repeat(tiles[0], len(rows)), *classes, shared[rows, columns]], [*CLASS_PAIR, "long"])
+
+    return compare
+
+
+def _count_long_sessions(class_reads: DataFrame, asked: DataFrame, size: int, best: int, min_shared: int) -> DataFrame:
+    """The ``long`` sessions shared by the ``asked`` pairs of classes, and by each class's ``best`` in every tile."""
+    tile, place = F.floor(F.col("class") / size).alias("tile"), F.col("class") % size
+    slices = scratch_table(class_reads.groupBy(*SESSION, tile).agg(F.collect_list(place).alias("places")), "slices")
+    tiles = slices.groupBy(*SESSION).agg(F.collect_list("tile").alias("tiles"))
+    dealt = skew_join(slices, tiles, SESSION).select(*SESSION, "tile", F.explode("tiles"), "places")
+    sources = dealt.toDF(*SESSION, "source_tile", "target_tile", "sources")
+    targets = dealt.toDF(*SESSION, "target_tile", "source_tile", "targets")
+    cells = asked.select(
+        SITE,
+        *(F.floor(F.col(f"{end}_class") / size).alias(f"{end}_tile") for end in ("source", "target")),
+        (F.col("source_class") % size * size + F.col("target_class") % size).alias("asked"),
+    )
+    rows = sources.join(targets, [*TILE_PAIR, "session_id"]).unionByName(cells.distinct(), allowMissingColumns=True)
+    # Tiles are few bytes but much work, so adaptive execution must not merge them into one task.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = rows.withColumn("band", F.floor(F.col("target_tile") / TILES_PER_TASK))
+    tile_pairs = spread.repartition(tasks, SITE, "source_tile", "band").groupBy(*TILE_PAIR, "band")
+    schema = f"{SITE} string, source_class long, target_class long, long long"
+    return tile_pairs.applyInArrow(_tile_comparison(size, best, min_shared), schema)
 
 
-def _nominate_long_pairs(long_reads: DataFrame, partners: int, min_shared: int) -> DataFrame:
-    """The pairs that could reach a top list through long sessions alone.
+def _with_long_sessions(short: DataFrame, long_reads: DataFrame, best: int, min_shared: int, size: int) -> DataFrame:
+    """Full counts for the ``short`` pairs, and for each post's ``best`` partners by long sessions alone.
 
-    Take the smallest long session that a pair shares. Posts of that session which were read by exactly the
-    same larger sessions share at least as much with the other post, and ties go to the lower id. So only the
-    lowest ids of each such class can be partners, and only posts with enough larger sessions take part.
+    Any other pair shares only long sessions, and is outranked by those partners whatever else they share.
     """
-    larger = Window.partitionBy(*POST).orderBy(F.desc("size"), "session_id").rowsBetween(Window.unboundedPreceding, -1)
-    fingerprint = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "session_id")).over(larger) for half in (0, 1)))
-    eligible = (
-        long_reads.withColumns({"larger": F.count("*").over(larger), "class": fingerprint})
-        .where(F.col("larger") >= min_shared - 1)
-        .withColumn("slices", F.ceil(F.col("size") / POSTS_PER_TASK))
-    )
-    lowest = (
-        top_per_group(eligible, [*SESSION, "class"], ["wp_post_id"], partners + 1)
-        .withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
-        .select(*SESSION, "slice", F.col("wp_post_id").alias("partner"))
-    )
-    sliced = eligible.withColumn("slice", F.pmod(F.xxhash64("wp_post_id"), "slices"))
-    ends = "wp_post_id", "partner"
-    return (
-        sliced.join(lowest, [*SESSION, "slice"])
-        .where(F.col("wp_post_id") != F.col("partner"))
-        .select(SITE, F.least(*ends).alias("source"), F.greatest(*ends).alias("target"))
-    )
+    members = scratch_table(_classes(long_reads), "classes")
+    for end in ("source", "target"):
+        short = skew_join(short, members.drop("lowest").toDF(SITE, end, f"{end}_class"), [SITE, end], "left")
+    short = scratch_table(short, "short-pairs")
+    class_reads = skew_join(long_reads, members.where(F.col("wp_post_id") == F.col("lowest")), POST)
+    long = scratch_table(_count_long_sessions(class_reads, short.dropna(), size, best, min_shared), "class-pairs")
 
+    def leading(rows: DataFrame, tie_break: str) -> DataFrame:
+        return top_per_group(rows, [SITE, "source_class"], [F.desc("long"), tie_break], best).drop("position")
 
-def _count_long_sessions(pairs: DataFrame, long_reads: DataFrame) -> DataFrame:
-    """How many long sessions read both posts of each pair, probing with the post that fewer of them read."""
-    reach = long_reads.groupBy(*POST).count()
-    for end in ("source", "target"):
-        pairs = skew_join(pairs, reach.toDF(SITE, end, f"{end}_reach"), [SITE, end])
-    source_is_rarer = F.col("source_reach") <= F.col("target_reach")
-    rarer = F.when(source_is_rarer, F.col("source")).otherwise(F.col("target"))
-    commoner = F.when(source_is_rarer, F.col("target")).otherwise(F.col("source"))
-    probes = skew_join(pairs.withColumn("wp_post_id", rarer), long_reads, POST).withColumn("wp_post_id", commoner)
-    hits = skew_join(probes, long_reads, [*SESSION, "wp_post_id"], "left_semi")
-    return hits.select(*PAIR, F.lit(1).alias("shared"))
+    first_members = top_per_group(members, [SITE, "class"], ["wp_post_id"], best).select(*POST, "class")
+    targets = skew_join(leading(long, "target_class"), first_members.toDF(SITE, "target", "target_class"), [SITE, "target_class"])
+    sources = members.drop("lowest").toDF(SITE, "source", "source_class")
+    nominated = skew_join(sources, leading(targets, "target"), [SITE, "source_class"]).select(*PAIR, "long")
+    counted = skew_join(short, long, CLASS_PAIR, "left").select(*PAIR, F.col("shared") + F.zeroifnull("long"))
+    pairs = nominated.where(F.col("source") != F.col("target")).union(counted)
+    return pairs.groupBy(*PAIR).agg(F.max("long").alias("shared"))
 
 
 def top_partners(
-    reads: DataFrame, partners: int, min_shared: int, long_above: int = LONG_SESSION_POSTS
+    reads: DataFrame,
+    partners: int,
+    min_shared: int,
+    long_above: int = LONG_SESSION_POSTS,
+    tile_classes: int = TILE_CLASSES,
 ) -> DataFrame:
     """For each ``source`` post, the ``target`` posts with the most ``shared`` sessions, by ``position``.
 
-    ``reads`` holds distinct sessions and posts, and is read several times. ``long_above`` chooses the method
-    for each session and has no effect on the result.
+    ``reads`` holds distinct sessions and posts, and is read several times. ``long_above`` and ``tile_classes``
+    divide the work and have no effect on the result.
     """
-    long_sessions = scratch_table(_long_sessions(reads, long_above), "long-sessions")
-    if long_sessions.isEmpty():
-        counts = _count_short_pairs(reads)
-    else:
+    sizes = reads.groupBy(*SESSION).count()
+    long_sessions = scratch_table(sizes.where(F.col("count") > long_above).drop("count"), "long-sessions")
+    counts = _count_short_pairs(skew_join(reads, long_sessions, SESSION, "left_anti"))
+    if not long_sessions.isEmpty():
         long_reads = scratch_table(skew_join(reads, long_sessions, SESSION), "long-reads")
-        short = _count_short_pairs(skew_join(reads, long_sessions, SESSION, "left_anti"))
-        nominated = _nominate_long_pairs(long_reads, partners, min_shared).withColumn("shared", F.lit(0))
-        pairs = scratch_table(short.unionByName(nominated).groupBy(*PAIR).agg(F.sum("shared").alias("shared")), "pairs")
-        both = pairs.unionByName(_count_long_sessions(pairs, long_reads))
-        counts = both.groupBy(*PAIR).agg(F.sum("shared").alias("shared"))
-    frequent = both_directions(counts.where(F.col("shared") >= min_shared))
+        # One more than is needed, as a post may be among its own class's best.
+        counts = _with_long_sessions(counts, long_reads, partners + 1, min_shared, tile_classes)
+    frequent = counts.where(F.col("shared") >= min_shared)
     return top_per_group(frequent, [SITE, "source"], [F.desc("shared"), "target"], partners)

@@ -5,6 +5,7 @@ Intermediate results are written to the shared folder, so a lost executor costs
 
 from collections.abc import Sequence
 from itertools import count
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,11 @@ from inkmeter.storage import scratch_table
 
 STEPS_PER_WRITE = 5
 
+# Communities are final once a level adds less modularity than this.
+MIN_MODULARITY_GAIN = 0.001
+# A level ends with the first sweep that adds less than this share of what the level has added.
+STALLED_SHARE = 0.08
+
 
 def both_directions(links: DataFrame) -> DataFrame:
     """Each link from ``source`` to ``target``, and its reverse."""
@@ -80,51 +86,83 @@ def connected_components(links: DataFrame) -> DataFrame:
             return _compose(levels)
 
 
-def _move_nodes(ties: DataFrame, labels: DataFrame, scope: Sequence[str], seed: str) -> DataFrame:
-    """Let nodes move to the neighbouring community that adds the most modularity.
+class _Partition(NamedTuple):
+    """Nodes with their ``label`` and ``best`` one, the modularity, and what all moves would add if made alone."""
 
-    Nodes that move at the same time would keep trading places or chasing each other. So a node may only
-    join a community that outweighs it, and a changing quarter of the nodes sit out each sweep.
-    """
+    nodes: DataFrame
+    modularity: float
+    promise: float
+
+
+def _assess(ties: DataFrame, labels: DataFrame, scope: Sequence[str]) -> _Partition:
+    """Weigh each node's own and neighbouring communities. Separate graphs count in proportion to their weight."""
     neighbours = labels.select(*scope, F.col("node").alias("target"), "label")
+    is_loop = F.col("source") == F.col("target")
     pulls = (
         skew_join(ties, neighbours, [*scope, "target"])
         .groupBy(*scope, F.col("source").alias("node"), "degree", "total", "label")
-        .agg(F.sum("weight").alias("pull"), F.bool_or(F.col("source") == F.col("target")).alias("is_own"))
+        .agg(F.sum("weight").alias("pull"), F.max(F.when(is_loop, F.col("weight"))).alias("loop"))
     )
     volumes = labels.groupBy(*scope, "label").agg(F.sum("degree").alias("volume"))
-    others = F.col("volume") - F.when(F.col("is_own"), F.col("degree")).otherwise(0)
-    gain = F.col("pull") - F.col("degree") / F.col("total") * others
-    outweighs = F.struct("volume", "label") > F.struct("degree", "node")
-    takes_part = F.pmod(F.xxhash64("node", F.lit(seed)), F.lit(4)) > 0
-    return (
-        skew_join(pulls.where(F.col("is_own") | takes_part), volumes, [*scope, "label"])
-        .where(F.col("is_own") | outweighs)
+    is_own, share = F.isnotnull("loop"), F.col("degree") / F.col("total")
+    fit = F.col("pull") - share * F.col("volume")
+    appeal = F.when(is_own, fit - F.col("loop") + share * F.col("degree")).otherwise(fit)
+    nodes = scratch_table(
+        skew_join(pulls, volumes, [*scope, "label"])
         .groupBy(*scope, "node", "degree")
-        .agg(F.max(F.struct(gain, "is_own", "label"))["label"].alias("label"))
+        .agg(
+            F.max(F.when(is_own, F.col("label"))).alias("label"),
+            F.max(F.struct(appeal, is_own, "label"))["label"].alias("best"),
+            F.max(F.when(is_own, fit)).alias("fit"),
+            (2 * (F.max(appeal) - F.max(F.when(is_own, appeal)))).alias("gain"),
+        ),
+        "labels",
     )
+    totals = (F.zeroifnull(F.round(F.try_divide(F.sum(part), F.sum("degree")), 9)) for part in ("fit", "gain"))
+    return _Partition(nodes, *nodes.agg(*totals).first())
 
 
-def find_communities(links: DataFrame, scope: Sequence[str], sweeps_per_level: Sequence[int] = (4, 3, 2)) -> DataFrame:
+def _move_nodes(links: DataFrame, scope: Sequence[str], level: int) -> tuple[DataFrame, float]:
+    """Start each node in a community of its own, and move nodes until that stalls. Returns labels and the gain.
+
+    Nodes that move at the same time can trade places or chase each other, so each sweep moves a random half.
+    One that adds nothing is taken back; if nothing has been gained yet, it is tried again with fewer nodes.
+    """
+    is_loop = F.col("source") == F.col("target")
+    loop_weight = F.sum(F.when(is_loop, F.col("weight")).otherwise(0))
+    degrees = links.groupBy(*scope, "source").agg(F.sum("weight").alias("degree"), loop_weight.alias("weight"))
+    totals = links.groupBy(*scope).agg(F.sum("weight").alias("total"))
+    # Every node gets a tie to itself, weightless if need be, which keeps its own community among its options.
+    ties = links.where(~is_loop).unionByName(degrees.withColumn("target", F.col("source")).drop("degree"))
+    ties = scratch_table(skew_join(skew_join(ties, degrees.drop("weight"), [*scope, "source"]), totals, scope), "ties")
+
+    alone = ties.where(is_loop).select(*scope, F.col("source").alias("node"), "degree", F.col("source").alias("label"))
+    start = current = _assess(ties, alone, scope)
+    for sweep in count():
+        if current.promise < MIN_MODULARITY_GAIN:
+            break
+        one_in = 2 + sweep if current is start else 2
+        moves = F.pmod(F.xxhash64("node", F.lit(level), F.lit(sweep)), F.lit(one_in)) == 0
+        moved = current.nodes.withColumn("label", F.when(moves, F.col("best")).otherwise(F.col("label")))
+        trial = _assess(ties, moved, scope)
+        gain = trial.modularity - current.modularity
+        current = trial if gain > 0 else current
+        if current is not start and gain < STALLED_SHARE * (current.modularity - start.modularity):
+            break
+    return current.nodes.select(*scope, "node", "label"), current.modularity - start.modularity
+
+
+def find_communities(links: DataFrame, scope: Sequence[str]) -> DataFrame:
     """A community ``label`` for each linked ``node`` of undirected graphs with integer ``weight``.
 
-    This is the Louvain method (Blondel et al., 2008) with moves made in parallel: nodes move for some sweeps,
-    then each community becomes a node of the next level. The result is the same on every run.
+    This is the Louvain method (Blondel et al., 2008) with moves made in parallel. Nodes move, each community
+    becomes a node of the next level, and so on until modularity stops rising. The result is the same on every run.
     """
-    links = both_directions(links)
-    levels = []
-    for sweeps in sweeps_per_level:
-        if levels:
-            links = _relabel(links, levels[-1], scope)
+    links, levels = both_directions(links), []
+    while True:
         links = scratch_table(links.groupBy(*scope, "source", "target").agg(F.sum("weight").alias("weight")), "links")
-        degrees = links.groupBy(*scope, "source").agg(F.sum("weight").alias("degree"))
-        totals = links.groupBy(*scope).agg(F.sum("weight").alias("total"))
-        # A weightless tie to itself keeps a node's own community among its options.
-        stays = degrees.select(*scope, "source", F.col("source").alias("target"), F.lit(0).alias("weight"))
-        ties = links.where(F.col("source") != F.col("target")).unionByName(stays)
-        ties = scratch_table(skew_join(skew_join(ties, degrees, [*scope, "source"]), totals, scope), "ties")
-        labels = degrees.select(*scope, F.col("source").alias("node"), "degree", F.col("source").alias("label"))
-        for sweep in range(sweeps):
-            labels = scratch_table(_move_nodes(ties, labels, scope, seed=f"{len(levels)}.{sweep}"), "labels")
+        labels, gain = _move_nodes(links, scope, len(levels))
         levels.append(labels)
-    return _compose(levels, scope)
+        if gain < MIN_MODULARITY_GAIN:
+            return _compose(levels, scope)
+        links = _relabel(links, labels, scope)

@@ -1,6 +1,6 @@
 """Joins that stay balanced when one key holds much of the left side."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from inkmeter.functions.dates import time_block
 from inkmeter.operators.frequent import heavy_hitters
 from inkmeter.operators.ordered import max_before, with_running
-from inkmeter.storage import scratch_table
+from inkmeter.storage import Stage, scratch_table
 
 BROADCAST_LIMIT_BYTES = 10 * 1024 * 1024
 
@@ -85,6 +85,14 @@ def split_by_digest(rows: DataFrame, keys: Sequence[Column | str], digests: Data
     return rows.join(digests, matches, "left_semi"), rows.join(digests, matches, "left_anti")
 
 
+def narrowing_to(
+    wanted: DataFrame, keys: Sequence[Column | str], stage: Stage = scratch_table
+) -> Callable[[DataFrame], DataFrame]:
+    """A filter for the rows whose keys occur in ``wanted``. It is :func:`split_by_digest`, so others may slip in."""
+    digests = stage(key_digests(wanted, keys), "wanted-keys")
+    return lambda rows: split_by_digest(rows, keys, digests)[0]
+
+
 def as_of_join(
     facts: DataFrame, changes: DataFrame, keys: Sequence[str], moment: str, order: Sequence[str], name: str
 ) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from inkmeter.functions.dates import time_block
 from inkmeter.functions.events import has_text, is_article_view
 from inkmeter.keys import POST, SESSION, SITE
-from inkmeter.operators.graphs import find_communities, propagate
+from inkmeter.operators.graphs import propagate
 from inkmeter.operators.joins import skew_join
 from inkmeter.operators.ordered import max_before, with_running
 from inkmeter.plans.articles.value import revenue_by_post
@@ -113,26 +113,3 @@ def value_onward_reading(events: DataFrame, steps: int = 10) -> DataFrame:
 def article_onward_value(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """What a view of each article earns itself, and what it is worth with the pages that tend to follow."""
     return value_onward_reading(Tables(spark, data_dir, settings.sites).client_events())
-
-
-def group_into_communities(transitions: DataFrame) -> DataFrame:
-    """Every viewed post with its community, which takes the id of its most viewed post."""
-    links = _links(transitions).withColumnRenamed("views", "weight")
-    labels = find_communities(links, [SITE]).toDF(*POST, "label")
-    members = scratch_table(
-        _post_totals(transitions).join(labels, POST, "left").withColumn("label", F.coalesce("label", "wp_post_id")),
-        "members",
-    )
-    communities = members.groupBy(SITE, "label").agg(
-        F.min(F.struct(-F.col("views"), "wp_post_id"))["wp_post_id"].alias("community_id"),
-        F.count("*").alias("community_posts"),
-        F.sum("views").alias("community_views"),
-    )
-    return skew_join(members, communities, [SITE, "label"]).select(
-        *POST, "community_id", "community_posts", "community_views", "views"
-    )
-
-
-def article_communities(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Groups of articles that are read in the same visits, as candidates for hubs and ad packages."""
-    return group_into_communities(count_transitions(Tables(spark, data_dir, settings.sites).client_events()))

@@ -6,16 +6,22 @@ from pyspark.sql import functions as F
 from inkmeter.functions.events import has_text, is_article_view
 from inkmeter.keys import POST, SESSION, SITE
 from inkmeter.operators.cooccurrence import top_partners
+from inkmeter.operators.graphs import find_communities
 from inkmeter.operators.joins import skew_join
 from inkmeter.settings import DEFAULTS, Settings
 from inkmeter.sources.tables import Tables
 from inkmeter.storage import scratch_table
 
 
+def _session_reads(events: DataFrame) -> DataFrame:
+    """One stored row per session and post that it read, with the number of ``views``."""
+    views = events.where(is_article_view() & has_text("session_id"))
+    return scratch_table(views.groupBy(*SESSION, "wp_post_id").agg(F.count("*").alias("views")), "reads")
+
+
 def find_related(events: DataFrame, count: int = 5, min_shared: int = 2) -> DataFrame:
     """Each post's ``count`` partners by shared sessions. ``cosine`` discounts partners that everybody reads."""
-    views = events.where(is_article_view() & has_text("session_id"))
-    reads = scratch_table(views.select(*SESSION, "wp_post_id").distinct(), "reads")
+    reads = _session_reads(events).drop("views")
     reach = reads.groupBy(*POST).agg(F.count("*").cast("double"))
     partners = top_partners(reads, count, min_shared)
     for end in ("source", "target"):
@@ -33,3 +39,31 @@ def find_related(events: DataFrame, count: int = 5, min_shared: int = 2) -> Data
 def related_articles(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """For each article, the five that are most often read in the same visit."""
     return find_related(Tables(spark, data_dir, settings.sites).client_events())
+
+
+def visit_graph(reads: DataFrame) -> DataFrame:
+    """Links from each visit of several posts to those posts, which joins them all without listing their pairs."""
+    several = reads.groupBy(*SESSION).count().where(F.col("count") > 1)
+    ends = F.xxhash64("session_id").alias("source"), F.col("wp_post_id").alias("target")
+    return skew_join(reads, several, SESSION, "left_semi").select(SITE, *ends, F.lit(1).alias("weight"))
+
+
+def group_into_communities(events: DataFrame) -> DataFrame:
+    """Every viewed post with its community, which takes the id of its most viewed post."""
+    reads = _session_reads(events)
+    labels = find_communities(visit_graph(reads), [SITE]).toDF(*POST, "label")
+    posts = reads.groupBy(*POST).agg(F.sum("views").alias("views")).join(labels, POST, "left")
+    members = scratch_table(posts.withColumn("label", F.coalesce("label", "wp_post_id")), "members")
+    communities = members.groupBy(SITE, "label").agg(
+        F.min(F.struct(-F.col("views"), "wp_post_id"))["wp_post_id"].alias("community_id"),
+        F.count("*").alias("community_posts"),
+        F.sum("views").alias("community_views"),
+    )
+    return skew_join(members, communities, [SITE, "label"]).select(
+        *POST, "community_id", "community_posts", "community_views", "views"
+    )
+
+
+def article_communities(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Groups of articles that are read in the same visits, as candidates for hubs and ad packages."""
+    return group_into_communities(Tables(spark, data_dir, settings.sites).client_events())

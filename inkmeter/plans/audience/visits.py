@@ -17,6 +17,7 @@ from inkmeter.keys import POST, SESSION
 from inkmeter.operators.joins import skew_join
 from inkmeter.settings import DEFAULTS, Settings
 from inkmeter.sources.tables import Tables
+from inkmeter.storage import scratch_table
 
 
 def _touch(moment: str, condition: Column) -> Column:
@@ -58,6 +59,7 @@ def attribute_session_revenue(events: DataFrame) -> DataFrame:
         .groupBy(*SESSION, F.when(is_touch, F.col("wp_post_id")).alias("wp_post_id"))
         .agg(F.min("timestamp").alias("first"), F.max("timestamp").alias("last"), total_ad_revenue().alias("earned"))
     )
+    parts = scratch_table(parts, "session-parts")
     sessions = parts.groupBy(*SESSION).agg(
         money_sum("earned").alias("revenue"),
         F.count("wp_post_id").alias("posts"),
@@ -66,9 +68,8 @@ def attribute_session_revenue(events: DataFrame) -> DataFrame:
     )
     revenue = F.col("revenue")
     is_entry, is_exit = (F.col("wp_post_id") == F.col(end) for end in ("entry_post", "exit_post"))
-    touches = events.where(is_human() & has_text("session_id") & is_touch).select(*SESSION, "wp_post_id").distinct()
     return (
-        skew_join(touches, sessions, SESSION)
+        skew_join(parts.where(touched), sessions, SESSION)
         .groupBy(*POST)
         .agg(
             F.count("*").alias("sessions"),

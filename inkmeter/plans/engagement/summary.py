@@ -52,30 +52,42 @@ def engagement_measures() -> Measures:
     )
 
 
-def summarize_engagement(
-    analytics: DataFrame, keys: Sequence[str] = (SITE,), sessions_by_user: bool = False
-) -> DataFrame:
-    """Six engagement figures per group, from one scan. Quotients have 2 places, or are null.
+def engagement_totals(analytics: DataFrame, keys: Sequence[str], sessions_by_user: bool) -> DataFrame:
+    """What :func:`engagement_figures` needs, per group and from one scan.
 
-    Time per session divides by the distinct session ids, which merges users whose sessions began in the
-    same second. ``sessions_by_user`` keeps those apart.
+    Engaged sessions are the distinct session ids, which merges users whose sessions began in the same second.
+    ``sessions_by_user`` keeps those apart.
     """
     session = when_engaged("session_key" if sessions_by_user else "ga_session_id")
-    totals = (
+    return (
         flatten_params(analytics)
         .groupBy(*keys)
-        .agg(*engagement_measures().aggregates(), F.count_distinct(session).alias("engaged_sessions"))
+        .agg(
+            *engagement_measures().aggregates(),
+            F.count_distinct(session).alias("engaged_sessions"),
+            F.bool_or(is_named(ENGAGEMENT_EVENT)).alias("has_engagement"),
+        )
     )
+
+
+def engagement_figures() -> list[Column]:
+    """The six figures of the reports. Quotients have 2 places, or are null."""
     msec = F.col("engaged_msec")
-    return totals.select(
-        *keys,
-        "pageviews",
-        "total_sessions",
+    return [
+        F.col("pageviews"),
+        F.col("total_sessions"),
         round_quotient(F.col("pageviews"), F.col("total_sessions"), 2).alias("pageviews_per_session"),
         round_quotient(msec, F.lit(MSEC_PER_MINUTE), 2).alias("total_engaged_minutes"),
         round_quotient(msec, F.col("engaged_sessions") * 1000, 2).alias("avg_engagement_time_per_session_sec"),
         round_quotient(msec, F.col("engaged_users") * 1000, 2).alias("avg_engagement_time_per_user_sec"),
-    )
+    ]
+
+
+def summarize_engagement(
+    analytics: DataFrame, keys: Sequence[str] = (SITE,), sessions_by_user: bool = False
+) -> DataFrame:
+    """The six engagement figures per group."""
+    return engagement_totals(analytics, keys, sessions_by_user).select(*keys, *engagement_figures())
 
 
 def engagement_summary(

@@ -52,15 +52,12 @@ def initial_state(posts: DataFrame) -> DataFrame:
     return posts.withColumns({**unrevised, "is_deleted": F.lit(False)}).select(*POST_STATE)
 
 
-def apply_revisions(state: DataFrame, revisions: DataFrame) -> DataFrame:
-    """The newest of each post's stored state and revisions. Old and repeated revisions change nothing.
-
-    Posts without a revision pass straight through, so a small batch does not shuffle the whole table.
-    """
-    revised = revisions.select(*POST).distinct()
-    candidates = state.join(revised, POST, "left_semi").unionByName(type_revisions(revisions).select(*POST_STATE))
-    newest = top_per_group(candidates, POST, [F.desc_nulls_last(name) for name in REVISION_ORDER], 1)
-    return state.join(revised, POST, "left_anti").unionByName(newest.drop("position"))
+def revised_posts(state: DataFrame, revisions: DataFrame) -> DataFrame:
+    """The new state of the posts that have a revision newer than their stored one. Old and repeated ones give none."""
+    stored = state.withColumn("is_new", F.lit(False))
+    candidates = stored.unionByName(type_revisions(revisions).select(*POST_STATE, F.lit(True).alias("is_new")))
+    newest = top_per_group(candidates, POST, [*map(F.desc_nulls_last, REVISION_ORDER), "is_new"], 1)
+    return newest.where("is_new").select(*POST_STATE)
 
 
 def live_posts(state: DataFrame) -> DataFrame:

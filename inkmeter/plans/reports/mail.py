@@ -1,10 +1,15 @@
 """Wrap report pages as e-mail messages that any mail program can send, as in ``sendmail -t < report.eml``."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+from datetime import UTC, datetime
+from email.utils import format_datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from inkmeter.functions.text import text_array
+
 # The headers of a single-part HTML message.
 CONTENT_HEADERS = {
     "MIME-Version": "1.0",
@@ -17,25 +22,79 @@ LINE_LENGTH = 76
 SUBJECT_CHARACTERS_PER_LINE = 9
 
 
+def _addresses(listed: str) -> list[str]:
+    return list(dict.fromkeys(filter(None, map(str.strip, listed.split(",")))))
+
+
+@dataclass(frozen=True)
+class Routing:
+    """Who sends the reports and who gets them, as comma-separated addresses.
+
+    A site in ``site_recipients``, by its exact name, goes to its own list, and any other to ``recipients``.
+    """
+
+    sender: str
+    recipients: str
+    site_recipients: Mapping[str, str] = field(default_factory=dict)
+
+    def __post_init__(self) -> None:
+        for listed in (self.sender, self.recipients, *self.site_recipients.values()):
+            if not (listed.isascii() and listed.isprintable() and _addresses(listed)):
+                raise ValueError(f"{listed!r} is not a list of addresses in printable ASCII")
+
+    def recipients_of(self, site: Column) -> Column:
+        """The addresses for a site, in the given order and each once."""
+        own = [F.when(site == name, text_array(_addresses(listed))) for name, listed in self.site_recipients.items()]
+        return F.coalesce(*own, text_array(_addresses(self.recipients)))
+
+
+# Addresses under the reserved domain "example", which reach nobody. They stand until a caller names real ones.
+EXAMPLE_ROUTING = Routing(
+    sender="reports@network.example",
+    recipients="desk@network.example",
+    site_recipients={
+        "quillmere": "editor@quillmere.example,sales@network.example",
+        "écloraVille": "sales@network.example,editor@ecloraville.example",
+    },
+)
+
+
 def _base64(text: Column) -> Column:
     return F.regexp_replace(F.base64(F.encode(text, "UTF-8")), r"\s", "")
 
 
+def _unbase64(encoded: Column) -> Column:
+    return F.unbase64(encoded).cast("string")
+
+
 def _pieces(text: Column, length: int) -> Column:
     return F.regexp_extract_all(text, F.lit(f"(?s).{{1,{length}}}"), 0)
 
 
-def mail_message(subject: Column, html: Column, sender: str | None = None, recipients: Sequence[str] = ()) -> Column:
+def mail_message(site: Column, subject: Column, html: Column, routing: Routing, sent_at: datetime) -> Column:
     """A whole message in ASCII. Subject and body are encoded, so no site name can add a header of its own."""
-    headers = {"From": sender or "", "To": ", ".join(recipients), **CONTENT_HEADERS}
-    if not all(value.isascii() and value.isprintable() for value in headers.values()):
-        raise ValueError("addresses must be printable ASCII")
     encoded_words = F.transform(
         _pieces(subject, SUBJECT_CHARACTERS_PER_LINE), lambda piece: F.format_string("=?utf-8?b?%s?=", _base64(piece))
     )
-    return F.concat(
-        F.lit("".join(f"{name}: {value}\n" for name, value in headers.items() if value) + "Subject: "),
-        F.array_join(encoded_words, "\n "),
-        F.lit("\n\n"),
-        F.array_join(_pieces(_base64(html), LINE_LENGTH), "\n"),
-    )
+    headers = {
+        "From": routing.sender,
+        "To": F.array_join(routing.recipients_of(site), ",\n "),
+        "Date": format_datetime(sent_at.replace(tzinfo=UTC)),
+        "Subject": F.array_join(encoded_words, "\n "),
+        **CONTENT_HEADERS,
+    }
+    lines = [F.concat(F.lit(f"{name}: "), F.lit(value)) for name, value in headers.items()]
+    return F.concat_ws("\n", *lines, F.lit(""), _pieces(_base64(html), LINE_LENGTH))
+
+
+def opened_message(message: Column) -> dict[str, Column]:
+    """The ``sender``, ``to_header``, ``subject`` and ``html`` of a :func:`mail_message`, decoded."""
+    unfolded = F.replace(F.substring_index(message, "\n\n", 1), F.lit("\n "), F.lit(" "))
+    sender, to, subject = (F.regexp_extract(unfolded, f"(?m)^{name}: (.*)$", 1) for name in ("From", "To", "Subject"))
+    words = F.regexp_extract_all(subject, F.lit(r"=\?utf-8\?b\?([^?]*)\?="), 1)
+    return {
+        "sender": sender,
+        "to_header": to,
+        "subject": F.array_join(F.transform(words, _unbase64), ""),
+        "html": _unbase64(F.substring_index(message, "\n\n", -1)),
+    }

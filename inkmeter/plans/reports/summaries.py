@@ -1,5 +1,6 @@
 """The figures of the weekly and daily reports, for all sites at once."""
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,8 +12,8 @@ from inkmeter.keys import SITE
 from inkmeter.operators.baselines import with_weekly_baseline
 from inkmeter.operators.filters import filter_week
 from inkmeter.periods import DateRange, report_ranges
-from inkmeter.plans.engagement.sessions import SITE_WEEK, trend_engaged_weeks
-from inkmeter.plans.engagement.summary import summarize_engagement
+from inkmeter.plans.engagement.sessions import SITE_WEEK
+from inkmeter.plans.engagement.summary import engagement_figures, engagement_totals, summarize_engagement
 from inkmeter.plans.traffic.daily import agg_daily_traffic, agg_weekly_traffic, read_daily_traffic
 from inkmeter.settings import DEFAULTS, Settings
 from inkmeter.sources.tables import Tables
@@ -45,6 +46,7 @@ def summarize_weeks(
     weekly = agg_weekly_traffic(daily.repartition(SITE), aligned_to)
     trends = with_weekly_baseline(weekly, [SITE], "week_start", "page_views", settings.lookback, settings.threshold_pct)
     pages_per_session = round_quotient(F.col("page_views"), F.col("sessions"), 2, half_even=True)
+    is_measured = "engaged_trend" in engagement.columns
     return join_traffic_engagement(trends, engagement).select(
         *SITE_WEEK,
         format_period_label(F.col("week_start"), F.date_add("week_start", 6)).alias("report_date"),
@@ -53,7 +55,7 @@ def summarize_weeks(
         F.zeroifnull(pages_per_session).alias("latest_pps"),
         *_engaged_time(),
         *_page_view_trend(),
-        F.lit(STATED_ENGAGEMENT_TREND).alias("engaged_minutes_trend"),
+        (F.col("engaged_trend") if is_measured else F.lit(STATED_ENGAGEMENT_TREND)).alias("engaged_minutes_trend"),
         "baseline_weeks",
     )
 
@@ -67,30 +69,37 @@ def summarize_week(daily: DataFrame, engagement: DataFrame, week_end: date, sett
     return summarize_weeks(daily, engagement, settings, aligned_to=start).where(F.col("week_start") == start)
 
 
-def with_measured_engagement_trend(summary: DataFrame, analytics: DataFrame, settings: Settings) -> DataFrame:
-    """Replace the stated engaged-time trend by one measured over ``analytics``; null without engagement."""
-    measured = trend_engaged_weeks(analytics, settings).select(*SITE_WEEK, "trend")
-    return summary.join(measured, SITE_WEEK, "left").withColumn("engaged_minutes_trend", F.col("trend")).drop("trend")
+def engagement_by_week(analytics: DataFrame, settings: Settings) -> DataFrame:
+    """Each site and week's figures and measured ``engaged_trend``, from one scan. It is null without engagement."""
+    weekly = analytics.withColumn("week_start", week_start("event_date"))
+    totals = engagement_totals(weekly, SITE_WEEK, settings.sessions_by_user)
+    totals = totals.withColumn("msec", F.when(F.col("has_engagement"), F.zeroifnull("engaged_msec")))
+    trends = with_weekly_baseline(totals, [SITE], "week_start", "msec", settings.lookback, settings.threshold_pct)
+    measured = F.when(F.col("has_engagement"), F.col("trend")).alias("engaged_trend")
+    return trends.select(*SITE_WEEK, *engagement_figures(), measured)
+
+
+def summarize_report_week(tables: Tables, analytics_of: Callable[[DateRange], DataFrame], settings: Settings) -> DataFrame:
+    """The last complete week, with the analytics events that ``analytics_of`` reads for some days."""
+    history, week = report_ranges(settings.report_week.last, settings.history_days)
+    if settings.measure_engagement_trend:
+        engagement = engagement_by_week(analytics_of(history), settings)
+    else:
+        engagement = summarize_engagement(analytics_of(week), sessions_by_user=settings.sessions_by_user)
+    return summarize_week(read_daily_traffic(tables, history, settings.clock), engagement, week.last, settings)
 
 
 def weekly_summary(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each site's last complete week: traffic, engagement and the trend against earlier weeks."""
     tables = Tables(spark, data_dir, settings.sites)
-    history, week = report_ranges(settings.report_week.last, settings.history_days)
-    engagement = summarize_engagement(tables.analytics_events(week), sessions_by_user=settings.sessions_by_user)
-    summary = summarize_week(read_daily_traffic(tables, history, settings.clock), engagement, week.last, settings)
-    if settings.measure_engagement_trend:
-        return with_measured_engagement_trend(summary, tables.analytics_events(history), settings)
-    return summary
+    return summarize_report_week(tables, tables.analytics_events, settings)
 
 
 def weekly_summary_history(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The weekly report's figures for every site and week, with full baselines and a measured engagement trend."""
     tables = Tables(spark, data_dir, settings.sites)
-    analytics = tables.analytics_events().withColumn("week_start", week_start("event_date"))
-    engagement = summarize_engagement(analytics, SITE_WEEK, settings.sessions_by_user)
-    summary = summarize_weeks(agg_daily_traffic(tables.client_events(), settings.clock), engagement, settings)
-    return with_measured_engagement_trend(summary, analytics, settings)
+    daily = agg_daily_traffic(tables.client_events(), settings.clock)
+    return summarize_weeks(daily, engagement_by_week(tables.analytics_events(), settings), settings)
 
 
 def summarize_day(daily: DataFrame, engagement: DataFrame, day: date, settings: Settings = DEFAULTS) -> DataFrame:
@@ -110,7 +119,8 @@ def summarize_day(daily: DataFrame, engagement: DataFrame, day: date, settings:
 def daily_summary(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each site's figures for yesterday, against its last four same weekdays."""
     tables, day = Tables(spark, data_dir, settings.sites), settings.report_day
-    daily = read_daily_traffic(tables, DateRange.ending_on(day, 7 * settings.lookback + 1), settings.clock)
+    weeks = DateRange.ending_on(day, 7 * settings.lookback + 1)
+    daily = read_daily_traffic(tables, weeks, settings.clock).where(F.col("day").isin(weeks.days()[::7]))
     analytics = tables.analytics_events(DateRange.ending_on(day, 1))
     engagement = summarize_engagement(analytics, sessions_by_user=settings.sessions_by_user)
     return summarize_day(daily, engagement, day, settings)

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from inkmeter.functions.dates import utc_day
 from inkmeter.functions.events import fails, has_post, has_text, is_ad_event, is_human, total_ad_revenue
 from inkmeter.functions.numbers import money_sum, money_units
 from inkmeter.keys import POST, SITE
@@ -85,11 +86,12 @@ def roi_snapshot_changes(spark: SparkSession, data_dir: str, settings: Settings
 def deduplicated_content_roi(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The ROI table with each event counted once, however often the collector delivered it.
 
-    Repeats cannot change a distinct count, so only ad events pay for the comparison of whole rows.
+    Repeats cannot change a distinct count, so events other than ads are first cut down to their day and ids.
     """
     events, rules = read_roi_inputs(spark, data_dir, settings)
-    countable = rules.in_span(events).select(*EVENT_FIELDS)
-    once = countable.where(is_ad_event()).distinct().unionByName(countable.where(fails(is_ad_event())))
+    details = {name: F.when(is_ad_event(), F.col(name)) for name in ("session_start", "type", "revenue", "url")}
+    moment = F.when(is_ad_event(), F.col("timestamp")).otherwise(utc_day().cast("timestamp_ntz"))
+    once = rules.in_span(events).select(*EVENT_FIELDS).withColumns({**details, "timestamp": moment}).distinct()
     return sort_roi(rules.describe(measure_post_days(once)))
 
 

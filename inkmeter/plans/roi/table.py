@@ -20,6 +20,7 @@ from inkmeter.settings import DEFAULTS, Settings
 from inkmeter.sources.schemas import POST_ATTRIBUTES
 from inkmeter.sources.tables import Tables
 
+POST_DAY = [*POST, "day"]
 ROI_KEY = [*POST, "dt_event"]
 
 # The published columns of the ROI table, in order.
@@ -60,9 +61,14 @@ def roi_measures() -> Measures:
     )
 
 
-def measure_post_days(events: DataFrame) -> DataFrame:
-    """Impressions, revenue and exact audience per post and UTC ``day``."""
-    return events.groupBy(*POST, utc_day().alias("day")).agg(*roi_measures().aggregates())
+def human_post_events(events: DataFrame) -> DataFrame:
+    """The events that count towards ROI if their site, post type and time do."""
+    return filters.filter_content_events(filters.filter_human_traffic(events))
+
+
+def measure_post_days(events: DataFrame, *further: Column) -> DataFrame:
+    """Impressions, revenue, exact audience and any ``further`` aggregates per post and UTC ``day``."""
+    return events.groupBy(*POST, utc_day().alias("day")).agg(*roi_measures().aggregates(), *further)
 
 
 def with_yield_ratios(measured: DataFrame) -> DataFrame:
@@ -107,6 +113,12 @@ class RoiRules:
     def read(cls, tables: Tables, settings: Settings) -> "RoiRules":
         return cls(tables.post_metadata(), tables.site_settings(), settings)
 
+    def terms(self) -> str:
+        """A text that changes whenever anything but a post's own attributes would change its rows."""
+        rate_card = self.site_settings.agg(F.bit_xor(F.xxhash64(F.to_json(F.struct("*"))))).first()[0]
+        names = "sites", "rates", "default_rate", "excluded_post_types", "keep_unmatched"
+        return repr([rate_card, *(getattr(self.settings, name) for name in names)])
+
     def on_roi_sites(self, rows: DataFrame) -> DataFrame:
         if self.settings.sites is not None:
             return filters.filter_sites(rows, self.settings.sites)
@@ -115,7 +127,7 @@ class RoiRules:
 
     def countable(self, events: DataFrame) -> DataFrame:
         """Human events on the posts of ROI sites, from any time."""
-        return self.on_roi_sites(filters.filter_content_events(filters.filter_human_traffic(events)))
+        return self.on_roi_sites(human_post_events(events))
 
     def in_span(self, events: DataFrame) -> DataFrame:
         """The countable events of the ROI span."""

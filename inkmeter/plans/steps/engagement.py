@@ -18,7 +18,7 @@ EVENT = [*SHARD, "event_name", "user_pseudo_id", "event_timestamp"]
 def counted_analytics_events(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The analytics events of the three names that the reports use."""
     analytics = Tables(spark, data_dir, settings.sites).analytics_events()
-    return filter_event_name(analytics, PAGE_VIEW_EVENT, SESSION_START_EVENT, ENGAGEMENT_EVENT).select(*EVENT)
+    return filter_event_name(analytics, PAGE_VIEW_EVENT, SESSION_START_EVENT, ENGAGEMENT_EVENT)
 
 
 def integer_params(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -12,6 +12,7 @@ from inkmeter.operators.joins import skew_join
 from inkmeter.periods import LocalClock
 from inkmeter.settings import DEFAULTS, Settings
 from inkmeter.sources.tables import Tables
+from inkmeter.storage import checkpointed
 
 
 def events_preview(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, rows: int = 100) -> DataFrame:
@@ -46,7 +47,8 @@ def audit_params(analytics: DataFrame) -> DataFrame:
     """One row per event name and parameter key.
 
     Sorting each event's own list puts repeats side by side. An entry can then tell from its neighbours
-    whether it is the first of its key, so events need no id and are never shuffled.
+    whether it is the first of its key, so events need no id and are never shuffled. Each event is counted at
+    its first entry, or at a null one if it has none.
     """
     key, at = F.col("entry.key"), F.col("at")
     is_first = ~F.get("keys", at - 1).eqNullSafe(key)
@@ -54,10 +56,10 @@ def audit_params(analytics: DataFrame) -> DataFrame:
     keys = (
         analytics.select("event_name", F.sort_array("event_params").alias("entries"))
         .select("event_name", "entries", F.col("entries.key").alias("keys"))
-        .select("event_name", "keys", F.posexplode("entries").alias("at", "entry"))
-        .where(key.isNotNull())
+        .select("event_name", "keys", F.posexplode_outer("entries").alias("at", "entry"))
         .groupBy("event_name", key.alias("param_key"))
         .agg(
+            F.count_if(F.zeroifnull(at) == 0).alias("events_led"),
             F.count_if(is_first).alias("events_with_key"),
             F.count_if(is_first & (F.get("keys", at + 1) == key)).alias("events_repeating"),
             F.count(number).alias("int_entries"),
@@ -65,7 +67,9 @@ def audit_params(analytics: DataFrame) -> DataFrame:
             F.count_if(number.isNull() & text.isNull()).alias("blank_entries"),
         )
     )
-    return skew_join(keys, analytics.groupBy("event_name").count(), ["event_name"]).select(
+    keys = checkpointed(keys)
+    events = keys.groupBy("event_name").agg(F.sum("events_led").alias("count"))
+    return skew_join(keys.dropna(subset="param_key"), events, ["event_name"]).select(
         *("event_name", "param_key", "events_with_key", "events_repeating"),
         safe_ratio("events_with_key", "count").alias("coverage"),
         *("int_entries", "string_entries", "blank_entries"),

@@ -1,13 +1,21 @@
-"""CSV exports. Each is a folder of part files, written in parallel, whose names keep the row order."""
+"""CSV exports. Each is a folder of part files, written in parallel, which its ``_manifest`` lists in row order.
 
-from collections.abc import Iterator
+An export is written beside its target and then swapped in, so a run that fails leaves the previous one in place.
+Replaced exports are not deleted: they wait in ``_superseded`` for a retention job.
+"""
+
+import uuid
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from inkmeter.sources.schemas import SourceError
-from inkmeter.storage import exists
+from inkmeter.storage import exists, list_paths, make_folder, rename, write_text
+
+MANIFEST = "_manifest"
+SUPERSEDED = "_superseded"
 
 # UTF-8 with a header, quotes doubled, spaces kept, and an empty field for both null and empty text.
 _DIALECT = {
@@ -34,20 +42,44 @@ class ExportTargets:
         return ((target, path) for target, path in vars(self).items() if path)
 
 
-def _write(rows: DataFrame, path: str, compression: str) -> None:
+def write_csv(rows: DataFrame, path: str, compression: str) -> None:
+    """Write part files to a new folder."""
     # As text, a time shows a fraction only if it has one. No single CSV time pattern does that.
     times = {name: rows[name].cast("string") for name, kind in rows.dtypes if kind == "timestamp_ntz"}
-    rows.withColumns(times).write.options(**_DIALECT, compression=compression).mode("overwrite").csv(path)
+    rows.withColumns(times).write.options(**_DIALECT, compression=compression).csv(path)
+
+
+def part_names(spark: SparkSession, path: str) -> list[str]:
+    """The names of a folder's part files, in row order."""
+    names = [part.rpartition("/")[2] for part in list_paths(spark, f"{path}/part-*")]
+    return sorted(names, key=lambda name: (int(name.split("-")[1]), len(name), name))
+
+
+def _export(rows: DataFrame, path: str, compression: str) -> None:
+    spark, (parent, _, name) = rows.sparkSession, path.rstrip("/").rpartition("/")
+    parent, name = parent or ".", f"{name}-{uuid.uuid4().hex[:8]}"
+    draft, retired = f"{parent}/_draft-{name}", f"{parent}/{SUPERSEDED}/{name}"
+    write_csv(rows, draft, compression)
+    write_text(spark, f"{draft}/{MANIFEST}", "".join(f"{part}\n" for part in part_names(spark, draft)))
+    if replaces := exists(spark, path):
+        make_folder(spark, f"{parent}/{SUPERSEDED}")
+        rename(spark, path, retired)
+    try:
+        rename(spark, draft, path)
+    except BaseException:
+        if replaces and not exists(spark, path):
+            rename(spark, retired, path)
+        raise
 
 
 def sink_csv_snapshot(rows: DataFrame, path: str) -> None:
-    """Write plain CSV, replacing an earlier or unfinished export of the same name."""
-    _write(rows, path, "none")
+    """Write plain CSV in the place of any earlier export of the same name."""
+    _export(rows, path, "none")
 
 
 def sink_csv_gzip(rows: DataFrame, path: str) -> None:
-    """Write gzip CSV, replacing an earlier or unfinished export of the same name."""
-    _write(rows, path, "gzip")
+    """Write gzip CSV in the place of any earlier export of the same name."""
+    _export(rows, path, "gzip")
 
 
 def sink_fan_out(rows: DataFrame, targets: ExportTargets) -> None:
@@ -57,8 +89,17 @@ def sink_fan_out(rows: DataFrame, targets: ExportTargets) -> None:
         sink_csv_gzip(rows, path)
 
 
+def superseded_exports(spark: SparkSession, folder: str) -> list[str]:
+    """The exports in ``folder`` that later ones have replaced."""
+    return list_paths(spark, f"{folder}/{SUPERSEDED}/*")
+
+
+def read_csv_parts(spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:
+    return spark.read.options(**_DIALECT, multiLine="true", mode="FAILFAST").schema(schema).csv(list(paths))
+
+
 def read_csv_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a finished export back, plain or gzip."""
     if not exists(spark, f"{path}/_SUCCESS"):
         raise SourceError(f"there is no finished export at {path}")
-    return spark.read.options(**_DIALECT, multiLine="true", mode="FAILFAST").schema(schema).csv(path)
+    return read_csv_parts(spark, [path], schema)

@@ -1,15 +1,20 @@
-"""One document per site, saved as ``site=NAME/report.KIND`` in the folder of a period.
+"""One document per site, saved as ``site=FOLDER/report.KIND`` in the folder of a period.
 
-The kind, such as ``html`` or ``eml``, is both the file extension and the column that holds the text.
+``FOLDER`` is the site's :func:`~inkmeter.functions.text.site_folder`. The kind, such as ``html`` or ``eml``, is both
+the file extension and the column that holds the text.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from concurrent.futures import ThreadPoolExecutor
 
-from inkmeter.functions.text import folder_site, site_folder
+from pyspark.sql import DataFrame
+
+from inkmeter.functions.text import site_folder
 from inkmeter.keys import SITE
 from inkmeter.sources.tables import empty_table
 from inkmeter.storage import list_paths, rename
 
+RENAMES_AT_ONCE = 16
+
 
 def sink_report_documents(documents: DataFrame, folder: str, kind: str, keep_other_sites: bool = False) -> None:
     """Save each site's document as one UTF-8 file.
@@ -19,15 +24,19 @@ def sink_report_documents(documents: DataFrame, folder: str, kind: str, keep_oth
     spark = documents.sparkSession
     writer = documents.select(site_folder(SITE).alias("site"), kind).write.partitionBy("site").mode("overwrite")
     writer.option("partitionOverwriteMode", "dynamic" if keep_other_sites else "static").text(folder)
-    for part in list_paths(spark, f"{folder}/site=*/part-*"):
+
+    def give_fixed_name(part: str) -> None:
         rename(spark, part, f"{part.rpartition('/')[0]}/report.{kind}")
 
+    with ThreadPoolExecutor(RENAMES_AT_ONCE) as pool:
+        list(pool.map(give_fixed_name, list_paths(spark, f"{folder}/site=*/part-*")))
+
 
-def read_report_documents(spark: SparkSession, folder: str, kind: str) -> DataFrame:
-    """The site and text of every document saved for one period."""
-    schema, name = f"{kind} string, site string", f"report.{kind}"
+def read_report_documents(sites: DataFrame, folder: str, kind: str) -> DataFrame:
+    """The rows of ``sites`` that have a document saved for one period, with its text."""
+    spark, schema, name = sites.sparkSession, f"{kind} string, site string", f"report.{kind}"
     if list_paths(spark, f"{folder}/site=*/{name}"):
         documents = spark.read.schema(schema).text(folder, wholetext=True, pathGlobFilter=name)
     else:
         documents = empty_table(spark, schema)
-    return documents.select(folder_site("site").alias(SITE), kind)
+    return sites.withColumn("site", site_folder(SITE)).join(documents, "site").drop("site")

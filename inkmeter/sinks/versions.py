@@ -1,102 +1,145 @@
-"""Parquet tables that change by numbered versions, so that a stop never leaves half an update.
+"""Parquet tables that take upserts by appending, so that an update costs what it brings.
 
-Each update is one ordinary Spark write to a new ``version=N`` folder, and counts once Spark has marked
-that folder with ``_SUCCESS``. Numbering versions by load or micro-batch tells a restarted job what it has
-already applied. Nothing is deleted here: ``superseded`` lists what a retention job may expire.
+An update writes only its changed rows and tombstones, to a new folder. It counts once a small file in ``_commits``
+names the folders that make up each day, so a stop never leaves half of it and nothing old is ever listed. Readers
+keep the newest row of each key. Nothing is deleted here: :func:`superseded` lists what a retention job may expire.
 """
 
-from collections.abc import Collection
+import json
+import uuid
+from bisect import bisect_left
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from inkmeter.sinks.partitions import distinct_days, read_folders, write_partitions
-from inkmeter.storage import exists, finished_partitions, list_paths
+from inkmeter import storage
+from inkmeter.sinks.partitions import read_folders, write_partitions
 
+# A day with more folders than this has its newer ones merged.
+MAX_FOLDERS_PER_DAY = 8
 
-@dataclass(frozen=True)
-class VersionedTable:
-    """A table of which every version is a whole copy. Suits lookup tables and totals per site."""
-
-    spark: SparkSession
-    path: str
-    schema: StructType | str
+_BOOKKEEPING = StructType().add("_version", "integer").add("_removed", "boolean")
 
-    def versions(self) -> list[int]:
-        """The finished versions, oldest first."""
-        return _finished_versions(self.spark, self.path)
+# For each day, its folders and their sizes in bytes, oldest first.
+Folders = dict[str, dict[str, int]]
 
-    def has(self, version: int) -> bool:
-        return exists(self.spark, f"{self._folder(version)}/_SUCCESS")
 
-    def read(self) -> DataFrame:
-        return read_folders(self.spark, [self._folder(version) for version in self.versions()[-1:]], self.schema)
+def _last_commit(spark: SparkSession, path: str) -> dict:
+    """Commits are numbered from 1 without gaps, so a few probes find the last."""
 
-    def read_around(self, rows: DataFrame) -> DataFrame:
-        """The current rows that a write of ``rows`` would replace."""
-        return self.read()
+    def is_missing(version: int) -> bool:
+        return not storage.exists(spark, f"{path}/_commits/{version}.json")
 
-    def write(self, version: int, rows: DataFrame) -> None:
-        rows.write.mode("overwrite").parquet(self._new_folder(version))
+    bound = 1
+    while not is_missing(bound):
+        bound *= 2
+    version = bisect_left(range(1, bound), True, lo=bound // 2, key=is_missing)
+    if version == 0:
+        return {"version": 0, "mark": None, "days": {}}
+    return json.loads(storage.read_text(spark, f"{path}/_commits/{version}.json"))
 
-    def _folder(self, version: int) -> str:
-        return f"{self.path}/version={version}"
 
-    def _new_folder(self, version: int) -> str:
-        if any(finished >= version for finished in self.versions()):
-            raise ValueError(f"{self.path} already has version {version} or a later one")
-        return self._folder(version)
+def _worth_merging(sizes: dict[str, int]) -> dict[str, int]:
+    """The newest two folders, and each older one that is at most twice as large as all after it."""
+    names, first = list(sizes), len(sizes) - 2
+    while first and sizes[names[first - 1]] <= 2 * sum(sizes[name] for name in names[first:]):
+        first -= 1
+    return {name: sizes[name] for name in names[first:]}
 
 
 @dataclass(frozen=True)
-class DailyTable(VersionedTable):
-    """A table of which a version holds only the days that it changed, in ``for_day=DATE`` folders.
+class VersionedTable:
+    """A table with one row per non-null ``keys``; without keys, rows are only ever added.
 
-    ``day_column`` is the date, time or ``YYYY-MM-DD`` text that files a row under its day. A day's rows can
-    be replaced, but not all removed.
+    ``day_column`` is a date, time or ``YYYY-MM-DD`` text among the keys. It files each row under its day, so that a
+    read of some days opens no others. A table takes one writer at a time.
     """
 
-    day_column: str
-
-    def read(self, days: Collection[date] | None = None) -> DataFrame:
-        """The current rows of ``days``, or of all days. No other folder is opened."""
-        folders = _folders_by_day(self.spark, self.path)
-        current = [copies[-1] for day, copies in folders.items() if days is None or day in days]
-        return read_folders(self.spark, current, self.schema)
-
-    def write(self, version: int, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of the days that they fall on."""
-        filed = rows.withColumn("for_day", F.col(self.day_column).cast("date"))
-        write_partitions(filed, self._new_folder(version), ["for_day"], "overwrite")
-
-    def read_around(self, rows: DataFrame) -> DataFrame:
-        """The current rows of the days that ``rows`` fall on."""
-        return self.read(distinct_days(rows, F.col(self.day_column).cast("date")) if self.versions() else [])
-
-
-def _finished_versions(spark: SparkSession, path: str) -> list[int]:
-    return sorted(map(int, finished_partitions(spark, path, "version")))
-
-
-def _folders_by_day(spark: SparkSession, path: str) -> dict[date, list[str]]:
-    """Each day's finished folders, oldest first."""
-    finished = set(_finished_versions(spark, path))
-    found = []
-    for folder in list_paths(spark, f"{path}/version=*/for_day=*"):
-        version, day = (name.partition("=")[2] for name in folder.split("/")[-2:])
-        if int(version) in finished:
-            found.append((date.fromisoformat(day), int(version), folder))
-    folders: dict[date, list[str]] = {}
-    for day, _, folder in sorted(found):
-        folders.setdefault(day, []).append(folder)
-    return folders
+    spark: SparkSession
+    path: str
+    schema: StructType
+    keys: Sequence[str] = ()
+    day_column: str | None = None
+
+    def mark(self) -> int | str | None:
+        """What the last update said about its progress, such as a batch number; ``None`` before the first."""
+        return _last_commit(self.spark, self.path)["mark"]
+
+    def read(
+        self, days: Collection[date] | None = None, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
+        """The current rows of ``days``, or of all. ``narrow`` selects keys before any row is shuffled."""
+        folders: Folders = _last_commit(self.spark, self.path)["days"]
+        if days is not None:
+            folders = {day: folders[day] for day in map(str, days) if day in folders}
+        return self._newest(folders, narrow).where(~F.col("_removed")).select(self.schema.names)
+
+    def update(self, rows: DataFrame, mark: int | str, removed: DataFrame | None = None) -> None:
+        """Insert or replace ``rows``, and drop the keys of ``removed``, which must be other keys."""
+        commit = _last_commit(self.spark, self.path)
+        changes = rows.select(*self.schema.names, F.lit(False).alias("_removed"))
+        if removed is not None:
+            tombstones = removed.select(*self.keys, F.lit(True).alias("_removed"))
+            changes = changes.unionByName(tombstones, allowMissingColumns=True)
+        commit = self._commit({**commit, "mark": mark}, changes, replaced={})
+        days = commit["days"]
+        if crowded := {day: _worth_merging(sizes) for day, sizes in days.items() if len(sizes) > MAX_FOLDERS_PER_DAY}:
+            self._commit(commit, self._newest(crowded), replaced=crowded)
+
+    def restate(
+        self, stored: DataFrame, wanted: DataFrame, mark: int | str, stage: storage.Stage = storage.scratch_table
+    ) -> None:
+        """Turn some ``stored`` rows of this table into the ``wanted`` ones, writing only the differences."""
+        old, new = (rows.select(*self.keys, F.struct(self.schema.names)) for rows in (stored, wanted))
+        paired = old.toDF(*self.keys, "old").join(new.toDF(*self.keys, "new"), list(self.keys), "full")
+        differences = stage(paired.where(~F.col("old").eqNullSafe(F.col("new"))).drop("old"), "differences")
+        self.update(differences.dropna(subset="new").select("new.*"), mark, differences.where(F.isnull("new")))
+
+    def rewrite_days(self, days: Collection[date], rows: DataFrame, mark: int | str) -> None:
+        """Make ``rows`` all that ``days`` hold. The earlier folders of those days are then superseded."""
+        commit = _last_commit(self.spark, self.path)
+        replaced = {day: commit["days"].get(day, {}) for day in map(str, days)}
+        self._commit({**commit, "mark": mark}, rows.select(*self.schema.names, F.lit(False).alias("_removed")), replaced)
+
+    def _newest(self, folders: Folders, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        def rows_of_days(layered: bool) -> DataFrame:
+            days = [sizes for sizes in folders.values() if layered == bool(self.keys and len(sizes) > 1)]
+            paths = [f"{self.path}/{name}" for sizes in days for name in sizes]
+            return narrow(read_folders(self.spark, paths, StructType([*self.schema.toNullable(), *_BOOKKEEPING])))
+
+        if not self.keys or all(len(sizes) == 1 for sizes in folders.values()):
+            return rows_of_days(layered=False)
+        age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("_version")))
+        resolved = rows_of_days(layered=True).withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
+        return rows_of_days(layered=False).unionByName(resolved)
+
+    def _commit(self, last: dict, rows: DataFrame, replaced: Folders) -> dict:
+        version = last["version"] + 1
+        folder = f"version={version}-{uuid.uuid4().hex[:8]}"
+        day = F.col(self.day_column).cast("date") if self.day_column else F.lit("all")
+        filed = rows.withColumns({"_version": F.lit(version), "for_day": day})
+        write_partitions(filed, f"{self.path}/{folder}", ["for_day"], "error")
+
+        days: Folders = {
+            day: {name: size for name, size in sizes.items() if name not in replaced.get(day, ())}
+            for day, sizes in last["days"].items()
+        }
+        for path in storage.list_paths(self.spark, f"{self.path}/{folder}/for_day=*"):
+            day = path.rpartition("=")[2]
+            days.setdefault(day, {})[f"{folder}/for_day={day}"] = storage.size_of(self.spark, path)
+        commit = {**last, "version": version, "days": {day: sizes for day, sizes in days.items() if sizes}}
+        storage.write_text(self.spark, f"{self.path}/_commits/{version}.json", json.dumps(commit))
+        return commit
 
 
 def superseded(spark: SparkSession, path: str) -> list[str]:
-    """The folders of either kind of table that no new reader will open."""
-    replaced_days = [folder for copies in _folders_by_day(spark, path).values() for folder in copies[:-1]]
-    earlier = [f"{path}/version={version}" for version in _finished_versions(spark, path)[:-1]]
-    return replaced_days + [folder for folder in earlier if not list_paths(spark, f"{folder}/for_day=*")]
+    """The folders of a table that no new reader will open: merged or replaced ones, and those of stopped updates."""
+    commit = _last_commit(spark, path)
+    current = {name for sizes in commit["days"].values() for name in sizes}
+    found = ("/".join(folder.split("/")[-2:]) for folder in storage.list_paths(spark, f"{path}/version=*/for_day=*"))
+    settled = (name for name in found if int(name.removeprefix("version=").partition("-")[0]) <= commit["version"])
+    return [f"{path}/{name}" for name in settled if name not in current]

@@ -1,9 +1,13 @@
-"""Analytics events stored as one shard per site and day: ``site=NAME/table_suffix=YYYYMMDD``."""
+"""Analytics events stored as one shard per site and day: ``site=FOLDER/table_suffix=YYYYMMDD``.
+
+``FOLDER`` is the site's :func:`~inkmeter.functions.text.site_folder`, and its exact name is in the rows. A folder of
+shards can therefore also stand in a data folder as ``analytics_events.parquet``.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inkmeter.functions.text import folder_site, site_folder
+from inkmeter.functions.text import site_folder
 from inkmeter.keys import SITE
 from inkmeter.periods import DateRange, shard_suffix
 from inkmeter.sinks.partitions import replace_partitions
@@ -12,33 +16,23 @@ from inkmeter.sources.tables import empty_table
 from inkmeter.storage import exists, list_paths
 
 _FOLDERS = {"site": "string", "table_suffix": "string"}
-_CONTENT = {name: kind for name, kind in ANALYTICS_EVENTS.items() if name not in (SITE, "event_date")}
 
 
 def write_date_shards(analytics: DataFrame, folder: str) -> None:
     """Write the shards that ``analytics`` has rows for. All other shards stay as they are."""
-    rows = conform(analytics, ANALYTICS_EVENTS).select(
-        *_CONTENT,
-        site_folder(SITE).alias("site"),
-        F.date_format("event_date", "yyyyMMdd").alias("table_suffix"),
-    )
-    replace_partitions(rows, folder, list(_FOLDERS))
+    shard = {"site": site_folder(SITE), "table_suffix": F.date_format("event_date", "yyyyMMdd")}
+    replace_partitions(conform(analytics, ANALYTICS_EVENTS).withColumns(shard), folder, list(_FOLDERS))
 
 
 def scan_date_shards(spark: SparkSession, folder: str, days: DateRange) -> DataFrame:
-    """Read the shards of ``days``, tagging rows with their shard's site, date and ``table_suffix``.
+    """Read the shards of ``days``, each row with its shard's site, date and ``table_suffix``.
 
     Shards outside the range are not even listed, and a day without a shard is no error.
     """
     if not exists(spark, folder):
         raise SourceError(f"no shards were found at {folder}")
-    schema = ddl({**_CONTENT, **_FOLDERS})
+    schema = ddl({**ANALYTICS_EVENTS, **_FOLDERS})
     in_range = f"{folder}/site=*/table_suffix={{{','.join(map(shard_suffix, days.days()))}}}"
     if found := list_paths(spark, in_range):
-        shards = spark.read.schema(schema).option("basePath", folder).parquet(*found)
-    else:
-        shards = empty_table(spark, schema)
-    suffix = F.col("table_suffix")
-    day = F.make_date(*(suffix.substr(start, length).cast("int") for start, length in ((1, 4), (5, 2), (7, 2))))
-    tagged = shards.withColumns({SITE: folder_site("site"), "event_date": day})
-    return tagged.select(*ANALYTICS_EVENTS, "table_suffix")
+        return spark.read.schema(schema).option("basePath", folder).parquet(*found).drop("site")
+    return empty_table(spark, schema).drop("site")

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from inkmeter.functions.dates import on_days, utc_day, within
 from inkmeter.keys import SITE
 from inkmeter.operators.filters import filter_sites
-from inkmeter.periods import DateRange
+from inkmeter.periods import DateRange, shard_suffix
 from inkmeter.sources.schemas import TABLES, SourceError, conform
 from inkmeter.storage import modified_at
 
@@ -82,8 +82,14 @@ class Tables:
         return self.declared("client_events", events).where(within("received_at", start, end))
 
     def analytics_events(self, days: DateRange | None = None) -> DataFrame:
-        analytics = self.declared("analytics_events")
-        return analytics if days is None else analytics.where(on_days("event_date", days))
+        """The outside tracker's events of ``days``, or all. A folder of daily shards skips the other days."""
+        analytics = self.stored("analytics_events")
+        if days is None:
+            return self.declared("analytics_events", analytics)
+        if "table_suffix" in analytics.columns:
+            suffix = F.col("table_suffix").cast("string")
+            analytics = analytics.where(suffix.between(shard_suffix(days.start), shard_suffix(days.last)))
+        return self.declared("analytics_events", analytics).where(on_days("event_date", days))
 
     def post_metadata(self) -> DataFrame:
         """One row per site and post."""

@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +11,9 @@ from inkmeter.session import runs_on_one_machine
 
 CHECKPOINT_OPTION = "spark.checkpoint.dir"
 
+# Computes rows once into shared storage, under a label, and reads them back.
+Stage = Callable[[DataFrame, str], DataFrame]
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -31,18 +36,55 @@ def modified_at(spark: SparkSession, path: str) -> int | None:
     return file_system.getFileStatus(location).getModificationTime() if file_system.exists(location) else None
 
 
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files in a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def list_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, in name order."""
     file_system, location = _locate(spark, pattern)
     return [status.getPath().toString() for status in file_system.globStatus(location) or []]
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Make an empty marker file, unless it is there already."""
     file_system, location = _locate(spark, path)
     file_system.createNewFile(location)
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str, replace: bool = False) -> None:
+    """Write a small file that appears whole or not at all. Without ``replace``, an existing one is an error."""
+    folder, _, name = path.rpartition("/")
+    file_system, draft = _locate(spark, f"{folder}/.{name}-{uuid.uuid4().hex}")
+    with closing(file_system.create(draft)) as stream:
+        stream.write(text.encode())
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE if replace else hadoop.Options.Rename.NONE
+    context = hadoop.FileContext.getFileContext(file_system.getUri(), spark._jsc.hadoopConfiguration())
+    context.rename(draft, hadoop.Path(path), options)
+
+
+def discard(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this same run has made."""
+    file_system, location = _locate(spark, path)
+    if not file_system.delete(location, True):
+        raise OSError(f"could not delete {path}")
+
+
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
     file_system, location = _locate(spark, path)
     if not file_system.rename(location, _locate(spark, new_path)[1]):

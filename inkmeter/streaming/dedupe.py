@@ -2,43 +2,40 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inkmeter.functions.dates import utc_day
-from inkmeter.operators.joins import key_digests, split_by_digest
+from inkmeter.operators.joins import narrowing_to
 from inkmeter.settings import DEFAULTS, Settings
-from inkmeter.sinks.partitions import distinct_days, read_days, stored_days, write_partitions
-from inkmeter.sources.schemas import EVENT_FIELDS, ddl
+from inkmeter.sinks.partitions import distinct_days
+from inkmeter.sources.schemas import EVENT_FIELDS
 from inkmeter.streaming.runner import StreamJob
 
 
-def _without(events: DataFrame, known: DataFrame) -> DataFrame:
-    same_event = [F.col(f"events.{name}").eqNullSafe(F.col(f"known.{name}")) for name in EVENT_FIELDS]
-    return events.alias("events").join(known.alias("known"), same_event, "left_anti")
+def event_digest() -> Column:
+    """The SHA-256 of an event's fields as a JSON list, which tells null from empty. Adding 0 turns -0.0 into 0.0."""
+    fields = [F.col(name) + 0.0 if kind == "double" else F.col(name) for name, kind in EVENT_FIELDS.items()]
+    return F.unhex(F.sha2(F.to_json(F.array(*(field.cast("string") for field in fields))), 256))
 
 
 def keep_distinct_events(job: StreamJob, events: DataFrame) -> DataFrame:
     """Append each event that is new to a table laid out by event date, and return that table.
 
-    A repeat can come at any time, so streaming state would have to hold every event for ever. The table
-    does that already, and a repeat falls on the same day as its original, so each batch is checked against
-    the stored days that it touches: first by hash, so that they need no shuffle, and then exactly. A replayed
-    batch finds its own rows there and adds nothing.
+    A repeat can come at any time, so streaming state would have to hold every event for ever. The table does
+    that already, with a digest beside each event. A repeat falls on the same day as its original, so a batch
+    reads only the digest column, and only of the days that it touches.
     """
+    events = events.select(*EVENT_FIELDS, event_digest().alias("digest"))
+    table = job.table(events.schema, day_column="timestamp")
 
     def append_new(batch: DataFrame, number: int) -> None:
-        new = job.stage(batch.distinct(), "arrived")
-        days = list(stored_days(job.spark, job.table_dir, "event_date").keys() & distinct_days(new, utc_day()))
-        if days:
-            suspects = job.stage(key_digests(new.where(utc_day().isin(days)), new.columns), "suspects")
-            stored = read_days(job.spark, job.table_dir, "event_date", new.schema, days)
-            lookalikes, _ = split_by_digest(stored, new.columns, suspects)
-            new = _without(new, job.stage(lookalikes, "lookalikes"))
-        write_partitions(new.withColumn("event_date", utc_day()), job.table_dir, ["event_date"], "append")
-
-    job.run(events.select(*EVENT_FIELDS), append_new)
-    return read_days(job.spark, job.table_dir, "event_date", ddl(EVENT_FIELDS))
+        arrived = job.stage(batch.distinct(), "arrived")
+        known = table.read(distinct_days(arrived, utc_day()), narrowing_to(arrived, ["digest"], job.stage))
+        table.update(arrived.join(job.stage(known.select("digest"), "known"), "digest", "left_anti"), number)
+
+    job.run_into(table, events, append_new)
+    return job.result(table).drop("digest")
 
 
 def stream_event_dedupe(

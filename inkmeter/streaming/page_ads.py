@@ -1,7 +1,8 @@
 """Match page loads with the ads that follow them.
 
-Spark's outer stream-stream join needs a watermark. Here either side may come weeks late, so both are kept
-in a compact log by day, and each batch restates the loads of the page views that it touches.
+Spark's outer stream-stream join needs a watermark. Here either side may come weeks late, so the stored table has
+a row for every moment of a page view, with what happened then and, for a load, its match. A batch matches the
+page views that it touches again, and writes only the rows that come out differently.
 """
 
 from datetime import timedelta
@@ -11,14 +12,13 @@ from pyspark.sql import functions as F
 
 from inkmeter.functions.dates import days_spanned, duration, utc_day
 from inkmeter.functions.events import has_text, is_ad_impression, is_human, is_page_impression, total_ad_revenue
-from inkmeter.functions.numbers import join_money, split_money
+from inkmeter.functions.numbers import join_money, money_sum, split_money
 from inkmeter.keys import PAGE_VIEW
-from inkmeter.operators.joins import key_digests, split_by_digest
+from inkmeter.operators.joins import narrowing_to
 from inkmeter.operators.ordered import with_look_ahead
 from inkmeter.periods import DAY
 from inkmeter.settings import DEFAULTS, Settings
-from inkmeter.sinks.partitions import distinct_days, read_days, replace_partitions
-from inkmeter.sinks.versions import DailyTable
+from inkmeter.sinks.partitions import distinct_days
 from inkmeter.streaming.runner import StreamJob
 
 AD_WINDOW = timedelta(minutes=10)
@@ -34,43 +34,44 @@ def page_moments(events: DataFrame) -> DataFrame:
     )
 
 
-def match_loads(moments: DataFrame, window: timedelta) -> DataFrame:
-    """Each distinct load among ``moments``, with the ads from then until ``window`` later."""
+def with_matches(moments: DataFrame, window: timedelta) -> DataFrame:
+    """Add to each load, as the struct ``match``, the ads from then until ``window`` later."""
     units, rest = split_money(F.col("earned"))
     sums = {"ad_impressions": F.col("ads"), "units": units, "rest": rest}
     matched = with_look_ahead(moments, PAGE_VIEW, "timestamp", window, sums, {"first_ad_at": F.col("ads") > 0})
-    loads = matched.where("loaded").select(
-        *PAGE_VIEW,
-        F.col("timestamp").alias("loaded_at"),
-        "ad_impressions",
-        join_money(F.col("units"), F.col("rest")).alias("revenue"),
-        "first_ad_at",
-    )
-    return loads.distinct()
+    match = F.struct("ad_impressions", join_money(F.col("units"), F.col("rest")).alias("revenue"), "first_ad_at")
+    return matched.select(*moments.columns, F.when(F.col("loaded"), match).alias("match"))
 
 
-def keep_page_ad_matches(job: StreamJob, events: DataFrame, window: timedelta = AD_WINDOW) -> DailyTable:
-    """Keep a table of page loads, with or without ads, current."""
+def keep_page_ad_matches(job: StreamJob, events: DataFrame, window: timedelta = AD_WINDOW) -> DataFrame:
+    """Keep a table of page loads, with or without ads, current, and return those loads."""
     relevant = events.where(is_human() & has_text("page_view_id") & (is_page_impression() | is_ad_impression()))
     relevant = relevant.select(*MOMENT, "type", "revenue")
-    table = DailyTable(job.spark, job.table_dir, match_loads(page_moments(relevant), window).schema, "loaded_at")
-    log_dir = f"{job.output_dir}/moments"
+    table = job.table(with_matches(page_moments(relevant), window).schema, MOMENT, "timestamp")
 
-    def merge(batch: DataFrame, version: int) -> DataFrame:
+    def merge(batch: DataFrame, number: int) -> None:
         arrived = job.stage(page_moments(batch), "arrived")
-        replace_partitions(arrived.withColumns({"day": utc_day(), "batch": F.lit(version)}), log_dir, ["day", "batch"])
-
         # An ad just after midnight can belong to a load of the day before, which needs the ads of both days.
         moment = F.col("timestamp")
         load_days = distinct_days(arrived, F.explode(days_spanned(moment - duration(window), moment)))
         ad_days = {day + ahead * DAY for day in load_days for ahead in range(window.days + 2)}
-        touched = job.stage(key_digests(arrived, PAGE_VIEW), "touched")
-        logged, _ = split_by_digest(read_days(job.spark, log_dir, "day", arrived.schema, ad_days), PAGE_VIEW, touched)
-        _, untouched = split_by_digest(table.read(load_days), PAGE_VIEW, touched)
-        return match_loads(logged, window).where(utc_day("loaded_at").isin(load_days)).unionByName(untouched)
+        moments = (
+            table.read(ad_days, narrowing_to(arrived, PAGE_VIEW, job.stage))
+            .unionByName(arrived.withColumn("is_new", F.lit(True)), allowMissingColumns=True)
+            .groupBy(*MOMENT)
+            .agg(
+                F.bool_or("loaded").alias("loaded"),
+                F.sum("ads").alias("ads"),
+                money_sum("earned").alias("earned"),
+                F.bool_or("is_new").alias("is_new"),
+                F.max("match").alias("stored_match"),
+            )
+        )
+        differs = F.col("is_new") | (utc_day().isin(load_days) & ~F.col("match").eqNullSafe(F.col("stored_match")))
+        table.update(with_matches(moments, window).where(differs), number)
 
     job.run_into(table, relevant, merge)
-    return table
+    return job.result(table).where("loaded").select(*PAGE_VIEW, F.col("timestamp").alias("loaded_at"), "match.*")
 
 
 def stream_page_ad_match(
@@ -82,4 +83,4 @@ def stream_page_ad_match(
 ) -> DataFrame:
     """Keep every page load matched with the ad impressions of its next ten minutes."""
     job = StreamJob.open(spark, data_dir, settings, output_dir, every)
-    return keep_page_ad_matches(job, job.read("client_events")).read()
+    return keep_page_ad_matches(job, job.read("client_events"))

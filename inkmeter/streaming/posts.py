@@ -19,10 +19,10 @@ def stream_post_metadata(
 ) -> DataFrame:
     """Merge revisions into the post lookup table as they arrive, repeated and out of order."""
     job = StreamJob.open(spark, data_dir, settings, output_dir, every)
-    lookup = open_lookup(job.tables, job.table_dir)
+    lookup = open_lookup(job.tables, f"{job.output_dir}/table")
 
-    def merge(batch: DataFrame, version: int) -> DataFrame:
-        return merge_revisions(lookup, job.stage(batch, "revisions"))
+    def merge(batch: DataFrame, number: int) -> None:
+        merge_revisions(lookup, job.stage(batch, "revisions"), number, job.stage)
 
     job.run_into(lookup, job.read("post_revisions"), merge)
-    return live_posts(lookup.read())
+    return live_posts(job.result(lookup))

@@ -1,16 +1,17 @@
 """What all streaming jobs share: the file source, the checkpoint and exactly-once updates."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from inkmeter.operators.filters import filter_sites
 from inkmeter.session import runs_on_one_machine, session_options
 from inkmeter.settings import Settings
-from inkmeter.sinks.versions import DailyTable, VersionedTable
+from inkmeter.sinks.versions import VersionedTable
 from inkmeter.sources.tables import Tables
 from inkmeter.storage import exists, is_folder, scratch_dir
 
@@ -30,31 +31,33 @@ STATE_OPTIONS = {
 
 @dataclass(frozen=True)
 class StreamJob:
-    """One streaming job. Everything that it needs for a restart is kept in ``output_dir``."""
+    """One streaming job. Everything that it needs for a restart is kept in ``output_dir``.
+
+    A stream sees each file once, so it takes in all sites. ``sites`` narrows only what the job returns.
+    """
 
     tables: Tables
     output_dir: str
     every: timedelta | None = None
+    sites: Sequence[str] | None = None
 
     @classmethod
     def open(
         cls, spark: SparkSession, data_dir: str, settings: Settings, output_dir: str | None, every: timedelta | None
     ) -> "StreamJob":
-        return cls(Tables(spark, data_dir, settings.sites), output_dir or scratch_dir(spark, "stream"), every)
+        return cls(Tables(spark, data_dir), output_dir or scratch_dir(spark, "stream"), every, settings.sites)
 
     @property
     def spark(self) -> SparkSession:
         return self.tables.spark
 
-    @property
-    def table_dir(self) -> str:
-        return f"{self.output_dir}/table"
+    def table(
+        self, schema: StructType, keys: Sequence[str] = (), day_column: str | None = None, name: str = "table"
+    ) -> VersionedTable:
+        return VersionedTable(self.spark, f"{self.output_dir}/{name}", schema, keys, day_column)
 
-    def table(self, schema: StructType, day_column: str | None = None) -> VersionedTable:
-        """The job's stored table: laid out by ``day_column``, or else copied whole by each batch."""
-        if day_column:
-            return DailyTable(self.spark, self.table_dir, schema, day_column)
-        return VersionedTable(self.spark, self.table_dir, schema)
+    def result(self, table: VersionedTable) -> DataFrame:
+        return filter_sites(table.read(), self.sites)
 
     def read(self, name: str) -> DataFrame:
         """A table as a stream of its files, in its declared schema.
@@ -102,17 +105,17 @@ class StreamJob:
         finally:
             query.stop()
 
-    def run_into(self, table: VersionedTable, stream: DataFrame, merge: Callable[[DataFrame, int], DataFrame]) -> None:
-        """Store what ``merge`` makes of each batch as one version of ``table``, exactly once."""
-        if any(table.versions()) and not exists(self.spark, f"{self.output_dir}/checkpoint"):
+    def run_into(self, table: VersionedTable, stream: DataFrame, merge: Callable[[DataFrame, int], None]) -> None:
+        """Merge each batch exactly once. ``merge`` must end with an update of ``table``, marked with the batch number."""
+        if table.mark() and not exists(self.spark, f"{self.output_dir}/checkpoint"):
             raise RuntimeError(f"{table.path} has been updated before, but its stream checkpoint is gone")
 
-        def apply(batch: DataFrame, version: int) -> None:
-            if table.has(version):
+        def apply(batch: DataFrame, number: int) -> None:
+            if number <= (table.mark() or 0):
                 # The table has this batch, but Spark's own state still has to pass through it.
                 batch.write.format("noop").mode("append").save()
             else:
-                table.write(version, merge(batch, version))
+                merge(batch, number)
 
         self.run(stream, apply)
 

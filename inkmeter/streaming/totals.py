@@ -1,55 +1,79 @@
 """Live ROI, traffic and engagement totals, with distinct counts that stay exact across batches."""
 
 from collections.abc import Callable, Sequence
-from datetime import timedelta
+from dataclasses import dataclass
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inkmeter.functions.dates import format_event_day, week_start
+from inkmeter.functions.dates import on_days, utc_day, week_start
+from inkmeter.operators.filters import filter_trailing_days
+from inkmeter.operators.joins import narrowing_to
 from inkmeter.operators.measures import MEMBER, Measures
+from inkmeter.periods import DAY, DateRange, utc_midnight
 from inkmeter.plans.engagement.sessions import SITE_WEEK
 from inkmeter.plans.engagement.summary import engagement_measures, flatten_params
-from inkmeter.plans.roi.table import ROI_KEY, RoiRules, roi_measures
+from inkmeter.plans.roi.table import POST_DAY, ROI_KEY, RoiRules, human_post_events, measure_post_days, roi_measures
 from inkmeter.plans.traffic.daily import SITE_DAY, traffic_measures, with_pages_per_session, with_session_day
 from inkmeter.settings import DEFAULTS, Settings
+from inkmeter.sinks.partitions import distinct_days
 from inkmeter.sinks.versions import VersionedTable
+from inkmeter.storage import exists, read_text, write_text
 from inkmeter.streaming.runner import StreamJob
 
 
-def keep_totals(
-    job: StreamJob,
-    rows: DataFrame,
-    keys: Sequence[str],
-    measures: Measures,
-    finish: Callable[[DataFrame], DataFrame],
-    day_column: str | None = None,
-) -> VersionedTable:
-    """Keep a table of ``finish(measures per keys)`` current. Name a ``day_column`` if the table is large.
+@dataclass(frozen=True)
+class LiveTotals:
+    """The ``measures`` of a stream of ``rows`` per ``keys``, stored as ``name``. A large table needs a ``day_column``.
 
     Spark's state holds one small row per key and id, never a set per key, so a popular key is spread over
     all partitions and repeats are combined before the shuffle. Within a stream, ``current_timestamp`` is
     the batch's own recorded time; an id is therefore new if its first and last batch are the same.
     """
-    schema = finish(rows.groupBy(*keys).agg(*measures.aggregates())).schema
-    table = job.table(schema, day_column)
-    members = (
-        measures.stack_members(rows.withColumn("batch_time", F.current_timestamp()))
-        .groupBy(*keys, *MEMBER)
-        .agg(*measures.additive(), (F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-    )
-
-    def merge(updated_members: DataFrame, version: int) -> DataFrame:
-        changed = job.stage(updated_members.groupBy(*keys).agg(*measures.from_members(F.col("is_new"))), "changed")
-        stored = table.read_around(changed)
-        counted = stored.select(*keys, F.struct(*measures.distinct).alias("before"))
-        totals = changed.join(counted, list(keys), "left").withColumns(
-            {name: F.col(name) + F.zeroifnull(F.col("before")[name]) for name in measures.distinct}
+
+    job: StreamJob
+    rows: DataFrame
+    keys: Sequence[str]
+    measures: Measures
+    day_column: str | None = None
+    name: str = "table"
+
+    @property
+    def table(self) -> VersionedTable:
+        schema = self.rows.groupBy(*self.keys).agg(*self.measures.aggregates()).schema
+        return self.job.table(schema, self.keys, self.day_column, self.name)
+
+    def run(self, on_change: Callable[[DataFrame], None] | None = None) -> DataFrame:
+        """Apply all batches and return the totals. ``on_change`` gets each batch's new totals, at least once."""
+        job, keys, measures, table = self.job, list(self.keys), self.measures, self.table
+        members = (
+            measures.stack_members(self.rows.withColumn("batch_time", F.current_timestamp()))
+            .groupBy(*keys, *MEMBER)
+            .agg(*measures.additive(), (F.min("batch_time") == F.max("batch_time")).alias("is_new"))
         )
-        return finish(totals.drop("before")).unionByName(stored.join(changed, list(keys), "left_anti"))
 
-    job.run_into(table, members, merge)
-    return table
+        def merge(updated_members: DataFrame, number: int) -> None:
+            changed = job.stage(updated_members.groupBy(*keys).agg(*measures.from_members(F.col("is_new"))), "changed")
+            days = distinct_days(changed, self.day_column) if self.day_column else None
+            stored = table.read(days, narrowing_to(changed, keys, job.stage))
+            totals = changed.join(stored.select(*keys, F.struct(*measures.distinct).alias("before")), keys, "left")
+            totals = totals.withColumns({n: F.col(n) + F.zeroifnull(F.col("before")[n]) for n in measures.distinct})
+            if on_change:
+                on_change(totals := job.stage(totals.drop("before"), "totals"))
+            table.update(totals, number)
+
+        job.run_into(table, members, merge)
+        return job.result(table)
+
+
+def _unsure_days(job: StreamJob, span_start: datetime) -> DateRange:
+    """The first days of the span, whose stored totals do not fit it because other runs began their span elsewhere."""
+    path = f"{job.output_dir}/span-starts"
+    known = read_text(job.spark, path).split() if exists(job.spark, path) else []
+    starts = {span_start, *map(datetime.fromisoformat, known)}
+    write_text(job.spark, path, f"{min(starts).isoformat()} {max(starts).isoformat()}", replace=True)
+    return DateRange(span_start.date(), span_start.date() if len(starts) == 1 else max(starts).date() + DAY)
 
 
 def stream_content_roi(
@@ -59,15 +83,34 @@ def stream_content_roi(
     output_dir: str | None = None,
     every: timedelta | None = None,
 ) -> DataFrame:
-    """Keep the ROI table current as events arrive. Posts, sites and the start of the span stay fixed."""
+    """Keep the ROI table current as events arrive.
+
+    Plain totals are stored for all sites and posts, apart from the published table. Every start publishes them
+    anew under its own metadata, sites and span. Once the span has moved, its partial first day is counted from
+    the source, since totals per day cannot be cut at another hour.
+    """
     job = StreamJob.open(spark, data_dir, settings, output_dir, every)
-    rules = RoiRules.read(job.tables, settings)
-    events = rules.in_span(job.read("client_events")).withColumn("dt_event", format_event_day())
+    rules, unsure = RoiRules.read(job.tables, settings), _unsure_days(job, settings.roi_start)
+    events = filter_trailing_days(human_post_events(job.read("client_events")), settings.run_time, settings.roi_days)
+    totals = LiveTotals(job, events.withColumn("day", utc_day()), POST_DAY, roi_measures(), "day", "totals")
+    published = job.table(rules.describe(totals.table.read(days=[])).schema, ROI_KEY, "dt_event")
+
+    def roi_rows(measured: DataFrame, recount: bool) -> DataFrame:
+        measured = measured.where(F.col("day") >= unsure.end)
+        if recount:
+            first_days = job.tables.client_events(settings.roi_start, utc_midnight(unsure.end))
+            measured = measured.unionByName(measure_post_days(rules.countable(first_days)))
+        return rules.describe(rules.on_roi_sites(measured))
 
-    def describe(totals: DataFrame) -> DataFrame:
-        return rules.describe(totals.withColumnRenamed("dt_event", "day"))
+    def publish(changed: DataFrame) -> None:
+        recount = bool(unsure.days()) and not changed.where(on_days("day", unsure)).isEmpty()
+        published.update(roi_rows(changed, recount), settings.run_time.isoformat())
 
-    return keep_totals(job, events, ROI_KEY, roi_measures(), describe, day_column="dt_event").read()
+    if published.mark() is not None:
+        wanted = roi_rows(totals.table.read(), recount=bool(unsure.days()))
+        published.restate(job.result(published), wanted, settings.run_time.isoformat())
+    totals.run(publish)
+    return job.result(published)
 
 
 def stream_daily_traffic(
@@ -80,7 +123,7 @@ def stream_daily_traffic(
     """Keep page views and exact sessions per site and local day current."""
     job = StreamJob.open(spark, data_dir, settings, output_dir, every)
     events = with_session_day(job.read("client_events"), settings.clock)
-    return keep_totals(job, events, SITE_DAY, traffic_measures(), with_pages_per_session).read()
+    return with_pages_per_session(LiveTotals(job, events, SITE_DAY, traffic_measures()).run())
 
 
 def stream_weekly_engagement(
@@ -93,8 +136,5 @@ def stream_weekly_engagement(
     """Keep each site's week-to-date engagement totals current as analytics events land."""
     job = StreamJob.open(spark, data_dir, settings, output_dir, every)
     analytics = flatten_params(job.read("analytics_events")).withColumn("week_start", week_start("event_date"))
-
-    def arrange(totals: DataFrame) -> DataFrame:
-        return totals.select(*SITE_WEEK, "pageviews", "total_sessions", "engaged_msec", "engaged_users")
-
-    return keep_totals(job, analytics, SITE_WEEK, engagement_measures(), arrange).read()
+    totals = LiveTotals(job, analytics, SITE_WEEK, engagement_measures()).run()
+    return totals.select(*SITE_WEEK, "pageviews", "total_sessions", "engaged_msec", "engaged_users")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from inkmeter.functions.events import is_article_view
 from inkmeter.keys import POST, SITE
+from inkmeter.operators.joins import narrowing_to
 from inkmeter.operators.ordered import top_per_group
 from inkmeter.settings import DEFAULTS, Settings
 from inkmeter.sinks.versions import VersionedTable
@@ -33,12 +34,13 @@ def keep_trending(
         .agg(F.count("*").alias("page_views"))
         .select(*POST, F.col("window.start").alias("window_start"), "page_views")
     )
-    table = job.table(leaders(views).schema)
+    table = job.table(leaders(views).schema, [*SITE_WINDOW, "position"])
 
-    def merge(updated: DataFrame, version: int) -> DataFrame:
+    def merge(updated: DataFrame, number: int) -> None:
         challengers = job.stage(leaders(updated), "challengers")
-        contest = challengers.unionByName(table.read())
-        return leaders(contest.groupBy(*SITE_WINDOW, "wp_post_id").agg(F.max("page_views").alias("page_views")))
+        contest = challengers.unionByName(table.read(narrow=narrowing_to(challengers, SITE_WINDOW, job.stage)))
+        latest = contest.groupBy(*SITE_WINDOW, "wp_post_id").agg(F.max("page_views").alias("page_views"))
+        table.update(leaders(latest), number)
 
     job.run_into(table, views, merge)
     return table
@@ -53,4 +55,4 @@ def stream_trending_articles(
 ) -> DataFrame:
     """Keep each site's top three articles over six hours, moving on hourly."""
     job = StreamJob.open(spark, data_dir, settings, output_dir, every)
-    return keep_trending(job, job.read("client_events")).read()
+    return job.result(keep_trending(job, job.read("client_events")))

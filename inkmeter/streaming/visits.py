@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 from inkmeter.functions.dates import days_spanned, duration, time_block, utc_day
 from inkmeter.functions.events import has_reader, is_human, is_page_impression, total_ad_revenue
 from inkmeter.functions.numbers import money_sum
+from inkmeter.operators.joins import narrowing_to
 from inkmeter.plans.audience.readers import READER
 from inkmeter.settings import DEFAULTS, Settings
 from inkmeter.sinks.partitions import distinct_days
-from inkmeter.sinks.versions import DailyTable
 from inkmeter.streaming.runner import StreamJob
 
 INACTIVITY_GAP = timedelta(minutes=30)
+VISIT_DAY = [*READER, "visit_start", "day"]
 
 
 def activity_spans(events: DataFrame, gap: timedelta) -> DataFrame:
@@ -64,20 +65,20 @@ def keep_visits(job: StreamJob, events: DataFrame, gap: timedelta = INACTIVITY_G
     """Keep a table of visits current, and return it.
 
     A visit is filed under every UTC day that it covers. A batch then finds all the visits that it can touch
-    in the days around its own events, however long ago they began.
+    in the days around its own events, however long ago they began, and writes only those that change.
     """
     schema = activity_spans(events, gap).withColumn("day", _each_day()).schema
-    table = DailyTable(job.spark, job.table_dir, schema, "day")
+    table = job.table(schema, VISIT_DAY, "day")
 
-    def merge(batch: DataFrame, version: int) -> DataFrame:
+    def merge(batch: DataFrame, number: int) -> None:
         spans = job.stage(activity_spans(batch, gap), "spans")
-        nearby = table.read(distinct_days(spans, _each_day(gap)))
-        reopened = nearby.join(spans, READER, "left_semi").drop("day").distinct()
-        visits = job.stage(merge_spans(spans.unionByName(reopened), gap).withColumn("day", _each_day()), "visits")
-        return visits.unionByName(table.read_around(visits).join(reopened, [*READER, "visit_start"], "left_anti"))
+        nearby = table.read(distinct_days(spans, _each_day(gap)), narrowing_to(spans, READER, job.stage))
+        reopened = job.stage(nearby.drop("day").distinct(), "reopened")
+        visits = merge_spans(spans.unionByName(reopened), gap)
+        table.restate(reopened.withColumn("day", _each_day()), visits.withColumn("day", _each_day()), number, job.stage)
 
     job.run_into(table, events.select(*READER, "timestamp", "type", "revenue", "is_bot"), merge)
-    return table.read().where(F.col("day") == utc_day("visit_start")).drop("day")
+    return job.result(table).where(F.col("day") == utc_day("visit_start")).drop("day")
 
 
 def stream_inactivity_sessions(

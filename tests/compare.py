@@ -6,10 +6,13 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from inkmeter.sources.schemas import TABLES
+from inkmeter.sources.schemas import ANALYTICS_EVENTS, TABLES
 from inkmeter.sqltext import expand_sql
 
 SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
+SPARK_TYPES['STRUCT("key" VARCHAR, "value" STRUCT(string_value VARCHAR, int_value BIGINT))[]'] = ANALYTICS_EVENTS[
+    "event_params"
+]
 
 
 def duck(data_dir: str, sql: str):

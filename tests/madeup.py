@@ -74,6 +74,8 @@ def analytics(name: str, day: date = NOON.date(), user: str | None = "u", site_n
 
 
 SITES = ["a", "a", "a", "b", "b", "é<&'\"> /=%*", "A", ""]
+# Names that are far too long for a folder, or that differ only at their end or in case.
+HARD_SITE_NAMES = ["n" * 1000, "n" * 999 + "m", "网" * 100, "a", "A", "", "../x\n"]
 TEXTS = [None, "", " ", "Ann Lee", " ann lee ", "ÉVA", "éva", 'say "hi", \\ ok', "one\r\ntwo\rthree\n", "😀" * 2000, "#"]
 LINKS = [
     None,

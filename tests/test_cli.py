@@ -61,10 +61,26 @@ def test_reports_take_sites_and_a_template(run, tmp_path):
     assert (tmp_path / "out/day=2025-10-28/site=a/report.html").exists()
 
 
-def test_old_versions_are_listed_for_expiry(run, tmp_path, capsys):
-    assert run("post_metadata_upsert") == 0
+def test_replaced_exports_are_listed_for_expiry_and_rows_are_logged(run, tmp_path, capsys, caplog):
+    assert run("content_roi_export") == run("content_roi_export") == 0
+    assert "exported 1 ROI rows" in caplog.text
     assert main(["superseded", str(tmp_path / "out")]) == 0
-    assert capsys.readouterr().out.splitlines() == [str(tmp_path / "out/version=0")]
+    listed = [line.rpartition("/")[2] for line in capsys.readouterr().out.splitlines()]
+    assert listed == names_in(tmp_path / "out/_superseded") and len(listed) == 2
+
+
+def test_the_null_gate_gives_an_error_status(run, tmp_path):
+    assert run("validated_roi_export", "--min-rows", "1", "--null-gate") == 1
+    assert run("roi_release", "--null-gate") == 1 and names_in(tmp_path / "out") == ["log"]
+    assert run("roi_release") == 0 and (tmp_path / "out/manifest.json").exists()
+
+
+def test_messages_take_their_addresses(run, tmp_path):
+    # These addresses are made up for the test.
+    addresses = ["--sender", "s@a.example", "--recipients", "d@a.example", "--site-recipients", '{"a": "o@a.example"}']
+    assert run("weekly_report_routing", *addresses) == 0
+    saved = tmp_path / "out/week_start=2025-10-27/site=a/report.eml"
+    assert saved.read_text().startswith("From: s@a.example\nTo: o@a.example\n")
 
 
 def test_extract_saves_a_result_or_fails(spark, database, tmp_path):

@@ -1,6 +1,7 @@
 """Column expressions and calendar arithmetic on hand-worked cases."""
 
 import random
+import re
 from datetime import UTC, date, datetime, timedelta
 from decimal import ROUND_HALF_EVEN, ROUND_HALF_UP, Decimal
 from zoneinfo import ZoneInfo
@@ -12,6 +13,7 @@ from inkmeter import Settings
 from inkmeter.functions import dates, numbers, params, parsing, text
 from inkmeter.periods import DateRange, LocalClock, last_complete_week, report_ranges, shard_suffix
 from inkmeter.sources.schemas import ANALYTICS_EVENTS
+from tests.madeup import HARD_SITE_NAMES
 
 
 @pytest.fixture
@@ -67,10 +69,16 @@ def test_template_keeps_percent_and_dollar_signs(check):
         text.fill_template("$nonsense", ["a"], F.col)
 
 
-def test_site_folders_are_ascii_and_reversible(apply):
-    names = ["é <q>/ ", "a+b%20", "A"]
-    assert all(folder.isascii() and "/" not in folder for folder in apply(text.site_folder, names))
-    assert apply(lambda x: text.folder_site(text.site_folder(x)), names) == names
+def test_site_folders_are_short_plain_and_distinct(apply):
+    names = [*HARD_SITE_NAMES, "é <q>/ ", "a+b%20", "a\n", "north-2"]
+    folders = apply(text.site_folder, names)
+    assert all(re.fullmatch("[a-z0-9.-]{1,73}", folder) for folder in folders)
+    assert len(set(folders)) == len(names) and folders[-1] == "north-2"
+
+
+def test_plain_text_has_no_markup(check):
+    cases = {"<em>Caf&eacute;</em> &AMP; m&#233;re": " café  & mére", "1 < 2 &apos; &#99999999;": "1 < 2    "}
+    check(text.plain_text, cases)
 
 
 def test_duration_is_rounded_down_and_does_not_wrap(check):

@@ -5,9 +5,11 @@ from itertools import pairwise
 
 import pytest
 
-from inkmeter.plans.articles.flow import article_communities, article_onward_value, article_pagerank
+from inkmeter.plans.articles.flow import article_onward_value, article_pagerank
+from inkmeter.plans.articles.related import article_communities
 from inkmeter.plans.audience.identity import reader_identity_stitching
 from tests.compare import assert_same_rows, duck, rows_of
+from tests.madeup import event, later
 
 PATHS = """
 SELECT property_name, list(wp_post_id ORDER BY timestamp, wp_post_id)
@@ -79,7 +81,44 @@ def test_identity_stitching(spark, data_dir):
     )
 
 
-def test_communities_cover_all_posts_and_keep_readers_inside(spark, large_data):
+def modularity(ties: Counter, label: dict) -> float:
+    """``ties`` holds the weight of every link in both directions."""
+    volumes = Counter()
+    for (a, _), weight in ties.items():
+        volumes[label[a]] += weight
+    inside = sum(weight for (a, b), weight in ties.items() if label[a] == label[b])
+    return inside / ties.total() - sum(volume**2 for volume in volumes.values()) / ties.total() ** 2
+
+
+def move_one_by_one(ties: Counter, label: dict, movable: list) -> dict:
+    neighbours, degrees, volumes, total = defaultdict(dict), Counter(), Counter(), ties.total()
+    for (a, b), weight in ties.items():
+        neighbours[a][b] = weight * (a != b)
+        degrees[a] += weight
+        volumes[label[a]] += weight
+    before = None
+    while label != before:
+        before, label = label, dict(label)
+        for node in movable:
+            pulls = Counter({label[node]: 0})
+            for other, weight in neighbours[node].items():
+                pulls[label[other]] += weight
+            volumes[label[node]] -= degrees[node]
+            label[node] = max(pulls, key=lambda group: pulls[group] * total - degrees[node] * volumes[group])
+            volumes[label[node]] += degrees[node]
+    return label
+
+
+def sequential_louvain_modularity(ties: Counter) -> float:
+    while True:
+        alone = {node: node for node, _ in ties}
+        label = move_one_by_one(ties, alone, list(alone))
+        if label == alone:
+            return modularity(ties, label)
+        ties = Counter((label[a], label[b]) for a, b in ties.elements())
+
+
+def test_communities_cover_all_posts_and_come_close_to_sequential_louvain(spark, large_data):
     found = rows_of(article_communities(spark, large_data))
     community = {(site, post): label for site, post, label, *_ in found}
     graphs = site_graphs(large_data)
@@ -87,14 +126,23 @@ def test_communities_cover_all_posts_and_keep_readers_inside(spark, large_data):
     sizes = Counter((site, label) for (site, _), label in community.items())
     assert all(size == sizes[site, label] and community[site, label] == label for site, _, label, size, *_ in found)
 
-    for site, (_, moves) in graphs.items():
-        links = [(community[site, a], community[site, b], weight) for (a, b), weight in moves.items() if a != b]
-        total, volume = sum(weight for *_, weight in links), Counter()
-        if total < 1000:
-            continue
-        for a, b, weight in links:
-            volume[a] += weight
-            volume[b] += weight
-        inside = sum(weight for a, b, weight in links if a == b) / total
-        modularity = inside - sum((share / (2 * total)) ** 2 for share in volume.values())
-        assert modularity > 0.3, (site, modularity)
+    visits = defaultdict(list)
+    for site, path in sorted(duck(large_data, PATHS).fetchall()):
+        visits[site] += [sorted(set(path))] * (len(set(path)) > 1)
+    for site in sorted(visits, key=lambda site: len(visits[site]))[-3:]:
+        named = {f"visit {number}": posts for number, posts in enumerate(visits[site])}
+        ties = Counter(tie for visit, posts in named.items() for post in posts for tie in ((visit, post), (post, visit)))
+        label = {node: community[site, named[node][0] if node in named else node] for node, _ in ties}
+        reached = modularity(ties, move_one_by_one(ties, label, list(named)))
+        assert reached >= 0.95 * sequential_louvain_modularity(ties), site
+
+
+def test_posts_of_one_visit_belong_together_even_if_a_hub_comes_between(spark, make_data):
+    paths = [[first, 99, first + 1, 99, first + 2] for first in (10, 20, 30) for _ in range(4)]
+    events = [
+        event(at=later(minutes=step), wp_post_id=number, session_id=f"s{visit}")
+        for visit, path in enumerate(paths)
+        for step, number in enumerate(path)
+    ]
+    found = article_communities(spark, make_data(client_events=events)).where("wp_post_id <> 99").collect()
+    assert len({(row.wp_post_id // 10, row.community_id) for row in found}) == len({row.community_id for row in found}) == 3

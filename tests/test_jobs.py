@@ -6,8 +6,10 @@ from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from inkmeter import Settings, Tables
+from inkmeter.jobs.audience_sketches import audience_sketch_rollup
 from inkmeter.jobs.event_ingest import client_events_ingest
 from inkmeter.jobs.event_load import client_events_daily_load, read_event_table
 from inkmeter.jobs.event_validation import client_events_validation
@@ -19,11 +21,13 @@ from inkmeter.operators import quality
 from inkmeter.periods import DateRange
 from inkmeter.plans.roi.table import ROI_COLUMNS, content_roi
 from inkmeter.settings import DEFAULTS
-from inkmeter.sinks.versions import DailyTable, superseded
+from inkmeter.sinks.csv import read_csv_export, sink_csv_gzip
+from inkmeter.sinks.versions import VersionedTable
 from inkmeter.sources.schemas import CLIENT_EVENTS
 from inkmeter.sqltext import load_sql
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
-from tests.madeup import NOON, event, later, post, revision
+from tests.madeup import NOON, event, later, post, revision, site
+from tests.stored import commits, lose_last_commit
 
 
 def files_in(folder: Path) -> dict[Path, int]:
@@ -32,7 +36,7 @@ def files_in(folder: Path) -> dict[Path, int]:
 
 def csv_records(folder: Path) -> list[dict[str, str]]:
     records = []
-    for part in sorted(folder.glob("part-*")):
+    for part in map(folder.joinpath, (folder / "_manifest").read_text().split()):
         with (gzip.open if part.suffix == ".gz" else open)(part, "rt", encoding="utf-8", newline="") as file:
             records += csv.DictReader(file)
     return records
@@ -75,6 +79,14 @@ def test_a_rerun_replaces_its_export_and_leaves_other_dates(spark, small_data, t
     assert files_in(tmp_path / "content_roi_p14d_2025-11-03") == yesterday != {}
 
 
+def test_a_failed_export_leaves_the_previous_one(spark, tmp_path):
+    rows, target = spark.range(3), str(tmp_path / "latest")
+    sink_csv_gzip(rows, target)
+    with pytest.raises(Exception, match="stopped by the test"):
+        sink_csv_gzip(rows.where(F.assert_true(F.col("id") < 2, "stopped by the test").isNull()), target)
+    assert_same_rows(read_csv_export(spark, target, rows.schema), rows)
+
+
 def test_checked_export_writes_only_when_every_check_passes(spark, make_data, tmp_path):
     def run(published: datetime, min_rows: int) -> tuple[set[str], int]:
         posts = [post(number, wp_publish_date=published, article_title="two\nlines") for number in (1, 2)]
@@ -118,16 +130,16 @@ def test_backfill_redoes_only_the_unfinished_snapshot(spark, small_data, tmp_pat
 
 
 def test_history_restarts_and_ignores_repeated_loads(spark, small_data, tmp_path, monkeypatch):
-    write = DailyTable.write
+    update = VersionedTable.update
 
-    def stop_in_third_load(table, version, rows):
-        write(table, version, rows)
-        if len(table.versions()) == 3:
-            (tmp_path / f"version={version}/_SUCCESS").unlink()
+    def stop_in_third_load(table, rows, mark):
+        update(table, rows, mark)
+        if len(commits(table.path)) == 3:
+            lose_last_commit(table.path)
             raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(DailyTable, "write", stop_in_third_load)
+        patch.setattr(VersionedTable, "update", stop_in_third_load)
         roi_history_upsert(spark, small_data, output_dir=str(tmp_path))
     roi_history_upsert(spark, small_data, output_dir=str(tmp_path))
     stored = files_in(tmp_path)
@@ -144,17 +156,23 @@ def test_a_late_event_corrects_history_on_the_next_day(spark, make_data, tmp_pat
     assert rows_of(history.select("dt_event", "total_revenue", "total_users")) == [("2025-10-28", 4.0, 2)]
 
 
-def test_a_daily_table_rewrites_only_changed_days(spark, tmp_path):
-    monday, tuesday, schema = date(2025, 10, 27), date(2025, 10, 28), "day date, n int"
-    table = DailyTable(spark, str(tmp_path), schema, "day")
-    table.write(2, spark.createDataFrame([(monday, 1), (tuesday, 1)], schema))
-    table.write(10, spark.createDataFrame([(tuesday, 2)], schema))
-    assert_same_rows(table.read(), [(monday, 1), (tuesday, 2)])
-    assert len(table.read([monday]).inputFiles()) == 1
-    (expired,) = superseded(spark, str(tmp_path))
-    assert expired.endswith("version=2/for_day=2025-10-28")
-    with pytest.raises(ValueError, match="already has version"):
-        table.write(9, table.read())
+def test_history_follows_later_metadata_and_site_lists(spark, make_data, tmp_path):
+    def posts_in_history(posts: list[dict], **settings) -> list[tuple]:
+        events = [event(), event(at=later(days=-20), wp_post_id=2), event(property_name="b")]
+        data = make_data(client_events=events, post_metadata=posts, site_settings=[site("a"), site("b")])
+        history = roi_history_upsert(spark, data, Settings(**settings), str(tmp_path))
+        return sorted(rows_of(history.select("property_name", "wp_post_id")))
+
+    assert posts_in_history([post(1), post(1, property_name="b")], sites=["a"]) == [("a", 1)]
+    edited = [post(1, post_type="page"), post(2), post(1, property_name="b")]
+    assert posts_in_history(edited, run_time=datetime(2025, 11, 5, 11)) == [("a", 2), ("b", 1)]
+
+
+def test_sketching_one_site_again_keeps_the_others(spark, make_data, tmp_path):
+    audience_sketch_rollup(spark, make_data(client_events=[event(), event(property_name="b")]), output_dir=str(tmp_path))
+    again = make_data(client_events=[event(), event(user_id="w")])
+    found = audience_sketch_rollup(spark, again, Settings(sites=["a"]), str(tmp_path)).where("grain = 'day'")
+    assert_same_rows(found.select("property_name", "events", "approx_users"), [("a", 2, 2), ("b", 1, 1), (None, 3, 2)])
 
 
 def test_daily_loads_hold_every_row_once_however_often_they_run(spark, awkward_data, tmp_path):
@@ -210,7 +228,7 @@ def test_validation_quarantines_each_offender_once(spark, make_data, tmp_path):
 def test_a_stopped_merge_leaves_the_old_lookup_table(spark, awkward_data, tmp_path):
     tables = Tables(spark, awkward_data)
     post_metadata_upsert(spark, awkward_data, output_dir=str(tmp_path))
-    (tmp_path / "version=1/_SUCCESS").unlink()
+    lose_last_commit(tmp_path)
     assert_same_rows(
         open_lookup(tables, str(tmp_path)).read().select(tables.post_metadata().columns), tables.post_metadata()
     )

@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 from datetime import datetime
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -16,7 +17,7 @@ from inkmeter.models.forecast import daily_pageview_forecast
 from inkmeter.models.prices import ad_price_regression
 from inkmeter.models.recommendations import article_recommendations
 from inkmeter.models.segments import reader_segments
-from inkmeter.models.titles import assign_topics, title_category_classifier, title_topic_roi
+from inkmeter.models.titles import assign_topics, classify_titles, title_category_classifier, title_topic_roi
 from inkmeter.sources.tables import Tables
 from tests.compare import assert_same_rows, duck, rows_of
 from tests.madeup import event, post
@@ -109,6 +110,13 @@ def test_article_revenue(spark, data_dir):
         assert 0.6 <= found.predicted_revenue.sum() / found.later_revenue.sum() <= 1.6
 
 
+def test_article_revenue_is_fitted_on_few_posts_too(spark, small_data, make_data):
+    assert frame(article_revenue_model(spark, small_data)).predicted_revenue.nunique() > 5
+    posts, earned = [post(1), post(2, wp_publish_date=datetime(2025, 10, 22))], event("ad_click", datetime(2025, 10, 3), revenue=2.0)
+    found = article_revenue_model(spark, make_data(client_events=[earned], post_metadata=posts))
+    assert found.first().predicted_revenue == pytest.approx(2.0, rel=1e-3)
+
+
 def test_article_revenue_ignores_events_after_the_first_day(spark, medium_data, altered):
     cut_short = altered(
         """SELECT e.* FROM client_events e LEFT JOIN post_metadata p USING (property_name, wp_post_id)
@@ -226,7 +234,8 @@ def test_recommendations(spark, data_dir):
         assert len(later & offered) >= 20 * sum(10 / unread[user] for user, _ in later)
 
 
-def test_recommendations_equal_scoring_every_unread_post(spark, medium_data):
+@pytest.mark.parametrize(("count", "first_depth"), [(10, recommendations.FIRST_DEPTH), (2, 2)])
+def test_recommendations_equal_scoring_every_unread_post(spark, medium_data, count, first_depth):
     cutoff = datetime(2025, 10, 28)
     reads = recommendations.first_reads(Tables(spark, medium_data).client_events(), cutoff)
     popularity = recommendations.learn_popularity(reads, cutoff)
@@ -237,6 +246,8 @@ def test_recommendations_equal_scoring_every_unread_post(spark, medium_data):
         history[user].add((site, number))
     for site, number, target, strength in links.collect():
         strengths[site, number][tuple(target)] = strength
+    paths = sorted((user, read_at, (site, number)) for user, site, number, read_at in reads.collect())
+    assert all(strengths[a][b] and strengths[b][a] for (one, _, a), (other, _, b) in pairwise(paths) if one == other)
 
     wanted = []
     for user, read in ((user, read) for user, read in history.items() if len(read) >= 3):
@@ -247,9 +258,9 @@ def test_recommendations_equal_scoring_every_unread_post(spark, medium_data):
             + recommendations.NETWORK_WEIGHT * shares[item][1]
             for item in shares.keys() - read
         }
-        best = sorted((-score, item) for item, score in scores.items())[:10]
+        best = sorted((-score, item) for item, score in scores.items())[:count]
         wanted += [(user, position, *item, -score) for position, (score, item) in enumerate(best, start=1)]
-    assert_same_rows(recommendations.rank_unread(reads, popularity, links), wanted)
+    assert_same_rows(recommendations.rank_unread(reads, popularity, links, count, first_depth=first_depth), wanted)
 
 
 def test_a_reader_of_nearly_everything_gets_the_rest(spark, make_data):
@@ -296,6 +307,25 @@ def test_title_categories_ignore_case_and_cope_without_words(spark, make_data):
     assert predictions(titled(1, "soup", "")) == [None]
 
 
+def test_title_categories_use_every_one_of_200_000_words(spark):
+    posts = spark.range(210_000).selectExpr(
+        "'a' AS property_name",
+        "id AS wp_post_id",
+        "concat('w', id * 37 % 200000) AS article_title",
+        "concat('https://h/c', id * 37 % 200000 % 10) AS permalink",
+        "if(id < 200000, TIMESTAMP_NTZ '2020-01-01', TIMESTAMP_NTZ '2026-01-01') AS wp_publish_date",
+    )
+    assert classify_titles(posts, datetime(2025, 1, 1)).where("predicted_category = website_category").count() == 10_000
+
+
+def test_topics_are_found_among_seven_titles_and_markup_is_none(spark, make_data):
+    titles = ["<em>Hot</em> soup &amp; pie", "Soup or pie", "Pie, soup", "SOUP", "<em>Rail</em> trip &amp; map"]
+    titles += ["A trip by rail", "L&#39;&eacute;t&eacute; trip"]
+    data = make_data(post_metadata=[post(number, article_title=title) for number, title in enumerate(titles)])
+    found = assign_topics(Tables(spark, data).post_metadata(), topics=2)
+    assert_same_rows(found.groupBy("top_words").count(), [("pie soup", 4), ("trip rail", 3)])
+
+
 def test_topics_account_for_every_article_and_its_revenue(spark, data_dir):
     found = frame(title_topic_roi(spark, data_dir))
     sql = """SELECT count(DISTINCT (property_name, wp_post_id)), count(*) FILTER (type = 'page_impression'),

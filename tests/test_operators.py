@@ -119,7 +119,7 @@ def test_top_partners_are_exact_whichever_sessions_count_as_long(spark, seed, mi
             best.append((site, source, len(best) + 1, target, count))
 
     frame = spark.createDataFrame(reads, "property_name string, session_id string, wp_post_id long")
-    found = top_partners(frame, 3, min_shared, long_above).select(
+    found = top_partners(frame, 3, min_shared, long_above, tile_classes=7 * seed).select(
         "property_name", "source", "position", "target", "shared"
     )
     assert_same_rows(found, [row for best in partners.values() for row in best])

@@ -1,6 +1,8 @@
 """Properties of the physical plans that matter at scale."""
 
 import re
+from collections import Counter
+from contextlib import contextmanager
 
 import pytest
 from pyspark.sql import DataFrame
@@ -8,6 +10,7 @@ from pyspark.sql import functions as F
 
 from inkmeter import Settings, Tables, catalog, storage
 from inkmeter.functions.dates import time_block
+from inkmeter.operators.cooccurrence import top_partners
 from inkmeter.operators.joins import broadcast_if_small, salted_join, skew_join
 from inkmeter.operators.ordered import max_before, with_running
 from inkmeter.session import session_options
@@ -40,6 +43,10 @@ def scans_of(rows: DataFrame, table: str) -> list[str]:
         ("site_audience_overlap", "client_events"),
         ("approx_heavy_urls", "client_events"),
         ("unflagged_bot_screen", "client_events"),
+        ("weekly_summary_history", "analytics_events"),
+        ("deduplicated_content_roi", "client_events"),
+        ("weekly_revenue_trend", "client_events"),
+        ("post_metadata_audit", "client_events"),
     ],
 )
 def test_facts_are_scanned_once_without_python_or_cross_joins(spark, small_data, name, table):
@@ -48,6 +55,60 @@ def test_facts_are_scanned_once_without_python_or_cross_joins(spark, small_data,
     assert not re.search("Python|Pandas|CartesianProduct|NestedLoop", plan_of(result))
 
 
+@contextmanager
+def plans_run(spark):
+    """Gives a list that afterwards holds the physical plan of every query that ran in the block."""
+    store, plans = spark._jsparkSession.sharedState().statusStore(), []
+
+    def newest() -> int:
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        return store.executionsList().last().executionId() if store.executionsCount() else -1
+
+    before = newest()
+    with session_options(spark, {"spark.sql.maxMetadataStringLength": "5000"}):
+        yield plans
+    executions = map(store.execution, range(before + 1, newest() + 1))
+    plans += [execution.get().physicalPlanDescription() for execution in executions if execution.isDefined()]
+
+
+@pytest.mark.parametrize(
+    ("name", "table"),
+    [
+        ("roi_history_upsert", "client_events"),
+        ("roi_morning_refresh", "client_events"),
+        ("session_revenue_attribution", "client_events"),
+        ("weekly_trend_confidence", "client_events"),
+        ("event_param_audit", "analytics_events"),
+    ],
+)
+def test_all_steps_together_scan_the_facts_once(spark, small_data, name, table):
+    with plans_run(spark) as plans:
+        (ANALYSES | catalog.jobs())[name](spark, small_data).collect()
+    assert sum(plan.count(f"{small_data}/{table}.parquet") for plan in plans) == 1
+
+
+def test_dedupe_probes_only_the_stored_digests(spark, small_data, tmp_path):
+    with plans_run(spark) as plans:
+        catalog.jobs()["stream_event_dedupe"](spark, small_data, output_dir=str(tmp_path))
+    read = re.findall(rf"Location: [^\n]*{tmp_path}/table/version.*?ReadSchema: ([^\n]*)", "".join(plans), re.DOTALL)
+    assert set(read) == {"struct<digest:binary,_removed:boolean>"}
+
+
+def test_shuffled_rows_grow_linearly_under_unlike_crawlers(spark):
+    context, shuffled = spark.sparkContext, Counter()
+    for posts in (2000, 4000):
+        reads = spark.range(posts * 30).selectExpr("'a' property_name", "string(id % 30) session_id", "id div 30 wp_post_id")
+        context.setJobGroup(f"crawlers-{posts}", "")
+        found = top_partners(reads.where("pmod(xxhash64(session_id, wp_post_id), 10) < 6"), partners=5, min_shared=2)
+        assert found.count() == 5 * posts
+        context._jsc.clearJobGroup()
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        jobs = map(context.statusTracker().getJobInfo, context.statusTracker().getJobIdsForGroup(f"crawlers-{posts}"))
+        for stage in {stage for job in jobs for stage in job.stageIds if context.statusTracker().getStageInfo(stage)}:
+            shuffled[posts] += context._jsc.sc().statusStore().lastStageAttempt(stage).shuffleWriteRecords()
+    assert 0 < shuffled[4000] < min(2.5 * shuffled[2000], 10 * 4000 * 18)
+
+
 def test_roi_filters_reach_the_scan(spark, small_data):
     (scan,) = scans_of(ANALYSES["content_roi"](spark, small_data, Settings(sites=["a", "b"])), "client_events")
     pushed, read = scan.partition("PushedFilters")[2].split("ReadSchema")

@@ -5,18 +5,27 @@ import email.policy
 import html
 from datetime import date, datetime, timedelta
 
+import numpy as np
 import pytest
 
 from inkmeter import Settings, Tables
-from inkmeter.jobs.reports import daily_report_documents, weekly_report_documents, weekly_report_outbox
+from inkmeter.jobs.reports import (
+    daily_report_documents,
+    weekly_report_documents,
+    weekly_report_outbox,
+    weekly_report_routing,
+)
 from inkmeter.periods import DateRange
 from inkmeter.plans.engagement.summary import engagement_summary, summarize_engagement
+from inkmeter.plans.reports.confidence import weekly_trend_confidence
+from inkmeter.plans.reports.mail import Routing
 from inkmeter.plans.reports.summaries import daily_summary, summarize_week, weekly_summary
 from inkmeter.plans.steps.reports import weekly_report_preview
 from inkmeter.plans.traffic.daily import daily_traffic
 from inkmeter.sources.schemas import SourceError
-from tests.compare import assert_same_rows, rows_of
-from tests.madeup import analytics, event, later
+from inkmeter.sources.shards import write_date_shards
+from tests.compare import assert_same_rows, duck, rows_of
+from tests.madeup import HARD_SITE_NAMES, analytics, event, later, site
 
 
 def views(weeks_ago: int, count: int, **values) -> list[dict]:
@@ -117,19 +126,89 @@ def test_every_summary_value_is_on_its_page(spark, request, data):
 
 def test_messages_give_back_their_subject_and_page(spark, make_data, tmp_path):
     # The addresses, and the site name that tries to add a header, are made up for the test.
-    sender, recipients = "Reports <reports@a.example>", ["one@a.example", "two@a.example"]
+    routing = Routing("Reports <reports@a.example>", "one@a.example, two@a.example", {"a": "own@a.example"})
     names = ["a", "😀é" * 6, "x\nBcc: spy@b.example"]
     data = make_data(client_events=[event(property_name=name) for name in names])
     pages = {row.property_name: row for row in weekly_report_preview(spark, data).collect()}
-    saved = weekly_report_outbox(spark, data, output_dir=str(tmp_path), sender=sender, recipients=recipients).collect()
+    saved = weekly_report_outbox(spark, data, output_dir=str(tmp_path), routing=routing).collect()
     assert len(saved) == len(list(tmp_path.rglob("report.eml"))) == len(names)
     for row in saved:
         message, page = email.message_from_string(row.eml, policy=email.policy.default), pages[row.property_name]
-        assert (message["From"], message["To"], message["Bcc"]) == (sender, ", ".join(recipients), None)
+        recipients = routing.site_recipients.get(row.property_name, routing.recipients)
+        assert (message["From"], message["To"], message["Bcc"]) == (routing.sender, recipients, None)
+        assert message["Date"] == "Tue, 04 Nov 2025 11:00:00 +0000"
         assert (message["Subject"], message.get_content()) == (page.subject, page.html)
         assert row.eml.isascii() and max(map(len, row.eml.splitlines())) <= 76
 
 
+def test_messages_are_addressed_by_default_and_addresses_are_checked(spark, make_data):
+    message = email.message_from_string(weekly_report_outbox(spark, make_data(client_events=[event()])).first().eml)
+    assert all(message[header] for header in ("From", "To", "Date", "Subject"))
+    for recipients in ("", " , ", "a@b.example\nBcc: c@d.example"):
+        with pytest.raises(ValueError, match="addresses"):
+            Routing("reports@a.example", recipients)
+
+
+@pytest.mark.parametrize("job", [weekly_report_documents, daily_report_documents, weekly_report_outbox])
+def test_documents_keep_any_site_name(spark, make_data, tmp_path, job):
+    events = [event(at=at, property_name=name) for name in HARD_SITE_NAMES for at in (later(), later(days=6))]
+    saved = job(spark, make_data(client_events=events), output_dir=str(tmp_path)).collect()
+    assert sorted(row.property_name for row in saved) == sorted(HARD_SITE_NAMES)
+    assert sorted(row[-1] for row in saved) == sorted(path.read_text() for path in tmp_path.rglob("report.*"))
+
+
+def test_routing_reads_only_shards_and_records_who_gets_nothing(spark, make_data, tmp_path):
+    names, spent = ["a", "A", "网" * 100 + "\nBcc: x"], {"ga_session_id": 1, "engagement_time_msec": 90_000}
+    engaged = [analytics("user_engagement", later(days=day).date(), **spent) for day in (0, 1, 7)]
+    shards = Tables(spark, make_data(analytics_events=[*engaged, analytics("x", site_name="idle")])).analytics_events()
+    write_date_shards(shards, str(tmp_path / "shards"))
+    events = [event(property_name=name) for name in names]
+    data = make_data(client_events=events, analytics_events=None, site_settings=[site("a"), site("idle")])
+    # These addresses are made up for the test.
+    routing = Routing("from@n.example", "desk@n.example", {"a": "z@a.example,b@a.example"})
+    found = weekly_report_routing(spark, data, routing=routing, shard_dir=str(tmp_path / "shards"))
+
+    subjects = [f"Weekly analytics report for {name} (October 27 - November 02, 2025)" for name in names]
+    own = ("ready", routing.sender, "z@a.example, b@a.example", subjects[0], 1, 3, "3:00")
+    wanted = [("a", "z@a.example", 2, *own), ("a", "b@a.example", 2, *own)]
+    wanted.append(("idle", routing.recipients, 1, "no_traffic", *[None] * 6))
+    for name, subject in zip(names[1:], subjects[1:]):
+        wanted.append((name, routing.recipients, 0, "ready", routing.sender, routing.recipients, subject, 1, None, None))
+    assert_same_rows(found.drop("html"), wanted)
+
+
+def test_routed_messages_hold_the_weekly_pages(spark, medium_data):
+    columns = "property_name", "subject", "latest_pageviews", "total_engaged_minutes", "avg_engagement_time", "html"
+    routed = weekly_report_routing(spark, medium_data).where("status = 'ready'").select(*columns).distinct()
+    assert_same_rows(routed, weekly_report_preview(spark, medium_data).select(*columns))
+
+
+@pytest.mark.parametrize("data", ["small_data", "awkward_data"])
+def test_trend_intervals_agree_with_resampling_every_visit(spark, request, data):
+    data_dir = request.getfixturevalue(data)
+    sql = """SELECT property_name, list([current, earlier]) FROM (
+                 SELECT property_name, count(*) FILTER (session_day >= '2025-10-27') AS current,
+                        count(*) FILTER (session_day < '2025-10-27') AS earlier
+                 FROM (SELECT *, row_number() OVER () AS number FROM ${human_events})
+                 WHERE type = 'page_impression' AND session_day BETWEEN '2025-10-06' AND '2025-11-02'
+                   AND local_time::DATE BETWEEN '2025-10-06' AND '2025-11-02'
+                 GROUP BY property_name, session_id, if(session_id <> '', 0, number)) GROUP BY 1"""
+    visits = dict(duck(data_dir, sql).fetchall())
+    weeks = dict(duck(data_dir, "SELECT property_name, baseline_weeks FROM ${weekly_summary}").fetchall())
+    found = weekly_trend_confidence(spark, data_dir).collect()
+    assert sorted(row.property_name for row in found) == sorted(weeks)
+    assert sorted(found) == sorted(weekly_trend_confidence(spark, data_dir).collect())
+    for row in found:
+        own = np.array(visits.get(row.property_name, [])).reshape(-1, 2)
+        draws = np.vstack([np.ones(len(own)), np.random.default_rng(1).poisson(1, (20_000, len(own)))])
+        current, earlier = (draws @ own).T
+        changes = np.where(earlier > 0, 100 * (current * weeks[row.property_name] - earlier) / earlier.clip(min=1), 0)
+        assert (row.visits, row.percent_change) == (len(own), pytest.approx(changes[0]))
+        limits = np.percentile(changes, [1, 5, 95, 99]) + [-1e-9, 1e-9, -1e-9, 1e-9]
+        assert limits[0] <= row.change_low <= limits[1] and limits[2] <= row.change_high <= limits[3]
+        assert row.beyond_chance == (row.change_low > 0 or row.change_high < 0)
+
+
 def test_a_rerun_replaces_only_its_own_documents(spark, make_data, tmp_path):
     def saved() -> dict[str, str]:
         return {str(page.parent.relative_to(tmp_path)): page.read_text() for page in tmp_path.rglob("*.html")}

@@ -12,15 +12,16 @@ import pyarrow.parquet as pq
 import pytest
 
 from inkmeter import Tables
+from inkmeter.jobs.analytics_shards import analytics_shard_scan
 from inkmeter.jobs.event_ingest import client_events_ingest
 from inkmeter.periods import DateRange
-from inkmeter.plans.engagement.summary import analytics_params_flatten
+from inkmeter.plans.engagement.summary import analytics_params_flatten, engagement_summary
 from inkmeter.plans.tracking.trackers import events_preview
 from inkmeter.sources.jdbc import Database, source_sql_query
 from inkmeter.sources.schemas import CLIENT_EVENTS, EVENT_FIELDS, SourceError
 from inkmeter.sources.shards import scan_date_shards, write_date_shards
 from tests.compare import assert_same_rows, duck, rows_of
-from tests.madeup import NOON, analytics, event
+from tests.madeup import HARD_SITE_NAMES, NOON, analytics, event
 
 
 def test_preview_returns_rows_of_the_table(spark, small_data):
@@ -73,6 +74,20 @@ def test_rewriting_a_shard_leaves_the_others(spark, make_data, tmp_path):
     assert_same_rows(found.select("property_name", "event_date", "event_name"), wanted)
 
 
+def test_shards_keep_any_site_name(spark, make_data):
+    found = analytics_shard_scan(spark, make_data(analytics_events=[analytics("x", site_name=n) for n in HARD_SITE_NAMES]))
+    assert_same_rows(found.select("property_name", "events"), [(name, 1) for name in HARD_SITE_NAMES])
+
+
+def test_engagement_is_the_same_from_shards(spark, awkward_data, tmp_path):
+    write_date_shards(Tables(spark, awkward_data).analytics_events(), str(tmp_path / "analytics_events.parquet"))
+    from_shards = engagement_summary(spark, str(tmp_path))
+    # With the shards of a later day spoilt, the read succeeds only if it never opens them.
+    for shard in tmp_path.rglob("table_suffix=20251104/part-*"):
+        shard.write_text("spoilt for this test")
+    assert_same_rows(from_shards, engagement_summary(spark, awkward_data))
+
+
 def read_member(value, data_type: str):
     """A JSON value as its declared type; ``ValueError`` if it does not fit."""
     text = value if isinstance(value, str) else json.dumps(value)

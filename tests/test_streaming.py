@@ -9,14 +9,17 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from inkmeter import catalog
+from inkmeter import Settings, catalog
+from inkmeter.plans.roi.table import ROI_KEY, content_roi
+from inkmeter.sinks.versions import VersionedTable
 from inkmeter.sqltext import load_sql
 from inkmeter.streaming.runner import StreamJob
-from inkmeter.streaming.totals import stream_daily_traffic
+from inkmeter.streaming.totals import stream_content_roi, stream_daily_traffic
 from inkmeter.streaming.visits import stream_inactivity_sessions
 from tests import madeup
-from tests.compare import assert_matches_sql, rows_of
-from tests.madeup import NOON, event, later
+from tests.compare import assert_matches_sql, assert_same_rows, rows_of
+from tests.madeup import NOON, event, later, post, revision, site
+from tests.stored import lose_last_commit, rows_in_last_version
 
 STREAMS = {name: job for name, job in catalog.jobs().items() if name.startswith("stream_")}
 OTHER_INPUTS = {"stream_post_metadata": "post_revisions", "stream_weekly_engagement": "analytics_events"}
@@ -47,7 +50,7 @@ def test_shuffled_batches_with_stops_give_the_batch_result(spark, make_data, tmp
                 apply(batch, number)
                 if number == last_batch:
                     if half_written:
-                        Path(job.table_dir, f"version={number}/_SUCCESS").unlink(missing_ok=True)
+                        lose_last_commit(tmp_path / ("totals" if name == "stream_content_roi" else "table"))
                     raise InterruptedError("stopped by the test")
 
             run(job, stream, apply_and_stop)
@@ -77,10 +80,47 @@ def test_a_late_event_joins_visits_that_began_days_earlier(spark, make_data, tmp
     assert visits_after([401]) == [(NOON, later(hours=200.5), 402)]
 
 
+@pytest.mark.parametrize(
+    "name",
+    ["stream_page_ad_match", "stream_inactivity_sessions", "stream_event_dedupe", "stream_post_metadata"],
+)
+def test_a_batch_of_one_row_writes_one_row(spark, make_data, tmp_path, name):
+    table = OTHER_INPUTS.get(name, "client_events")
+    if table == "client_events":
+        many, one = [event(user_id=f"u{n}", page_view_id=f"v{n}") for n in range(3000)], {"type": "ad_impression"}
+    else:
+        many, one = [revision(n, wp_post_id=n) for n in range(3000)], {"revision_id": 5000}
+    data_dir = make_data(**{table: None})
+    for rows in (many, [many[7] | one]):
+        land(data_dir, table, rows)
+        STREAMS[name](spark, data_dir, output_dir=str(tmp_path))
+        assert rows_in_last_version(tmp_path / "table") == len(rows)
+
+
+def test_live_roi_follows_metadata_sites_and_span_from_run_to_run(spark, make_data, tmp_path):
+    data_dir = make_data(client_events=None, site_settings=[site("a", 5.0), site("b")])
+
+    def run(events: list[dict], posts: list[dict], **options) -> None:
+        land(data_dir, "client_events", events)
+        madeup.write_rows(Path(data_dir, "post_metadata.parquet"), "post_metadata", posts)
+        live = stream_content_roi(spark, data_dir, Settings(**options), str(tmp_path))
+        assert_same_rows(live, content_roi(spark, data_dir, Settings(**options)))
+
+    hours = [-168, -146, -144, -120, 0]
+    views = [event(at=later(hours=h), user_id=f"u{h}", property_name=s, wp_post_id=n) for h in hours for s in "ab" for n in (1, 2)]
+    run(views, [post(1), post(1, property_name="b")])
+    late = [{**view, "user_id": "late"} for view in views]
+    run(late, [post(2)], run_time=later(days=8, hours=-1), sites=["a"])
+    published = VersionedTable(spark, str(tmp_path / "table"), content_roi(spark, data_dir).schema, ROI_KEY, "dt_event")
+    assert published.read().where("property_name = 'b'").count() == 4
+    run([], [post(2), post(2, property_name="b")], run_time=later(days=8, hours=-1))
+    run([], [post(1)])
+
+
 def test_a_polling_stream_picks_up_new_files(spark, make_data, tmp_path):
     def wait_for(version: int) -> None:
         deadline = time.monotonic() + 90
-        while not (tmp_path / f"table/version={version}/_SUCCESS").exists():
+        while not (tmp_path / f"table/_commits/{version}.json").exists():
             assert time.monotonic() < deadline and poller.is_alive()
             time.sleep(0.1)
 
@@ -101,8 +141,7 @@ def test_a_polling_stream_picks_up_new_files(spark, make_data, tmp_path):
 
 
 def test_a_table_without_its_checkpoint_is_refused(spark, make_data, tmp_path):
-    (tmp_path / "table/version=1").mkdir(parents=True)
-    (tmp_path / "table/version=1/_SUCCESS").touch()
+    VersionedTable(spark, str(tmp_path / "table"), spark.range(0).schema).update(spark.range(0), mark=1)
     with pytest.raises(RuntimeError, match="checkpoint is gone"):
         stream_daily_traffic(spark, make_data(client_events=[event()]), output_dir=str(tmp_path))
 
