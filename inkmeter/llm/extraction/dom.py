@@ -45,6 +45,12 @@ NAMING_ATTRIBUTES = frozenset(["class", "id", "itemprop", "role"])
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # Names such as "has-sidebar" or "category-social" describe the page, not the element.
 DESCRIPTIVE_NAME = re.compile(r"(?<![^\s_-])(?:category|has|no|tag|with|without)[-_]\S+")
+# Headings that announce reader comments or links elsewhere. What follows one, up to the next heading, is furniture.
+CHROME_HEADING = re.compile(
+    r"[\d\W]*(?:(?:reader |readers' )?comments?|responses|replies|leave a (?:comment|reply)|kommentare|commentaires"
+    r"|comentarios|related(?: articles| posts| stories)?|most (?:popular|read)|you m\w+ also like|share this)[\d\W]*",
+    re.IGNORECASE,
+)
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -89,13 +95,16 @@ class _BlockReader(HTMLParser):
         self.open_counts: Counter[str] = Counter()
         self.run: list[str] = []
         self.link_length = 0
+        self.after_line_break = False
+        self.under_chrome_heading: set[int] = set()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in VOID_TAGS:
-            if tag == "br":
-                self.handle_data(" ")
-            elif tag == "hr":
+            if tag == "hr" or (tag == "br" and self.after_line_break):
                 self.end_run()
+            elif tag == "br":
+                self.handle_data(" ")
+                self.after_line_break = True
             return
         marks = TAG_MARKS.get(tag, 0) | (_attribute_marks(tag, attrs) if tag not in ("html", "body") else 0)
         if tag in BLOCK_TAGS:
@@ -113,6 +122,7 @@ class _BlockReader(HTMLParser):
         inherited = self.open[-1].inherited
         if not inherited & HIDDEN:
             self.run.append(data)
+            self.after_line_break &= data.isspace()
             self.link_length += len(data.strip()) if inherited & LINK else 0
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
@@ -120,18 +130,25 @@ class _BlockReader(HTMLParser):
         return self.parse_bogus_comment(i, report)
 
     def end_run(self) -> None:
-        if self.run:
-            if text := " ".join("".join(self.run).split()):
-                block = self.open[-1].block
-                marks = TEXT | self.nodes[block].marks & (PARAGRAPH | HEADING | HEADLINE)
-                self.nodes.append(Node(block, self.nodes[block].depth + 1, marks, text, min(self.link_length, len(text))))
-            self.run, self.link_length = [], 0
+        if text := " ".join("".join(self.run).split()):
+            position = self.open[-1].block
+            block = self.nodes[position]
+            marks = TEXT | block.marks & (PARAGRAPH | HEADING | HEADLINE)
+            if marks & (HEADING | HEADLINE) == HEADING and CHROME_HEADING.fullmatch(text):
+                self.under_chrome_heading.add(block.parent)
+                marks |= CHROME
+            self.nodes.append(Node(position, block.depth + 1, marks, text, min(self.link_length, len(text))))
+        self.run, self.link_length = [], 0
 
     def _open_block(self, tag: str, marks: int) -> None:
         self.end_run()
         while self.open[-1].tag == "p" or self.open[-1].tag in ENDED_BY.get(tag, ()):
             self._pop()
         parent = self.open[-1].block
+        if marks & HEADING:
+            self.under_chrome_heading.discard(parent)
+        elif parent in self.under_chrome_heading:
+            marks |= CHROME
         self.nodes.append(Node(parent, self.nodes[parent].depth + 1, marks))
         self._push(tag, len(self.nodes) - 1, marks)
 

@@ -47,6 +47,11 @@ NOTICE = re.compile(r"©|advertisement|all rights reserved|cookies|newsletter|pr
 NOTICE_LENGTH = 240
 SENTENCE_ENDS = (".", "!", "?", "。", '"', "”")
 
+# In the search for a page's core: the share of its prose that a container passes up, and how many times the prose
+# of a container counts if it has the headline, the headline and paragraphs, or lies in a landmark.
+NESTED_SHARE = 0.6
+HEADLINE_FAVOUR, TITLED_PROSE_FAVOUR, LANDMARK_FAVOUR = 1.5, 8, 4
+
 
 class Pages:
     """The nodes of one or more pages, in flat arrays."""
@@ -61,6 +66,7 @@ class Pages:
         self.own_lengths = np.array([len(text) for text in self.texts])
         self.lengths = self.forest.subtree_sums(self.own_lengths)
         self.link_lengths = self.forest.subtree_sums(np.array(link_lengths))
+        self.is_notice = np.array([0 < len(t) <= NOTICE_LENGTH and bool(NOTICE.search(t.lower())) for t in self.texts])
 
     def joined(self, chosen: np.ndarray) -> list[str]:
         """For each page, its ``chosen`` runs of text in page order."""
@@ -106,7 +112,7 @@ class Pages:
             "ends_sentence": [text.endswith(SENTENCE_ENDS) for text in self.texts],
             "in_paragraph": is_text & self._marked(PARAGRAPH),
             "is_headline": is_headline & self._near(core, is_headline & ~chrome),
-            "is_notice": [0 < len(text) <= NOTICE_LENGTH and bool(NOTICE.search(text.lower())) for text in self.texts],
+            "is_notice": self.is_notice,
         }
         matrix = np.column_stack([features[name] for name in NODE_PRIOR]) * (self.lengths > 0)[:, None]
         return Evidence(self.forest, matrix, np.column_stack([~is_text, is_text]).astype(np.float64))
@@ -121,14 +127,19 @@ class Pages:
     def _holding(self, flags: np.ndarray) -> np.ndarray:
         return self.forest.subtree_sums(flags) > 0
 
+    def _holding_all(self, flags: np.ndarray) -> np.ndarray:
+        counts = self.forest.subtree_sums(flags)
+        return (counts > 0) & (counts == self._of_page(counts))
+
     def _innermost(self, flags: np.ndarray) -> np.ndarray:
         return flags & (self.forest.subtree_sums(flags) == 1)
 
     def _in_chrome(self, marks: np.ndarray) -> np.ndarray:
-        """Page furniture. An article's own header is none, nor is a wrapper of the headline and most of the text."""
+        """Page furniture. An article's own header is none, nor is an element that wraps the article."""
         has_headline = self._holding((marks & HEADLINE) > 0)
-        is_wrapper = self._holding((marks & (HEADLINE | LANDMARK)) > 0) & (2 * self.lengths > self._of_page(self.lengths))
-        is_wrapper &= has_headline | ~self._of_page(has_headline)
+        has_landmark, has_most = self._holding((marks & LANDMARK) > 0), 2 * self.lengths > self._of_page(self.lengths)
+        is_wrapper = np.where(self._of_page(has_headline), has_headline, has_landmark) & has_most
+        is_wrapper |= has_landmark & self._holding_all((marks & HEADLINE) > 0)
         in_article = self.forest.at_or_below((marks & LANDMARK) > 0) | ((marks & NAMED_CONTENT) > 0)
         is_chrome = ((marks & CHROME) > 0) | ((marks & HEADER) > 0) & ~(in_article & has_headline)
         return self.forest.at_or_below(is_chrome & ~is_wrapper)
@@ -136,12 +147,15 @@ class Pages:
     def _core(self, chrome: np.ndarray, marks: np.ndarray) -> np.ndarray:
         """Each page's container that is richest in prose. Text counts less with every container in between."""
         parents, is_container = self.forest.parents, ~self._marked(TEXT | PARAGRAPH | HEADING)
-        prose = (self.lengths - self.link_lengths) * (self._marked(TEXT) & ~chrome)
+        prose = (self.lengths - self.link_lengths) * (self._marked(TEXT) & ~chrome & ~self.is_notice)
         for level in reversed(self.forest.levels):
-            np.add.at(prose, parents[level], prose[level] * np.where(is_container[level], 0.6, 1.0))
-        has_headline = np.isin(np.arange(len(marks)), parents[self._marked(HEADLINE) & ~chrome])
+            np.add.at(prose, parents[level], prose[level] * np.where(is_container[level], NESTED_SHARE, 1.0))
+        has_headline, has_paragraph = (
+            np.isin(np.arange(len(marks)), parents[self._marked(mark) & ~chrome]) for mark in (HEADLINE, PARAGRAPH)
+        )
         in_any_landmark = self.forest.at_or_below((marks & LANDMARK) > 0)
-        score = prose * is_container * np.where(has_headline, 1.5, 1) * np.where(in_any_landmark, 4, 1)
+        favour = np.select([has_headline & has_paragraph, has_headline], [TITLED_PROSE_FAVOUR, HEADLINE_FAVOUR], 1)
+        score = prose * is_container * favour * np.where(in_any_landmark, LANDMARK_FAVOUR, 1)
         best = np.lexsort((-score, self.page_of))[self.offsets[:-1]]
         return np.isin(np.arange(len(marks)), best) & (score > 0)
 

@@ -4,11 +4,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from inkmeter.llm.batches import list_array, map_column, python_values
+from inkmeter.llm.batches import as_matrix, list_array, map_column, python_values
 from inkmeter.llm.extraction.features import PRIOR_WEIGHTS, Pages
 from inkmeter.llm.extraction.tree_model import Evidence, Forest, fit_weights, marginals
 from inkmeter.llm.rows import bounded_sample, or_empty
@@ -58,9 +57,9 @@ def train_extractor(labelled: DataFrame, max_pages: int = MAX_TRAINING_PAGES, fi
     if not len(nodes):
         return PRIOR_WEIGHTS
     forest = Forest(np.arange(len(nodes)) - nodes["rise"].to_numpy(), nodes["depth"].to_numpy())
-    matrices = (pc.list_flatten(nodes[name]).to_numpy().reshape(len(nodes), -1) for name in ("features", "edge_features"))
+    evidence = Evidence(forest, as_matrix(nodes["features"]), as_matrix(nodes["edge_features"]))
     penalty = firmness * np.count_nonzero(forest.depths == 0)
-    return fit_weights(Evidence(forest, *matrices), nodes["label"].to_numpy(), PRIOR_WEIGHTS, penalty)
+    return fit_weights(evidence, nodes["label"].to_numpy(), PRIOR_WEIGHTS, penalty)
 
 
 def extract_main_text(

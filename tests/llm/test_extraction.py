@@ -18,7 +18,8 @@ from tests.llm.samples import prose, stored_rows, table, with_clashing_columns
 
 PAGE_SCHEMA = "page_id long, url string, html string"
 
-BLOCKS = ["A headline", prose(1, 60), "Short.", "A subheading", "first item", "second item", f"{prose(2, 40)} More here."]
+BLOCKS = ["A headline", prose(1, 60), "Short.", "A subheading", "first item", "second item"]
+BLOCKS.append(f"{prose(2, 40)} More here.")
 TITLE = f"<h1>{BLOCKS[0]}</h1>"
 BODY = (
     f"<p>{BLOCKS[1]}</p><p>Short.</p><h2>A subheading</h2><ul><li>first item<li>second item</ul>"
@@ -30,7 +31,8 @@ LAYOUTS = {
     "semantic": f"""<header><h1>Site</h1><nav><ul>{LINKS}</ul></nav></header><main><article><header>{TITLE}</header>
         {BODY}<aside>{prose(7, 30)}</aside><div class="ad-slot">{prose(8, 20)}</div></article>
         <section id="comments"><article>{COMMENTS}</article></section></main><footer>{prose(9, 30)}</footer>""",
-    "named": f"""<body class="has-sidebar"><div id="header">{prose(6, 9)}</div><div class="cookieBanner">{prose(7, 30)}</div>
+    "named": f"""<body class="has-sidebar"><div id="header">{prose(6, 9)}</div>
+        <div class="cookieBanner">{prose(7, 30)}</div>
         <div class="wrap with-sidebar"><div class="post">{TITLE}<div class="entry-content">{BODY}</div></div>
         <div class="sidebar"><p>{prose(8, 90)}</p></div><div class="comment-list">{COMMENTS}</div></div>""",
     "nameless": f"""<div class="x1"><ul>{LINKS}</ul></div><div class="x2">We use cookies. <button>Agree</button></div>
@@ -38,6 +40,11 @@ LAYOUTS = {
         <p>{prose(8, 15)}</p></div></div><div class="x6">© Some Site. {prose(9, 9)}</div>""",
     "table": f"""<table><tr><td colspan=2>Some Site<tr><td><ul>{LINKS}</ul><td>{TITLE}{BODY}
         <tr><td colspan=2><a href="/a">About</a> | <a href="/b">Terms</a></table>""",
+    "long comments": f"""<div><div>{TITLE}{BODY}</div><div>{COMMENTS * 3}</div></div><div>{prose(9, 25)}</div>""",
+    "announced": f"""<article>{TITLE}{BODY}<h3>Related posts</h3><p>{prose(7, 20)}</p><h3>4 Comments</h3>{COMMENTS}""",
+    "line breaks": f"""<div><ul>{LINKS}</ul></div><div>{TITLE}{"<br> <br>".join(BLOCKS[1:])}</div><div>Site</div>""",
+    "named wrapper": f"""<div class="content-sidebar-wrap"><main>{TITLE}{BODY}</main></div><div>{COMMENTS}</div>""",
+    "teasers": f"""<div>{TITLE}{BODY}</div><div><article><h2><a href="/">Next</a></h2>{prose(8, 40)}</article></div>""",
     "one form": f"""<form><nav><ul>{LINKS}</ul></nav><div>{TITLE}{BODY}<div hidden>{prose(7, 30)}</div></div>
         <div class="footer">{prose(9, 20)}</div></form>""",
 }
