@@ -35,7 +35,8 @@ def _restate_measures(spark: SparkSession, folder: str, loaded: DataFrame, run_m
     if measures.mark() is None:
         events = read_ingested(spark, folder)
     else:
-        events = narrowing_to(loaded, [*POST, utc_day()])(read_ingested(spark, folder, distinct_days(loaded, utc_day())))
+        touched_days = read_ingested(spark, folder, distinct_days(loaded, utc_day()))
+        events = narrowing_to(loaded, [*POST, utc_day()])(touched_days)
     measures.update(_measure(events), run_mark)
     return measures
 

@@ -51,8 +51,9 @@ def with_likeliest_label(titles: DataFrame, examples: DataFrame) -> DataFrame:
     classes = sorted(examples.groupBy("label").agg(F.count("*"), F.sum(F.size("words"))).collect())
 
     def standing(label: int, posts: int, length: int) -> Column:
-        per_word = F.zeroifnull(F.try_element_at("support", F.lit(label))) - round(LOG_UNITS * math.log(length + vocabulary))
-        return F.struct((-F.sum(per_word) - round(LOG_UNITS * math.log(posts))).alias("cost"), F.lit(label).alias("label"))
+        prior, per_word = (round(LOG_UNITS * math.log(count)) for count in (posts, length + vocabulary))
+        evidence = F.sum(F.zeroifnull(F.try_element_at("support", F.lit(label))) - per_word)
+        return F.struct((-evidence - prior).alias("cost"), F.lit(label).alias("label"))
 
     if not classes:
         return titles.withColumn("label", F.lit(None).cast("int"))

@@ -106,7 +106,8 @@ def _with_long_sessions(short: DataFrame, long_reads: DataFrame, best: int, min_
         return top_per_group(rows, [SITE, "source_class"], [F.desc("long"), tie_break], best).drop("position")
 
     first_members = top_per_group(members, [SITE, "class"], ["wp_post_id"], best).select(*POST, "class")
-    targets = skew_join(leading(long, "target_class"), first_members.toDF(SITE, "target", "target_class"), [SITE, "target_class"])
+    first_members = first_members.toDF(SITE, "target", "target_class")
+    targets = skew_join(leading(long, "target_class"), first_members, [SITE, "target_class"])
     sources = members.drop("lowest").toDF(SITE, "source", "source_class")
     nominated = skew_join(sources, leading(targets, "target"), [SITE, "source_class"]).select(*PAIR, "long")
     counted = skew_join(short, long, CLASS_PAIR, "left").select(*PAIR, F.col("shared") + F.zeroifnull("long"))

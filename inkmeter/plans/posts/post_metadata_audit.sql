@@ -7,7 +7,8 @@ WITH traffic AS (
 ), posts AS (
     SELECT *, replace(permalink, 'https://https://', 'https://') AS address FROM post_metadata
 ), defects AS (
-    SELECT property_name, wp_post_id, 'no_metadata' AS defect FROM traffic ANTI JOIN posts USING (property_name, wp_post_id)
+    SELECT property_name, wp_post_id, 'no_metadata' AS defect
+    FROM traffic ANTI JOIN posts USING (property_name, wp_post_id)
     UNION ALL
     SELECT property_name, wp_post_id, 'no_type' FROM posts WHERE post_type IS NULL
     UNION ALL

@@ -79,7 +79,9 @@ def engagement_by_week(analytics: DataFrame, settings: Settings) -> DataFrame:
     return trends.select(*SITE_WEEK, *engagement_figures(), measured)
 
 
-def summarize_report_week(tables: Tables, analytics_of: Callable[[DateRange], DataFrame], settings: Settings) -> DataFrame:
+def summarize_report_week(
+    tables: Tables, analytics_of: Callable[[DateRange], DataFrame], settings: Settings
+) -> DataFrame:
     """The last complete week, with the analytics events that ``analytics_of`` reads for some days."""
     history, week = report_ranges(settings.report_week.last, settings.history_days)
     if settings.measure_engagement_trend:

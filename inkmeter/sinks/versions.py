@@ -81,7 +81,7 @@ class VersionedTable:
     def update(self, rows: DataFrame, mark: int | str, removed: DataFrame | None = None) -> None:
         """Insert or replace ``rows``, and drop the keys of ``removed``, which must be other keys."""
         commit = _last_commit(self.spark, self.path)
-        changes = rows.select(*self.schema.names, F.lit(False).alias("_removed"))
+        changes = self._live(rows)
         if removed is not None:
             tombstones = removed.select(*self.keys, F.lit(True).alias("_removed"))
             changes = changes.unionByName(tombstones, allowMissingColumns=True)
@@ -103,7 +103,10 @@ class VersionedTable:
         """Make ``rows`` all that ``days`` hold. The earlier folders of those days are then superseded."""
         commit = _last_commit(self.spark, self.path)
         replaced = {day: commit["days"].get(day, {}) for day in map(str, days)}
-        self._commit({**commit, "mark": mark}, rows.select(*self.schema.names, F.lit(False).alias("_removed")), replaced)
+        self._commit({**commit, "mark": mark}, self._live(rows), replaced)
+
+    def _live(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*self.schema.names, F.lit(False).alias("_removed"))
 
     def _newest(self, folders: Folders, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
         def rows_of_days(layered: bool) -> DataFrame:

@@ -106,7 +106,7 @@ class StreamJob:
             query.stop()
 
     def run_into(self, table: VersionedTable, stream: DataFrame, merge: Callable[[DataFrame, int], None]) -> None:
-        """Merge each batch exactly once. ``merge`` must end with an update of ``table``, marked with the batch number."""
+        """Merge each batch exactly once. ``merge`` must end by updating ``table``, with the batch number as mark."""
         if table.mark() and not exists(self.spark, f"{self.output_dir}/checkpoint"):
             raise RuntimeError(f"{table.path} has been updated before, but its stream checkpoint is gone")
 

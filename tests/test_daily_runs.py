@@ -53,12 +53,14 @@ def test_morning_refresh_equals_roi_over_the_merged_inputs(spark, request, data,
 
 
 def test_later_mornings_restate_only_what_their_feeds_touch(spark, make_data, tmp_path, monkeypatch):
-    events = [event(), event(at=later(days=-9), wp_post_id=2), event(at=later(days=-5), wp_post_id=3), event(wp_post_id=4)]
+    events = [event(), event(at=later(days=-9), wp_post_id=2), event(at=later(days=-5), wp_post_id=3)]
+    events.append(event(wp_post_id=4))
     stored = {"client_events": events, "post_metadata": [post(1), post(2), post(4)]}
 
     def morning(**feeds) -> list[tuple]:
         history = roi_morning_refresh(spark, make_data(**stored, **feeds), output_dir=str(tmp_path))
-        return sorted(rows_of(history.select("wp_post_id", "total_users", "loaded_events", "revision_id", "blended_eCPM")))
+        shown = history.select("wp_post_id", "total_users", "loaded_events", "revision_id", "blended_eCPM")
+        return sorted(rows_of(shown))
 
     assert [row[0] for row in morning()] == [1, 2, 4]
     feeds = {

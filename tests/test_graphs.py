@@ -131,7 +131,8 @@ def test_communities_cover_all_posts_and_come_close_to_sequential_louvain(spark,
         visits[site] += [sorted(set(path))] * (len(set(path)) > 1)
     for site in sorted(visits, key=lambda site: len(visits[site]))[-3:]:
         named = {f"visit {number}": posts for number, posts in enumerate(visits[site])}
-        ties = Counter(tie for visit, posts in named.items() for post in posts for tie in ((visit, post), (post, visit)))
+        reads = [(visit, post) for visit, posts in named.items() for post in posts]
+        ties = Counter([*reads, *(read[::-1] for read in reads)])
         label = {node: community[site, named[node][0] if node in named else node] for node, _ in ties}
         reached = modularity(ties, move_one_by_one(ties, label, list(named)))
         assert reached >= 0.95 * sequential_louvain_modularity(ties), site
@@ -145,4 +146,5 @@ def test_posts_of_one_visit_belong_together_even_if_a_hub_comes_between(spark, m
         for step, number in enumerate(path)
     ]
     found = article_communities(spark, make_data(client_events=events)).where("wp_post_id <> 99").collect()
-    assert len({(row.wp_post_id // 10, row.community_id) for row in found}) == len({row.community_id for row in found}) == 3
+    assert len({(row.wp_post_id // 10, row.community_id) for row in found}) == 3
+    assert len({row.community_id for row in found}) == 3

@@ -169,7 +169,8 @@ def test_history_follows_later_metadata_and_site_lists(spark, make_data, tmp_pat
 
 
 def test_sketching_one_site_again_keeps_the_others(spark, make_data, tmp_path):
-    audience_sketch_rollup(spark, make_data(client_events=[event(), event(property_name="b")]), output_dir=str(tmp_path))
+    both = make_data(client_events=[event(), event(property_name="b")])
+    audience_sketch_rollup(spark, both, output_dir=str(tmp_path))
     again = make_data(client_events=[event(), event(user_id="w")])
     found = audience_sketch_rollup(spark, again, Settings(sites=["a"]), str(tmp_path)).where("grain = 'day'")
     assert_same_rows(found.select("property_name", "events", "approx_users"), [("a", 2, 2), ("b", 1, 1), (None, 3, 2)])

@@ -112,7 +112,8 @@ def test_article_revenue(spark, data_dir):
 
 def test_article_revenue_is_fitted_on_few_posts_too(spark, small_data, make_data):
     assert frame(article_revenue_model(spark, small_data)).predicted_revenue.nunique() > 5
-    posts, earned = [post(1), post(2, wp_publish_date=datetime(2025, 10, 22))], event("ad_click", datetime(2025, 10, 3), revenue=2.0)
+    posts = [post(1), post(2, wp_publish_date=datetime(2025, 10, 22))]
+    earned = event("ad_click", datetime(2025, 10, 3), revenue=2.0)
     found = article_revenue_model(spark, make_data(client_events=[earned], post_metadata=posts))
     assert found.first().predicted_revenue == pytest.approx(2.0, rel=1e-3)
 

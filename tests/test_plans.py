@@ -97,7 +97,8 @@ def test_dedupe_probes_only_the_stored_digests(spark, small_data, tmp_path):
 def test_shuffled_rows_grow_linearly_under_unlike_crawlers(spark):
     context, shuffled = spark.sparkContext, Counter()
     for posts in (2000, 4000):
-        reads = spark.range(posts * 30).selectExpr("'a' property_name", "string(id % 30) session_id", "id div 30 wp_post_id")
+        columns = "'a' AS property_name", "string(id % 30) AS session_id", "id div 30 AS wp_post_id"
+        reads = spark.range(posts * 30).selectExpr(*columns)
         context.setJobGroup(f"crawlers-{posts}", "")
         found = top_partners(reads.where("pmod(xxhash64(session_id, wp_post_id), 10) < 6"), partners=5, min_shared=2)
         assert found.count() == 5 * posts

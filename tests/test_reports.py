@@ -173,7 +173,8 @@ def test_routing_reads_only_shards_and_records_who_gets_nothing(spark, make_data
     wanted = [("a", "z@a.example", 2, *own), ("a", "b@a.example", 2, *own)]
     wanted.append(("idle", routing.recipients, 1, "no_traffic", *[None] * 6))
     for name, subject in zip(names[1:], subjects[1:]):
-        wanted.append((name, routing.recipients, 0, "ready", routing.sender, routing.recipients, subject, 1, None, None))
+        headers = routing.sender, routing.recipients, subject
+        wanted.append((name, routing.recipients, 0, "ready", *headers, 1, None, None))
     assert_same_rows(found.drop("html"), wanted)
 
 

@@ -75,7 +75,8 @@ def test_rewriting_a_shard_leaves_the_others(spark, make_data, tmp_path):
 
 
 def test_shards_keep_any_site_name(spark, make_data):
-    found = analytics_shard_scan(spark, make_data(analytics_events=[analytics("x", site_name=n) for n in HARD_SITE_NAMES]))
+    events = [analytics("page_view", site_name=name) for name in HARD_SITE_NAMES]
+    found = analytics_shard_scan(spark, make_data(analytics_events=events))
     assert_same_rows(found.select("property_name", "events"), [(name, 1) for name in HARD_SITE_NAMES])
 
 

@@ -4,6 +4,7 @@ import random
 import threading
 import time
 from datetime import timedelta
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -106,8 +107,10 @@ def test_live_roi_follows_metadata_sites_and_span_from_run_to_run(spark, make_da
         live = stream_content_roi(spark, data_dir, Settings(**options), str(tmp_path))
         assert_same_rows(live, content_roi(spark, data_dir, Settings(**options)))
 
-    hours = [-168, -146, -144, -120, 0]
-    views = [event(at=later(hours=h), user_id=f"u{h}", property_name=s, wp_post_id=n) for h in hours for s in "ab" for n in (1, 2)]
+    views = [
+        event(at=later(hours=hours), user_id=f"u{hours}", property_name=name, wp_post_id=number)
+        for hours, name, number in product([-168, -146, -144, -120, 0], "ab", (1, 2))
+    ]
     run(views, [post(1), post(1, property_name="b")])
     late = [{**view, "user_id": "late"} for view in views]
     run(late, [post(2)], run_time=later(days=8, hours=-1), sites=["a"])

@@ -2,6 +2,7 @@
 
 import random
 from datetime import date
+from unittest.mock import Mock
 
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -20,7 +21,7 @@ def open_table(spark, folder) -> VersionedTable:
 
 
 def rows(spark, day: date, keys: range, n: int):
-    return spark.range(keys.start, keys.stop, 1, 1).select(F.lit(day).alias("day"), F.col("id").alias("key"), F.lit(n).alias("n"))
+    return spark.range(keys.start, keys.stop, 1, 1).select(F.lit(day), "id", F.lit(n)).toDF("day", "key", "n")
 
 
 def test_upserts_and_removals_survive_merging_of_folders(spark, tmp_path, monkeypatch):
@@ -35,20 +36,22 @@ def test_upserts_and_removals_survive_merging_of_folders(spark, tmp_path, monkey
         wanted |= {(day, key): step for key in changed} | {(day, key): None for key in gone}
     assert_same_rows(table.read(), [(*key, n) for key, n in wanted.items() if n is not None])
     assert table.mark() == 10 and set(base) < set(table.read([MONDAY]).inputFiles())
-    assert len(table.read().inputFiles()) <= 6 and all("2025-10-28" in file for file in table.read([TUESDAY]).inputFiles())
+    assert len(table.read().inputFiles()) <= 6
+    assert all("2025-10-28" in file for file in table.read([TUESDAY]).inputFiles())
     expired = superseded(spark, str(tmp_path))
     assert expired and not any(folder in file for folder in expired for file in table.read().inputFiles())
 
 
 def test_an_update_counts_only_once_committed_and_lists_nothing_old(spark, tmp_path, monkeypatch):
-    table, patterns, list_paths = open_table(spark, tmp_path), [], storage.list_paths
+    table = open_table(spark, tmp_path)
     assert table.mark() is None and table.read().isEmpty()
     table.update(rows(spark, MONDAY, range(3), 1), "first")
     table.update(rows(spark, MONDAY, range(3), 2), "stopped")
     lose_last_commit(tmp_path)
     assert table.mark() == "first"
 
-    monkeypatch.setattr(storage, "list_paths", lambda spark, pattern: patterns.append(pattern) or list_paths(spark, pattern))
+    monkeypatch.setattr(storage, "list_paths", listing := Mock(wraps=storage.list_paths))
     table.restate(table.read(), rows(spark, MONDAY, range(1, 4), 1), "second")
     assert_same_rows(table.read(), [(MONDAY, key, 1) for key in (1, 2, 3)])
-    assert rows_in_last_version(tmp_path) == 2 and all("/version=2-" in pattern for pattern in patterns)
+    assert rows_in_last_version(tmp_path) == 2
+    assert all("/version=2-" in call.args[1] for call in listing.call_args_list)

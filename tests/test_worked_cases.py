@@ -16,7 +16,7 @@ def ad(revenue: float | None, at: datetime = NOON, **values) -> dict:
 def test_clicks_go_to_the_latest_impression_at_or_before_them(spark, make_data):
     clicks = [event("ad_click", later(seconds=at), revenue=0.5) for at in (-1, 0, 0, 0.999999, 1, 10, 86_410)]
     events = [ad(None), ad(None, later(seconds=10)), ad(None, later(seconds=-5), page_view_id="other"), *clicks]
-    found = ANALYSES["ad_click_attribution"](spark, make_data(client_events=events)).drop("property_name", "page_view_id")
+    found = ANALYSES["ad_click_attribution"](spark, make_data(client_events=events))
     wanted = [
         (later(seconds=-1), 1, 0.5, None, None, "orphan"),
         (NOON, 2, 1.0, NOON, 0.0, "instant"),
@@ -25,7 +25,7 @@ def test_clicks_go_to_the_latest_impression_at_or_before_them(spark, make_data):
         (later(seconds=10), 1, 0.5, later(seconds=10), 0.0, "instant"),
         (later(seconds=86_410), 1, 0.5, later(seconds=10), 86_400.0, "ok"),
     ]
-    assert_same_rows(found, wanted)
+    assert_same_rows(found.drop("property_name", "page_view_id"), wanted)
 
 
 def test_a_yield_is_anomalous_only_beyond_five_deviations(spark, make_data):
@@ -74,14 +74,16 @@ def test_rolling_audiences_cover_exactly_7_and_28_days(spark, make_data):
     visits = {"u": [0, 0], "w": [6, 7, 27, 28]}
     events = [event(at=later(days=day - 28), user_id=user) for user, days in visits.items() for day in days]
     found = ANALYSES["rolling_active_users"](spark, make_data(client_events=events)).drop("property_name")
-    counts = {0: (1, 1, 1, 1, 1.0), 6: (1, 2, 2, 1, 0.5), 7: (1, 1, 2, 0, 0.5), 27: (1, 1, 2, 0, 0.5), 28: (1, 1, 1, 0, 1.0)}
+    counts = {0: (1, 1, 1, 1, 1.0), 6: (1, 2, 2, 1, 0.5), 7: (1, 1, 2, 0, 0.5)}
+    counts |= {27: (1, 1, 2, 0, 0.5), 28: (1, 1, 1, 0, 1.0)}
     assert_same_rows(found, [(later(days=day - 28).date(), *figures) for day, figures in counts.items()])
 
 
 def test_concentration_counts_a_share_of_exactly_80_percent(spark, make_data):
     amounts = {"a": [0.4, 0.4, 0.1, 0.1, 0.0, -1.0], "eleven": [1.0] * 11, "one": [2.0]}
     events = [ad(x, property_name=site, wp_post_id=n) for site, each in amounts.items() for n, x in enumerate(each, 1)]
-    wanted = [("a", 4, 1.0, 0.4, 0.4, 2, 0.3), ("eleven", 11, 11.0, 1 / 11, 2 / 11, 9, 0.0), ("one", 1, 2.0, 1.0, 1.0, 1, 0.0)]
+    wanted = [("a", 4, 1.0, 0.4, 0.4, 2, 0.3), ("eleven", 11, 11.0, 1 / 11, 2 / 11, 9, 0.0)]
+    wanted.append(("one", 1, 2.0, 1.0, 1.0, 1, 0.0))
     assert_same_rows(ANALYSES["revenue_concentration"](spark, make_data(client_events=events)), wanted)
 
 
@@ -104,7 +106,8 @@ def test_history_settles_ties_joins_equal_states_and_leaves_gaps(spark, make_dat
         revision(5, later(hours=4), article_title=None),
     ]
     found = ANALYSES["post_metadata_history"](spark, make_data(post_revisions=edits))
-    wanted = [(1, NOON, later(hours=2), "kept"), (2, later(hours=3), later(hours=4), "kept"), (3, later(hours=4), None, None)]
+    wanted = [(1, NOON, later(hours=2), "kept"), (2, later(hours=3), later(hours=4), "kept")]
+    wanted.append((3, later(hours=4), None, None))
     assert_same_rows(found.select("version", "valid_from", "valid_to", "article_title"), wanted)
 
 
@@ -112,8 +115,9 @@ def test_revenue_trend_at_the_threshold_after_a_gap_and_from_a_loss(spark, make_
     weeks = {"a": {7: 0.1, 6: 0.11, 1: -2.0, 0: -1.0}, "b": {1: 0.0, 0: 5.0}}
     events = [ad(x, later(weeks=-ago), property_name=site) for site, each in weeks.items() for ago, x in each.items()]
     found = ANALYSES["weekly_revenue_trend"](spark, make_data(client_events=events)).drop("week_start")
-    wanted = [("a", 0.1, 0.1, 0, 0.0, "normal"), ("a", 0.11, 0.1, 1, 10.0, "normal"), ("a", -2.0, -2.0, 0, 0.0, "normal")]
-    wanted += [("a", -1.0, -2.0, 1, 50.0, "high"), ("b", 0.0, 0.0, 0, 0.0, "normal"), ("b", 5.0, 0.0, 1, 0.0, "normal")]
+    wanted = [("a", 0.1, 0.1, 0, 0.0, "normal"), ("a", 0.11, 0.1, 1, 10.0, "normal")]
+    wanted += [("a", -2.0, -2.0, 0, 0.0, "normal"), ("a", -1.0, -2.0, 1, 50.0, "high")]
+    wanted += [("b", 0.0, 0.0, 0, 0.0, "normal"), ("b", 5.0, 0.0, 1, 0.0, "normal")]
     assert_same_rows(found, wanted)
 
 
@@ -130,7 +134,8 @@ def test_each_defect_of_a_post_is_listed_with_what_is_at_stake(spark, make_data)
         whole(5),
         whole(5, property_name="b"),
     ]
-    data = make_data(post_metadata=posts, client_events=[ad(2.0, wp_post_id=2), event(wp_post_id=2), event(wp_post_id=9)])
+    events = [ad(2.0, wp_post_id=2), event(wp_post_id=2), event(wp_post_id=9)]
+    data = make_data(post_metadata=posts, client_events=events)
     wanted = [(2, defect, 2, 2.0) for defect in ("no_type", "future_date", "shared_permalink")]
     wanted += [(1, "shared_permalink", 0, 0.0), (3, "null_attribute", 0, 0.0), (9, "no_metadata", 1, 0.0)]
     wanted += [(number, "bad_permalink", 0, 0.0) for number in (3, 4)]
