@@ -267,7 +267,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, id_column: str = "doc_id", t
     The text of a special token becomes its id. A null or empty text has no tokens. Rows are independent, so
     null ids and repeated rows pass through, an empty table stays empty, and other columns are left out.
     """
-    return map_column(_texts(docs, id_column, text_column), text_column, TextEncoder(vocabulary), "token_ids array<int>")
+    texts = _texts(docs, id_column, text_column)
+    return map_column(texts, text_column, TextEncoder(vocabulary), "token_ids array<int>")
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary, ids_column: str = "token_ids") -> DataFrame:

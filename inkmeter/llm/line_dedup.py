@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from inkmeter.llm.batches import list_array, map_column, offsets_of, python_values, run_numbers
 from inkmeter.llm.perfect_hash import PerfectHash
-from inkmeter.llm.rows import join_decisions, or_empty, row_key
+from inkmeter.llm.rows import join_decisions, or_empty, row_key, whole_row
 from inkmeter.operators.joins import broadcast_if_small, skew_join
 from inkmeter.storage import scratch_table
 
@@ -80,13 +80,15 @@ class LineDedup:
 
     A null or empty text is one empty line, and texts and lines of any length count whole. Rows with the same id
     are one document, and each gets its own result. So are rows with a null id, which never own a line. An empty
-    table gives no rows, and other columns are left out. ``shard_keys`` and ``broadcast_bytes`` bound memory only.
+    table gives no rows, and other columns pass through. ``shard_keys`` and ``broadcast_bytes`` bound memory only.
+    Once in 500 million full shards, two lines share half their hash. The run then fails, and needs another ``seed``.
     """
 
     min_length: int = 10
     min_documents: int = 2
     shard_keys: int = 1 << 18
     broadcast_bytes: int = 64 << 20
+    seed: int = 0
     id_column: str = "doc_id"
     text_column: str = "text"
 
@@ -95,9 +97,9 @@ class LineDedup:
             raise ValueError(f"min_documents must lie between 2 and {MAX_COUNT}")
 
     def apply(self, docs: DataFrame) -> DataFrame:
-        """Per row: its id, the text that is left, ``n_lines`` before and ``n_dropped``."""
+        """Every row with the text that is left, and ``n_lines`` and ``n_dropped`` in place of columns so named."""
         text = or_empty(self.text_column)
-        rows = docs.select(row_key(self.id_column, text), text.alias("text"))
+        rows = docs.select(whole_row(), row_key(self.id_column, text), text.alias("text"))
         index, shards = self._index(self._probes(rows))
         if (index.agg(F.sum("bytes")).first()[0] or 0) <= self.broadcast_bytes:
             marked = self._probe_in_place(rows, index, shards)
@@ -106,25 +108,27 @@ class LineDedup:
 
         lines, dropped = F.col("lines"), F.coalesce("dropped", F.array())
         kept = F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), dropped), lambda at: lines[at])
-        return marked.withColumn("lines", F.split("text", "\n")).select(
-            F.col("key.id").alias(self.id_column),
-            F.array_join(kept, "\n").alias(self.text_column),
-            F.size(lines).cast("long").alias("n_lines"),
-            F.size(dropped).cast("long").alias("n_dropped"),
+        row = (
+            F.col("row")
+            .withField(self.text_column, F.array_join(kept, "\n"))
+            .withField("n_lines", F.size(lines).cast("long"))
+            .withField("n_dropped", F.size(dropped).cast("long"))
         )
+        return marked.withColumn("lines", F.split("text", "\n")).select(row.alias("row")).select("row.*")
 
     def _hash_lines(self, texts: pa.Array) -> list[pa.Array]:
         lines = pc.split_pattern(texts, "\n")
         keys, offsets = pc.ascii_lower(pc.ascii_trim_whitespace(lines.values)), lines.offsets.to_numpy()
         counted = np.flatnonzero(pc.utf8_length(keys).to_numpy() >= self.min_length)
-        hashes = b"".join(map(xxhash.xxh3_128_digest, python_values(keys.take(counted).cast(pa.binary()))))
+        encoded = python_values(keys.take(counted).cast(pa.binary()))
+        hashes = b"".join([xxhash.xxh3_128_digest(key, self.seed) for key in encoded])
         positions = (counted - offsets[run_numbers(offsets)[counted]]).astype(np.int32)
         fields = [positions, *np.frombuffer(hashes, np.int64).reshape(-1, 2).T]
         hashed = pa.StructArray.from_arrays(fields, ["position", "probe", "fingerprint"])
         return [list_array(np.searchsorted(counted, offsets), hashed)]
 
     def _probes(self, rows: DataFrame) -> DataFrame:
-        hashed = map_column(rows, "text", self._hash_lines, LINES_SCHEMA)
+        hashed = map_column(rows.select("key", "text"), "text", self._hash_lines, LINES_SCHEMA)
         return hashed.select("key", F.col("key.id").cast("long").alias("id"), F.inline("lines"))
 
     def _index(self, probes: DataFrame) -> tuple[DataFrame, int]:
@@ -159,11 +163,13 @@ class LineDedup:
         """Add the ``dropped`` positions by sending probes to the index. A shard in high demand gets replicas."""
         probes = self._probes(rows).withColumn("shard", F.pmod("fingerprint", F.lit(shards)))
         probes = scratch_table(probes, "line-probes")
-        demand = probes.groupBy("shard").agg(F.ceil(F.count("*") / (PROBES_PER_KEY * self.shard_keys)).alias("replicas"))
+        replicas = F.ceil(F.count("*") / (PROBES_PER_KEY * self.shard_keys))
+        demand = probes.groupBy("shard").agg(replicas.alias("replicas"))
         demand = broadcast_if_small(scratch_table(demand.join(index, "shard", "left_semi"), "shard-demand"))
         replica = F.pmod(F.xxhash64("key", "position"), F.col("replicas"))
-        asking = skew_join(probes, demand, ["shard"]).withColumn("replica", replica)
-        serving = index.join(demand, "shard").withColumn("replica", F.explode(F.sequence(F.lit(0), F.col("replicas") - 1)))
+        asking = skew_join(probes, demand, ["shard"]).select(*probes.columns, replica.alias("replica"))
+        each_replica = F.explode(F.sequence(F.lit(0), F.col("replicas") - 1))
+        serving = index.join(demand, "shard").select(*index.columns, each_replica.alias("replica"))
 
         def hits(asked: pa.Table, stored: pa.Table) -> pa.Table:
             hit = IndexShard(stored.to_pylist()[0]).belongs_elsewhere(asked, self.min_documents)

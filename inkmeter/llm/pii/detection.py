@@ -35,9 +35,9 @@ def find_personal_data(
     Texts of any length are searched whole. A null or empty text has an empty list. Null ids are allowed,
     repeated rows get the same spans and count once in training, and an empty table gives no rows.
     """
-    return _with_spans(docs, min_probability, id_column, text_column).select(
-        F.col("row").withField("spans", F.col("spans")).alias("row")
-    ).select("row.*")
+    spans = F.transform("spans", lambda span: span.dropFields("covered"))
+    spanned = _with_spans(docs, min_probability, id_column, text_column)
+    return spanned.select(F.col("row").withField("spans", spans).alias("row")).select("row.*")
 
 
 def mask_personal_data(
@@ -49,10 +49,10 @@ def mask_personal_data(
     """
     spanned = _with_spans(docs, min_probability, id_column, text_column)
     text = F.col("row")[text_column]
-    masked = F.when(F.size("spans") > 0, _masked(F.col("wide"), F.col("spans"))).otherwise(text)
     # With four bytes to each code point, a piece of text is found without counting from the start.
-    widened = spanned.withColumn("wide", F.explode(F.array(F.when(F.size("spans") > 0, F.encode(text, "UTF-32")))))
-    return widened.select(F.col("row").withField(text_column, masked).alias("row")).select("row.*")
+    masked = F.transform(F.array(F.encode(text, "UTF-32")), lambda wide: _masked(wide, F.col("spans")))[0]
+    row = F.col("row").withField(text_column, F.when(F.size("spans") > 0, masked).otherwise(text))
+    return spanned.select(row.alias("row")).select("row.*")
 
 
 def _masked(wide: Column, spans: Column) -> Column:
@@ -63,7 +63,8 @@ def _masked(wide: Column, spans: Column) -> Column:
         tagged = F.concat(piece(span["covered"], span["start"]), F.lit("<"), F.upper(span["kind"]), F.lit(">"))
         return F.when(span["start"] >= span["covered"], tagged)
 
-    return F.concat(F.array_join(F.transform(spans, up_to_tag), ""), piece(F.array_max(spans["end"]), F.length(wide) / 4))
+    rest = piece(F.array_max(spans["end"]), F.length(wide) / 4)
+    return F.concat(F.array_join(F.transform(spans, up_to_tag), ""), rest)
 
 
 def _with_spans(docs: DataFrame, min_probability: float, id_column: str, text_column: str) -> DataFrame:
@@ -77,6 +78,10 @@ def _with_spans(docs: DataFrame, min_probability: float, id_column: str, text_co
     ranked = accepted.withColumn("rank", F.lit([KIND_NAMES.index(kind.name) for kind in KINDS])[F.col("rule")])
     earlier = Window.partitionBy("key").orderBy("start", "rank", "end").rowsBetween(Window.unboundedPreceding, -1)
     ordered = F.sort_array(F.collect_list(F.struct("start", "rank", "end", "covered", "base", "probability")))
-    named = F.transform(ordered, lambda span: span.withField("kind", F.lit(KIND_NAMES)[span["rank"]]).dropFields("rank"))
-    spans = ranked.withColumn("covered", F.zeroifnull(F.max("end").over(earlier))).groupBy("key").agg(named.alias("spans"))
+
+    def named(span: Column) -> Column:
+        return span.withField("kind", F.lit(KIND_NAMES)[span["rank"]]).dropFields("rank")
+
+    covering = ranked.withColumn("covered", F.zeroifnull(F.max("end").over(earlier)))
+    spans = covering.groupBy("key").agg(F.transform(ordered, named).alias("spans"))
     return join_decisions(rows, spans, "left").select("row", F.coalesce("spans", F.array()).alias("spans"))

@@ -63,7 +63,8 @@ def test_round_trip_on_odd_rows(spark, both):
 
 def test_decoding_skips_null_and_unknown_ids(spark, both):
     encoder, tokenizer = both
-    lists = table(spark, [(None, "x"), ([], "x"), ([320, None, -1, 10**6, 127], "x")], "token_ids array<int>, decoded string")
+    rows = [(None, "x"), ([], "x"), ([320, None, -1, 10**6, 127], "x")]
+    lists = table(spark, rows, "token_ids array<int>, decoded string")
     decoded = bpe.decode(lists, encoder.vocabulary).select("decoded")
     assert_same_rows(decoded, [("",), ("",), (tokenizer.decode([320, 127]),)])
 

@@ -49,10 +49,19 @@ def test_keys_owners_and_odd_rows(spark, dedup):
     expected = [(doc_id, text or "", (text or "").count("\n") + 1, 0) for doc_id, text, _ in rows]
     expected[3] = (None, "", 1, 1)
     expected[-3:-1] = [(21, "nine char\nécole du soir\n\n😀😀😀😀😀😀😀😀😀", 7, 3), (22, "", 1, 1)]
-    assert_same_rows(dedup.apply(with_clashing_columns(documents(spark, rows))), expected)
+    docs = with_clashing_columns(documents(spark, rows))
+    kept = dedup.apply(docs)
+    assert kept.columns == [*docs.columns, "n_lines", "n_dropped"]
+    assert_same_rows(kept.select("doc_id", "text", "n_lines", "n_dropped"), expected)
+
+
+def test_a_text_of_very_many_lines(spark):
+    text = "\n".join(f"line number {number}" for number in range(200_000))
+    kept = LineDedup().apply(documents(spark, [text, f"{text}\nlast"]))
+    assert_same_rows(kept.drop("source"), [(0, text, 200_000, 0), (1, "last", 200_001, 200_000)])
 
 
 @BOTH_WAYS
 def test_empty_table_and_empty_index(spark, dedup):
     assert dedup.apply(documents(spark, [])).collect() == []
-    assert_same_rows(dedup.apply(documents(spark, ["short"])), [(0, "short", 1, 0)])
+    assert_same_rows(dedup.apply(documents(spark, ["short"])), [(0, "short", "a", 1, 0)])

@@ -111,6 +111,10 @@ def test_masking_with_odd_rows(spark):
     assert_same_rows(result.select("doc_id", "text", "source"), expected)
 
 
+def test_masking_a_text_of_very_many_spans(spark):
+    assert mask_personal_data(documents(spark, ["é a@b.co " * 50_000])).first().text == "é <EMAIL> " * 50_000
+
+
 def test_no_python_runs_on_texts(spark, small_data):
     texts = spark.read.parquet(f"{small_data}/documents.parquet").selectExpr("doc_id AS key", "text")
     for step in (find_candidates(texts), personal_data_report(spark, small_data)):

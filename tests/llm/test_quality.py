@@ -22,7 +22,8 @@ def test_held_out_accuracy(spark, large_data):
     rows = quality_scores(spark, large_data).collect()
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.5) for row in rows)
     for label in (0, 1):
-        assert np.mean([row.predicted == label for row in rows if row.held_out and labels.get(row.doc_id) == label]) > 0.95
+        judged = [row for row in rows if row.held_out and labels.get(row.doc_id) == label]
+        assert np.mean([row.predicted == label for row in judged]) > 0.95
 
 
 def test_a_handful_of_bad_examples_is_enough(spark, small_data, medium_data):

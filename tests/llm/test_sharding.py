@@ -63,7 +63,8 @@ def test_odd_rows_and_written_shards(spark, tmp_path):
     write_shards(placed, str(tmp_path / "shards"))
     for shard, count in Counter(row.shard for row in rows).items():
         files = sorted(tmp_path.glob(f"shards/shard={shard}/*.parquet"))
-        assert [slot for file in files for slot in pq.ParquetFile(file).read()["slot"].to_pylist()] == list(range(count))
+        slots = [slot for file in files for slot in pq.ParquetFile(file).read()["slot"].to_pylist()]
+        assert slots == list(range(count))
 
 
 def test_empty_table(spark):
