@@ -120,7 +120,7 @@ def build_parser() -> argparse.ArgumentParser:
     extract.add_argument("--url", required=True, help="JDBC address")
     extract.add_argument("--sql", required=True, type=_file_text, metavar="FILE")
     extract.add_argument("--properties", type=_json_file, default={}, metavar="FILE", help="user and password, as JSON")
-    extract.add_argument("--split-by", metavar="COLUMN", help="integer or date column for a parallel read")
+    extract.add_argument("--split-by", metavar="COLUMN", help="column to split the read on (the first integer or date)")
     extract.add_argument("--splits", type=int, default=8)
     _add_result_options(extract)
 

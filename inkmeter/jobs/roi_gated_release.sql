@@ -3,7 +3,7 @@ WITH snapshots AS (
     SELECT * FROM ${roi_snapshots} WHERE run_date >= DATE '2025-11-02'
 ), tallies AS (
     SELECT run_date, count(*) AS counted,
-           sum(list_sum(list_value(UNPACK((COLUMNS(*) IS NULL)::INT))) + coalesce(isnan(sentiment)::INT, 0)) AS blanks
+           sum(22 - list_count(list_value(UNPACK(COLUMNS(*)::VARCHAR))) + coalesce(isnan(sentiment)::INT, 0)) AS blanks
     FROM snapshots
     GROUP BY run_date
 ), runs AS (

@@ -1,4 +1,4 @@
 -- Analytics events that the reports use.
-SELECT property_name, event_date, event_name, user_pseudo_id, event_params, event_timestamp
+SELECT event_date, property_name, event_name, user_pseudo_id, event_params, event_timestamp
 FROM analytics_events
 WHERE event_name IN ('page_view', 'session_start', 'user_engagement')

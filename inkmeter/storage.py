@@ -105,6 +105,8 @@ def shared_folder(spark: SparkSession) -> str:
         if not runs_on_one_machine(spark):
             raise RuntimeError(f"set {CHECKPOINT_OPTION} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="inkmeter-")
+        file_system, location = _locate(spark, folder)
+        file_system.deleteOnExit(location)
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")

@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame
 from inkmeter.sources.schemas import ANALYTICS_EVENTS, TABLES
 from inkmeter.sqltext import expand_sql
 
-SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
-SPARK_TYPES['STRUCT("key" VARCHAR, "value" STRUCT(string_value VARCHAR, int_value BIGINT))[]'] = ANALYTICS_EVENTS[
-    "event_params"
-]
+SPARK_TYPES = {
+    "VARCHAR": "string",
+    "INTEGER": "int",
+    "TIMESTAMP": "timestamp_ntz",
+    'STRUCT("key" VARCHAR, "value" STRUCT(string_value VARCHAR, int_value BIGINT))[]': ANALYTICS_EVENTS["event_params"],
+}
 
 
 def duck(data_dir: str, sql: str):
@@ -51,10 +53,17 @@ def assert_same_rows(actual: DataFrame | list[tuple], expected: DataFrame | list
     assert len(actual) == len(expected), f"got {len(actual)} rows, wanted {len(expected)}"
 
 
+def _plain(value):
+    """Lists, Spark's rows and DuckDB's dictionaries, all as tuples."""
+    if isinstance(value, dict):
+        value = list(value.values())
+    return tuple(map(_plain, value)) if isinstance(value, (list, tuple)) else value
+
+
 def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     """The same column names, types and rows."""
     expected = duck(data_dir, sql)
     types = [SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
     columns = list(zip(expected.columns, types))
     assert result.dtypes == columns, f"\n   got {result.dtypes}\nwanted {columns}"
-    assert_same_rows(result, expected.fetchall())
+    assert_same_rows(list(map(_plain, result.collect())), list(map(_plain, expected.fetchall())))

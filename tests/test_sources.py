@@ -165,8 +165,9 @@ def test_sql_results_keep_their_names_and_values(spark, database, split_by):
     spark.createDataFrame(rows, "id long, at timestamp_ntz, note string").write.jdbc(database.url, "notes", "overwrite")
     found = source_sql_query(spark, database, 'SELECT "id" AS "number", "at", "note" FROM notes', split_by, splits=3)
     assert found.dtypes == [("number", "bigint"), ("at", "timestamp_ntz"), ("note", "string")]
-    assert found.rdd.getNumPartitions() == (3 if split_by else 1)
+    assert found.rdd.getNumPartitions() == 3
     assert_same_rows(found, rows)
+    assert_same_rows(source_sql_query(spark, database, 'SELECT "note" FROM notes'), [row[2:] for row in rows])
 
 
 def test_a_failed_query_raises_its_error(spark, database):
