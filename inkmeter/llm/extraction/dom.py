@@ -2,15 +2,27 @@
 
 import re
 from collections import Counter
-from html.parser import HTMLParser
+from html import unescape
 from typing import NamedTuple
 
 # What the markup says about a node, as bits.
 TEXT, PARAGRAPH, HEADING, HEADLINE, LANDMARK, NAMED_CONTENT, CHROME, HEADER, LINK, HIDDEN = (1 << n for n in range(10))
 
+# A tag, a comment or a declaration. As in a browser, one that is never closed runs to the end of the page, so no
+# match is ever retried. The standard library's parser takes quadratic time on such pages.
+MARKUP = re.compile(
+    r"""<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+)>?"""
+    r"|<!--(?:-?>|.*?(?:--!?>|\Z))|<[!?/][^>]*+>?",
+    re.DOTALL,
+)
+ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"?|'[^']*+'?|\S*+))?""")
+# Eight digits are beyond Unicode already, and Python refuses to read thousands.
+NUMERIC_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
+
 # HTML elements by the part that they play.
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 UNSEEN_TAGS = "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+RAW_TEXT_ENDS = {tag: re.compile(rf"</{tag}\b|\Z", re.IGNORECASE) for tag in ("script", "style", "textarea", "title")}
 CHROME_TAGS = "aside dialog footer form menu nav".split()
 PARAGRAPH_TAGS = "address blockquote caption dd dt figcaption li p pre summary".split()
 HEADING_TAGS = "h1 h2 h3 h4 h5 h6".split()
@@ -70,14 +82,14 @@ class _OpenElement(NamedTuple):
     inherited: int
 
 
-def _attribute_marks(tag: str, attributes: list[tuple[str, str | None]]) -> int:
+def _attribute_marks(tag: str, attributes: str) -> int:
     marks = 0
-    for name, value in attributes:
+    for name, value in ((name.lower(), value.strip("\"'")) for name, value in ATTRIBUTE.findall(attributes)):
         if name == "href" and tag == "a":
             marks |= LINK
-        elif name == "hidden" or (name == "style" and HIDING_STYLE.search(value or "")):
+        elif name == "hidden" or (name == "style" and HIDING_STYLE.search(value)):
             marks |= HIDDEN
-        elif name in NAMING_ATTRIBUTES and value:
+        elif name in NAMING_ATTRIBUTES:
             words = {word.lower() for word in NAME_WORD.findall(DESCRIPTIVE_NAME.sub("", value))}
             marks |= CHROME * bool(words & CHROME_WORDS) | NAMED_CONTENT * bool(words & CONTENT_WORDS)
             marks |= HEADER * ("header" in words)
@@ -85,11 +97,10 @@ def _attribute_marks(tag: str, attributes: list[tuple[str, str | None]]) -> int:
     return marks
 
 
-class _BlockReader(HTMLParser):
+class _BlockReader:
     """Tolerates unclosed and stray tags, in time linear in the page and without recursion."""
 
     def __init__(self) -> None:
-        super().__init__(convert_charrefs=True)
         self.nodes = [Node(parent=0, depth=0, marks=0)]
         self.open = [_OpenElement("", 0, 0)]
         self.open_counts: Counter[str] = Counter()
@@ -98,37 +109,33 @@ class _BlockReader(HTMLParser):
         self.after_line_break = False
         self.under_chrome_heading: set[int] = set()
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def start_tag(self, tag: str, attributes: str) -> None:
         if tag in VOID_TAGS:
             if tag == "hr" or (tag == "br" and self.after_line_break):
                 self.end_run()
             elif tag == "br":
-                self.handle_data(" ")
+                self.add_text(" ")
                 self.after_line_break = True
             return
-        marks = TAG_MARKS.get(tag, 0) | (_attribute_marks(tag, attrs) if tag not in ("html", "body") else 0)
+        marks = TAG_MARKS.get(tag, 0) | (_attribute_marks(tag, attributes) if tag not in ("html", "body") else 0)
         if tag in BLOCK_TAGS:
             self._open_block(tag, marks)
         elif marks & (LINK | HIDDEN | CHROME) or self.open_counts[tag]:
             # Inline furniture, such as a share label, weighs against its block as a link does.
             self._push(tag, self.open[-1].block, marks | LINK * bool(marks & CHROME))
 
-    def handle_endtag(self, tag: str) -> None:
+    def end_tag(self, tag: str) -> None:
         if self.open_counts[tag]:
             while self._pop() != tag:
                 pass
 
-    def handle_data(self, data: str) -> None:
+    def add_text(self, data: str) -> None:
         inherited = self.open[-1].inherited
         if not inherited & HIDDEN:
             self.run.append(data)
             self.after_line_break &= data.isspace()
             self.link_length += len(data.strip()) if inherited & LINK else 0
 
-    def parse_marked_section(self, i: int, report: int = 1) -> int:
-        """Read ``<![...>`` as a comment, like a browser; the base class raises an error on unknown sections."""
-        return self.parse_bogus_comment(i, report)
-
     def end_run(self) -> None:
         if text := " ".join("".join(self.run).split()):
             position = self.open[-1].block
@@ -167,8 +174,19 @@ class _BlockReader(HTMLParser):
 
 def read_blocks(html: str) -> list[Node]:
     """The nodes of a page in page order. Texts have character references decoded and white space collapsed."""
-    reader = _BlockReader()
-    reader.feed(html)
-    reader.close()
+    reader, position = _BlockReader(), 0
+    while position < len(html):
+        markup = MARKUP.search(html, position)
+        if text := html[position : markup and markup.start()]:
+            reader.add_text(unescape(NUMERIC_REFERENCE.sub(r"&#\1", text)) if "&" in text else text)
+        if not markup:
+            break
+        position, tag = markup.end(), (markup[2] or "").lower()
+        if markup[1]:
+            reader.end_tag(tag)
+        elif tag and not (tag in UNSEEN_TAGS and markup[3].endswith("/")):
+            reader.start_tag(tag, markup[3])
+            if tag in RAW_TEXT_ENDS:
+                position = RAW_TEXT_ENDS[tag].search(html, position).start()
     reader.end_run()
     return reader.nodes

@@ -76,6 +76,11 @@ def test_blocks_of_broken_markup():
     assert [node.text for node in read_blocks(page) if node.text] == ["a&bé<p> c d e", "fg h", "ij", "k < l"]
 
 
+@pytest.mark.parametrize("piece", ["<a ", "<!--", "<", "&a", '<a b="', "</", "<![CDATA[x", "<?x", "9", "<a =", "</b>"])
+def test_hostile_markup_takes_linear_time(piece):
+    assert read_blocks(f"<p>First.</p>&#{piece * 200_000}")[2].text == "First."
+
+
 @pytest.mark.parametrize("layout", LAYOUTS)
 def test_layouts_unlike_the_training_pages(weights, layout):
     assert extracted(LAYOUTS[layout], weights).split("\n\n") == BLOCKS
