@@ -2,32 +2,39 @@
 
 1. One pass sketches every text. Texts with the same n-grams become one node.
 2. Nodes are shuffled on their band hashes. Two that share a bucket are candidates.
-3. Candidates gather in cells of bounded size, around the least node of their buckets. A node visits its own cell
-   and each cell that it shares a bucket with, so a candidate pair meets in exactly one tile of two cells,
-   however many bands found it. No bucket is capped and no pair becomes a row.
+3. Candidates gather in crowds, around the node that leads most of their bucket mates, and crowds are cut into
+   bounded cells. A node visits the cells of each crowd that it shares a bucket with, so a candidate pair meets in
+   exactly one tile of two cells, however many bands found it. No bucket is capped and no pair becomes a row.
 4. Each tile verifies its pairs on their full n-gram sets, as one matrix product.
+
+Two exact bounds, also on the full sets, keep large buckets from costing quadratic work. A text that is mostly its
+own leaves them, as it only shares a passage. And the texts close to a crowd's consensus form a clique.
 """
 
-import math
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from inkmeter.llm.batches import Words, list_array, map_column, offsets_of, run_numbers, scramble
-from inkmeter.llm.links import TALLY_SCHEMA, LinkTally, collapse_copies, link_classes
+from inkmeter.llm.links import TALLY_SCHEMA, LinkTally, clique_tallies, collapse_copies, link_classes
 from inkmeter.llm.rows import join_decisions, or_empty, row_key, whole_row
-from inkmeter.operators.joins import skew_join
+from inkmeter.operators.joins import broadcast_if_small, skew_join
+from inkmeter.operators.ordered import top_per_group
 from inkmeter.storage import scratch_table
 
 # A cell holds about this many n-grams at most, so cells of long texts have fewer nodes.
 CELL_NGRAMS = 1 << 20
 # Shared n-grams enter a tile's matrix product this many at a time.
 PRODUCT_WIDTH = 4096
+# This many members settle a crowd's consensus. Any centre gives the same links; a good one saves more work.
+CONSENSUS_VOTERS = 15
+# Bounds keep this far clear of the threshold, so that rounding cannot make them wrong.
+MARGIN = 1e-9
 
 
 def choose_bands(threshold: float, recall: float, max_hashes: int) -> tuple[int, int]:
@@ -75,6 +82,39 @@ def _overlaps(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return overlaps
 
 
+def _shared_buckets(entries: DataFrame) -> DataFrame:
+    """Each ``node`` and ``bucket`` in which it is not alone, with the bucket's ``members`` and least node."""
+    entries = entries.select("node", "bucket")
+    buckets = entries.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("members"))
+    return scratch_table(skew_join(entries, buckets.where(F.col("members") > 1), ["bucket"]), "shared-buckets")
+
+
+def _anchors(entries: DataFrame) -> DataFrame:
+    """For each node, the leader of its buckets that has the most members behind it."""
+    followings = entries.repartition("node").groupBy("node", "leader").agg(F.sum("members").alias("members"))
+    return followings.groupBy("node").agg(F.min(F.struct(-F.col("members"), "leader"))["leader"].alias("anchor"))
+
+
+def _cell(crowd: Column, number: Column) -> Column:
+    return F.xxhash64(crowd["anchor"], crowd["is_clique"], number)
+
+
+def _visits(entries: DataFrame, homes: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Each node with its n-grams, once for each cell ``visited``. A clique does not visit itself."""
+    crowd, host, homes = F.col("crowd"), F.col("host"), broadcast_if_small(homes)
+    present = entries.join(homes, "node").groupBy("bucket").agg(F.sort_array(F.collect_set(crowd)).alias("hosts"))
+    hosts = F.array_distinct(F.flatten(F.collect_set("hosts"))).alias("hosts")
+    return (
+        candidates.select("node", "ngrams")
+        .join(skew_join(entries, present, ["bucket"]).groupBy("node").agg(hosts), "node")
+        .join(homes, "node")
+        .withColumn("host", F.explode("hosts"))
+        .where((host != crowd) | ~crowd["is_clique"])
+        .withColumn("number", F.explode(F.sequence(F.lit(0), host["cells"] - 1)))
+        .select("node", "copies", "cell", "ngrams", _cell(host, F.col("number")).alias("visited"))
+    )
+
+
 @dataclass(frozen=True)
 class JaccardJoin:
     """Links texts whose sets of ``n`` consecutive words have a Jaccard similarity of ``threshold`` or more.
@@ -120,15 +160,21 @@ class JaccardJoin:
         texts = rows.select("key", "text")
         sketches = scratch_table(self._sketches(texts), "sketches")
         nodes = collapse_copies(sketches)
-        candidates = join_decisions(texts, self._routes(nodes)).dropDuplicates(["node"]).drop("key")
+        entries = _shared_buckets(nodes.withColumn("bucket", F.explode("buckets")))
+        wanted = nodes.select("key", "node", "copies", "size").join(entries.select("node").distinct(), "node")
+        candidates = join_decisions(texts, wanted).dropDuplicates(["node"]).drop("key")
+        candidates = scratch_table(map_column(candidates, "text", self._ngram_lists, "ngrams array<long>"), "ngrams")
+
+        entries = self._without_hopeless(entries, candidates)
+        homes = scratch_table(self._homes(entries, candidates), "cells")
         tallies = (
-            map_column(candidates, "text", self._ngram_lists, "ngrams array<long>")
-            .select("node", "copies", "cell", "ngrams", F.explode("visits").alias("visited"))
+            _visits(entries, homes, candidates)
             .withColumns({"low": F.least("cell", "visited"), "high": F.greatest("cell", "visited")})
             .groupBy("low", "high")
             .applyInArrow(lambda tile: self._verify(tile), TALLY_SCHEMA)
         )
-        return link_classes(sketches, nodes, tallies)
+        cliques = clique_tallies(homes.withColumn("clique", F.when(F.col("crowd.is_clique"), F.col("crowd.anchor"))))
+        return link_classes(sketches, nodes, tallies.union(cliques))
 
     def _sketches(self, texts: DataFrame) -> DataFrame:
         """Each text's ``size`` in n-grams, a ``digest`` of them (null if there are none) and its ``buckets``."""
@@ -151,28 +197,55 @@ class JaccardJoin:
 
         return map_column(texts, "text", sketch, "digest binary, size long, buckets array<long>")
 
-    def _routes(self, nodes: DataFrame) -> DataFrame:
-        """Each node that shares a bucket, with its own ``cell`` and the cells that it ``visits``."""
-        entries = nodes.select("node", F.explode("buckets").alias("bucket"))
-        buckets = entries.groupBy("bucket").agg(F.min("node").alias("anchor"), F.count("*").alias("members"))
-        shared = buckets.where(F.col("members") > 1).drop("members")
-        entries = scratch_table(skew_join(entries, shared, ["bucket"]), "shared-buckets")
+    def _without_hopeless(self, entries: DataFrame, candidates: DataFrame) -> DataFrame:
+        """Take a node out of the large buckets if all their other members together hold too few of its n-grams."""
+        is_large = F.col("members") > self.cell_nodes
+        if entries.where(is_large).isEmpty():
+            return entries
+        members = candidates.join(entries.where(is_large), "node", "left_semi")
+        hopeless = (
+            members.select("node", "size", F.explode("ngrams").alias("ngram"))
+            .groupBy("ngram")
+            .agg(F.min("node").alias("node"), F.min("size").alias("size"), F.count("*").alias("holders"))
+            .where(F.col("holders") == 1)
+            .groupBy("node", "size")
+            .count()
+            .where(1 - F.col("count") / F.col("size") < self.threshold - MARGIN)
+        )
+        hopeless = broadcast_if_small(scratch_table(hopeless.select("node"), "hopeless"))
+        hopeful = entries.where(is_large).join(hopeless, "node", "left_anti")
+        return entries.where(~is_large).unionByName(_shared_buckets(hopeful))
 
-        anchored = entries.groupBy("node").agg(F.min("anchor").alias("anchor")).join(nodes, "node")
+    def _with_cells(self, nodes: DataFrame) -> DataFrame:
+        """Add the number of ``cells`` that the node's crowd needs."""
+        crowd = ["anchor", "is_clique"]
         share_of_cell = F.greatest(F.col("size") / CELL_NGRAMS, F.lit(1 / self.cell_nodes))
-        crowds = anchored.groupBy("anchor").agg(F.ceil(F.sum(share_of_cell)).alias("cells"))
-        cell = F.xxhash64("anchor", F.pmod(F.xxhash64("digest"), F.col("cells"))).alias("cell")
-        homes = scratch_table(skew_join(anchored, crowds, ["anchor"]).select("node", "key", "copies", cell), "cells")
-
-        spanning = (
-            entries.join(homes, "node")
-            .groupBy("bucket")
-            .agg(F.sort_array(F.collect_set("cell")).alias("cells"))
-            .where(F.size("cells") > 1)
-        )
-        reached = F.array_distinct(F.flatten(F.collect_set("cells"))).alias("visits")
-        visits = skew_join(entries, spanning, ["bucket"]).groupBy("node").agg(reached)
-        return homes.join(visits, "node", "left").withColumn("visits", F.coalesce("visits", F.array("cell")))
+        return skew_join(nodes, nodes.groupBy(*crowd).agg(F.ceil(F.sum(share_of_cell)).alias("cells")), crowd)
+
+    def _near_consensus(self, members: DataFrame, candidates: DataFrame) -> DataFrame:
+        """The members within half the allowed distance of the n-grams that most of their ``anchor``'s voters hold."""
+        sets = candidates.select("node", "ngrams")
+        voters = top_per_group(members, ["anchor"], [F.xxhash64("node")], CONSENSUS_VOTERS).join(sets, "node")
+        votes = voters.select("anchor", F.explode("ngrams").alias("ngram")).groupBy("anchor", "ngram").count()
+        agreed = votes.where(2 * F.col("count") > CONSENSUS_VOTERS)
+        centres = agreed.groupBy("anchor").agg(F.collect_list("ngram").alias("centre"))
+        common = F.size(F.array_intersect("ngrams", "centre"))
+        similarity = common / (F.col("size") + F.size("centre") - common)
+        compared = skew_join(members.join(sets, "node"), centres, ["anchor"])
+        return compared.where(similarity >= (1 + self.threshold) / 2 + MARGIN).select("node")
+
+    def _homes(self, entries: DataFrame, candidates: DataFrame) -> DataFrame:
+        """Each node's ``crowd`` and own ``cell``. A crowd of several cells is split into a clique and the rest."""
+        nodes = _anchors(entries).join(candidates.drop("ngrams"), "node").withColumn("is_clique", F.lit(False))
+        nodes = scratch_table(self._with_cells(nodes), "crowds")
+        if not (crowded := nodes.where(F.col("cells") > 1)).isEmpty():
+            close = self._near_consensus(crowded, candidates).withColumn("is_clique", F.lit(True))
+            close = broadcast_if_small(scratch_table(close, "cliques"))
+            divided = crowded.drop("cells", "is_clique").join(close, "node", "left").fillna({"is_clique": False})
+            nodes = nodes.where(F.col("cells") == 1).unionByName(self._with_cells(divided))
+        crowd = F.struct("anchor", "is_clique", "cells")
+        cell = _cell(crowd, F.pmod(F.xxhash64("node"), F.col("cells")))
+        return nodes.select("node", "copies", crowd.alias("crowd"), cell.alias("cell"))
 
     def _ngram_lists(self, texts: pa.Array) -> list[pa.Array]:
         sets = ngram_sets(texts, self.n)

@@ -3,6 +3,9 @@
 Similarity joins first collapse equal items into nodes, and verify each pair of nodes in exactly one tile of
 bounded size. A tile reports a row per linked node: how many items it links to there, and the root of its
 component there. The counts add up, and the roots connect just what the pairs would.
+
+A tight group needs no tiles at all: nodes within half the allowed distance of one centre are all linked with each
+other, by the triangle inequality. Such a clique costs linear work however large it is.
 """
 
 import numpy as np
@@ -36,8 +39,10 @@ class LinkTally:
                 self.roots = jumped
 
     def table(self) -> pa.Table:
-        rows = pa.table({"node": self.nodes, "links": self.links, "root": self.nodes[self.roots]})
-        return rows.filter(self.links > 0)
+        """The linked nodes. A root is its component's least node, so that tiles tend to agree on it."""
+        least = self.nodes.copy()
+        np.minimum.at(least, self.roots, self.nodes)
+        return pa.table({"node": self.nodes, "links": self.links, "root": least[self.roots]}).filter(self.links > 0)
 
 
 def collapse_copies(items: DataFrame) -> DataFrame:
@@ -54,6 +59,14 @@ def collapse_copies(items: DataFrame) -> DataFrame:
     return scratch_table(nodes.withColumn("node", F.monotonically_increasing_id()), "nodes")
 
 
+def clique_tallies(nodes: DataFrame) -> DataFrame:
+    """What tiles would report for the pairs within each non-null ``clique``."""
+    members = nodes.dropna(subset="clique")
+    cliques = members.groupBy("clique").agg(F.sum("copies").alias("items"), F.min("node").alias("root"))
+    links = (F.col("items") - F.col("copies")).alias("links")
+    return skew_join(members, cliques, ["clique"]).select("node", links, "root")
+
+
 def link_classes(items: DataFrame, nodes: DataFrame, tallies: DataFrame) -> DataFrame:
     """Each item's ``key``, its ``n_links``, and as ``leader`` the least key that its links reach."""
     tallies = scratch_table(tallies, "tallies")

@@ -52,6 +52,15 @@ def test_crowds_chains_and_the_threshold_equal_brute_force(spark):
     assert summary(classes) == brute_force(texts)
 
 
+def test_huge_groups_of_near_copies_and_of_passage_sharers_take_linear_work(spark):
+    """Compared in cells of four, these texts would fill hundreds of millions of tiles."""
+    near_copy = f"concat('{prose(1, 40)} x', id)"
+    sharer = f"concat('{prose(2, 30)} ', concat_ws(' ', transform(sequence(1, 9), n -> concat(id, '-', n))))"
+    docs = spark.range(80_000).selectExpr("id AS doc_id", f"if(id % 2 = 0, {near_copy}, {sharer}) AS text")
+    classes = JaccardJoin(cell_nodes=4).classes(docs).groupBy("n_links", "kept").count()
+    assert_same_rows(classes, [(39_999, True, 1), (39_999, False, 39_999), (0, True, 40_000)])
+
+
 def test_sample_equals_brute_force(spark, small_data):
     rows = sorted(stored_rows(small_data, "documents"), key=lambda row: row["doc_id"])
     assert summary(near_copy_classes(spark, small_data)) == brute_force([row["text"] for row in rows])
