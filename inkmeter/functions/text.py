@@ -85,7 +85,7 @@ def site_folder(site: Column | str) -> Column:
 
     A plain name stands for itself. Any other gives a readable beginning, a dot and a digest of the whole name.
     """
+    site = F.col(site) if isinstance(site, str) else site
     readable = F.left(F.regexp_replace(F.lower(site), "[^a-z0-9]+", "-"), F.lit(PLAIN_NAME_LENGTH))
-    is_plain = F.rlike(site, F.lit(rf"\A[a-z0-9-]{{1,{PLAIN_NAME_LENGTH}}}\z"))
-    digest = F.when(~is_plain, F.left(F.sha2(site, 256), F.lit(32)))
-    return F.coalesce(F.concat(readable, F.lit("."), digest), site)
+    digested = F.concat(readable, F.lit("."), F.left(F.sha2(site, 256), F.lit(32)))
+    return F.when(site.rlike(rf"\A[a-z0-9-]{{1,{PLAIN_NAME_LENGTH}}}\z"), site).otherwise(digested)

@@ -18,7 +18,7 @@ from inkmeter.sinks.partitions import distinct_days
 from inkmeter.sinks.versions import VersionedTable, superseded
 from inkmeter.sources.schemas import CLIENT_EVENTS, conform, ddl
 from inkmeter.sources.tables import Tables
-from inkmeter.storage import discard, exists, scratch_dir, scratch_table
+from inkmeter.storage import discard, list_paths, scratch_dir, scratch_table
 
 # Without a table of requests, the readers with an event of this type stand in for one.
 STAND_IN_REQUEST = "newsletter_signup"
@@ -55,7 +55,8 @@ def reader_erasure(
     """
     folder = output_dir or f"{scratch_dir(spark, 'erasure')}/events"
     table = VersionedTable(spark, folder, StructType.fromDDL(ddl(CLIENT_EVENTS)), day_column="timestamp")
-    made_here, mark = not exists(spark, folder), requests or STAND_IN_REQUEST
+    earlier_versions = {path.split("/")[-1] for path in list_paths(spark, f"{folder}/version=*")}
+    mark = requests or STAND_IN_REQUEST
     if table.mark() is None:
         table.update(Tables(spark, data_dir).client_events(), mark)
     if requests:
@@ -65,9 +66,9 @@ def reader_erasure(
     else:
         raise ValueError(f"{folder} is no rehearsal's table, so name a table of requests")
 
-    stale = superseded(spark, folder)
-    if stale and not made_here:
+    for path in superseded(spark, folder):
+        if path.split("/")[-2] not in earlier_versions:
+            discard(spark, path)
+    if stale := superseded(spark, folder):
         raise QualityError(f"the erasure is not complete until these {len(stale)} folders are deleted: {stale}")
-    for path in stale:
-        discard(spark, path)
     return table.read().withColumn("event_date", utc_day())

@@ -38,12 +38,14 @@ def _store_arrivals(tables: Tables, path: str, since: date | None, first_single_
     replace_partitions(arrivals.withColumns(filing).select(*KEPT_COLUMNS, *filing), path, list(filing))
 
 
-def _measure_load(spark: SparkSession, path: str, arrived: DateRange) -> DataFrame:
+def _filed_arrivals(spark: SparkSession, path: str) -> dict[str, list[date]]:
+    """The event day and arrival date of each folder: a list bounded by the calendar, not by the data."""
+    folders = list_paths(spark, f"{path}/day=*/arrived=*")
+    return {folder: [date.fromisoformat(part.split("=")[1]) for part in folder.split("/")[-2:]] for folder in folders}
+
+
+def _measure_load(spark: SparkSession, folders: dict[str, list[date]], arrived: DateRange) -> DataFrame:
     """The measures, from all their events so far, of the posts and days that gained events in one load."""
-    folders = {
-        folder: [date.fromisoformat(name.partition("=")[2]) for name in folder.split("/")[-2:]]
-        for folder in list_paths(spark, f"{path}/day=*/arrived=*")
-    }
     new = {folder: day for folder, (day, arrival) in folders.items() if arrived.start <= arrival < arrived.end}
     earlier = [folder for folder, (day, arrival) in folders.items() if arrival < arrived.start and day in new.values()]
 
@@ -73,9 +75,10 @@ def roi_history_upsert(
     start = datetime.fromisoformat(applied).date() if applied else None
     if pending := {end: mark for end, mark in marks.items() if mark > applied}:
         _store_arrivals(tables, f"{folder}/events", start, single_days[0])
-    for end, mark in pending.items():
-        history.update(_measure_load(spark, f"{folder}/events", DateRange(start or date.min, end)), mark)
-        start = end
+        filed = _filed_arrivals(spark, f"{folder}/events")
+        for end, mark in pending.items():
+            history.update(_measure_load(spark, filed, DateRange(start or date.min, end)), mark)
+            start = end
 
     rules = RoiRules.read(tables, settings)
     return rules.describe(rules.on_roi_sites(history.read()))

@@ -65,17 +65,25 @@ def read_text(spark: SparkSession, path: str) -> str:
         return stream.readAllBytes().decode()
 
 
+def _rename_over(spark: SparkSession, path: str, new_path: str) -> None:
+    """Put a file in the place of another, in one step where the file system can."""
+    hadoop, (file_system, location) = spark._jvm.org.apache.hadoop.fs, _locate(spark, path)
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    context = hadoop.FileContext.getFileContext(file_system.getUri(), spark._jsc.hadoopConfiguration())
+    context.rename(location, hadoop.Path(new_path), options)
+
+
 def write_text(spark: SparkSession, path: str, text: str, replace: bool = False) -> None:
     """Write a small file that appears whole or not at all. Without ``replace``, an existing one is an error."""
+    if (is_there := exists(spark, path)) and not replace:
+        raise FileExistsError(f"{path} exists already")
     folder, _, name = path.rpartition("/")
-    file_system, draft = _locate(spark, f"{folder}/.{name}-{uuid.uuid4().hex}")
-    with closing(file_system.create(draft)) as stream:
+    draft = f"{folder}/.{name}-{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, draft)
+    with closing(file_system.create(location)) as stream:
         stream.write(text.encode())
-    hadoop = spark._jvm.org.apache.hadoop.fs
-    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
-    options[0] = hadoop.Options.Rename.OVERWRITE if replace else hadoop.Options.Rename.NONE
-    context = hadoop.FileContext.getFileContext(file_system.getUri(), spark._jsc.hadoopConfiguration())
-    context.rename(draft, hadoop.Path(path), options)
+    (_rename_over if is_there else rename)(spark, draft, path)
 
 
 def discard(spark: SparkSession, path: str) -> None:
