@@ -188,6 +188,8 @@ def _extract(arguments: argparse.Namespace) -> None:
 
 def _run_job(arguments: argparse.Namespace) -> None:
     options = {name: value for name, value in vars(arguments).items() if name in JOB_OPTIONS}
+    if "requests" in options:
+        options["requests"] = _session().read.parquet(options["requests"])
     if "sender" in arguments:
         options["routing"] = Routing(arguments.sender, arguments.recipients, arguments.site_recipients)
     job = catalog.jobs()[arguments.command]

@@ -20,9 +20,6 @@ from inkmeter.sources.schemas import CLIENT_EVENTS, conform, ddl
 from inkmeter.sources.tables import Tables
 from inkmeter.storage import discard, list_paths, scratch_dir, scratch_table
 
-# Without a table of requests, the readers with an event of this type stand in for one.
-STAND_IN_REQUEST = "newsletter_signup"
-
 
 def _marked(events: DataFrame, readers: DataFrame, visits: DataFrame) -> DataFrame:
     """Add ``erased``: the row carries a requested id, or lies in a visit in which another row does."""
@@ -46,25 +43,19 @@ def reader_erasure(
     data_dir: str,
     settings: Settings = DEFAULTS,
     output_dir: str | None = None,
-    requests: str | None = None,
+    requests: DataFrame | None = None,
 ) -> DataFrame:
     """Erase readers and their visits from the stored event table, on all sites, and return what is left.
 
-    The table in ``output_dir`` starts as ``client_events``. ``requests`` is a Parquet table of ``user_id``. Without
-    it the run is a rehearsal, on a new table only, in which all readers who signed up for a newsletter ask.
+    The table in ``output_dir`` starts as ``client_events``. ``requests`` has a ``user_id``; without it, all rows stay.
     """
-    folder = output_dir or f"{scratch_dir(spark, 'erasure')}/events"
+    folder, mark = output_dir or scratch_dir(spark, "erasure"), settings.run_time.isoformat()
     table = VersionedTable(spark, folder, StructType.fromDDL(ddl(CLIENT_EVENTS)), day_column="timestamp")
     earlier_versions = {path.split("/")[-1] for path in list_paths(spark, f"{folder}/version=*")}
-    mark = requests or STAND_IN_REQUEST
     if table.mark() is None:
         table.update(Tables(spark, data_dir).client_events(), mark)
-    if requests:
-        erase_readers(table, conform(spark.read.parquet(requests), {"user_id": "string"}, requests), mark)
-    elif table.mark() == STAND_IN_REQUEST:
-        erase_readers(table, table.read().where(F.col("type") == STAND_IN_REQUEST), mark)
-    else:
-        raise ValueError(f"{folder} is no rehearsal's table, so name a table of requests")
+    if requests is not None:
+        erase_readers(table, conform(requests, {"user_id": "string"}, "the table of requests"), mark)
 
     for path in superseded(spark, folder):
         if path.split("/")[-2] not in earlier_versions:

@@ -6,7 +6,7 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from inkmeter.sources.schemas import ANALYTICS_EVENTS, TABLES
+from inkmeter.sources.schemas import ANALYTICS_EVENTS
 from inkmeter.sqltext import expand_sql
 
 SPARK_TYPES = {
@@ -20,11 +20,9 @@ SPARK_TYPES = {
 def duck(data_dir: str, sql: str):
     """Run SQL over the tables of a data folder. ``${name}`` stands for one of the library's statements."""
     connection = duckdb.connect()
-    for name in TABLES:
-        path = Path(data_dir, f"{name}.parquet")
-        if path.exists():
-            files = path / "**" / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+    for path in Path(data_dir).glob("*.parquet"):
+        files = path / "**" / "*.parquet" if path.is_dir() else path
+        connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
     return connection.sql(expand_sql(sql))
 
 

@@ -75,6 +75,12 @@ def test_the_null_gate_gives_an_error_status(run, tmp_path):
     assert run("roi_release") == 0 and (tmp_path / "out/manifest.json").exists()
 
 
+def test_erasure_takes_a_table_of_requests(run, spark, tmp_path):
+    spark.sql("SELECT 'u' AS user_id").write.parquet(str(tmp_path / "requests"))
+    assert run("reader_erasure", "--requests", str(tmp_path / "requests")) == 0
+    assert not list((tmp_path / "out").rglob("*.parquet"))
+
+
 def test_messages_take_their_addresses(run, tmp_path):
     # These addresses are made up for the test.
     addresses = ["--sender", "s@a.example", "--recipients", "d@a.example", "--site-recipients", '{"a": "o@a.example"}']

@@ -6,7 +6,6 @@ import json
 import shutil
 from datetime import datetime
 
-import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -111,8 +110,8 @@ def test_erasure_takes_whole_visits_and_leaves_no_trace(spark, make_data, tmp_pa
     data, table = make_data(client_events=erased + kept), tmp_path / "events"
 
     def erase(*users: str | None):
-        pq.write_table(pa.table({"user_id": users}), tmp_path / "requests.parquet")
-        return reader_erasure(spark, data, output_dir=str(table), requests=str(tmp_path / "requests.parquet"))
+        requests = spark.createDataFrame([(user,) for user in users], "user_id string")
+        return reader_erasure(spark, data, output_dir=str(table), requests=requests)
 
     def in_any_file() -> list[tuple]:
         rows = (row for file in table.rglob("*.parquet") for row in pq.ParquetFile(file).read().to_pylist())
@@ -123,8 +122,7 @@ def test_erasure_takes_whole_visits_and_leaves_no_trace(spark, make_data, tmp_pa
         assert_same_rows(in_any_file(), [(row["user_id"], row["session_id"]) for row in kept])
     assert [folder.name for folder in table.glob("version=1-*/for_day=*")] == ["for_day=2025-10-30"]
 
-    with pytest.raises(ValueError, match="name a table of requests"):
-        reader_erasure(spark, data, output_dir=str(table))
+    assert reader_erasure(spark, data, output_dir=str(table)).count() == len(kept)
     with pytest.raises(QualityError, match="not complete until"):
         erase("later")
     for folder in superseded(spark, str(table)):
