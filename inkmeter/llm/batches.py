@@ -7,16 +7,23 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 SLICE_SIZE = 1 << 20
 SLICE_ROWS = 2048
+BATCH_BYTES_OPTION, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * SLICE_SIZE
 
 Step = Callable[[pa.Array], Sequence[pa.Array | np.ndarray]]
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Unless the session says otherwise, send Python a few slices at a time. Each side holds copies of a batch."""
+    if spark.conf.get(BATCH_BYTES_OPTION, None) is None:
+        spark.conf.set(BATCH_BYTES_OPTION, BATCH_BYTES)
+
+
 def _slices(values: pa.Array) -> Iterator[slice]:
     """Runs of rows holding about ``SLICE_SIZE`` bytes or elements. A larger value is a slice by itself."""
     sizes = pc.list_value_length(values) if pa.types.is_list(values.type) else pc.binary_length(values)
@@ -31,6 +38,7 @@ def _slices(values: pa.Array) -> Iterator[slice]:
 
 def map_column(rows: DataFrame, column: str, step: Step, results: str) -> DataFrame:
     """Replace ``column`` by the columns that ``step`` computes from it, which ``results`` declares in DDL."""
+    prefer_small_batches(rows.sparkSession)
     carried = rows.drop(column).schema
     schema = StructType([*carried, *StructType.fromDDL(results)])
 

@@ -14,7 +14,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from inkmeter.llm.batches import Words, computed_column, list_array, map_column, run_numbers, scramble
+from inkmeter.llm.batches import (
+    Words,
+    computed_column,
+    list_array,
+    map_column,
+    prefer_small_batches,
+    run_numbers,
+    scramble,
+)
 from inkmeter.llm.rows import bounded_sample, or_empty
 from inkmeter.storage import scratch_table
 
@@ -29,7 +37,7 @@ SHAPE_TERMS = CHARACTER_CLASSES**2 * 2 * LENGTH_STEPS
 FAMILIES = ((WORD_TERMS, 1.0), (SHAPE_TERMS, 1.0), (DISTANCE_STEPS, 1.0), (SIZE_STEPS, 0.25))
 TERMS = sum(terms for terms, _ in FAMILIES)
 
-PRODUCT_ROWS = 128
+FITTING_ROWS, PRODUCT_ROWS = 512, 128
 # A vote weighs its cosine to this power, so that a few close examples of a rare kind outweigh many distant ones.
 SHARPNESS = 8
 # Similarities and scores are compared to this many decimals, so that the order of summation plays no part.
@@ -129,10 +137,12 @@ class QualityModel:
         terms = pc.list_flatten(sample["terms"]).to_numpy().reshape(-1, TERMS)
         has_words = terms.any(axis=1)
         rarity = 1 + np.log((1 + has_words.sum()) / (1 + np.count_nonzero(terms, axis=0)))
-        weighted = _unit_rows(terms[has_words] * rarity)
-        basis = np.linalg.eigh(weighted.T @ weighted).eigenvectors[:, -dimensions:]
-        examples = _unit_rows(weighted @ basis)
-        return cls(rarity[:, None] * basis, examples, sample["label"].to_numpy()[has_words], neighbours)
+        products, blocks = np.zeros((TERMS, TERMS)), np.array_split(terms, len(terms) // FITTING_ROWS + 1)
+        for weighted in (_unit_rows(block * rarity) for block in blocks):
+            products += weighted.T @ weighted
+        projection = rarity[:, None] * np.linalg.eigh(products).eigenvectors[:, -dimensions:]
+        examples = np.vstack([_unit_rows(block @ projection) for block in blocks])
+        return cls(projection, examples[has_words], sample["label"].to_numpy()[has_words], neighbours)
 
     def vote(self, texts: pa.Array) -> np.ndarray:
         """The mean label of each text's nearest examples, weighted by similarity. All that tie for last place vote."""
@@ -162,5 +172,6 @@ class QualityModel:
         return docs.where(self._score_column(docs, text_column) >= min_score)
 
     def _score_column(self, docs: DataFrame, text_column: str) -> Column:
+        prefer_small_batches(docs.sparkSession)
         fields = docs.sparkSession.sparkContext.broadcast(vars(self))
         return computed_column(or_empty(text_column), lambda texts: QualityModel(**fields.value).vote(texts), "double")
