@@ -3,7 +3,6 @@
 import random
 from pathlib import Path
 
-import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -56,12 +55,6 @@ def stored_rows(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(Path(data_dir, f"{name}.parquet")).to_pylist()
 
 
-def sql_rows(data_dir: str, sql: str) -> list[tuple]:
-    connection = duckdb.connect()
-    connection.register("documents", pq.read_table(Path(data_dir, "documents.parquet")))
-    return connection.sql(sql).fetchall()
-
-
 def link_summary(ids: list[int], linked) -> dict[int, tuple[int, int]]:
     """By brute force, each id's number of links and the least id in its component."""
     partners = {a: [b for b in range(len(ids)) if a != b and linked(a, b)] for a in range(len(ids))}

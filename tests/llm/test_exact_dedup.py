@@ -4,12 +4,12 @@ from pyspark.sql import functions as F
 from inkmeter.llm.exact_dedup import ExactDedup, md5_bytes
 from inkmeter.llm.queries import exact_copy_groups
 from inkmeter.sqltext import load_sql
-from tests.compare import assert_same_rows
-from tests.llm.samples import ODD_ROWS, documents, prose, sql_rows, with_clashing_columns
+from tests.compare import assert_matches_sql, assert_same_rows
+from tests.llm.samples import ODD_ROWS, documents, prose, with_clashing_columns
 
 
 def test_sample_equals_sql(spark, medium_data):
-    assert_same_rows(exact_copy_groups(spark, medium_data), sql_rows(medium_data, load_sql("exact_copy_groups")))
+    assert_matches_sql(exact_copy_groups(spark, medium_data), medium_data, load_sql("exact_copy_groups"))
 
 
 @pytest.mark.parametrize("content_hash", [md5_bytes, F.length], ids=["strong", "colliding"])

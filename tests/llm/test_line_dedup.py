@@ -7,8 +7,8 @@ from inkmeter.llm.perfect_hash import PerfectHash
 from inkmeter.llm.queries import recurring_line_report
 from inkmeter.llm.rows import read_table
 from inkmeter.sqltext import load_sql
-from tests.compare import assert_same_rows
-from tests.llm.samples import ODD_ROWS, documents, sql_rows, with_clashing_columns
+from tests.compare import assert_matches_sql, assert_same_rows, duck
+from tests.llm.samples import ODD_ROWS, documents, with_clashing_columns
 
 BOTH_WAYS = pytest.mark.parametrize(
     "dedup", [LineDedup(shard_keys=40), LineDedup(shard_keys=40, broadcast_bytes=-1)], ids=["broadcast", "routed"]
@@ -29,14 +29,13 @@ def test_perfect_hash_refuses_repeated_keys():
 
 
 def test_report_equals_sql(spark, medium_data):
-    expected = sql_rows(medium_data, load_sql("recurring_line_report"))
-    assert_same_rows(recurring_line_report(spark, medium_data), expected)
+    assert_matches_sql(recurring_line_report(spark, medium_data), medium_data, load_sql("recurring_line_report"))
 
 
 @BOTH_WAYS
 def test_many_shards_equal_sql(spark, small_data, dedup):
     kept = dedup.apply(read_table(spark, small_data, "documents"))
-    expected = sql_rows(small_data, load_sql("recurring_line_report"))
+    expected = duck(small_data, load_sql("recurring_line_report")).fetchall()
     assert_same_rows(kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256)), expected)
 
 
