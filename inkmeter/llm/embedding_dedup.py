@@ -8,9 +8,13 @@ rotation comes first, to spread the variance evenly over the blocks.
 Each range join lays a grid over its block. A vector has one home cell and visits the lower-numbered cells within
 its range, so a pair meets once per block. It counts in the first block that finds it. Rotated coordinates are
 rounded to small integers, with a range widened to match, so that all tasks agree exactly on which block that is.
+
+A sample shows where more vectors crowd than a cell should hold. All within half the allowed angle of such a centre
+form a clique, whose members are counted as linked and meet only outsiders.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from statistics import NormalDist
 
@@ -18,12 +22,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from inkmeter.llm.batches import as_matrix, list_array, map_column, offsets_of
-from inkmeter.llm.links import TALLY_SCHEMA, LinkTally, collapse_copies, link_classes
-from inkmeter.llm.rows import row_key
+from inkmeter.llm.links import TALLY_SCHEMA, LinkTally, clique_tallies, collapse_copies, link_classes
+from inkmeter.llm.rows import bounded_sample, row_key
 from inkmeter.operators.joins import broadcast_if_small, skew_join
 from inkmeter.storage import scratch_table
 
@@ -31,8 +35,14 @@ from inkmeter.storage import scratch_table
 UNIT = 1024
 # A tile compares this many of its home vectors at a time.
 STRIP_ROWS = 128
+# Centres are sought among this many vectors, wherever at least so many of them are linked. They only save work.
+CENTRE_SAMPLE, CENTRE_SUPPORT = 2048, 8
+# Cliques keep this far inside their bound, so that rounding cannot make it wrong.
+MARGIN = 1e-9
+NO_CLIQUE = -1
 
 GRID_CELL = ["dimensions", "block", "cell"]
+SIDES = ["left", "right"]
 
 
 def _unit_rows(vectors: np.ndarray) -> np.ndarray:
@@ -55,6 +65,28 @@ def _digests(vectors: pa.Array) -> list[pa.Array]:
     return [pa.array([xxhash.xxh3_128_digest(row) if ok else None for row, ok in zip(rows, usable)], pa.binary())]
 
 
+def _cosines(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    left, right = _without_exponent(left), _without_exponent(right)
+    return left @ right.T / np.sqrt(np.outer((left**2).sum(axis=1), (right**2).sum(axis=1)))
+
+
+def _by_length(vectors: pa.Array | pa.ChunkedArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length that occurs, the positions of its vectors and their matrix."""
+    lengths = pc.list_value_length(vectors).to_numpy()
+    for length in np.unique(lengths):
+        members = np.flatnonzero(lengths == length)
+        yield members, as_matrix(vectors.take(members))
+
+
+def _crowd_centres(sample: np.ndarray, threshold: float, support: float) -> np.ndarray:
+    """The mean of the largest neighbourhood in the sample, then of the largest among the rest, and so on."""
+    linked, centres = _cosines(sample, sample) >= threshold, []
+    while (crowd := linked[linked.sum(axis=1).argmax()].copy()).sum() >= support:
+        centres.append(_unit_rows(sample[crowd]).mean(axis=0))
+        linked[:, crowd] = False
+    return np.array(centres).reshape(-1, sample.shape[1])
+
+
 def _distance_factors(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Two matrices such that ``left[i] @ right[j]`` is the squared distance between the points ``i`` and ``j``."""
     points = points.astype(np.float32)
@@ -84,6 +116,11 @@ def _grid_visits(points: np.ndarray, budget: int, halvings: int, spread: float)
     return rows[wanted], cells[wanted], (cells == homes[rows])[wanted]
 
 
+def _part_met(side: str, turn: Column) -> Column:
+    """The parts on one side of a cell in turn, passing over those of the row's own clique."""
+    return F.when(turn < F.col(f"{side}_start"), turn).otherwise(turn + F.col(f"{side}_skipped"))
+
+
 @dataclass(frozen=True)
 class EmbeddingDedup:
     """Links exactly those vectors whose cosine, in double precision, is ``threshold`` or more.
@@ -110,8 +147,9 @@ class EmbeddingDedup:
         keyed = embeddings.select(row_key(self.id_column, vector), vector.alias("vector"), vector.alias("digest"))
         items = scratch_table(map_column(keyed, "digest", _digests, "digest binary"), "vectors")
         nodes = collapse_copies(items)
-        tiles = self._tiles(self._placed(nodes.select("node", "copies", "vector")))
-        tallies = tiles.groupBy(*GRID_CELL, "left", "right").applyInArrow(lambda tile: self._join(tile), TALLY_SCHEMA)
+        placed = self._placed(nodes.select("node", "copies", "vector"))
+        tiles = self._tiles(placed).groupBy(*GRID_CELL, *SIDES)
+        tallies = tiles.applyInArrow(lambda tile: self._join(tile), TALLY_SCHEMA).union(clique_tallies(placed))
         return link_classes(items, nodes, tallies).select(
             F.col("key.id").alias(self.id_column),
             "n_links",
@@ -126,55 +164,74 @@ class EmbeddingDedup:
         return [(axes, math.floor(len(axes) * range_per_axis**2) + 1) for axes in blocks]
 
     def _placed(self, nodes: DataFrame) -> DataFrame:
-        """Add each vector's rotated and rounded ``point``, and its ``visits`` to the grid cells of all blocks."""
-        halvings = math.ceil(math.log2(max(nodes.count() / self.cell_rows, 1)))
+        """Add each vector's ``clique`` if any, its rotated and rounded ``point``, and its ``visits`` to grid cells."""
+        cells = max(nodes.count() / self.cell_rows, 1)
+        halvings = math.ceil(math.log2(cells))
+        sample = bounded_sample(nodes, "node", CENTRE_SAMPLE).toArrow()["vector"]
+        support = max(len(sample) / cells, CENTRE_SUPPORT)
+        centres = {matrix.shape[1]: _crowd_centres(matrix, self.threshold, support) for _, matrix in _by_length(sample)}
+        half_angle_cosine = math.sqrt((1 + self.threshold) / 2) + MARGIN
         rotations: dict[int, np.ndarray] = {}
 
-        def rotate(vectors: np.ndarray) -> np.ndarray:
-            size = vectors.shape[1]
+        def rotate(matrix: np.ndarray) -> np.ndarray:
+            size = matrix.shape[1]
             if size not in rotations:
                 rotations[size] = np.linalg.qr(np.random.default_rng(self.seed).normal(size=(size, size)))[0]
-            return np.rint(UNIT * _unit_rows(vectors) @ rotations[size])
+            return np.rint(UNIT * _unit_rows(matrix) @ rotations[size])
 
         def place(vectors: pa.Array) -> list[pa.Array]:
             lengths = pc.list_value_length(vectors).to_numpy()
-            coordinates, visits = np.zeros(lengths.sum(), np.int16), []
-            for size in np.unique(lengths).tolist():
-                members = np.flatnonzero(lengths == size)
-                points = rotate(as_matrix(vectors.take(members)))
+            cliques, coordinates, visits = np.full(len(vectors), NO_CLIQUE), np.zeros(lengths.sum(), np.int16), []
+            for members, matrix in _by_length(vectors):
+                size, points = matrix.shape[1], rotate(matrix)
+                row, centre = np.nonzero(_cosines(matrix, centres.get(size, matrix[:0])) >= half_angle_cosine)
+                cliques[members[row]] = size * CENTRE_SAMPLE + centre
                 coordinates[np.repeat(lengths == size, lengths)] = points.ravel()
                 for block, (axes, budget) in enumerate(self._blocks(size)):
                     rows, cells, at_home = _grid_visits(points[:, axes], budget, halvings, UNIT / math.sqrt(size))
                     visits.append((members[rows], np.full(len(rows), block, np.int32), cells, at_home))
             rows, *fields = map(np.concatenate, zip(*visits))
             by_row = pa.StructArray.from_arrays(fields, ["block", "cell", "at_home"]).take(np.argsort(rows))
-            return [list_array(offsets_of(lengths), coordinates), list_array(offsets_of(np.bincount(rows)), by_row)]
+            lists = list_array(offsets_of(lengths), coordinates), list_array(offsets_of(np.bincount(rows)), by_row)
+            return [pa.array(cliques, mask=cliques == NO_CLIQUE), *lists]
 
-        results = "point array<short>, visits array<struct<block: int, cell: long, at_home: boolean>>"
+        results = "clique long, point array<short>, visits array<struct<block: int, cell: long, at_home: boolean>>"
         sized = nodes.withColumns({"dimensions": F.size("vector"), "point": F.col("vector")})
         return scratch_table(map_column(sized, "point", place, results), "placed-vectors")
 
-    def _tiles(self, placed: DataFrame) -> DataFrame:
-        """Deal each cell's residents into ``left`` parts, and its residents and visitors into ``right`` parts."""
-        visits = placed.select("*", F.inline("visits")).drop("visits")
-        parts = visits.groupBy(*GRID_CELL).agg(
-            F.ceil(F.count_if("at_home") / self.tile_rows).alias("lefts"),
-            F.ceil(F.count("*") / self.tile_rows).alias("rights"),
-        )
-        parts = broadcast_if_small(scratch_table(parts.where(F.col("lefts") > 0), "grid-cells"))
-        own_left = F.when(F.col("at_home"), F.pmod(F.xxhash64("node"), F.col("lefts"))).otherwise(-1)
-        own_right = F.pmod(F.xxhash64("node"), F.col("rights"))
-        as_left = F.transform(
-            F.sequence(F.lit(0), F.col("rights") - 1), lambda part: F.struct(own_left.alias("left"), part.alias("right"))
-        )
-        as_right = F.transform(
-            F.sequence(F.lit(0), F.col("lefts") - 1), lambda part: F.struct(part.alias("left"), own_right.alias("right"))
+    def _parts(self, visits: DataFrame) -> DataFrame:
+        """For each clique in a cell, and for the rest: its parts on either side, and how many parts it meets there."""
+        cell = Window.partitionBy(*GRID_CELL)
+        parts = visits.groupBy(*GRID_CELL, "clique").agg(
+            F.ceil(F.count_if("at_home") / self.tile_rows).alias("left_count"),
+            F.ceil(F.count("*") / self.tile_rows).alias("right_count"),
         )
+        for side in SIDES:
+            count = F.col(f"{side}_count")
+            skipped = F.when(F.col("clique") != NO_CLIQUE, count).otherwise(0)
+            start, met = F.sum(count).over(cell.orderBy("clique")) - count, F.sum(count).over(cell) - skipped
+            parts = parts.withColumns({f"{side}_start": start, f"{side}_skipped": skipped, f"{side}_met": met})
+        return parts
+
+    def _tiles(self, placed: DataFrame) -> DataFrame:
+        """Pair each ``left`` part of a cell's residents with each ``right`` part of its residents and visitors."""
+        ticketed = placed.withColumn("ticket", F.shiftrightunsigned(F.xxhash64("node"), 1))
+        visits = ticketed.fillna({"clique": NO_CLIQUE}).select("*", F.inline("visits")).drop("visits")
+        parts = broadcast_if_small(scratch_table(self._parts(visits), "grid-cells"))
+        own = {f"own_{side}": F.col(f"{side}_start") + F.try_mod("ticket", f"{side}_count") for side in SIDES}
+        # On turns below 0 a resident meets the right parts, and from 0 on any row meets the left parts.
+        turn, first_turn = F.col("turn"), F.when(F.col("at_home"), -F.col("right_met")).otherwise(0)
+        left = F.when(turn < 0, F.col("own_left")).otherwise(_part_met("left", turn))
+        right = F.when(turn < 0, _part_met("right", -1 - turn)).otherwise(F.col("own_right"))
         return (
-            skew_join(visits, parts, GRID_CELL)
-            .select("*", F.inline(F.when(F.col("at_home"), F.array_union(as_left, as_right)).otherwise(as_right)))
-            .withColumns({"is_left": F.col("left") == own_left, "is_right": F.col("right") == own_right})
-            .drop("lefts", "rights")
+            skew_join(visits, parts, [*GRID_CELL, "clique"])
+            .withColumns(own)
+            .withColumn("turn", F.explode(F.sequence(first_turn, F.col("left_met"))))
+            .withColumns({"left": left, "right": right})
+            .withColumn("is_left", F.col("at_home") & (F.col("left") == F.col("own_left")))
+            .withColumn("is_right", F.col("right") == F.col("own_right"))
+            .where((turn < 0) | ((turn < F.col("left_met")) & ~F.col("is_left")))
+            .select(*visits.drop("clique", "ticket").columns, *SIDES, "is_left", "is_right")
         )
 
     def _join(self, tile: pa.Table) -> pa.Table:
@@ -204,8 +261,3 @@ class EmbeddingDedup:
                 row, column = np.nonzero(found & (_cosines(vectors[left], vectors[right]) >= self.threshold))
                 tally.add(left[row], right[column])
         return tally.table()
-
-
-def _cosines(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    left, right = _without_exponent(left), _without_exponent(right)
-    return left @ right.T / np.sqrt(np.outer((left**2).sum(axis=1), (right**2).sum(axis=1)))

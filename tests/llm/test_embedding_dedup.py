@@ -24,12 +24,21 @@ def test_clusters_around_the_threshold_equal_brute_force(spark, dimensions):
     draw = np.random.default_rng(dimensions)
     centres = draw.normal(size=(60, dimensions))[np.minimum(draw.integers(90, size=600), 59)]
     vectors = (centres + draw.normal(size=centres.shape) * 0.23) * draw.uniform(0.1, 9, (600, 1))
-    vectors = np.vstack([vectors, vectors[:20], vectors[:5]])
+    tight = centres[draw.integers(3, size=300)] + draw.normal(size=(300, dimensions)) * 0.12
+    vectors = np.vstack([vectors, tight, tight[:20], vectors[:5]])
     rows = table(spark, list(enumerate(vectors.tolist())), SCHEMA).repartition(3)
-    components = EmbeddingDedup(cell_rows=64, tile_rows=150).components(rows)
+    components = EmbeddingDedup(cell_rows=64, tile_rows=70).components(rows)
     assert summary(components) == brute_force(list(range(len(vectors))), vectors)
 
 
+def test_a_huge_tight_group_takes_linear_work(spark):
+    """Compared in tiles of eight a side, these vectors would fill a hundred million tiles."""
+    vector = "transform(sequence(1, 16), n -> 1 + sin(id * n) / 20)"
+    rows = spark.range(60_000).selectExpr("id AS vec_id", f"{vector} AS embedding")
+    components = EmbeddingDedup(tile_rows=8).components(rows).groupBy("n_links", "component_id").count()
+    assert_same_rows(components, [(59_999, 0, 60_000)])
+
+
 @pytest.mark.parametrize("halvings", [0, 2, 7, 12])
 def test_points_in_range_meet_in_a_home_cell(halvings):
     points = np.rint(np.random.default_rng(1).normal(0, 128, (400, 3)))
