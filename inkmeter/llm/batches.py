@@ -39,15 +39,18 @@ def _slices(values: pa.Array) -> Iterator[slice]:
 def map_column(rows: DataFrame, column: str, step: Step, results: str) -> DataFrame:
     """Replace ``column`` by the columns that ``step`` computes from it, which ``results`` declares in DDL."""
     prefer_small_batches(rows.sparkSession)
-    carried = rows.drop(column).schema
-    schema = StructType([*carried, *StructType.fromDDL(results)])
+    # Columns travel under their positions, as ``mapInArrow`` cannot take names that repeat or hold dots or backticks.
+    numbered, source = rows.toDF(*(f"_{at}" for at in range(len(rows.columns)))), f"_{rows.columns.index(column)}"
+    carried, computed = numbered.drop(source).schema, StructType.fromDDL(results)
+    schema = StructType([*carried, *computed])
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in map(batch.__getitem__, _slices(batch[column])):
-                yield pa.record_batch([*part.select(carried.names).columns, *step(part[column])], schema.names)
+            for part in map(batch.__getitem__, _slices(batch[source])):
+                yield pa.record_batch([*part.select(carried.names).columns, *step(part[source])], schema.names)
 
-    return rows.mapInArrow(compute, schema)
+    names = [name for name, number in zip(rows.columns, numbered.columns) if number != source]
+    return numbered.mapInArrow(compute, schema).toDF(*names, *computed.names)
 
 
 def computed_column(values: Column, compute: Callable[[pa.Array], np.ndarray], data_type: str) -> Column:

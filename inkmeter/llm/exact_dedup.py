@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from inkmeter.llm.rows import fold_ascii, or_empty, whole_row
+from inkmeter.llm.rows import fold_ascii, or_empty, store_packed, whole_row
 from inkmeter.operators.joins import key_digests, skew_join, split_by_digest
 from inkmeter.storage import scratch_table
 
@@ -60,7 +60,7 @@ class ExactDedup:
         """
         unique, doubtful = self._split(docs)
         keep = F.max if self.keep_largest else F.min
-        doubtful = scratch_table(doubtful, "possible-copies")
+        doubtful = store_packed(doubtful, "possible-copies")
         groups = doubtful.groupBy("hash", "content").agg(keep("id").alias("keep_id"), F.count("*").alias("size"))
         grouped = skew_join(doubtful, groups, ["hash", "content"]).select("row", "id", "keep_id", "size")
         marked = (

@@ -4,6 +4,7 @@ import string
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from inkmeter.operators.joins import broadcast_if_small, skew_join
 from inkmeter.storage import scratch_table
@@ -39,6 +40,14 @@ def whole_row() -> Column:
     return F.struct("*").alias("row")
 
 
+def store_packed(rows: DataFrame, label: str) -> DataFrame:
+    """A scratch table of rows with a packed ``row``, whose fields go by position, as Parquet refuses repeated names."""
+    named = rows.schema["row"].dataType.toNullable()
+    numbered = StructType([StructField(f"_{at}", field.dataType) for at, field in enumerate(named)])
+    stored = scratch_table(rows.withColumn("row", F.col("row").cast(numbered)), label)
+    return stored.withColumn("row", F.col("row").cast(named))
+
+
 def join_decisions(rows: DataFrame, decisions: DataFrame, how: str = "inner") -> DataFrame:
     """Join narrow ``decisions`` to wide ``rows`` by ``key``. While they fit a broadcast, no text is shuffled."""
     return skew_join(rows, broadcast_if_small(scratch_table(decisions, "decisions")), ["key"], how)

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from inkmeter.llm.rows import whole_row
+from inkmeter.llm.rows import store_packed, whole_row
 from inkmeter.operators.joins import broadcast_if_small, skew_join
 from inkmeter.operators.ordered import sum_before, with_running
 from inkmeter.storage import scratch_table
@@ -80,7 +80,7 @@ def assign_shards(items: DataFrame, shards: int, size: Column, group: Column, id
         F.xxhash64(group).alias("group"),
         F.xxhash64(id_column, group).alias("ticket"),
     )
-    rows = scratch_table(rows, "shard-items")
+    rows = store_packed(rows, "shard-items")
     groups = scratch_table(rows.groupBy("group").agg(F.sum("size").alias("load")), "shard-groups")
     placed = _numbered(skew_join(rows, _shards_of_groups(groups, shards), ["group"]), "shard", "ticket", "slot")
     row = F.col("row").withField("shard", F.col("shard")).withField("slot", F.col("slot"))
