@@ -7,8 +7,9 @@
    exactly one tile of two cells, however many bands found it. No bucket is capped and no pair becomes a row.
 4. Each tile verifies its pairs on their full n-gram sets, as one matrix product.
 
-Two exact bounds, also on the full sets, keep large buckets from costing quadratic work. A text that is mostly its
-own leaves them, as it only shares a passage. And the texts close to a crowd's consensus form a clique.
+Two exact bounds, also on the full sets, keep large buckets from costing quadratic work. A bucket that is large
+because of a common passage is split by its members' rarest n-grams. And the texts close to a crowd's consensus
+form a clique.
 """
 
 from dataclasses import dataclass
@@ -17,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from inkmeter.llm.batches import Words, list_array, map_column, offsets_of, run_numbers, scramble
@@ -89,6 +90,21 @@ def _shared_buckets(entries: DataFrame) -> DataFrame:
     return scratch_table(skew_join(entries, buckets.where(F.col("members") > 1), ["bucket"]), "shared-buckets")
 
 
+def _held_ngrams(nodes: DataFrame) -> DataFrame:
+    return nodes.select("node", F.explode("ngrams").alias("ngram"))
+
+
+def _ngram_census(nodes: DataFrame) -> DataFrame:
+    """Each shared ``ngram``'s number of ``holders``, rounded up to a power of two, and the least of them as ``bucket``.
+
+    The n-grams that one node has to itself make a single row, with their ``count`` and a null ``ngram``.
+    """
+    holders = F.pow(2, F.ceil(F.log2(F.count("*")))).cast("long")
+    counted = _held_ngrams(nodes).groupBy("ngram").agg(holders.alias("holders"), F.min("node").alias("bucket"))
+    if_shared = F.when(F.col("holders") > 1, F.col("ngram")).alias("ngram")
+    return scratch_table(counted.groupBy(if_shared, "holders", "bucket").count(), "ngram-census")
+
+
 def _anchors(entries: DataFrame) -> DataFrame:
     """For each node, the leader of its buckets that has the most members behind it."""
     followings = entries.repartition("node").groupBy("node", "leader").agg(F.sum("members").alias("members"))
@@ -165,7 +181,7 @@ class JaccardJoin:
         candidates = join_decisions(texts, wanted).dropDuplicates(["node"]).drop("key")
         candidates = scratch_table(map_column(candidates, "text", self._ngram_lists, "ngrams array<long>"), "ngrams")
 
-        entries = self._without_hopeless(entries, candidates)
+        entries = self._split_large_buckets(entries, candidates)
         homes = scratch_table(self._homes(entries, candidates), "cells")
         tallies = (
             _visits(entries, homes, candidates)
@@ -197,24 +213,33 @@ class JaccardJoin:
 
         return map_column(texts, "text", sketch, "digest binary, size long, buckets array<long>")
 
-    def _without_hopeless(self, entries: DataFrame, candidates: DataFrame) -> DataFrame:
-        """Take a node out of the large buckets if all their other members together hold too few of its n-grams."""
+    def _rare_buckets(self, members: DataFrame) -> DataFrame:
+        """Each ``node``'s rarest n-grams, more of them than a partner can lack, as a ``bucket`` and its ``holders``.
+
+        Two linked nodes both take the rarest n-gram that they share (prefix filtering; Chaudhuri et al., 2006).
+        """
+        spare, rarity = 1 - self.threshold + MARGIN, ["holders", "bucket"]
+        census = broadcast_if_small(_ngram_census(members))
+        own = census.where(F.col("holders") == 1).select(F.col("bucket").alias("node"), *rarity, "count")
+        unsettled = members.join(own, "node", "left").where(F.zeroifnull("count") <= spare * F.col("size"))
+        shared = skew_join(_held_ngrams(unsettled), census, ["ngram"]).groupBy("node", *rarity).count()
+        of_node = Window.partitionBy("node")
+        rarer = F.sum("count").over(of_node.orderBy(*rarity)) - F.col("count")
+        ranked = shared.union(own).withColumn("taken", rarer <= spare * F.sum("count").over(of_node))
+        rare = ranked.where("taken").groupBy("node", "bucket").agg(F.max("holders").alias("holders"))
+        return scratch_table(rare, "rare-buckets")
+
+    def _split_large_buckets(self, entries: DataFrame, candidates: DataFrame) -> DataFrame:
+        """A node leaves a large bucket if its rare buckets, where it meets all its partners too, hold fewer nodes."""
         is_large = F.col("members") > self.cell_nodes
-        if entries.where(is_large).isEmpty():
+        if (large := entries.where(is_large)).isEmpty():
             return entries
-        members = candidates.join(entries.where(is_large), "node", "left_semi")
-        hopeless = (
-            members.select("node", "size", F.explode("ngrams").alias("ngram"))
-            .groupBy("ngram")
-            .agg(F.min("node").alias("node"), F.min("size").alias("size"), F.count("*").alias("holders"))
-            .where(F.col("holders") == 1)
-            .groupBy("node", "size")
-            .count()
-            .where(1 - F.col("count") / F.col("size") < self.threshold - MARGIN)
-        )
-        hopeless = broadcast_if_small(scratch_table(hopeless.select("node"), "hopeless"))
-        hopeful = entries.where(is_large).join(hopeless, "node", "left_anti")
-        return entries.where(~is_large).unionByName(_shared_buckets(hopeful))
+        rare = self._rare_buckets(candidates.join(large, "node", "left_semi"))
+        large = large.join(rare.groupBy("node").agg(F.sum("holders").alias("reach")), "node")
+        leaves, shared = F.col("reach") < F.col("members"), rare.where(F.col("holders") > 1)
+        entered = shared.join(large.where(leaves), "node", "left_semi").select("bucket").distinct()
+        split = large.where(~leaves).unionByName(skew_join(shared, entered, ["bucket"]), allowMissingColumns=True)
+        return entries.where(~is_large).unionByName(_shared_buckets(split))
 
     def _with_cells(self, nodes: DataFrame) -> DataFrame:
         """Add the number of ``cells`` that the node's crowd needs."""

@@ -61,6 +61,23 @@ def test_huge_groups_of_near_copies_and_of_passage_sharers_take_linear_work(spar
     assert_same_rows(classes, [(39_999, True, 1), (39_999, False, 39_999), (0, True, 40_000)])
 
 
+def test_near_copies_within_a_common_template_equal_brute_force(spark):
+    """The texts' own parts range from far less to far more than a partner may lack."""
+    draw, template = random.Random(2), prose(6, 120)
+    pages = [f"{template} {prose(200 + n, 4 + n)}" for n in range(60)]
+    texts = [edited(page, draw.randint(0, 3), draw) for page in pages for _ in range(draw.choice([1, 2, 3, 12]))]
+    assert summary(JaccardJoin(cell_nodes=8).classes(documents(spark, texts))) == brute_force(texts)
+
+
+def test_near_copies_within_a_common_template_take_linear_work(spark):
+    """Every text has a partner, so none can simply be taken out of the template's buckets."""
+    own_part = "concat_ws(' ', transform(sequence(1, 12), n -> concat(id div 2, '-', n)))"
+    docs = spark.range(40_000).selectExpr("id AS doc_id", f"concat('{prose(2, 30)} ', {own_part}, ' v', id) AS text")
+    classes = JaccardJoin(cell_nodes=4).classes(docs)
+    counts = classes.selectExpr("n_links", "doc_id - class_id AS distance").groupBy("n_links", "distance").count()
+    assert_same_rows(counts, [(1, 0, 20_000), (1, 1, 20_000)])
+
+
 def test_sample_equals_brute_force(spark, small_data):
     rows = sorted(stored_rows(small_data, "documents"), key=lambda row: row["doc_id"])
     assert summary(near_copy_classes(spark, small_data)) == brute_force([row["text"] for row in rows])
