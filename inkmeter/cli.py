@@ -17,7 +17,8 @@ from inkmeter.periods import DAY, DateRange
 from inkmeter.plans.reports.mail import Routing
 from inkmeter.session import build_session
 from inkmeter.settings import Settings
-from inkmeter.sinks.csv import sink_csv_gzip, sink_csv_snapshot, superseded_exports
+from inkmeter.sinks.csv import sink_csv_gzip, sink_csv_snapshot
+from inkmeter.sinks.folders import superseded_folders
 from inkmeter.sinks.releases import superseded_releases
 from inkmeter.sinks.versions import superseded
 from inkmeter.sources.jdbc import Database, source_sql_query
@@ -170,7 +171,7 @@ def _list_analyses(arguments: argparse.Namespace) -> None:
 
 
 def _list_superseded(arguments: argparse.Namespace) -> None:
-    for find in (superseded, superseded_exports, superseded_releases):
+    for find in (superseded, superseded_folders, superseded_releases):
         for folder in find(_session(), arguments.folder):
             print(folder)
 

@@ -7,6 +7,7 @@ from inkmeter.functions.events import fails, has_reader, has_text, is_ad_event
 from inkmeter.functions.numbers import safe_ratio
 from inkmeter.keys import SITE
 from inkmeter.settings import DEFAULTS, Settings
+from inkmeter.sinks.folders import replacing_folder
 from inkmeter.sources.tables import Tables
 from inkmeter.storage import scratch_dir
 
@@ -52,5 +53,6 @@ def client_events_validation(
     events = Tables(spark, data_dir, settings.sites).client_events()
     path = f"{output_dir or scratch_dir(spark, 'validation')}/quarantine"
     offending = violating_events(events)
-    offending.write.mode("overwrite").parquet(path)
+    with replacing_folder(spark, path) as draft:
+        offending.write.parquet(draft)
     return count_violations(events, spark.read.schema(offending.schema).parquet(path))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from inkmeter.periods import DAY, DateRange
 from inkmeter.plans.roi.table import RoiRules
 from inkmeter.settings import DEFAULTS, Settings
+from inkmeter.sinks.folders import replacing_folder
 from inkmeter.sources.schemas import SourceError
 from inkmeter.sources.tables import Tables
 from inkmeter.storage import finished_partitions, scratch_dir, scratch_table
@@ -56,6 +57,6 @@ def roi_snapshot_backfill(
         events = tables.client_events(since=run_times[0] - settings.roi_days * DAY)
         snapshots = scratch_table(rules.snapshots(events, run_times), "roi-runs", partition_by="run")
         for run, day in enumerate(run_dates):
-            snapshot = snapshots.where(F.col("run") == run).drop("run")
-            snapshot.write.mode("overwrite").parquet(_snapshot_folder(output_dir, day))
+            with replacing_folder(spark, _snapshot_folder(output_dir, day)) as draft:
+                snapshots.where(F.col("run") == run).drop("run").write.parquet(draft)
     return read_snapshots(spark, output_dir, days)

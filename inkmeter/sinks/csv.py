@@ -4,18 +4,17 @@ An export is written beside its target and then swapped in, so a run that fails
 Replaced exports are not deleted: they wait in ``_superseded`` for a retention job.
 """
 
-import uuid
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from inkmeter.sinks.folders import replacing_folder
 from inkmeter.sources.schemas import SourceError
-from inkmeter.storage import exists, list_paths, make_folder, rename, write_text
+from inkmeter.storage import exists, list_paths, write_text
 
 MANIFEST = "_manifest"
-SUPERSEDED = "_superseded"
 
 # UTF-8 with a header, quotes doubled, spaces kept, and an empty field for both null and empty text.
 _DIALECT = {
@@ -56,20 +55,10 @@ def part_names(spark: SparkSession, path: str) -> list[str]:
 
 
 def _export(rows: DataFrame, path: str, compression: str) -> None:
-    spark, (parent, _, name) = rows.sparkSession, path.rstrip("/").rpartition("/")
-    parent, name = parent or ".", f"{name}-{uuid.uuid4().hex[:8]}"
-    draft, retired = f"{parent}/_draft-{name}", f"{parent}/{SUPERSEDED}/{name}"
-    write_csv(rows, draft, compression)
-    write_text(spark, f"{draft}/{MANIFEST}", "".join(f"{part}\n" for part in part_names(spark, draft)))
-    if replaces := exists(spark, path):
-        make_folder(spark, f"{parent}/{SUPERSEDED}")
-        rename(spark, path, retired)
-    try:
-        rename(spark, draft, path)
-    except BaseException:
-        if replaces and not exists(spark, path):
-            rename(spark, retired, path)
-        raise
+    spark = rows.sparkSession
+    with replacing_folder(spark, path) as draft:
+        write_csv(rows, draft, compression)
+        write_text(spark, f"{draft}/{MANIFEST}", "".join(f"{part}\n" for part in part_names(spark, draft)))
 
 
 def sink_csv_snapshot(rows: DataFrame, path: str) -> None:
@@ -89,11 +78,6 @@ def sink_fan_out(rows: DataFrame, targets: ExportTargets) -> None:
         sink_csv_gzip(rows, path)
 
 
-def superseded_exports(spark: SparkSession, folder: str) -> list[str]:
-    """The exports in ``folder`` that later ones have replaced."""
-    return list_paths(spark, f"{folder}/{SUPERSEDED}/*")
-
-
 def read_csv_parts(spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:
     return spark.read.options(**_DIALECT, multiLine="true", mode="FAILFAST").schema(schema).csv(list(paths))
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from inkmeter.functions.text import site_folder
 from inkmeter.keys import SITE
+from inkmeter.sinks.folders import replacing_folder, replacing_partitions
 from inkmeter.sources.tables import empty_table
 from inkmeter.storage import list_paths, rename
 
@@ -20,16 +21,17 @@ def sink_report_documents(documents: DataFrame, folder: str, kind: str, keep_oth
     """Save each site's document as one UTF-8 file.
 
     The period's earlier documents are replaced. With ``keep_other_sites``, only those of the given sites are.
+    They stay in place until all new ones are written.
     """
     spark = documents.sparkSession
-    writer = documents.select(site_folder(SITE).alias("site"), kind).write.partitionBy("site").mode("overwrite")
-    writer.option("partitionOverwriteMode", "dynamic" if keep_other_sites else "static").text(folder)
+    replacing = replacing_partitions(spark, folder, ["site"]) if keep_other_sites else replacing_folder(spark, folder)
 
     def give_fixed_name(part: str) -> None:
         rename(spark, part, f"{part.rpartition('/')[0]}/report.{kind}")
 
-    with ThreadPoolExecutor(RENAMES_AT_ONCE) as pool:
-        list(pool.map(give_fixed_name, list_paths(spark, f"{folder}/site=*/part-*")))
+    with replacing as draft, ThreadPoolExecutor(RENAMES_AT_ONCE) as pool:
+        documents.select(site_folder(SITE).alias("site"), kind).write.partitionBy("site").text(draft)
+        list(pool.map(give_fixed_name, list_paths(spark, f"{draft}/site=*/part-*")))
 
 
 def read_report_documents(sites: DataFrame, folder: str, kind: str) -> DataFrame:

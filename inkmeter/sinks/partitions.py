@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from inkmeter.session import session_options
+from inkmeter.sinks.folders import replacing_partitions
 from inkmeter.sources.tables import empty_table
 from inkmeter.storage import list_paths
 
@@ -14,16 +15,17 @@ from inkmeter.storage import list_paths
 _SPREAD_SMALL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 
 
-def write_partitions(rows: DataFrame, path: str, columns: Sequence[str], mode: str, **options: str) -> None:
+def write_partitions(rows: DataFrame, path: str, columns: Sequence[str], mode: str) -> None:
     """Write few, well-sized files: a large partition is split over tasks and a small one gets one file."""
     writer = rows.hint("rebalance", *columns).write.partitionBy(*columns).mode(mode)
     with session_options(rows.sparkSession, _SPREAD_SMALL_WRITES):
-        writer.options(**{"partitionOverwriteMode": "static", **options}).parquet(path)
+        writer.parquet(path)
 
 
 def replace_partitions(rows: DataFrame, path: str, columns: Sequence[str]) -> None:
     """Replace the partitions that ``rows`` fall in, and only those."""
-    write_partitions(rows, path, columns, "overwrite", partitionOverwriteMode="dynamic")
+    with replacing_partitions(rows.sparkSession, path, columns) as draft:
+        write_partitions(rows, draft, columns, "error")
 
 
 def distinct_days(rows: DataFrame, day: Column | str) -> list[date]:

@@ -120,9 +120,9 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def scratch_dir(spark: SparkSession, label: str) -> str:
-    """Make a new, uniquely named folder in the shared folder. It lasts until this process ends."""
-    path = f"{shared_folder(spark)}/inkmeter-{label}-{uuid.uuid4().hex}"
+def scratch_dir(spark: SparkSession, label: str, parent: str | None = None) -> str:
+    """Make a new, uniquely named folder in ``parent`` or else the shared folder. It lasts until this process ends."""
+    path = f"{parent or shared_folder(spark)}/inkmeter-{label}-{uuid.uuid4().hex}"
     file_system, location = _locate(spark, path)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)

@@ -4,6 +4,7 @@ import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -11,6 +12,7 @@ from pyspark.sql.types import StructType
 from inkmeter.operators.filters import filter_sites
 from inkmeter.session import runs_on_one_machine, session_options
 from inkmeter.settings import Settings
+from inkmeter.sinks.folders import replacing_folder
 from inkmeter.sinks.versions import VersionedTable
 from inkmeter.sources.tables import Tables
 from inkmeter.storage import exists, is_folder, scratch_dir
@@ -70,19 +72,24 @@ class StreamJob:
             source = f"{self.output_dir}/parts"
             if not exists(self.spark, f"{source}/_SUCCESS"):
                 part_rows = math.ceil(stored.count() / BACKLOG_BATCHES)
-                stored.write.option("maxRecordsPerFile", part_rows).mode("overwrite").parquet(source)
+                with replacing_folder(self.spark, source) as draft:
+                    stored.write.option("maxRecordsPerFile", part_rows).parquet(draft)
             stored = self.spark.read.schema(stored.schema).parquet(source)
         backlog_share = max(1, len(stored.inputFiles()) // BACKLOG_BATCHES)
         limit = MAX_FILES_PER_BATCH if self.every else min(backlog_share, MAX_FILES_PER_BATCH)
         stream = self.spark.readStream.schema(stored.schema).option("maxFilesPerTrigger", limit).parquet(source)
         return self.tables.declared(name, stream)
 
+    @cached_property
+    def _staging_dir(self) -> str:
+        return scratch_dir(self.spark, "staged", self.output_dir)
+
     def stage(self, rows: DataFrame, name: str) -> DataFrame:
-        """Compute part of a batch once, into a folder that the next batch reuses.
+        """Compute part of a batch once, into a folder of this run that the next batch reuses.
 
         The rows come back in the caller's session, where adaptive execution is on, with their size known.
         """
-        path = f"{self.output_dir}/staged/{name}"
+        path = f"{self._staging_dir}/{name}"
         rows.write.mode("overwrite").parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 

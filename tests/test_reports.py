@@ -212,7 +212,8 @@ def test_trend_intervals_agree_with_resampling_every_visit(spark, request, data)
 
 def test_a_rerun_replaces_only_its_own_documents(spark, make_data, tmp_path):
     def saved() -> dict[str, str]:
-        return {str(page.parent.relative_to(tmp_path)): page.read_text() for page in tmp_path.rglob("*.html")}
+        pages = (page for page in tmp_path.rglob("*.html") if "_superseded" not in page.parts)
+        return {str(page.parent.relative_to(tmp_path)): page.read_text() for page in pages}
 
     both = make_data(
         client_events=[row for name in "ab" for ago in (0, 1) for row in views(ago, 1, property_name=name)]
@@ -227,6 +228,8 @@ def test_a_rerun_replaces_only_its_own_documents(spark, make_data, tmp_path):
     assert saved() == {**before, "week_start=2025-10-27/site=a": "555\n"}
     weekly_report_documents(spark, only_a, output_dir=str(tmp_path))
     assert saved().keys() == before.keys() - {"week_start=2025-10-27/site=b"}
+    (replaced,) = tmp_path.glob("_superseded/*/site=b/report.html")
+    assert replaced.read_text() == before["week_start=2025-10-27/site=b"]
 
 
 def test_a_source_error_fails_the_report(spark, make_data, tmp_path):
