@@ -90,6 +90,11 @@ def _shared_buckets(entries: DataFrame) -> DataFrame:
     return scratch_table(skew_join(entries, buckets.where(F.col("members") > 1), ["bucket"]), "shared-buckets")
 
 
+def _with_ngrams(nodes: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Add each node's ``ngrams``. The sets are not shuffled while ``nodes`` fit a broadcast."""
+    return join_decisions(candidates.select("node", "ngrams"), nodes, key="node")
+
+
 def _held_ngrams(nodes: DataFrame) -> DataFrame:
     return nodes.select("node", F.explode("ngrams").alias("ngram"))
 
@@ -120,10 +125,9 @@ def _visits(entries: DataFrame, homes: DataFrame, candidates: DataFrame) -> Data
     crowd, host, homes = F.col("crowd"), F.col("host"), broadcast_if_small(homes)
     present = entries.join(homes, "node").groupBy("bucket").agg(F.sort_array(F.collect_set(crowd)).alias("hosts"))
     hosts = F.array_distinct(F.flatten(F.collect_set("hosts"))).alias("hosts")
+    visitors = skew_join(entries, present, ["bucket"]).groupBy("node").agg(hosts).join(homes, "node")
     return (
-        candidates.select("node", "ngrams")
-        .join(skew_join(entries, present, ["bucket"]).groupBy("node").agg(hosts), "node")
-        .join(homes, "node")
+        _with_ngrams(visitors, candidates)
         .withColumn("host", F.explode("hosts"))
         .where((host != crowd) | ~crowd["is_clique"])
         .withColumn("number", F.explode(F.sequence(F.lit(0), host["cells"] - 1)))
@@ -221,7 +225,7 @@ class JaccardJoin:
         spare, rarity = 1 - self.threshold + MARGIN, ["holders", "bucket"]
         census = broadcast_if_small(_ngram_census(members))
         own = census.where(F.col("holders") == 1).select(F.col("bucket").alias("node"), *rarity, "count")
-        unsettled = members.join(own, "node", "left").where(F.zeroifnull("count") <= spare * F.col("size"))
+        unsettled = members.join(own, "node", "left").where(F.zeroifnull("count") <= spare * F.size("ngrams"))
         shared = skew_join(_held_ngrams(unsettled), census, ["ngram"]).groupBy("node", *rarity).count()
         of_node = Window.partitionBy("node")
         rarer = F.sum("count").over(of_node.orderBy(*rarity)) - F.col("count")
@@ -234,7 +238,7 @@ class JaccardJoin:
         is_large = F.col("members") > self.cell_nodes
         if (large := entries.where(is_large)).isEmpty():
             return entries
-        rare = self._rare_buckets(candidates.join(large, "node", "left_semi"))
+        rare = self._rare_buckets(scratch_table(_with_ngrams(large.select("node").distinct(), candidates), "members"))
         large = large.join(rare.groupBy("node").agg(F.sum("holders").alias("reach")), "node")
         leaves, shared = F.col("reach") < F.col("members"), rare.where(F.col("holders") > 1)
         entered = shared.join(large.where(leaves), "node", "left_semi").select("bucket").distinct()
@@ -249,14 +253,13 @@ class JaccardJoin:
 
     def _near_consensus(self, members: DataFrame, candidates: DataFrame) -> DataFrame:
         """The members within half the allowed distance of the n-grams that most of their ``anchor``'s voters hold."""
-        sets = candidates.select("node", "ngrams")
-        voters = top_per_group(members, ["anchor"], [F.xxhash64("node")], CONSENSUS_VOTERS).join(sets, "node")
+        voters = _with_ngrams(top_per_group(members, ["anchor"], [F.xxhash64("node")], CONSENSUS_VOTERS), candidates)
         votes = voters.select("anchor", F.explode("ngrams").alias("ngram")).groupBy("anchor", "ngram").count()
         agreed = votes.where(2 * F.col("count") > CONSENSUS_VOTERS)
         centres = agreed.groupBy("anchor").agg(F.collect_list("ngram").alias("centre"))
         common = F.size(F.array_intersect("ngrams", "centre"))
         similarity = common / (F.col("size") + F.size("centre") - common)
-        compared = skew_join(members.join(sets, "node"), centres, ["anchor"])
+        compared = skew_join(_with_ngrams(members, candidates), centres, ["anchor"])
         return compared.where(similarity >= (1 + self.threshold) / 2 + MARGIN).select("node")
 
     def _homes(self, entries: DataFrame, candidates: DataFrame) -> DataFrame:

@@ -48,9 +48,9 @@ def store_packed(rows: DataFrame, label: str) -> DataFrame:
     return stored.withColumn("row", F.col("row").cast(named))
 
 
-def join_decisions(rows: DataFrame, decisions: DataFrame, how: str = "inner") -> DataFrame:
+def join_decisions(rows: DataFrame, decisions: DataFrame, how: str = "inner", key: str = "key") -> DataFrame:
     """Join narrow ``decisions`` to wide ``rows`` by ``key``. While they fit a broadcast, no text is shuffled."""
-    return skew_join(rows, broadcast_if_small(scratch_table(decisions, "decisions")), ["key"], how)
+    return skew_join(rows, broadcast_if_small(scratch_table(decisions, "decisions")), [key], how)
 
 
 def bounded_sample(rows: DataFrame, by: Column | str, max_rows: int) -> DataFrame:
