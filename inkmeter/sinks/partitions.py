@@ -14,6 +14,9 @@ from inkmeter.storage import list_paths
 # Creating a file takes time however few rows it gets, so small partitions must not all go to one task.
 _SPREAD_SMALL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 
+# A task sorts what it writes by partition, so it is given no more than it can sort in memory.
+_SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "32m"}
+
 
 def write_partitions(rows: DataFrame, path: str, columns: Sequence[str], mode: str) -> None:
     """Write few, well-sized files: a large partition is split over tasks and a small one gets one file."""
@@ -22,6 +25,12 @@ def write_partitions(rows: DataFrame, path: str, columns: Sequence[str], mode: s
         writer.parquet(path)
 
 
+def append_in_place(rows: DataFrame, path: str, columns: Sequence[str]) -> None:
+    """Add rows without shuffling them. This suits rows read from files that each hold few partitions."""
+    with session_options(rows.sparkSession, _SMALL_SPLITS):
+        rows.write.partitionBy(*columns).mode("append").parquet(path, compression="zstd")
+
+
 def replace_partitions(rows: DataFrame, path: str, columns: Sequence[str]) -> None:
     """Replace the partitions that ``rows`` fall in, and only those."""
     with replacing_partitions(rows.sparkSession, path, columns) as draft:

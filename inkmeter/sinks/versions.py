@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from inkmeter import storage
-from inkmeter.sinks.partitions import read_folders, write_partitions
+from inkmeter.sinks.partitions import append_in_place, read_folders, write_partitions
 
 # A day with more folders than this has its newer ones merged.
 MAX_FOLDERS_PER_DAY = 8
@@ -78,17 +78,20 @@ class VersionedTable:
             folders = {day: folders[day] for day in map(str, days) if day in folders}
         return self._newest(folders, narrow).where(~F.col("_removed")).select(self.schema.names)
 
-    def update(self, rows: DataFrame, mark: int | str, removed: DataFrame | None = None) -> None:
-        """Insert or replace ``rows``, and drop the keys of ``removed``, which must be other keys."""
+    def update(self, rows: DataFrame, mark: int | str, removed: DataFrame | None = None, regroup: bool = True) -> None:
+        """Insert or replace ``rows``, and drop the keys of ``removed``, which must be other keys.
+
+        Rows from files that are roughly in order of time need no shuffle to ``regroup`` them by day.
+        """
         commit = _last_commit(self.spark, self.path)
         changes = self._live(rows)
         if removed is not None:
             tombstones = removed.select(*self.keys, F.lit(True).alias("_removed"))
             changes = changes.unionByName(tombstones, allowMissingColumns=True)
-        commit = self._commit({**commit, "mark": mark}, changes, replaced={})
+        commit = self._commit({**commit, "mark": mark}, [changes], replaced={}, regroup=regroup)
         days = commit["days"]
         if crowded := {day: _worth_merging(sizes) for day, sizes in days.items() if len(sizes) > MAX_FOLDERS_PER_DAY}:
-            self._commit(commit, self._newest(crowded), replaced=crowded)
+            self._commit(commit, [self._newest(crowded)], replaced=crowded)
 
     def restate(
         self, stored: DataFrame, wanted: DataFrame, mark: int | str, stage: storage.Stage = storage.scratch_table
@@ -103,7 +106,7 @@ class VersionedTable:
         """Make ``rows`` all that ``days`` hold. The earlier folders of those days are then superseded."""
         commit = _last_commit(self.spark, self.path)
         replaced = {day: commit["days"].get(day, {}) for day in map(str, days)}
-        self._commit({**commit, "mark": mark}, self._live(rows), replaced)
+        self._commit({**commit, "mark": mark}, [self._live(rows)], replaced)
 
     def _live(self, rows: DataFrame) -> DataFrame:
         return rows.select(*self.schema.names, F.lit(False).alias("_removed"))
@@ -120,12 +123,16 @@ class VersionedTable:
         resolved = rows_of_days(layered=True).withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
         return rows_of_days(layered=False).unionByName(resolved)
 
-    def _commit(self, last: dict, rows: DataFrame, replaced: Folders) -> dict:
+    def _commit(self, last: dict, parts: Sequence[DataFrame], replaced: Folders, regroup: bool = True) -> dict:
         version = last["version"] + 1
         folder = f"version={version}-{uuid.uuid4().hex[:8]}"
         day = F.col(self.day_column).cast("date") if self.day_column else F.lit("all")
-        filed = rows.withColumns({"_version": F.lit(version), "for_day": day})
-        write_partitions(filed, f"{self.path}/{folder}", ["for_day"], "error")
+        for rows in parts:
+            filed = rows.withColumns({"_version": F.lit(version), "for_day": day})
+            if regroup:
+                write_partitions(filed, f"{self.path}/{folder}", ["for_day"], "append")
+            else:
+                append_in_place(filed, f"{self.path}/{folder}", ["for_day"])
 
         days: Folders = {
             day: {name: size for name, size in sizes.items() if name not in replaced.get(day, ())}

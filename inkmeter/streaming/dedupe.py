@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inkmeter.functions.dates import utc_day
-from inkmeter.operators.joins import narrowing_to
+from inkmeter.operators.joins import split_by_digest
+from inkmeter.operators.repeats import repeated_digests
 from inkmeter.settings import DEFAULTS, Settings
 from inkmeter.sinks.partitions import distinct_days
 from inkmeter.sources.schemas import EVENT_FIELDS
@@ -25,14 +26,21 @@ def keep_distinct_events(job: StreamJob, events: DataFrame) -> DataFrame:
     A repeat can come at any time, so streaming state would have to hold every event for ever. The table does
     that already, with a digest beside each event. A repeat falls on the same day as its original, so a batch
     reads only the digest column, and only of the days that it touches.
+
+    Most events come once. Counting short hashes of the digests finds the few that may not, and only those are
+    shuffled and compared. All others go to the table as they lie.
     """
     events = events.select(*EVENT_FIELDS, event_digest().alias("digest"))
     table = job.table(events.schema, day_column="timestamp")
 
     def append_new(batch: DataFrame, number: int) -> None:
-        arrived = job.stage(batch.distinct(), "arrived")
-        known = table.read(distinct_days(arrived, utc_day()), narrowing_to(arrived, ["digest"], job.stage))
-        table.update(arrived.join(job.stage(known.select("digest"), "known"), "digest", "left_anti"), number)
+        arrived = job.stage(batch, "arrived")
+        stored = table.read(distinct_days(arrived, utc_day())).select("digest")
+        repeated = job.stage(repeated_digests(arrived.select("digest").union(stored), ["digest"]), "repeated")
+        suspects, single = split_by_digest(arrived, ["digest"], repeated)
+        known = job.stage(split_by_digest(stored, ["digest"], repeated)[0], "known")
+        first_copies = suspects.distinct().join(known, "digest", "left_anti").withColumn("day", utc_day())
+        table.update(single.unionByName(first_copies.hint("rebalance", "day").drop("day")), number, regroup=False)
 
     job.run_into(table, events, append_new)
     return job.result(table).drop("digest")

@@ -21,6 +21,9 @@ from inkmeter.storage import exists, is_folder, scratch_dir
 BACKLOG_BATCHES = 3
 MAX_FILES_PER_BATCH = 4000
 
+# Small row groups let the next step split a staged file over several tasks.
+STAGING_OPTIONS = {"compression": "zstd", "parquet.block.size": str(16 * 1024 * 1024)}
+
 # State without a watermark outgrows the heap, so it is kept in RocksDB.
 STATE_OPTIONS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -90,7 +93,7 @@ class StreamJob:
         The rows come back in the caller's session, where adaptive execution is on, with their size known.
         """
         path = f"{self._staging_dir}/{name}"
-        rows.write.mode("overwrite").parquet(path)
+        rows.write.mode("overwrite").options(**STAGING_OPTIONS).parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def run(self, stream: DataFrame, apply: Callable[[DataFrame, int], None]) -> None:
