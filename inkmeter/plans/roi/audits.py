@@ -10,6 +10,7 @@ from inkmeter.keys import POST, SITE
 from inkmeter.operators.filters import is_article
 from inkmeter.operators.joins import broadcast_if_small
 from inkmeter.operators.quality import count_null_cells
+from inkmeter.operators.repeats import gather_repeats
 from inkmeter.periods import DAY
 from inkmeter.plans.roi.table import ROI_KEY, RoiRules, measure_post_days, read_roi_inputs, roi_measures, sort_roi
 from inkmeter.settings import DEFAULTS, Settings
@@ -91,7 +92,8 @@ def deduplicated_content_roi(spark: SparkSession, data_dir: str, settings: Setti
     events, rules = read_roi_inputs(spark, data_dir, settings)
     details = {name: F.when(is_ad_event(), F.col(name)) for name in ("session_start", "type", "revenue", "url")}
     moment = F.when(is_ad_event(), F.col("timestamp")).otherwise(utc_day().cast("timestamp_ntz"))
-    once = rules.in_span(events).select(*EVENT_FIELDS).withColumns({**details, "timestamp": moment}).distinct()
+    reduced = rules.in_span(events).select(*EVENT_FIELDS).withColumns({**details, "timestamp": moment})
+    once = gather_repeats(reduced, reduced.columns).distinct()
     return sort_roi(rules.describe(measure_post_days(once)))
 
 

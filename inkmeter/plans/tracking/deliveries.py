@@ -9,6 +9,7 @@ from inkmeter.functions.dates import duration, instant, utc_day, within
 from inkmeter.functions.events import ad_revenue, is_human, total_ad_revenue
 from inkmeter.functions.numbers import money_sum
 from inkmeter.keys import SITE
+from inkmeter.operators.repeats import gather_repeats
 from inkmeter.settings import DEFAULTS, Settings
 from inkmeter.sources.schemas import EVENT_FIELDS
 from inkmeter.sources.tables import Tables
@@ -28,7 +29,7 @@ DELAY_BANDS = {
 def measure_duplicates(events: DataFrame) -> DataFrame:
     """Rows that differ only in ``received_at`` are copies of one event."""
     return (
-        events.where(is_human())
+        gather_repeats(events.where(is_human()), list(EVENT_FIELDS))
         .groupBy(*EVENT_FIELDS)
         .agg(F.count("*").alias("copies"), total_ad_revenue().alias("all_copies_revenue"))
         .groupBy(SITE, utc_day().alias("day"))
