@@ -4,6 +4,9 @@ Only the days that hold such events are written again. The library deletes nothi
 run, so files from earlier runs are named in an error until a retention job has expired them.
 """
 
+from collections.abc import Mapping
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -14,12 +17,18 @@ from inkmeter.keys import SESSION
 from inkmeter.operators.joins import broadcast_if_small, skew_join
 from inkmeter.operators.quality import QualityError
 from inkmeter.settings import DEFAULTS, Settings
-from inkmeter.sinks.partitions import distinct_days
 from inkmeter.sinks.versions import VersionedTable, superseded
 from inkmeter.sources.schemas import CLIENT_EVENTS, conform, ddl
 from inkmeter.sources.tables import Tables
 from inkmeter.storage import discard, list_paths, scratch_dir, scratch_table
 
+# The columns that decide whether a row is erased.
+IDS = ["user_id", *SESSION]
+
+# Days are rewritten in runs whose erased ids take about this much memory, so that they can be broadcast.
+ID_BYTES_PER_RUN = 32 * 1024 * 1024
+ID_OVERHEAD_BYTES = 64
+
 
 def _marked(events: DataFrame, readers: DataFrame, visits: DataFrame) -> DataFrame:
     """Add ``erased``: the row carries a requested id, or lies in a visit in which another row does."""
@@ -28,14 +37,41 @@ def _marked(events: DataFrame, readers: DataFrame, visits: DataFrame) -> DataFra
     return by_either.withColumn("erased", F.coalesce("by_reader", "by_visit", F.lit(False)))
 
 
+def _runs_of_days(sizes: Mapping[date, int]) -> list[list[date]]:
+    """The days in order, cut into runs within ``ID_BYTES_PER_RUN``. A day beyond that is a run of its own."""
+    runs = []
+    for day in sorted(sizes):
+        if not runs or sum(map(sizes.get, [*runs[-1], day])) > ID_BYTES_PER_RUN:
+            runs.append([])
+        runs[-1].append(day)
+    return runs
+
+
+def _without(events: DataFrame, erased: DataFrame, size: int) -> DataFrame:
+    """The events whose ids are not among the ``erased``. They are shuffled only if those are too many to broadcast."""
+    ids = erased.select(*(F.col(name).alias(f"erased_{name}") for name in IDS))
+    matches = [F.col(name).eqNullSafe(F.col(f"erased_{name}")) for name in IDS]
+    return events.join(F.broadcast(ids) if size <= ID_BYTES_PER_RUN else ids, matches, "left_anti")
+
+
 def erase_readers(table: VersionedTable, requests: DataFrame, mark: str) -> None:
-    """Take each ``user_id`` of ``requests`` out of ``table``. Other ids met in their visits are not followed."""
+    """Take each ``user_id`` of ``requests`` out of ``table``. Other ids met in their visits are not followed.
+
+    What to erase is settled on each day's distinct ids, so whole events are only filtered from file to file.
+    """
     named = requests.where(has_reader()).select("user_id").distinct()
     readers = broadcast_if_small(scratch_table(named, "erased-readers"))
-    own_events = skew_join(table.read().where(has_text("session_id")), readers, ["user_id"], "left_semi")
-    visits = broadcast_if_small(scratch_table(own_events.select(*SESSION).distinct(), "erased-visits"))
-    if days := distinct_days(_marked(table.read(), readers, visits).where("erased"), utc_day()):
-        table.rewrite_days(days, _marked(table.read(days), readers, visits).where(~F.col("erased")), mark)
+    seen = scratch_table(table.read().select(utc_day().alias("day"), *IDS).distinct(), "seen-ids")
+    own_visits = skew_join(seen.where(has_text("session_id")), readers, ["user_id"], "left_semi")
+    visits = broadcast_if_small(scratch_table(own_visits.select(*SESSION).distinct(), "erased-visits"))
+    erased = scratch_table(_marked(seen, readers, visits).where("erased").select(seen.columns), "erased-ids")
+    id_bytes = F.sum(F.octet_length(F.concat_ws("", *IDS)) + ID_OVERHEAD_BYTES)
+    if sizes := dict(erased.dropna(subset="day").groupBy("day").agg(id_bytes).collect()):
+        remaining = [
+            _without(table.read(days), erased.where(F.col("day").isin(days)), sum(map(sizes.get, days)))
+            for days in _runs_of_days(sizes)
+        ]
+        table.rewrite_days(sizes, remaining, mark, regroup=False)
 
 
 def reader_erasure(

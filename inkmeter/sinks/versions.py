@@ -102,11 +102,17 @@ class VersionedTable:
         differences = stage(paired.where(~F.col("old").eqNullSafe(F.col("new"))).drop("old"), "differences")
         self.update(differences.dropna(subset="new").select("new.*"), mark, differences.where(F.isnull("new")))
 
-    def rewrite_days(self, days: Collection[date], rows: DataFrame, mark: int | str) -> None:
-        """Make ``rows`` all that ``days`` hold. The earlier folders of those days are then superseded."""
+    def rewrite_days(
+        self, days: Collection[date], rows: DataFrame | Sequence[DataFrame], mark: int | str, regroup: bool = True
+    ) -> None:
+        """Make ``rows`` all that ``days`` hold. The earlier folders of those days are then superseded.
+
+        Rows given in parts are written one part after the other, and count all at once.
+        """
+        parts = [rows] if isinstance(rows, DataFrame) else rows
         commit = _last_commit(self.spark, self.path)
         replaced = {day: commit["days"].get(day, {}) for day in map(str, days)}
-        self._commit({**commit, "mark": mark}, [self._live(rows)], replaced)
+        self._commit({**commit, "mark": mark}, [self._live(part) for part in parts], replaced, regroup)
 
     def _live(self, rows: DataFrame) -> DataFrame:
         return rows.select(*self.schema.names, F.lit(False).alias("_removed"))
