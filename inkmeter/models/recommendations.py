@@ -8,12 +8,16 @@ Each list is the true top of *all* unread posts by that score, with every link,
 posts or with all links of a popular one. Ranked lists of links and of popular posts only nominate. A post that no
 list has nominated can score at most the sum of where the lists were cut, so a reader is done once their last
 recommendation beats that bound; for the others, the lists are read deeper (Fagin's threshold algorithm).
+
+Lists travel to their readers as arrays, and a reader's nominees are added up and bounded where they arrive. Only the
+few that could still make the reader's list are stored, shuffled again or looked up in the lists that were cut.
 """
 
+import math
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from inkmeter.functions.dates import instant, seconds_between, time_block, within
@@ -21,7 +25,7 @@ from inkmeter.functions.events import has_reader, is_article_view
 from inkmeter.functions.numbers import magnitude_block
 from inkmeter.keys import POST, SITE
 from inkmeter.operators.graphs import both_directions
-from inkmeter.operators.joins import skew_join
+from inkmeter.operators.joins import broadcast_if_small, skew_join
 from inkmeter.operators.ordered import max_before, sum_before, top_per_group, with_running
 from inkmeter.periods import DAY, WEEK, utc_midnight
 from inkmeter.settings import DEFAULTS, Settings
@@ -42,8 +46,13 @@ FIRST_DEPTH, DEEPENING = 16, 8
 # Heats up to this are shared by many posts, so their ties are ranked in ranges of the post key.
 COMMON_HEAT = 4096
 
-RANKS_PER_ROW = 1000
+# These divide the work, and have no effect on the result.
+LINKS_PER_ROW, RANKS_PER_ROW = 1000, 64
+NOMINATIONS_PER_TASK, NOMINATIONS_PER_SHARD = 500_000, 100_000
+
 USER_POST = ["user_id", *POST]
+# What a score needs besides the strength of links and the totals of heat.
+SCORE_TERMS = ["posts_read", "loyalty", "heat"]
 
 
 def first_reads(events: DataFrame, cutoff: datetime) -> DataFrame:
@@ -88,74 +97,148 @@ def _rank_charts(popularity: DataFrame) -> DataFrame:
     return with_running(entries, ["chart"], ["coldness", *POST], block, rank=sum_before(F.lit(1)))
 
 
-def _chart_nominees(history: DataFrame, charts: DataFrame, depth: int) -> DataFrame:
-    """At least ``depth`` unread posts from the top of each chart that concerns a reader; one ``is_cut_off``."""
-    last = F.col("count") + depth - 1
-    wanted = (
-        history.withColumn("chart", _charts())
-        .groupBy("user_id", "chart")
-        .count()
-        .withColumn("first", F.explode(F.sequence(F.lit(0), last, F.lit(RANKS_PER_ROW))))
-        .withColumn("rank", F.explode(F.sequence("first", F.least(last, F.col("first") + RANKS_PER_ROW - 1))))
+def _score(strength: Column) -> Column:
+    return (
+        LINK_WEIGHT * (strength / F.col("posts_read")) / FULL_STRENGTH
+        + SITE_WEIGHT * F.zeroifnull("loyalty") * (F.col("heat") / F.col("site_heat"))
+        + NETWORK_WEIGHT * (F.col("heat") / F.col("network_heat"))
+    )
+
+
+def _entry(post: Column, heat: Column, strength: Column) -> Column:
+    """A post as the lists of links, the charts and a reader's history name it."""
+    return post.withField("heat", heat.cast("long")).withField("strength", strength.cast("long"))
+
+
+def _is_long(depth: int) -> Column:
+    """A post's links are followed whole while they are few for this reader. Of more, only the strongest nominate."""
+    return F.col("links") > depth * F.col("posts_read")
+
+
+def _profiles(history: DataFrame, heads: DataFrame, depth: int) -> DataFrame:
+    """Per reader: reads by site, the most that links give a post which they don't nominate, and the work ahead."""
+    cuts = skew_join(history.where(_is_long(depth)), heads.drop("entries"), POST).select("user_id", SITE, "cut")
+    followed = F.when(_is_long(depth), depth).otherwise(F.zeroifnull("links"))
+    # Each read is named itself, and makes two charts one longer.
+    nominations = F.sum("followed") + 3 * F.sum("reads") + depth * (F.count("*") + 1)
+    return (
+        history.select("user_id", SITE, followed.alias("followed"))
+        .unionByName(cuts, allowMissingColumns=True)
+        .groupBy("user_id", SITE)
+        .agg(F.count("followed").alias("reads"), F.sum("followed").alias("followed"), F.sum("cut").alias("cut"))
+        .groupBy("user_id")
+        .agg(
+            F.sum("reads").alias("posts_read"),
+            F.map_from_entries(F.collect_list(F.when(F.isnotnull(SITE), F.struct(SITE, "reads")))).alias("site_reads"),
+            F.zeroifnull(F.sum("cut")).alias("strength_beyond"),
+            nominations.alias("nominations"),
+            F.ceil(nominations / NOMINATIONS_PER_SHARD).alias("shards"),
+        )
+    )
+
+
+def _with_loyalty(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("loyalty", F.col("site_reads")[F.col(SITE)] / F.col("posts_read"))
+
+
+def _wanted_charts(readers: DataFrame, depth: int) -> DataFrame:
+    """Each chart that concerns a reader, and the ``last`` rank that it takes to offer them ``depth`` unread posts."""
+    sites = F.transform_keys("site_reads", lambda site, _: F.concat(F.lit("site "), site))
+    reads = F.map_concat(sites, F.create_map(F.lit("network"), "posts_read"))
+    return readers.select("*", F.explode(reads).alias("chart", "reads")).withColumn("last", F.col("reads") + depth - 1)
+
+
+def _chart_nominees(readers: DataFrame, charts: DataFrame, depth: int) -> DataFrame:
+    """The ``entries`` at the top of each chart that concerns a reader."""
+    ranked = F.struct("rank", _entry(F.struct(*POST), -F.col("coldness"), F.lit(0)).alias("entry"))
+    pages = charts.groupBy("chart", F.floor(F.col("rank") / RANKS_PER_ROW).alias("page")).agg(
+        F.sort_array(F.collect_list(ranked))["entry"].alias("entries")
     )
-    return skew_join(wanted, charts, ["chart", "rank"]).select(*USER_POST, (F.col("rank") == last).alias("is_cut_off"))
+    page = F.explode(F.sequence(F.lit(0), F.floor(F.col("last") / RANKS_PER_ROW)))
+    wanted = skew_join(_wanted_charts(readers, depth).withColumn("page", page), pages, ["chart", "page"])
+    length = F.least(F.col("last") - F.col("page") * RANKS_PER_ROW + 1, F.lit(RANKS_PER_ROW))
+    return wanted.withColumn("entries", F.slice("entries", 1, length.cast("int")))
 
 
-def _nominees(history: DataFrame, links: DataFrame, charts: DataFrame, depth: int) -> tuple[DataFrame, DataFrame]:
-    """Unread nominees with their exact ``strength``, and per reader the most that links give any other post.
+def _nominees(lists: DataFrame, tasks: int) -> DataFrame:
+    """Each reader's unread posts in ``lists``, with their ``strength`` by whole lists and bounds on the full one.
 
-    A post's links are followed whole while that costs no more than looking up the reader's nominees in them.
-    Of a longer list only the strongest nominate, and the nominees are then looked up.
+    This takes one shuffle, of arrays that spell each site once. A reader with many nominations is sharded by post.
     """
-    is_long = F.col("links") > depth * F.col("posts_read")
-    long_reads = history.where(is_long).select(*USER_POST)
-    heads = top_per_group(links.where(F.col("links") > depth), POST, [F.desc("strength"), "target"], depth)
-    heads = scratch_table(heads, "strongest-links")
-    nominations = [
-        skew_join(history.where(~is_long), links.drop("links"), POST).select("user_id", "target.*", "strength"),
-        skew_join(long_reads, heads, POST).select("user_id", "target.*"),
-        _chart_nominees(history, charts, depth),
-        history.select(*USER_POST, F.lit(True).alias("is_read")),
-    ]
-    nominees = scratch_table(
-        reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), nominations)
-        .groupBy(*USER_POST)
-        .agg(*(F.max(flag).alias(flag) for flag in ("is_read", "is_cut_off")), F.sum("strength").alias("strength"))
-        .where(F.isnull("is_read")),
-        "nominees",
+    apart = F.transform("entries", lambda entry: F.array(entry))
+    fields = [*POST, "heat", "strength"]
+    delivered = (
+        lists.withColumn("entries", F.explode(F.when(F.col("shards") > 1, apart).otherwise(F.array("entries"))))
+        .withColumn("shard", F.pmod(F.xxhash64(*(F.col("entries")[0][key] for key in POST)), "shards"))
+        .withColumns({name: F.col("entries")[name] for name in fields})
+        .withColumn("sites", F.array_distinct(SITE))
+        .withColumn(SITE, F.transform(SITE, lambda site: F.array_position("sites", site).cast("int")))
+        .drop("entries", "shards")
+        .repartition(tasks, "user_id", "shard")
     )
-    asked = skew_join(nominees.select("user_id", F.struct(*POST).alias("target")), long_reads, ["user_id"])
-    found = skew_join(asked, links, [*POST, "target"]).select("user_id", "target.*", "strength")
-    totalled = (
-        nominees.unionByName(found, allowMissingColumns=True)
-        .groupBy(*USER_POST)
-        .agg(F.max("is_cut_off").alias("is_cut_off"), F.zeroifnull(F.sum("strength")).alias("strength"))
+    entries = delivered.select(*delivered.drop(*fields).columns, F.inline(F.arrays_zip(*fields)))
+    return (
+        _with_loyalty(entries.withColumn(SITE, F.element_at("sites", F.col(SITE))))
+        .groupBy("shard", *USER_POST)
+        .agg(
+            *(F.max(term).alias(term) for term in SCORE_TERMS),
+            F.max(F.isnull("heat")).alias("is_read"),
+            F.sum(F.when(F.col("cut") == 0, F.col("strength")).otherwise(0)).alias("strength"),
+            F.sum("strength").alias("at_least"),
+            (F.sum(F.col("strength") - F.col("cut")) + F.max("strength_beyond")).alias("at_most"),
+        )
+        .where(~F.col("is_read"))
     )
-    cuts = skew_join(long_reads, heads.where(F.col("position") == depth), POST)
-    return totalled, cuts.groupBy("user_id").agg(F.sum("strength").alias("strength_beyond"))
+
+
+def _finalists(nominees: DataFrame, sites: DataFrame, count: int) -> DataFrame:
+    """The nominees that ``count`` others of their shard are not sure to beat."""
+    bounded = nominees.join(sites, SITE).withColumns({end: _score(F.col(end)) for end in ("at_least", "at_most")})
+    by_floor = Window.partitionBy("user_id", "shard").orderBy(F.desc("at_least"))
+    to_beat = F.nth_value("at_least", count).over(by_floor.rowsBetween(Window.unboundedPreceding, 0))
+    kept = bounded.withColumn("to_beat", to_beat).where(F.col("at_most") >= F.zeroifnull("to_beat"))
+    return kept.select(*USER_POST, *SCORE_TERMS, "strength")
 
 
 def _best_at_depth(
-    history: DataFrame, popularity: DataFrame, links: DataFrame, charts: DataFrame, count: int, depth: int
+    history: DataFrame, sites: DataFrame, links: DataFrame, charts: DataFrame, count: int, depth: int
 ) -> tuple[DataFrame, DataFrame]:
     """Each reader's best nominees, and the readers for whom some other post might still be better."""
-    nominees, cuts = _nominees(history, links, charts, depth)
-    readers = history.groupBy("user_id").agg(F.count("*").alias("posts_read"))
-    loyalty = history.groupBy("user_id", SITE).agg((F.count("*") / F.max("posts_read")).alias("loyalty"))
-
-    def score(strength: str) -> Column:
-        return (
-            LINK_WEIGHT * (F.col(strength) / F.col("posts_read")) / FULL_STRENGTH
-            + SITE_WEIGHT * F.zeroifnull("loyalty") * F.col("site_share")
-            + NETWORK_WEIGHT * F.col("network_share")
-        )
+    entries = F.sort_array(F.collect_list(_entry(F.col("target"), F.col("heat"), F.col("strength")))).alias("entries")
+    heads = top_per_group(links.where(F.col("links") > depth), POST, [F.desc("strength"), "target"], depth)
+    heads = scratch_table(heads.groupBy(*POST).agg(entries, F.min("strength").alias("cut")), "strongest-links")
+    profiles = scratch_table(_profiles(history, heads, depth), "readers")
+    nominations, most_read = (total or 0 for total in profiles.agg(F.sum("nominations"), F.max("posts_read")).first())
+    readers, charts = profiles.drop("nominations"), charts.where(F.col("rank") < most_read + depth)
+
+    page = F.pmod(F.xxhash64("target"), F.ceil(F.col("links") / LINKS_PER_ROW))
+    whole = links.where(F.col("links") <= depth * most_read).groupBy(*POST, page).agg(entries).select(*POST, "entries")
+    reads = skew_join(history.drop("posts_read"), readers, ["user_id"])
+    uncut = [
+        skew_join(reads.where(~_is_long(depth)), whole, POST),
+        _chart_nominees(readers, charts, depth),
+        reads.withColumn("entries", F.array(_entry(F.struct(*POST), F.lit(None), F.lit(0)))),
+    ]
+    lists = [rows.select(*readers.columns, "entries", F.lit(0).alias("cut")) for rows in uncut]
+    lists.append(skew_join(reads.where(_is_long(depth)), heads, POST).select(*readers.columns, "entries", "cut"))
+    tasks = max(history.sparkSession.sparkContext.defaultParallelism, math.ceil(nominations / NOMINATIONS_PER_TASK))
+    finalists = scratch_table(_finalists(_nominees(reduce(DataFrame.union, lists), tasks), sites, count), "finalists")
+
+    long_reads = history.where(_is_long(depth)).select(*USER_POST)
+    asked = skew_join(finalists.select("user_id", F.struct(*POST).alias("target")), long_reads, ["user_id"])
+    found = skew_join(asked, links.where(F.col("links") > depth), [*POST, "target"])
+    scored = (
+        finalists.unionByName(found.select("user_id", "target.*", "strength"), allowMissingColumns=True)
+        .groupBy(*USER_POST)
+        .agg(*(F.max(term).alias(term) for term in SCORE_TERMS), F.sum("strength").alias("strength"))
+        .join(sites, SITE)
+        .select(*USER_POST, _score(F.col("strength")).alias("score"))
+    )
+    best = scratch_table(top_per_group(scored, ["user_id"], [F.desc("score"), *POST], count), "best")
 
-    known = skew_join(nominees, readers.join(cuts, "user_id", "left"), ["user_id"])
-    known = skew_join(skew_join(known, loyalty, ["user_id", SITE], "left"), popularity, POST)
-    bound = F.when(F.col("is_cut_off"), score("strength_beyond")).alias("bound")
-    scored = scratch_table(known.select(*USER_POST, score("strength").alias("score"), bound), "scores")
-    best = scratch_table(top_per_group(scored.drop("bound"), ["user_id"], [F.desc("score"), *POST], count), "best")
-    bounds = scored.dropna(subset="bound").groupBy("user_id").agg(F.max("bound").alias("bound"))
+    cut_offs = charts.select("chart", F.col("rank").alias("last"), SITE, (-F.col("coldness")).alias("heat"))
+    cut_offs = _with_loyalty(skew_join(_wanted_charts(readers, depth), cut_offs, ["chart", "last"])).join(sites, SITE)
+    bounds = cut_offs.groupBy("user_id").agg(F.max(_score(F.col("strength_beyond"))).alias("bound"))
     unsure = best.where(F.col("position") == count).join(bounds, "user_id").where(F.col("score") <= F.col("bound"))
     return best, scratch_table(unsure.select("user_id"), "unsure-readers")
 
@@ -173,12 +256,18 @@ def rank_unread(
     lengths = links.groupBy(*POST).agg(F.count("*").alias("links"))
     regulars = reads.groupBy("user_id").agg(F.count("*").alias("posts_read")).where(F.col("posts_read") >= min_posts)
     history = skew_join(skew_join(reads.select(*USER_POST), regulars, ["user_id"]), lengths, POST, "left")
-    links, charts = skew_join(links, lengths, POST), scratch_table(_rank_charts(popularity), "charts")
+    targets = popularity.select(F.struct(*POST).alias("target"), "heat")
+    links = skew_join(skew_join(links, targets, ["target"]), lengths, POST)
+    charts = scratch_table(_rank_charts(popularity), "charts")
+    sites = popularity.groupBy(SITE).agg(F.sum("heat").alias("site_heat"))
+    sites = sites.withColumn("network_heat", popularity.agg(F.sum("heat")).scalar())
+    sites = broadcast_if_small(scratch_table(sites, "sites"))
 
     lists, depth = [], max(first_depth, count)
     while True:
         history = scratch_table(history, "history")
-        best, unsure = _best_at_depth(history, popularity, links, charts, count, depth)
+        links = scratch_table(skew_join(links, history.select(*POST).distinct(), POST, "left_semi"), "followed-links")
+        best, unsure = _best_at_depth(history, sites, links, charts, count, depth)
         lists.append(best.join(unsure, "user_id", "left_anti"))
         if unsure.isEmpty():
             return reduce(DataFrame.union, lists).select("user_id", "position", *POST, "score")
