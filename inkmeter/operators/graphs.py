@@ -9,8 +9,10 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from inkmeter.operators.joins import skew_join
+from inkmeter.operators.ties import best_communities, community_pulls, contract, deal_links, store_ties
 from inkmeter.storage import scratch_table
 
 STEPS_PER_WRITE = 5
@@ -87,7 +89,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 class _Partition(NamedTuple):
-    """Nodes with their ``label`` and ``best`` one, the modularity, and what all moves would add if made alone."""
+    """Blocks of nodes with ``labels`` and ``best`` ones, the modularity, and what all moves would add if made alone."""
 
     nodes: DataFrame
     modularity: float
@@ -96,60 +98,44 @@ class _Partition(NamedTuple):
 
 def _assess(ties: DataFrame, labels: DataFrame, scope: Sequence[str]) -> _Partition:
     """Weigh each node's own and neighbouring communities. Separate graphs count in proportion to their weight."""
-    neighbours = labels.select(*scope, F.col("node").alias("target"), "label")
-    is_loop = F.col("source") == F.col("target")
-    pulls = (
-        skew_join(ties, neighbours, [*scope, "target"])
-        .groupBy(*scope, F.col("source").alias("node"), "degree", "total", "label")
-        .agg(F.sum("weight").alias("pull"), F.max(F.when(is_loop, F.col("weight"))).alias("loop"))
-    )
-    volumes = labels.groupBy(*scope, "label").agg(F.sum("degree").alias("volume"))
-    is_own, share = F.isnotnull("loop"), F.col("degree") / F.col("total")
-    fit = F.col("pull") - share * F.col("volume")
-    appeal = F.when(is_own, fit - F.col("loop") + share * F.col("degree")).otherwise(fit)
-    nodes = scratch_table(
-        skew_join(pulls, volumes, [*scope, "label"])
-        .groupBy(*scope, "node", "degree")
-        .agg(
-            F.max(F.when(is_own, F.col("label"))).alias("label"),
-            F.max(F.struct(appeal, is_own, "label"))["label"].alias("best"),
-            F.max(F.when(is_own, fit)).alias("fit"),
-            (2 * (F.max(appeal) - F.max(F.when(is_own, appeal)))).alias("gain"),
-        ),
-        "labels",
-    )
+    nodes = scratch_table(best_communities(community_pulls(ties, labels, scope), scope), "labels")
     totals = (F.zeroifnull(F.round(F.try_divide(F.sum(part), F.sum("degree")), 9)) for part in ("fit", "gain"))
     return _Partition(nodes, *nodes.agg(*totals).first())
 
 
-def _move_nodes(links: DataFrame, scope: Sequence[str], level: int) -> tuple[DataFrame, float]:
+def _move_nodes(ties: DataFrame, scope: Sequence[str], level: int) -> tuple[DataFrame, float]:
     """Start each node in a community of its own, and move nodes until that stalls. Returns labels and the gain.
 
     Nodes that move at the same time can trade places or chase each other, so each sweep moves a random half.
     One that adds nothing is taken back; if nothing has been gained yet, it is tried again with fewer nodes.
     """
-    is_loop = F.col("source") == F.col("target")
-    loop_weight = F.sum(F.when(is_loop, F.col("weight")).otherwise(0))
-    degrees = links.groupBy(*scope, "source").agg(F.sum("weight").alias("degree"), loop_weight.alias("weight"))
-    totals = links.groupBy(*scope).agg(F.sum("weight").alias("total"))
-    # Every node gets a tie to itself, weightless if need be, which keeps its own community among its options.
-    ties = links.where(~is_loop).unionByName(degrees.withColumn("target", F.col("source")).drop("degree"))
-    ties = scratch_table(skew_join(skew_join(ties, degrees.drop("weight"), [*scope, "source"]), totals, scope), "ties")
-
-    alone = ties.where(is_loop).select(*scope, F.col("source").alias("node"), "degree", F.col("source").alias("label"))
-    start = current = _assess(ties, alone, scope)
+
+    def moved(sweep: int, one_in: int) -> Column:
+        def label(node: Column, place: Column) -> Column:
+            moves = F.pmod(F.xxhash64(node, F.lit(level), F.lit(sweep)), F.lit(one_in)) == 0
+            return F.when(moves, F.get("best", place)).otherwise(F.get("labels", place))
+
+        return F.transform("nodes", label)
+
+    start = current = _assess(ties, ties.withColumn("labels", F.col("nodes")), scope)
     for sweep in count():
         if current.promise < MIN_MODULARITY_GAIN:
             break
         one_in = 2 + sweep if current is start else 2
-        moves = F.pmod(F.xxhash64("node", F.lit(level), F.lit(sweep)), F.lit(one_in)) == 0
-        moved = current.nodes.withColumn("label", F.when(moves, F.col("best")).otherwise(F.col("label")))
-        trial = _assess(ties, moved, scope)
+        trial = _assess(ties, current.nodes.withColumn("labels", moved(sweep, one_in)), scope)
         gain = trial.modularity - current.modularity
         current = trial if gain > 0 else current
         if current is not start and gain < STALLED_SHARE * (current.modularity - start.modularity):
             break
-    return current.nodes.select(*scope, "node", "label"), current.modularity - start.modularity
+    return current.nodes, current.modularity - start.modularity
+
+
+def _find_by_hashes(links: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """:func:`find_communities` for nodes that are not integers."""
+    nodes = both_directions(links).select(F.xxhash64("source").alias("node"), F.col("source").alias("label"))
+    found = find_communities(links.withColumns({end: F.xxhash64(end) for end in ("source", "target")}), scope)
+    named = _relabel(found.toDF(*scope, "source", "target"), scratch_table(nodes.distinct(), "nodes"))
+    return named.select(*scope, F.col("source").alias("node"), F.col("target").alias("label"))
 
 
 def find_communities(links: DataFrame, scope: Sequence[str]) -> DataFrame:
@@ -158,11 +144,14 @@ def find_communities(links: DataFrame, scope: Sequence[str]) -> DataFrame:
     This is the Louvain method (Blondel et al., 2008) with moves made in parallel. Nodes move, each community
     becomes a node of the next level, and so on until modularity stops rising. The result is the same on every run.
     """
-    links, levels = both_directions(links), []
+    links = scratch_table(links.select(*scope, "source", "target", "weight").dropna(), "links")
+    if not isinstance(links.schema["source"].dataType, IntegralType):
+        return _find_by_hashes(links, scope)
+    dealt, levels = deal_links(links, scope), []
     while True:
-        links = scratch_table(links.groupBy(*scope, "source", "target").agg(F.sum("weight").alias("weight")), "links")
-        labels, gain = _move_nodes(links, scope, len(levels))
-        levels.append(labels)
+        ties = store_ties(dealt, scope)
+        blocks, gain = _move_nodes(ties, scope, len(levels))
+        levels.append(blocks.select(*scope, F.inline(F.arrays_zip("nodes", "labels"))).toDF(*scope, "node", "label"))
         if gain < MIN_MODULARITY_GAIN:
             return _compose(levels, scope)
-        links = _relabel(links, labels, scope)
+        dealt = contract(community_pulls(ties, blocks, scope), scope)
